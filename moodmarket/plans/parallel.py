@@ -1,0 +1,15 @@
+"""Running independent steps side by side, so that one's tasks fill the cores that another leaves idle."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run the steps at once and return their results. If one fails, the others finish before its error is raised."""
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
