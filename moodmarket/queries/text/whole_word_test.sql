@@ -1,0 +1,4 @@
+-- Whether `text` holds `term` as a whole word, in any case.
+CASE WHEN contains(lower(text), lower(term))
+     THEN regexp_matches(lower(text), '(^|[^\p{L}\p{Nd}])' || regexp_escape(lower(term)) || '($|[^\p{L}\p{Nd}])')
+     ELSE false END
