@@ -28,8 +28,9 @@ def alignment_rate(fact: DataFrame, by: Sequence[str] = ("symbol",), sums: Seque
 def slice_fact(star: DataFrame, slices: Sequence[str] = SLICES) -> DataFrame:
     """Mentions and alignment by each value of each of the `slices` columns, and over all rows, in one pass."""
     values = {name: F.coalesce(F.col(name).cast("string"), F.lit("(none)")) for name in slices} | {"all": F.lit("all")}
-    memberships = [F.struct(F.lit(name).alias("slice_name"), value.alias("slice_value")) for name, value in values.items()]
-    sliced = star.select(F.inline(F.array(*memberships)), *MENTION_COLUMNS, "aligned_flag")
+    sliced = star.withColumns(values).unpivot(
+        [*MENTION_COLUMNS, "aligned_flag"], list(values), "slice_name", "slice_value"
+    )
     return alignment_rate(sliced, ["slice_name", "slice_value"], MENTION_COLUMNS)
 
 

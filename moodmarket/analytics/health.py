@@ -56,11 +56,9 @@ def correction_impact(landed_candles: DataFrame) -> DataFrame:
     """The days whose price change would differ if the last copy of each candle counted instead of the first."""
     versions = {"published": F.min_by, "corrected": F.max_by}
     prices = [
-        pick(price, ARRIVAL).alias(f"{version}_{price}") for version, pick in versions.items() for price in ("open", "close")
-    ]
-    changes = [
-        pct_change(earliest(f"{version}_open"), latest(f"{version}_close")).alias(f"{version}_pct") for version in versions
+        pick(price, ARRIVAL).alias(f"{name}_{price}") for name, pick in versions.items() for price in ("open", "close")
     ]
+    changes = [pct_change(earliest(f"{name}_open"), latest(f"{name}_close")).alias(f"{name}_pct") for name in versions]
     candles = drop_invalid(landed_candles, PRICES.raw_rules).groupBy(*PRICES.key).agg(*prices)
     days = candles.groupBy("symbol", utc_date("timestamp").alias("event_date")).agg(*changes)
     published, corrected = F.col("published_pct"), F.col("corrected_pct")

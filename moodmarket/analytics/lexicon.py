@@ -5,10 +5,11 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmarket.functions.literals import constant_table, sql_text, text_array
-from moodmarket.functions.sentiment import LEXICON_LABELS, NEGATIVE, POSITIVE, RATED_LABELS
-from moodmarket.functions.text import Match, first_keyword, holds_sql, resolve_symbol, words
-from moodmarket.operators.refine import score_posts
+from moodmarket.functions.literals import constant_table, text_array, text_map
+from moodmarket.functions.sentiment import LEXICON_LABELS, NEGATIVE, POSITIVE, RATED_LABELS, terms_of
+from moodmarket.functions.text import Match, first_keyword, resolve_symbol, whole_word_pattern, words
+from moodmarket.operators.listings import tag_keyword
+from moodmarket.operators.refine import score_posts, tag_symbol
 from moodmarket.settings import BEARISH, BULLISH, UNKNOWN_KEYWORD, Keywords, Lexicon
 
 
@@ -18,6 +19,19 @@ def usable_ratings(rated_posts: DataFrame) -> DataFrame:
     return rated.where(F.isnotnull("text") & F.col("rated_label").isin(*RATED_LABELS))
 
 
+def keyword_spellings(posts: DataFrame, keywords: Keywords) -> DataFrame:
+    """Each keyword as it is spelled on posts, with their number, its ticker, and its ticker if it were trimmed."""
+    spellings = posts.groupBy("keyword").agg(F.count("*").alias("post_count"))
+    return spellings.withColumns(
+        {"symbol": resolve_symbol("keyword", keywords), "trimmed_symbol": resolve_symbol(F.trim("keyword"), keywords)}
+    )
+
+
+def read_by_whole_words(posts: DataFrame, keywords: Keywords, lexicon: Lexicon) -> DataFrame:
+    """Set `keyword`, `symbol`, `sentiment_score` and `sentiment_label` from the whole words of the title."""
+    return score_posts(tag_symbol(tag_keyword(posts, keywords, Match.WORD), keywords), lexicon, Match.WORD)
+
+
 def retag_by_whole_words(posts: DataFrame, keywords: Keywords) -> DataFrame:
     """Each post's `symbol` beside the one that whole-word matching of its title gives, and whether they differ."""
     found = posts.select("post_id", "symbol", first_keyword("text", keywords, Match.WORD).alias("found"))
@@ -31,19 +45,25 @@ def retag_by_whole_words(posts: DataFrame, keywords: Keywords) -> DataFrame:
 
 
 def term_hits(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per term, the posts that hold it as a substring, as a whole word, and, if bearish, beside a bullish term."""
-    per_term = ", ".join(_hit_sql(term, polarity) for term, polarity in lexicon.items())
-    hit_type = "STRUCT<term: STRING, bullish: BOOLEAN, as_substring: BOOLEAN, as_word: BOOLEAN>"
-    found = posts.select(F.expr(f"CAST(array({per_term}) AS ARRAY<{hit_type}>)").alias("hits"))
-    held = found.select(F.explode(F.array("hits")).alias("hits")).select(F.array_compact("hits").alias("hits"))
-    scored_bullish = F.exists("hits", lambda hit: hit.bullish & hit.as_substring)
+    """Per term, the posts that hold it as a substring, as a whole word, and, if bearish, beside a bullish term.
+
+    A title is first narrowed to the few terms that it holds in any case. Only those get the finer tests.
+    """
+    title, term = F.col("title"), F.col("term")
+    lowered = text_map({term: term.lower() for term in lexicon})
+    patterns = text_map({term: whole_word_pattern([term]) for term in lexicon})
+    bullish = terms_of(lexicon, BULLISH)
+    as_substring = F.contains(title, term)
     counts = (
-        held.select(scored_bullish.alias("scored_bullish"), F.inline_outer("hits"))
+        posts.select(F.lower("text").alias("title"))
+        .withColumn("held", F.map_keys(F.map_filter(lowered, lambda _, lower_case: F.contains(title, lower_case))))
+        .withColumn("scored_bullish", F.exists("held", lambda held: held.isin(bullish) & F.contains(title, held)))
+        .withColumn("term", F.explode_outer("held"))
         .groupBy("term")
         .agg(
-            F.count_if("as_substring").alias("substring_posts"),
-            F.count_if("as_word").alias("word_posts"),
-            F.count_if(F.col("as_substring") & F.col("scored_bullish")).alias("overruled_posts"),
+            F.count_if(as_substring).alias("substring_posts"),
+            F.count_if(F.rlike(F.concat(F.lit(" "), title), patterns[term])).alias("word_posts"),
+            F.count_if(as_substring & F.col("scored_bullish")).alias("overruled_posts"),
         )
     )
     terms = constant_table(posts.sparkSession, lexicon.items(), "term string, polarity string")
@@ -83,12 +103,3 @@ def suggest_terms(rated_posts: DataFrame, lexicon: Lexicon, min_posts: int = 5)
         .withColumn("log_ratio", F.log(bullish_odds / bearish_odds))
         .withColumn("in_lexicon", F.array_contains(text_array(term.lower() for term in lexicon), F.col("word")))
     )
-
-
-def _hit_sql(term: str, polarity: str) -> str:
-    """SQL for how a title holds one term, or null in the common case that it holds it in no way."""
-    hit = (
-        f"struct({sql_text(term)}, {polarity == BULLISH},"
-        f" {holds_sql('text', term, Match.SUBSTRING)}, {holds_sql('text', term, Match.WORD)})"
-    )
-    return f"IF({holds_sql('text', term.lower(), Match.SUBSTRING)}, {hit}, NULL)"

@@ -20,12 +20,12 @@ def word_cloud(posts: DataFrame, ignored: Iterable[str], size: int = 50) -> Data
     counts = _posts_per_word(posts, F.col("symbol"), ignored)
     ranked = top_per_group(counts, ["symbol"], [F.desc("post_count"), F.asc_nulls_first("word")], size + 1)
     share = F.col("post_count") / F.max("post_count").over(Window.partitionBy("symbol"))
-    cloud = ranked.select("symbol", (F.col("position") - 1).alias("position"), "word", "post_count", share.alias("share"))
-    return cloud.where(F.col("position") > 0)
+    cloud = ranked.withColumns({"position": F.col("position") - 1, "share": share})
+    return cloud.where(F.col("position") > 0).select("symbol", "position", "word", "post_count", "share")
 
 
 def trending_words(posts: DataFrame, ignored: Iterable[str], size: int = 20, min_posts: int = 5) -> DataFrame:
-    """Per week but the first, the words whose number of posts grew most over the week before, with add-one smoothing."""
+    """Per week but the first, the words whose number of posts, plus one, grew most over the week before."""
     week_before = Window.partitionBy("word").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     candidates = (
         _posts_per_word(posts, week_start("event_date_reddit").alias("week_start"), ignored)

@@ -1,12 +1,14 @@
 """Finding words, keywords and lexicon terms in titles.
 
-Functions that test a whole list of terms take the text by column name and build a single SQL expression. Terms
-are tested with `contains`, which is several times faster in the JVM than one regular expression of alternatives.
+Functions that test a whole list of terms take the text by column name and build a single SQL expression.
+Substrings are tested with `contains`, which is several times faster than an unanchored pattern of alternatives.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from enum import StrEnum
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,18 +29,25 @@ class Match(StrEnum):
     """In any case, with no letter or digit directly before or after: '$SOL' holds 'sol', 'sold' does not."""
 
 
-def holds_sql(text: str, term: str, match: Match) -> str:
-    """SQL that tests whether column `text` holds `term`."""
-    lowered = f"lower({sql_name(text)})"
+def holds_any_sql(text: str, terms: Iterable[str], match: Match) -> str:
+    """SQL for `holds_any`."""
+    lowered, terms = f"lower({sql_name(text)})", list(terms)
+    if not terms:
+        return "false"
     if Match(match) is Match.SUBSTRING:
-        return f"contains({lowered}, {sql_text(term)})"
-    bounded = f"(?:^|[^{_LETTER_OR_DIGIT}]){re.escape(term.lower())}(?![{_LETTER_OR_DIGIT}])"
-    return f"(contains({lowered}, {sql_text(term.lower())}) AND rlike({lowered}, {sql_text(bounded)}))"
+        return _contains_any(lowered, terms)
+    return f"rlike(concat(' ', {lowered}), {sql_text(whole_word_pattern(terms))})"
 
 
 def holds_any(text: str, terms: Iterable[str], match: Match = Match.SUBSTRING) -> Column:
     """Whether column `text` holds at least one of the terms."""
-    return F.expr(" OR ".join(holds_sql(text, term, match) for term in terms) or "false")
+    return F.expr(holds_any_sql(text, terms, match))
+
+
+def whole_word_pattern(terms: Iterable[str]) -> str:
+    """A pattern that finds any of the terms as a whole word, in lower-cased text that has a space put before it."""
+    alternatives = "|".join(re.escape(term.lower()) for term in terms)
+    return f"[^{_LETTER_OR_DIGIT}](?:{alternatives})(?![{_LETTER_OR_DIGIT}])"
 
 
 def words_sql(text: str) -> str:
@@ -61,6 +70,11 @@ def content_words(text: str, ignored: Iterable[str], min_length: int = 3) -> Col
     return _distinct_words(text, f"char_length(w) >= {min_length:d} AND NOT {_is_one_of(ignored)}")
 
 
+def only_words(array: str, wanted: Iterable[str]) -> Column:
+    """The elements of the array column that are among the `wanted` words."""
+    return F.expr(f"filter({sql_name(array)}, w -> {_is_one_of(wanted)})")
+
+
 def first_keyword(text: str, keywords: Iterable[str], match: Match = Match.SUBSTRING) -> Column:
     """The first keyword of the list that column `text` holds, wherever it stands in the text; null if none."""
     keywords = list(keywords)
@@ -69,7 +83,7 @@ def first_keyword(text: str, keywords: Iterable[str], match: Match = Match.SUBST
         listed = text_array(keywords)
         places = F.transform(keywords_in(text, keywords), lambda word: F.array_position(listed, word))
         return F.try_element_at(listed, F.array_min(places).cast("int"))
-    branches = " ".join(f"WHEN {holds_sql(text, keyword, match)} THEN {sql_text(keyword)}" for keyword in keywords)
+    branches = " ".join(f"WHEN {holds_any_sql(text, [word], match)} THEN {sql_text(word)}" for word in keywords)
     return F.expr(f"CASE {branches} END" if branches else "CAST(NULL AS STRING)")
 
 
@@ -83,6 +97,24 @@ def symbols_in(text: str, keywords: Keywords) -> Column:
     return F.array_distinct(F.transform(keywords_in(text, keywords), lambda word: text_map(keywords)[word]))
 
 
+def _contains_any(lowered: str, terms: list[str]) -> str:
+    """Test terms that share two characters behind one test for those, so most of them cost no scan of their own."""
+
+    def contains(parts: Iterable[str]) -> str:
+        return " OR ".join(f"contains({lowered}, {sql_text(part)})" for part in parts)
+
+    tests = []
+    while terms:
+        pairs = Counter(pair for term in terms for pair in dict.fromkeys(map("".join, pairwise(term))))
+        pair, sharing = max(pairs.items(), key=lambda counted: counted[1], default=("", 0))
+        if sharing < 2:
+            tests.append(contains(terms))
+            break
+        tests.append(f"{contains([pair])} AND ({contains(term for term in terms if pair in term)})")
+        terms = [term for term in terms if pair not in term]
+    return f"({' OR '.join(tests)})"
+
+
 def _distinct_words(text: str, condition: str) -> Column:
     return F.expr(f"array_distinct(filter(coalesce({words_sql(text)}, array()), w -> {condition}))")
 

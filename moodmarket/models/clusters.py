@@ -40,8 +40,8 @@ def cluster_assets(points: DataFrame) -> DataFrame:
         return points.withColumn("cluster_name", F.lit(MARKET_DRIVEN))
     while True:
         nearer_high = _squared_distance(high) < _squared_distance(low)
-        means = points.agg(*[F.avg(F.when(side, F.col(axis))) for side in (~nearer_high, nearer_high) for axis in _AXES])
-        before, after = (*low, *high), means.first()
+        means = [F.avg(F.when(side, F.col(axis))) for side in (~nearer_high, nearer_high) for axis in _AXES]
+        before, after = (*low, *high), points.agg(*means).first()
         low, high = after[:2], after[2:]
         if all(abs(old - new) <= _SETTLED for old, new in zip(before, after, strict=True)):
             break

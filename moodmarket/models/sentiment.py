@@ -38,7 +38,9 @@ class SentimentModel:
         # Every title holds the empty term, so the vocabulary is never empty.
         stages = [
             SQLTransformer(statement=_TERMS),
-            CountVectorizer(inputCol="_terms", outputCol="_counts", binary=True, minDF=min(2, posts), vocabSize=max_terms),
+            CountVectorizer(
+                inputCol="_terms", outputCol="_counts", binary=True, minDF=min(2, posts), vocabSize=max_terms
+            ),
             NaiveBayes(
                 featuresCol="_counts",
                 labelCol="_rated",
@@ -49,8 +51,8 @@ class SentimentModel:
             ),
             IndexToString(inputCol="_predicted", outputCol="_label", labels=labels),
         ]
-        examples = ratings.select("text", (F.array_position(text_array(labels), F.col("rated_label")) - 1).alias("_rated"))
-        return cls(Pipeline(stages=stages).fit(examples))
+        label_number = F.array_position(text_array(labels), F.col("rated_label")) - 1
+        return cls(Pipeline(stages=stages).fit(ratings.select("text", label_number.alias("_rated"))))
 
     @classmethod
     def load(cls, path: str) -> "SentimentModel":
@@ -63,5 +65,6 @@ class SentimentModel:
 
     def label(self, posts: DataFrame) -> DataFrame:
         """Set `sentiment_label` on a table or stream. Null text gets no label."""
-        labeled = self.stages.transform(posts).withColumn("sentiment_label", F.when(F.isnotnull("text"), F.col("_label")))
+        label = F.when(F.isnotnull("text"), F.col("_label"))
+        labeled = self.stages.transform(posts).withColumn("sentiment_label", label)
         return labeled.drop("_terms", "_counts", "_predicted", "_label")

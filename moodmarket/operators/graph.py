@@ -62,14 +62,14 @@ def _adjacency(names: list[str], edges: DataFrame) -> np.ndarray:
 
 
 def _both_ways(edges: DataFrame, *others: str) -> DataFrame:
-    directions = [F.struct(F.col(source).alias("source"), F.col(target).alias("node")) for source, target in ("ab", "ba")]
-    return edges.select(F.inline(F.array(*directions)), *others)
+    return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "node"), *others)
 
 
 def _iterate_pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     links, size = cut_lineage(_both_ways(edges, "weight")), nodes.count()
     degrees = links.groupBy("node").agg(F.count("*").alias("neighbors"), F.sum("weight").alias("strength"))
-    state = cut_lineage(nodes.join(degrees, "node", "left").withColumns({"score": F.lit(1 / size), "moved": F.lit(1.0)}))
+    start = {"score": F.lit(1 / size), "moved": F.lit(1.0)}
+    state = cut_lineage(nodes.join(degrees, "node", "left").withColumns(start))
     while True:
         unlinked, moved = state.agg(F.sum(F.col("score") * F.isnull("strength").cast("int")), F.sum("moved")).first()
         if moved <= tolerance:
@@ -77,8 +77,8 @@ def _iterate_pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolera
         shares = state.select(F.col("node").alias("source"), (F.col("score") / F.col("strength")).alias("share"))
         inflow = links.join(shares, "source").groupBy("node").agg(F.sum(F.expr("share * weight")).alias("inflow"))
         score = (1 - damping) / size + damping * (F.coalesce("inflow", F.lit(0.0)) + unlinked / size)
-        updated = state.join(inflow, "node", "left").withColumns({"moved": F.abs(score - F.col("score")), "score": score})
-        state = cut_lineage(updated.drop("inflow"))
+        step = {"score": score, "moved": F.abs(score - F.col("score"))}
+        state = cut_lineage(state.join(inflow, "node", "left").withColumns(step).drop("inflow"))
 
 
 def _iterate_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def infer_types(
 
 
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines that never reach the feed's raw table, with the first `reason` that applies. Blank lines are no loss."""
+    """The lines, other than blank ones, that never reach the feed's raw table, with the first `reason` why."""
     essentials = StructType([StructField(feed.id_field, StringType()), StructField(feed.time_field, StringType())])
     filled = lines.where(F.col("line").rlike(r"[^ \t]"))
     parsed = filled.withColumn("record", F.explode_outer(parse_whole("line", essentials)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from moodmarket.feeds import Feed
 from moodmarket.operators.refine import to_raw
-from moodmarket.plans.parallel import side_by_side
+from moodmarket.parallel import side_by_side
 from moodmarket.sources.replay import RecordReplay
 from moodmarket.sources.tables import AppendTable
 from moodmarket.sources.warehouse import Warehouse

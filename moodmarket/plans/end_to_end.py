@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from moodmarket.operators.listings import POSTS_PER_CHANNEL
 from moodmarket.operators.refine import Labeler
 from moodmarket.operators.responses import DEFAULT_LOOKBACK
+from moodmarket.parallel import side_by_side
 from moodmarket.plans.collect import collect_posts, collect_prices
-from moodmarket.plans.parallel import side_by_side
 from moodmarket.plans.publish import DESCRIPTIONS, publish_dimensions, publish_fact
 from moodmarket.plans.refine import Refinery
 from moodmarket.settings import Settings

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from moodmarket.operators import dimensions, gold
-from moodmarket.plans.parallel import side_by_side
+from moodmarket.parallel import side_by_side
 from moodmarket.sources.warehouse import Warehouse
 
 FACT = "sentiment_price_fact"

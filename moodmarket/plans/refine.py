@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from moodmarket.feeds import ARRIVAL, POSTS, PRICES, Feed
 from moodmarket.operators.refine import Labeler, enrich_posts, project_posts, project_prices
-from moodmarket.plans.parallel import side_by_side
+from moodmarket.parallel import side_by_side
 from moodmarket.settings import Keywords, Lexicon
 from moodmarket.sources.tables import AppendTable
 from moodmarket.sources.warehouse import Warehouse

@@ -17,7 +17,7 @@ from moodmarket.functions.time import utc_date
 from moodmarket.operators import gold
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.refine import Labeler, enrich_posts, first_arrivals, project_posts, project_prices
-from moodmarket.plans.parallel import side_by_side
+from moodmarket.parallel import side_by_side
 from moodmarket.settings import Settings
 from moodmarket.sources.inputs import SCHEMAS
 from moodmarket.sources.location import cut_lineage

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmarket.analytics import alignment
-from moodmarket.operators.gold import DAY_KEY
+from moodmarket.analytics import alignment, lexicon
+from moodmarket.operators.gold import DAY_KEY, daily_sentiment, sentiment_price_fact
 from moodmarket.plans.snapshot import Snapshot
 from moodmarket.queries.gold import star_join
 
@@ -15,6 +15,14 @@ def alignment_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.alignment_rate(Snapshot(spark, data_dir).fact)
 
 
+def whole_word_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's alignment if titles were tagged and scored by whole words, to weigh a switch to that mode."""
+    data = Snapshot(spark, data_dir)
+    mentions = daily_sentiment(lexicon.read_by_whole_words(data.bronze_posts, data.keywords, data.lexicon))
+    fact = sentiment_price_fact(data.recent_prices, mentions, data.cutoff)
+    return alignment.alignment_rate(fact, sums=["total_mentions"])
+
+
 def slice_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions and alignment by asset category, calendar attribute and direction, with a grand total."""
     return alignment.slice_fact(star_join(spark, data_dir))

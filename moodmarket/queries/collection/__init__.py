@@ -1,10 +1,11 @@
-"""Turning stored forum listings and price responses into landed records."""
+"""Turning stored forum listings and price responses into landed records: the jobs, their steps, and reports on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmarket.feeds import POSTS, PRICES
-from moodmarket.operators import listings
+from moodmarket.analytics import collection
+from moodmarket.feeds import FEEDS, POSTS, PRICES
+from moodmarket.operators import listings, responses
 from moodmarket.operators.refine import first_arrivals
 from moodmarket.plans import collect
 from moodmarket.sources.inputs import Inputs
@@ -39,3 +40,50 @@ def newest_posts_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     tracked = listings.filter_channels(first_arrivals(inputs.records(POSTS), POSTS), inputs.channels)
     return listings.newest_per_channel(tracked).select("subreddit", "position", "post_id", "text", "created_utc")
+
+
+def normalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored listing as a typed post, with the time of its run."""
+    return listings.normalize_listings(Inputs(spark, data_dir).table("listings"))
+
+
+def filter_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of the tracked channels."""
+    return listings.filter_channels(normalize_listings(spark, data_dir), Inputs(spark, data_dir).channels)
+
+
+def newest_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that the post collector examines: the 500 newest of each run and tracked channel."""
+    return listings.newest_per_channel(filter_channels(spark, data_dir), per=["fetched_at"])
+
+
+def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of any channel and age whose title holds a keyword: all that a wider collection could land."""
+    return listings.filter_keywords(normalize_listings(spark, data_dir), Inputs(spark, data_dir).keywords)
+
+
+def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and tracked channel, how many listings the limit cut, how many named no asset, and how many landed."""
+    return collection.listing_funnel(filter_channels(spark, data_dir), Inputs(spark, data_dir).keywords)
+
+
+def attach_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored price responses about tracked assets, each with its ticker."""
+    inputs = Inputs(spark, data_dir)
+    return responses.attach_ticker(inputs.table("payloads"), inputs.table("assets"))
+
+
+def decode_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candle in every sound price response, tracked or not, with the response that brought it."""
+    return responses.decode_ohlc(Inputs(spark, data_dir).table("payloads"))
+
+
+def failed_price_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs and assets for which the price feed failed, why, and whether a retry made up for it."""
+    return collection.failed_fetches(attach_ticker(spark, data_dir))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days records take to land, which tells how long a published day can still change."""
+    inputs = Inputs(spark, data_dir)
+    return listings.union_feeds(*[collection.arrival_delays(inputs.records(feed), feed) for feed in FEEDS])

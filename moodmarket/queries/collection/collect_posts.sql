@@ -1,6 +1,2 @@
-FROM (
-    SELECT * EXCLUDE (position),
-           (SELECT arg_min(k.keyword, priority) FROM asset_keywords k WHERE contains(lower(text), k.keyword)) AS keyword
-    FROM {{newest_per_channel}}
-)
+FROM (SELECT * EXCLUDE (position), {{first_keyword}} AS keyword FROM {{newest_per_channel}})
 WHERE keyword IS NOT NULL

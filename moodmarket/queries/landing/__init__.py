@@ -13,7 +13,7 @@ from moodmarket.feeds import FEEDS, POSTS, PRICES, Feed
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.lines import infer_types, rejected_lines
 from moodmarket.operators.listings import union_feeds
-from moodmarket.plans.parallel import side_by_side
+from moodmarket.parallel import side_by_side
 from moodmarket.plans.refine import Refinery
 from moodmarket.queries.periods import AUGUST, JULY, JUNE
 from moodmarket.sources import landing
@@ -65,7 +65,8 @@ def evolve_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and quarantined candles, by `layer`, after three passes between which the files gain fields."""
-    replay, refinery = LandingReplay(Inputs(spark, data_dir).lines(PRICES)), Refinery.for_prices(Warehouse.scratch(spark))
+    replay = LandingReplay(Inputs(spark, data_dir).lines(PRICES))
+    refinery = Refinery.for_prices(Warehouse.scratch(spark))
     for end in (JULY, AUGUST, None):
         tables = refinery.refine_landing(replay.restore(before=end))
     both = union_feeds(
@@ -97,11 +98,12 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the lines that never reach a raw table, each with the reason, so that no loss is silent."""
     inputs = Inputs(spark, data_dir)
-    rejected = union_feeds(*[rejected_lines(inputs.lines(feed), feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS])
-    ordered = rejected.select("feed", "line_id", "landed_at", "reason", "line")
+    rejected = [rejected_lines(inputs.lines(feed), feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS]
+    ordered = union_feeds(*rejected).select("feed", "line_id", "landed_at", "reason", "line")
     return Warehouse.scratch(spark).publish("rejected_lines", ordered, "Landing lines that yield no raw row, and why")
 
 
 def _gained(raw: DataFrame, types: Mapping[str, str]) -> list[Column]:
     """Fields that a feed may or may not have gained, in the types that the report promises."""
-    return [(F.col(name) if name in raw.columns else F.lit(None)).try_cast(kind).alias(name) for name, kind in types.items()]
+    values = {name: F.col(name) if name in raw.columns else F.lit(None) for name in types}
+    return [value.try_cast(types[name]).alias(name) for name, value in values.items()]

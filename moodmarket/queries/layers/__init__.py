@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmarket.analytics.alignment import alignment_rate
 from moodmarket.feeds import POSTS, PRICES
+from moodmarket.parallel import side_by_side
 from moodmarket.plans.end_to_end import collect_and_update, update_warehouse
-from moodmarket.plans.parallel import side_by_side
 from moodmarket.plans.refine import Refinery
 from moodmarket.plans.snapshot import Snapshot
 from moodmarket.queries.periods import AUGUST
@@ -13,6 +13,7 @@ from moodmarket.settings import Settings
 from moodmarket.sources.inputs import Inputs
 from moodmarket.sources.replay import LandingReplay, RecordReplay
 from moodmarket.sources.warehouse import Warehouse
+from moodmarket.streaming.checked import rule_totals
 
 
 def refine_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,27 @@ def dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).bronze_posts
 
 
+def dedup_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver candles rebuilt in one batch: the first arrival of each symbol and timestamp."""
+    return Snapshot(spark, data_dir).silver_prices
+
+
+def lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver posts rebuilt in one batch: each with its lexicon score, its ticker and its label."""
+    return Snapshot(spark, data_dir).silver_posts
+
+
+def layer_rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds through their layers, and return the counts for all 18 rules that were kept on the way."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    side_by_side(
+        spark,
+        lambda: _refine(inputs, Refinery.for_posts(warehouse, inputs.keywords, inputs.lexicon)),
+        lambda: _refine(inputs, Refinery.for_prices(warehouse)),
+    )
+    return rule_totals(warehouse)
+
+
 def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all fourteen tables from the files landed before August, update them with the rest, and return the fact."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
@@ -47,8 +69,7 @@ def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def responses_to_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything, from stored listings and price responses to the fact, and return each asset's alignment rate."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    settings = Settings(inputs.assets, inputs.keywords, inputs.channels, inputs.lexicon)
-    fact = collect_and_update(warehouse, inputs.table("listings"), inputs.table("payloads"), settings)
+    fact = collect_and_update(warehouse, inputs.table("listings"), inputs.table("payloads"), inputs.settings)
     rates = alignment_rate(fact, sums=["total_mentions"]).join(warehouse.table("dim_symbol"), "symbol", "left")
     return rates.select("symbol", "coin_name", "days", "total_mentions", "aligned_days", "alignment_pct")
 

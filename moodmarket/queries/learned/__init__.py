@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmarket.analytics.evidence import factor_days
 from moodmarket.feeds import POSTS
-from moodmarket.models import clusters
+from moodmarket.models import clusters, topics
 from moodmarket.models.plugin import python_labeler, term_vote_model
 from moodmarket.plans import learning
 from moodmarket.plans.backfill import Backfill
@@ -43,7 +43,7 @@ def model_labeled_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the fact built from the trained model's labels instead of the lexicon's."""
     data, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
     model = learning.sentiment_model(warehouse, data.table("rated_posts"), AUGUST.date())
-    silver = warehouse.publish("silver_posts", model.label(data.tagged_posts), "Posts with their ticker and model label")
+    silver = warehouse.publish("silver_posts", model.label(data.tagged_posts), "Posts with ticker and model label")
     return publish_gold(warehouse, silver, data.silver_prices, data.cutoff)
 
 
@@ -56,3 +56,9 @@ def cluster_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked assets in two clusters: those sensitive to their sentiment, and those driven by the market."""
     data = Snapshot(spark, data_dir)
     return clusters.cluster_assets(clusters.sensitivities(factor_days(data.fact, data.table("assets"))))
+
+
+def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics that titles discuss, with their leading words and their share of each asset's posts in each week."""
+    data = Snapshot(spark, data_dir)
+    return topics.title_topics(data.tagged_posts, ignored=data.keywords)

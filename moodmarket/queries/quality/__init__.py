@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmarket.analytics import health
+from moodmarket.analytics import collection, health
 from moodmarket.feeds import FEEDS, POSTS, PRICES, Feed
 from moodmarket.operators import quality
 from moodmarket.operators.listings import union_feeds
 from moodmarket.operators.refine import project_posts, project_prices, tag_source, to_quarantine, to_raw
+from moodmarket.parallel import side_by_side
 from moodmarket.plans.gate import gated_load
-from moodmarket.plans.parallel import side_by_side
 from moodmarket.plans.snapshot import Snapshot
 from moodmarket.sources.inputs import Inputs
 from moodmarket.sources.warehouse import Warehouse
@@ -78,6 +78,12 @@ def price_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.price_day_gaps(to_raw(Inputs(spark, data_dir).records(PRICES), PRICES))
 
 
+def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day from the first record to the last with its posts and candles, so that a silent feed shows as zero."""
+    data = Snapshot(spark, data_dir)
+    return collection.calendar_coverage(data.bronze_posts, data.silver_prices)
+
+
 def unpriced_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mentions that the fact leaves out because their symbol and day have no price, with the reason."""
     data = Snapshot(spark, data_dir)

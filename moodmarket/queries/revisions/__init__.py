@@ -54,8 +54,8 @@ def upsert_corrected_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_quarantined_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored silver candles that lack a price from later copies, and list the repaired and the rest."""
-    data = Snapshot(spark, data_dir)
-    silver = Warehouse.scratch(spark).dated_table("silver_prices_by_day", data.silver_prices.schema, utc_date("timestamp"))
+    data, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
+    silver = warehouse.dated_table("silver_prices_by_day", data.silver_prices.schema, utc_date("timestamp"))
     silver.append(data.silver_prices)
     return recover_candles(silver, data.records(PRICES))
 

@@ -9,6 +9,12 @@ from moodmarket.plans.snapshot import Snapshot
 from moodmarket.sources.inputs import Inputs
 
 
+def resolve_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword spelling on the posts with its ticker, to see which mentions end up under 'UNKNOWN' and why."""
+    data = Snapshot(spark, data_dir)
+    return lexicon.keyword_spellings(data.bronze_posts, data.keywords)
+
+
 def tag_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's asset by whole-word keywords, so that 'sold' no longer counts for SOL, beside its present one."""
     data = Snapshot(spark, data_dir)
@@ -18,7 +24,8 @@ def tag_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's sentiment by whole-word terms, so that 'HODL' counts and 'prediction' no longer reads as 'red'."""
     data = Snapshot(spark, data_dir)
-    return score_posts(data.bronze_posts, data.lexicon, Match.WORD).select("post_id", "sentiment_score", "sentiment_label")
+    scored = score_posts(data.bronze_posts, data.lexicon, Match.WORD)
+    return scored.select("post_id", "sentiment_score", "sentiment_label")
 
 
 def keyword_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

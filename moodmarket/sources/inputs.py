@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from moodmarket.feeds import POSTS, PRICES, Feed
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
-from moodmarket.settings import Asset, Keywords, Lexicon
+from moodmarket.settings import Asset, Keywords, Lexicon, Settings
 
 MAX_SETTINGS_ROWS = 10_000
 
@@ -74,6 +74,11 @@ class Inputs:
         """The sentiment terms."""
         return dict(sorted(self._settings_rows("lexicon")))
 
+    @property
+    def settings(self) -> Settings:
+        """All four settings tables together."""
+        return Settings(self.assets, self.keywords, self.channels, self.lexicon)
+
     def _settings_rows(self, name: str) -> list[Row]:
         return collect_bounded(self.table(name), MAX_SETTINGS_ROWS, f"rows in the settings table {name}")
 

@@ -55,10 +55,12 @@ def _naive(value: object) -> object:
 
 
 def _stable_key(row: tuple) -> list[tuple]:
-    return [(value is None, round(value, 7) if isinstance(value, float) else value) for value in row]
+    """Order by coarse floats first, so that noise in the last digits cannot pair up the wrong rows."""
+    coarse = [round(value, 6) if isinstance(value, float) else value for value in row]
+    return [(value is None, value) for value in (*coarse, *row)]
 
 
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
