@@ -20,8 +20,7 @@ def audit_layers(landed: DataFrame, bronze: DataFrame, feed: Feed) -> DataFrame:
 
     Raw rules check the landed rows. Silver holds the rows of bronze, so one pass checks the rules of both.
     """
-    on_landed = {f"raw_{feed.name}": feed.raw_rules}
-    on_bronze = {f"bronze_{feed.name}": feed.bronze_rules, f"silver_{feed.name}": feed.silver_rules}
+    on_landed, on_bronze = feed.rules_by_table("raw"), feed.rules_by_table("bronze", "silver")
     return audit_tables(landed, on_landed).unionByName(audit_tables(bronze, on_bronze))
 
 

@@ -38,6 +38,11 @@ class Feed:
     bronze_rules: tuple[Rule, ...]
     silver_rules: tuple[Rule, ...]
 
+    def rules_by_table(self, *layers: str) -> dict[str, tuple[Rule, ...]]:
+        """The rules of the given layers, or of all three, under the names of their tables."""
+        rules = {"raw": self.raw_rules, "bronze": self.bronze_rules, "silver": self.silver_rules}
+        return {f"{layer}_{self.name}": rules[layer] for layer in layers or rules}
+
 
 def _present(column: str, action: Action, prefix: str = "non_null") -> Rule:
     return Rule(f"{prefix}_{column}", f"`{column}` IS NOT NULL", action)

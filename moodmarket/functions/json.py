@@ -10,10 +10,16 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def parse_whole(text: Column | str, shape: DataType) -> Column:
     """Parse text that is exactly one JSON value of the given shape, into an array that holds just that value.
 
-    Anything else gives an empty or null array, so exploding the result both filters and parses in one evaluation.
+    Anything else gives null, so exploding the result both filters and parses in one evaluation.
     A field of an object that does not fit its type becomes null and leaves the other fields intact.
 
-    Spark's parser stops after the first value and overlooks what trails it. Inside brackets it cannot.
+    Spark's parser stops after the first value and overlooks what trails it. So the text is parsed as the first
+    element of a list, and counts only if the parser gets from it straight to the closing null.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(shape), _STANDARD_JSON)
-    return F.flatten(F.filter(F.array(values), lambda found: (F.size(found) == 1) & F.get(found, 0).isNotNull()))
+
+    def only_value(values: Column) -> Column:
+        is_whole = (F.size(values) == 2) & F.get(values, 0).isNotNull() & F.get(values, 1).isNull()
+        return F.when(is_whole, F.slice(values, 1, 1))
+
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), _STANDARD_JSON)
+    return F.flatten(F.transform(F.array(parsed), only_value))

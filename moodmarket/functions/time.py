@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 DAY = timedelta(days=1)
 HOUR = timedelta(hours=1)
 
-_ISO_LOCAL_TIME = r"\A[+-]?\d{4,6}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
-_ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ISO_MINUTE = r"[+-]?\d{4,6}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_SECONDS = r":\d\d(?:\.\d+)?"
+_ISO_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
 def midnight(day: date) -> datetime:
@@ -57,8 +58,11 @@ def parse_instant(text: Column) -> Column:
 
     The shape is checked first because a plain cast also accepts fragments such as '2025' or '12:30'.
     """
-    zoned = F.when(text.rlike(rf"{_ISO_LOCAL_TIME}{_ISO_ZONE}\z"), text)
-    return zoned.when(text.rlike(rf"{_ISO_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    in_full = rf"\A{_ISO_MINUTE}{_ISO_SECONDS}(?:{_ISO_ZONE})\z"
+    abridged = rf"\A({_ISO_MINUTE})({_ISO_SECONDS})?({_ISO_ZONE})?\z"
+    minute, seconds, zone = (F.nullif(F.regexp_extract(text, abridged, group), F.lit("")) for group in (1, 2, 3))
+    completed = F.concat(minute, F.coalesce(seconds, F.lit(":00")), F.coalesce(zone, F.lit("Z")))
+    return F.when(text.rlike(in_full), text).otherwise(completed).try_cast("timestamp")
 
 
 def calendar_attributes(day: Column | str) -> dict[str, Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodmarket.feeds import FEEDS
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.quality import Rule, enforce, rule_counters
 from moodmarket.sources.warehouse import Warehouse
@@ -61,9 +62,13 @@ def checked_job(warehouse: Warehouse, name: str, stream: DataFrame, rules: Seque
 
 
 def rule_totals(warehouse: Warehouse) -> DataFrame:
-    """Passes and failures per table and rule, over all batches that the warehouse has stored."""
+    """Passes and failures per table and rule over all stored batches. The feeds' rules appear even before the first."""
     spark, folder = warehouse.spark, warehouse.folder("metrics", "rules")
-    batches = spark.read.json(folder.path, _METRICS) if folder.exists() else constant_table(spark, [], _METRICS)
+    tables = {name: rules for feed in FEEDS for name, rules in feed.rules_by_table().items()}
+    zeros = [(name, rule.name, rule.action, 0, 0) for name, rules in tables.items() for rule in rules]
+    batches = constant_table(spark, zeros, _METRICS)
+    if folder.exists():
+        batches = batches.union(spark.read.json(folder.path, _METRICS))
     return batches.groupBy("table_name", "rule_name", "action").agg(
         F.sum("passed").alias("passed"), F.sum("failed").alias("failed")
     )
