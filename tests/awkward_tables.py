@@ -49,7 +49,7 @@ _FRAGMENTS = [
     "line\nbreak", "100x",
 ]
 _LEXICON = LEXICON | {"c++": "bullish", "won't ${rise}": "bearish", "a.b": "bearish", "back\\slash": "bullish"}
-_BROKEN_LINES = ["", "  ", "\t", "42", "null", '"text"', "{", "{}", "[{}]", '{"a": 1} tail', "{'a': 1}", '{"b":1}{"c":2}']
+_BROKEN_LINES = ["", "  ", "\t", "42", "null", '"a"', "{", "{}", "[{}]", '{"a": 1} tail', "{'a': 1}", '{"b":1}{"c":2}']
 _BROKEN_BODIES = [None, "", "[]", "[[1,2", "[1,2,3]", '[["a"]]', '{"error": "none"}', "[[]]", "[[1,2]] tail"]
 
 
@@ -69,7 +69,7 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """Rows with nulls, ties, conflicting copies, a hot key, edge times, and an arrival order unlike the landing order."""
+    """Rows with nulls, ties, conflicting copies, a hot key, edge times, and arrivals out of landing order."""
     rng = random.Random(seed)
     labels = ["positive", "Positive", "negative", "NEGATIVE", "neutral", "mixed", "positive ", "great", None]
     listed = [(*_post(rng)[:4], rng.choice(_RUNS[1:])) for _ in range(300)]
@@ -83,7 +83,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "post_lines": _lines(rng, ("post_id", "text", "created_utc", "subreddit", "keyword"), _post),
         "candle_lines": _lines(rng, ("symbol", "timestamp", "open", "high", "low", "close"), _candle),
         "rated_posts": [
-            (f"r{number}", _title(rng), _time(rng), "Bitcoin", _post(rng)[4], rng.choice(labels)) for number in range(300)
+            (f"r{number}", _title(rng), _time(rng), "Bitcoin", _post(rng)[4], rng.choice(labels))
+            for number in range(300)
         ],
         "lexicon": list(_LEXICON.items()),
     }
@@ -100,7 +101,7 @@ def _time(rng: random.Random) -> datetime:
 
 def _title(rng: random.Random) -> str | None:
     title = " ".join(rng.choices(_FRAGMENTS, k=rng.randint(1, 5)))
-    return _sometimes(rng, title, None, "", "  ", "\t", " ", "x " * 3000 + title)
+    return _sometimes(rng, title, None, "", "  ", "\t", "\N{NO-BREAK SPACE}", "x " * 3000 + title)
 
 
 def _post(rng: random.Random) -> tuple:
@@ -122,8 +123,8 @@ def _candle(rng: random.Random) -> tuple:
 
 
 def _response(rng: random.Random) -> tuple:
-    candles = [_candle(rng) for _ in range(25)]
-    entries = [[at and int(at.timestamp() * 1000), *prices, 7][: _sometimes(rng, 5, 2, 6)] for _, at, *prices in candles]
+    overlong = [[at and int(at.timestamp() * 1000), *prices, 7] for _, at, *prices in (_candle(rng) for _ in range(25))]
+    entries = [entry[: _sometimes(rng, 5, 2, 6)] for entry in overlong]
     return (
         _sometimes(rng, rng.choice(ASSETS[:4]).coin_id, None, "Bitcoin", "unlisted"),
         _sometimes(rng, 200, None, 429, 500, chance=0.2),
