@@ -11,6 +11,7 @@ from moodmarket.functions.time import DAY, calendar_attributes, utc_date
 from moodmarket.operators.listings import POSTS_PER_CHANNEL, newest_per_channel, tag_keyword, union_feeds
 from moodmarket.operators.refine import first_arrivals
 from moodmarket.operators.responses import parse_responses
+from moodmarket.sources.location import cut_lineage
 
 
 def listing_funnel(posts: DataFrame, keywords: Iterable[str], limit: int = POSTS_PER_CHANNEL) -> DataFrame:
@@ -61,13 +62,8 @@ def calendar_coverage(posts: DataFrame, candles: DataFrame) -> DataFrame:
         posts.select(F.col("event_date_reddit").alias("event_date"), F.lit(1).alias("posts")),
         candles.select(utc_date("timestamp").alias("event_date"), F.lit(1).alias("candles")),
     )
-    active = records.groupBy("event_date").agg(F.count("posts").alias("posts"), F.count("candles").alias("candles"))
-    # Each active day also stands in for the silent days up to the next one. The calendar bounds this window.
-    day_before_next = F.date_sub(F.lead("event_date").over(Window.orderBy("event_date")), 1)
-    spans = active.withColumn("until", F.coalesce(day_before_next, "event_date"))
-    days = spans.withColumn("date", F.explode(F.sequence("event_date", "until")))
-    counts = [
-        F.when(F.col("date") == F.col("event_date"), F.col(name)).otherwise(0).alias(name)
-        for name in ("posts", "candles")
-    ]
-    return days.select(F.col("date").alias("event_date"), *counts).withColumns(calendar_attributes("event_date"))
+    counts = [F.count(feed).alias(feed) for feed in ("posts", "candles")]
+    active = cut_lineage(records.groupBy("event_date").agg(*counts))
+    span = active.agg(F.sequence(F.min("event_date"), F.max("event_date")).alias("days"))
+    spine = span.select(F.explode("days").alias("event_date"))
+    return spine.join(active, "event_date", "left").fillna(0).withColumns(calendar_attributes("event_date"))

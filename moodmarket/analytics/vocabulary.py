@@ -1,8 +1,4 @@
-"""The words of post titles: which dominate, which are rising, and which keywords go together.
-
-Several reports need the number of posts beside the counts of their words. Giving every post one extra, null word
-yields both from a single pass over the titles.
-"""
+"""The words of post titles: which dominate, which are rising, and which keywords go together."""
 
 from collections.abc import Iterable
 
@@ -17,7 +13,8 @@ from moodmarket.operators.ranking import top_per_group
 
 def word_cloud(posts: DataFrame, ignored: Iterable[str], size: int = 50) -> DataFrame:
     """Per symbol, the words that most of its posts use, and the share of its posts that do."""
-    counts = _posts_per_word(posts, F.col("symbol"), ignored)
+    # Every post also gets a null word. It ranks first and counts the symbol's posts, which saves a second pass.
+    counts = _posts_per_word(posts, F.col("symbol"), F.array_append(content_words("text", ignored), None))
     ranked = top_per_group(counts, ["symbol"], [F.desc("post_count"), F.asc_nulls_first("word")], size + 1)
     share = F.col("post_count") / F.max("post_count").over(Window.partitionBy("symbol"))
     cloud = ranked.withColumns({"position": F.col("position") - 1, "share": share})
@@ -28,16 +25,15 @@ def trending_words(posts: DataFrame, ignored: Iterable[str], size: int = 20, min
     """Per week but the first, the words whose number of posts, plus one, grew most over the week before."""
     week_before = Window.partitionBy("word").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     candidates = (
-        _posts_per_word(posts, week_start("event_date_reddit").alias("week_start"), ignored)
+        _posts_per_word(posts, week_start("event_date_reddit").alias("week_start"), content_words("text", ignored))
         .withColumn("previous_count", F.coalesce(F.sum("post_count").over(week_before), F.lit(0)))
         .withColumn("growth", (F.col("post_count") + 1) / (F.col("previous_count") + 1))
-        .where(F.isnull("word") | (F.col("post_count") >= min_posts))
+        .where(F.col("post_count") >= min_posts)
     )
-    ranked = top_per_group(candidates, ["week_start"], [F.isnotnull("word"), F.desc("growth"), F.asc("word")], size + 1)
-    # What is left is `size` + 1 rows per week, few enough for one window to find the first week among them.
-    later = ranked.withColumn("first_week", F.min("week_start").over(Window.partitionBy()))
-    return later.where((F.col("week_start") > F.col("first_week")) & F.isnotnull("word")).select(
-        "week_start", (F.col("position") - 1).alias("position"), "word", "post_count", "previous_count", "growth"
+    ranked = top_per_group(candidates, ["week_start"], [F.desc("growth"), F.asc("word")], size)
+    first_week = posts.agg(week_start(F.min("event_date_reddit"))).scalar()
+    return ranked.where(F.col("week_start") > first_week).select(
+        "week_start", "position", "word", "post_count", "previous_count", "growth"
     )
 
 
@@ -75,6 +71,6 @@ def keyword_cooccurrence(posts: DataFrame, keywords: Iterable[str]) -> DataFrame
     )
 
 
-def _posts_per_word(posts: DataFrame, group: Column, ignored: Iterable[str]) -> DataFrame:
-    used = posts.select(group, F.explode(F.array_append(content_words("text", ignored), None)).alias("word"))
+def _posts_per_word(posts: DataFrame, group: Column, distinct_words: Column) -> DataFrame:
+    used = posts.select(group, F.explode(distinct_words).alias("word"))
     return used.groupBy(*used.columns).agg(F.count("*").alias("post_count"))

@@ -20,7 +20,7 @@ from moodmarket.functions.time import week_start
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.ranking import top_per_group
 from moodmarket.parallel import side_by_side
-from moodmarket.sources.location import cut_lineage
+from moodmarket.sources.location import cut_lineage, stash
 
 
 def title_topics(
@@ -33,7 +33,7 @@ def title_topics(
     """
     skipped = [*ignored, *StopWordsRemover.loadDefaultStopWords("english")]
     week = week_start("event_date_reddit").alias("week_start")
-    titles = cut_lineage(posts.select("symbol", week, content_words("text", skipped).alias("words")))
+    titles = stash(posts.select("symbol", week, content_words("text", skipped).alias("words")))
     members = learn_topics(titles, topics, vocabulary_size)
 
     leaders = top_per_group(members, ["topic"], [F.desc("strength"), F.asc("word")], leading_words)
@@ -66,9 +66,10 @@ def learn_topics(titles: DataFrame, topics: int, vocabulary_size: int, starts: i
     attempts = [KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="strength") for seed in range(starts)]
     models = side_by_side(titles.sparkSession, *[partial(attempt.fit, profiles) for attempt in attempts])
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
-    by_size = Window.orderBy(F.desc("size"), "prediction")
-    sized = clustered.withColumn("size", F.sum("strength").over(Window.partitionBy("prediction")))
-    return cut_lineage(sized.select("word", F.dense_rank().over(by_size).alias("topic"), "strength"))
+    sizes = clustered.groupBy("prediction").agg(F.sum("strength").alias("size"))
+    largest_first = [row.prediction for row in sizes.orderBy(F.desc("size"), "prediction").take(topics)]
+    number = F.array_position(F.lit(largest_first), F.col("prediction")).cast("int")
+    return stash(clustered.select("word", number.alias("topic"), "strength"))
 
 
 def _links(titles: DataFrame, vocabulary: Mapping[str, int], reach: int = 3, min_lift: float = 2) -> DataFrame:

@@ -9,7 +9,7 @@ from moodmarket.functions.market import PRICE_COLUMNS
 from moodmarket.functions.time import utc_date
 from moodmarket.operators.dedup import keep_first
 from moodmarket.operators.quality import drop_invalid, violations
-from moodmarket.sources.location import cut_lineage
+from moodmarket.sources.location import stash
 from moodmarket.sources.tables import DatedTable
 from moodmarket.sources.warehouse import Warehouse
 
@@ -33,10 +33,9 @@ def find_repairs(silver_prices: DataFrame, candles: DataFrame) -> DataFrame:
     donors = keep_first(drop_invalid(candles, PRICES.bronze_rules), PRICES.key).select(
         *PRICES.key, F.struct(ARRIVAL, *PRICE_COLUMNS).alias("donor")
     )
-    broken = violations(silver_prices, PRICES.bronze_rules).join(donors, list(PRICES.key), "left")
-    return broken.select(
+    return _with_donor_prices(violations(silver_prices, PRICES.bronze_rules), donors).select(
         *PRICES.key,
-        *[F.coalesce(f"donor.{price}", price).alias(price) for price in PRICE_COLUMNS],
+        *PRICE_COLUMNS,
         F.isnotnull("donor").alias("recovered"),
         F.col(f"donor.{ARRIVAL}").alias("donor_arrival_id"),
     )
@@ -44,10 +43,14 @@ def find_repairs(silver_prices: DataFrame, candles: DataFrame) -> DataFrame:
 
 def recover_candles(silver_prices: DatedTable, candles: DataFrame) -> DataFrame:
     """Repair the stored silver table from the landed candles, and return the report of `find_repairs`."""
+    silver_prices.finish_revision()
     # The report is derived from files that the repair replaces, so it has to be computed first.
-    report = cut_lineage(find_repairs(silver_prices.read(), candles))
-    repairs = report.where("recovered").select(*PRICES.key, *PRICE_COLUMNS)
-    stored = silver_prices.read(silver_prices.partitions_of(repairs))
-    repaired = stored.join(repairs.select(*PRICES.key, F.struct(*PRICE_COLUMNS).alias("new")), list(PRICES.key), "left")
-    silver_prices.replace(repaired.withColumns({price: F.coalesce(f"new.{price}", price) for price in PRICE_COLUMNS}))
+    report = stash(find_repairs(silver_prices.read(), candles))
+    repairs = report.where("recovered").select(*PRICES.key, F.struct(*PRICE_COLUMNS).alias("donor"))
+    silver_prices.revise(silver_prices.partitions_of(repairs), lambda stored: _with_donor_prices(stored, repairs))
     return report
+
+
+def _with_donor_prices(candles: DataFrame, donors: DataFrame) -> DataFrame:
+    joined = candles.join(donors, list(PRICES.key), "left")
+    return joined.withColumns({price: F.coalesce(f"donor.{price}", price) for price in PRICE_COLUMNS})

@@ -4,86 +4,108 @@ The streaming layers only append. Use this store instead when loads may come out
 must be relabeled.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from moodmarket.feeds import ARRIVAL, POSTS, PRICES, Feed
 from moodmarket.functions.literals import constant_table
 from moodmarket.functions.time import utc_date
 from moodmarket.operators import gold
 from moodmarket.operators.bounded import collect_bounded
-from moodmarket.operators.refine import Labeler, enrich_posts, first_arrivals, project_posts, project_prices
+from moodmarket.operators.refine import Labeler, enrich_posts, first_arrivals, project_posts, project_prices, to_raw
 from moodmarket.parallel import side_by_side
 from moodmarket.settings import Settings
-from moodmarket.sources.inputs import SCHEMAS
-from moodmarket.sources.location import cut_lineage
-from moodmarket.sources.tables import MAX_PARTITIONS, DatedTable
+from moodmarket.sources.location import stash
+from moodmarket.sources.tables import MAX_PARTITIONS
 from moodmarket.sources.warehouse import Warehouse
-from moodmarket.streaming.checked import Shape
 
 
 @dataclass(frozen=True)
-class _Delta:
-    """What a load changes in one silver table.
+class Change:
+    """What a load changes in a silver table.
 
     `winners` are its rows that have a new key, or that arrived before the stored copy and so displace it. In that
     case `displaced_day` is the stored copy's day, which for a post need not be the winner's.
     """
 
-    table: DatedTable
-    feed: Feed
     winners: DataFrame
     days: set[date]
     displaced_days: set[date]
 
-    @classmethod
-    def of(cls, load: DataFrame, feed: Feed, table: DatedTable, to_silver: Shape) -> "_Delta":
-        stored = table.read().select(
-            *feed.key, F.col(ARRIVAL).alias("stored_arrival"), table.partition.alias("displaced_day")
+
+class FeedByDay:
+    """One feed's `silver` table and its `daily` summary."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        feed: Feed,
+        to_silver: Callable[[DataFrame, Sequence[str]], DataFrame],
+        day: Column,
+        summarize: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self._feed, self._to_silver, self._summarize = feed, to_silver, summarize
+        no_records = constant_table(warehouse.spark, [], StructType([*feed.record, StructField(ARRIVAL, LongType())]))
+        no_silver = to_silver(to_raw(no_records, feed), [ARRIVAL])
+        self.silver = warehouse.dated_table(f"silver_{feed.name}_by_day", no_silver.schema, day)
+        self.daily = warehouse.dated_table(
+            f"daily_{feed.name}_by_day", summarize(no_silver).schema, F.col("event_date"), is_summary=True
+        )
+
+    def change_from(self, load: DataFrame) -> Change:
+        """Compare a load of landed records with the stored keys. No table is changed yet."""
+        self.silver.finish_revision()
+        feed, rivals = self._feed, None
+        if feed.time_field in feed.key:
+            # All copies of such a key fall on one day, so no other day's keys need to be read.
+            rivals = self.silver.partitions_of(self._to_silver(to_raw(load, feed), []))
+        stored = self.silver.read(rivals).select(
+            *feed.key, F.col(ARRIVAL).alias("stored_arrival"), self.silver.partition.alias("displaced_day")
         )
         offered = first_arrivals(load, feed).join(stored, list(feed.key), "left")
         earlier = offered.where(F.isnull("stored_arrival") | (F.col(ARRIVAL) < F.col("stored_arrival")))
-        winners = cut_lineage(to_silver(earlier))
-        moves = collect_bounded(winners.select(table.partition, "displaced_day").distinct(), MAX_PARTITIONS, "dates")
+        winners = stash(self._to_silver(earlier, [ARRIVAL, "displaced_day"]))
+        new_and_old_days = winners.select(self.silver.partition, "displaced_day").distinct()
+        moves = collect_bounded(new_and_old_days, MAX_PARTITIONS, "pairs of dates")
         displaced_days = {displaced for _, displaced in moves if displaced}
-        return cls(table, feed, winners, {day for day, _ in moves} | displaced_days, displaced_days)
+        return Change(winners, {day for day, _ in moves} | displaced_days, displaced_days)
 
-    def rows_afterwards(self) -> DataFrame:
-        """The silver rows of the touched days, as they will be."""
-        return self._survivors(self.days).unionByName(self.winners.drop("displaced_day"))
+    def update_daily(self, change: Change) -> None:
+        """Recompute the summary of the changed days, from silver as it is about to be."""
+        if change.days:
+            rows = self._survivors(change, self.silver.read(change.days))
+            self.daily.replace(self._summarize(rows.unionByName(change.winners.drop("displaced_day"))), change.days)
 
-    def store(self) -> None:
+    def update_silver(self, change: Change) -> None:
         """Remove the displaced rows and append the winners. Days that only gain rows are not rewritten."""
-        if self.displaced_days:
-            self.table.replace(self._survivors(self.displaced_days), self.displaced_days)
-        if self.days:
-            self.table.append(self.winners)
-
-    def _survivors(self, days: Collection[date]) -> DataFrame:
-        stored = self.table.read(days)
-        if not self.displaced_days:
+        self.silver.revise(change.displaced_days, partial(self._survivors, change))
+        if change.days:
+            self.silver.append(change.winners)
+
+    def _survivors(self, change: Change, stored: DataFrame) -> DataFrame:
+        if not change.displaced_days:
             return stored
-        return stored.join(self.winners.where(F.isnotnull("displaced_day")), list(self.feed.key), "left_anti")
+        return stored.join(change.winners.where(F.isnotnull("displaced_day")), list(self._feed.key), "left_anti")
 
 
 class RevisableStore:
-    """The two silver tables, the two daily tables and the fact, each with a folder per day."""
+    """The silver and daily tables of `posts` and `prices`, and the `fact`, each with a folder per day."""
 
     def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
-        self._spark, self._settings = warehouse.spark, settings
-        posts = self._silver_posts(first_arrivals(constant_table(self._spark, [], SCHEMAS["posts"]), POSTS))
-        prices = self._silver_prices(first_arrivals(constant_table(self._spark, [], SCHEMAS["candles"]), PRICES))
-        sentiment_days, price_days, day = gold.daily_sentiment(posts), gold.daily_prices(prices), F.col("event_date")
-        fact = gold.sentiment_price_fact(price_days, sentiment_days)
-        self.silver_posts = warehouse.dated_table("silver_posts_by_day", posts.schema, F.col("event_date_reddit"))
-        self.silver_prices = warehouse.dated_table("silver_prices_by_day", prices.schema, utc_date("timestamp"))
-        self.daily_sentiment = warehouse.dated_table("sentiment_by_day", sentiment_days.schema, day)
-        self.daily_prices = warehouse.dated_table("prices_by_day", price_days.schema, day)
-        self.fact = warehouse.dated_table("fact_by_day", fact.schema, day)
+        def silver_posts(raw: DataFrame, also: Sequence[str]) -> DataFrame:
+            return enrich_posts(project_posts(raw, also), settings.keywords, settings.lexicon)
+
+        self._spark, self._cutoff = warehouse.spark, settings.cutoff
+        self.posts = FeedByDay(warehouse, POSTS, silver_posts, F.col("event_date_reddit"), gold.daily_sentiment)
+        self.prices = FeedByDay(warehouse, PRICES, project_prices, utc_date("timestamp"), gold.daily_prices)
+        schema = self._fact_of(set()).schema
+        self.fact = warehouse.dated_table("fact_by_day", schema, F.col("event_date"), is_summary=True)
 
     def merge(self, posts: DataFrame | None = None, candles: DataFrame | None = None) -> set[date]:
         """Merge in landed records, recompute the days that they change, and return those days.
@@ -91,46 +113,31 @@ class RevisableStore:
         Per key the lowest `arrival_id` wins, whichever load brings it. Gold is written before silver: a merge that
         stops halfway still finds its rows new when it is repeated, and a merge that finished finds nothing to do.
         """
-        branches = [
-            (posts, POSTS, self.silver_posts, self._silver_posts, self.daily_sentiment, gold.daily_sentiment),
-            (candles, PRICES, self.silver_prices, self._silver_prices, self.daily_prices, gold.daily_prices),
-        ]
-        steps = [lambda branch=branch: self._refresh_daily(*branch) for branch in branches if branch[0] is not None]
-        deltas = side_by_side(self._spark, *steps)
-        days = set().union(*[delta.days for delta in deltas])
-        self._refresh_fact(days)
-        side_by_side(self._spark, *[delta.store for delta in deltas])
+
+        def summarize(tables: FeedByDay, load: DataFrame) -> tuple[FeedByDay, Change]:
+            change = tables.change_from(load)
+            tables.update_daily(change)
+            return tables, change
+
+        loads = [(tables, load) for tables, load in ((self.posts, posts), (self.prices, candles)) if load is not None]
+        changes = side_by_side(self._spark, *[partial(summarize, tables, load) for tables, load in loads])
+        days = {day for _, change in changes for day in change.days}
+        self._update_fact(days)
+        side_by_side(self._spark, *[partial(tables.update_silver, change) for tables, change in changes])
         return days
 
     def relabel(self, first_day: date, last_day: date, labeler: Labeler) -> None:
         """Pass the stored posts of a range of days through `labeler`, and refresh the counts and fact of those days."""
-        days = {day for day in self.silver_posts.stored_partitions() if first_day <= day <= last_day}
-        if days:
-            self.silver_posts.replace(labeler(self.silver_posts.read(days)))
-            self.daily_sentiment.replace(gold.daily_sentiment(self.silver_posts.read(days)))
-            self._refresh_fact(days)
-
-    @staticmethod
-    def _refresh_daily(
-        load: DataFrame, feed: Feed, silver: DatedTable, to_silver: Shape, daily: DatedTable, summarize: Shape
-    ) -> _Delta:
-        delta = _Delta.of(load, feed, silver, to_silver)
-        if delta.days:
-            daily.replace(summarize(delta.rows_afterwards()), delta.days)
-        return delta
-
-    def _refresh_fact(self, days: set[date]) -> None:
-        if priced_days := days & self.daily_prices.stored_partitions():
-            prices, sentiment = self.daily_prices.read(priced_days), self.daily_sentiment.read(priced_days)
-            self.fact.replace(gold.sentiment_price_fact(prices, sentiment, self._settings.cutoff))
-
-    def _silver_posts(self, raw: DataFrame) -> DataFrame:
-        return enrich_posts(project_posts(raw, _carried(raw)), self._settings.keywords, self._settings.lexicon)
-
-    @staticmethod
-    def _silver_prices(raw: DataFrame) -> DataFrame:
-        return project_prices(raw, _carried(raw))
-
-
-def _carried(raw: DataFrame) -> list[str]:
-    return [column for column in (ARRIVAL, "displaced_day") if column in raw.columns]
+        silver = self.posts.silver
+        silver.finish_revision()
+        if days := {day for day in silver.stored_partitions() if first_day <= day <= last_day}:
+            silver.revise(days, labeler)
+            self.posts.daily.replace(gold.daily_sentiment(silver.read(days)))
+            self._update_fact(days)
+
+    def _update_fact(self, days: set[date]) -> None:
+        if priced_days := days & self.prices.daily.stored_partitions():
+            self.fact.replace(self._fact_of(priced_days))
+
+    def _fact_of(self, days: set[date]) -> DataFrame:
+        return gold.sentiment_price_fact(self.prices.daily.read(days), self.posts.daily.read(days), self._cutoff)

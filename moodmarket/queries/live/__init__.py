@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmarket.feeds import ARRIVAL, POSTS, PRICES
 from moodmarket.functions.market import PRICE_COLUMNS
 from moodmarket.operators.refine import enrich_posts, project_posts, project_prices, tag_symbol
+from moodmarket.parallel import side_by_side
 from moodmarket.plans.backfill import Backfill
 from moodmarket.queries.periods import AUGUST, JULY
 from moodmarket.settings import FACT_CUTOFF
@@ -48,7 +49,7 @@ def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, upserted from the post and candle streams together."""
     inputs, backfill = Inputs(spark, data_dir), Backfill(Warehouse.scratch(spark))
-    posts, candles = _silver_posts(backfill, inputs), _silver_prices(backfill, inputs)
+    posts, candles = side_by_side(spark, *[partial(feed, backfill, inputs) for feed in (_silver_posts, _silver_prices)])
     return backfill.fill(views.live_fact_job(backfill.warehouse, posts, candles, FACT_CUTOFF))
 
 
@@ -73,7 +74,7 @@ def stream_mention_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_at_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post with its asset's latest open of the four hours before it, even if that candle arrived afterwards."""
     inputs, backfill = Inputs(spark, data_dir), Backfill(Warehouse.scratch(spark))
-    posts, candles = _tagged_posts(backfill, inputs), _silver_prices(backfill, inputs)
+    posts, candles = side_by_side(spark, *[partial(feed, backfill, inputs) for feed in (_tagged_posts, _silver_prices)])
     matches = backfill.fill(prices_at_posts_job(backfill.warehouse, posts, candles))
     return matches.withColumnRenamed("created_ts", "created_utc")
 

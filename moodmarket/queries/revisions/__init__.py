@@ -18,7 +18,7 @@ from moodmarket.plans.snapshot import Snapshot
 from moodmarket.queries.periods import AUGUST, JULY
 from moodmarket.settings import Settings
 from moodmarket.sources.inputs import Inputs
-from moodmarket.sources.location import cut_lineage
+from moodmarket.sources.location import stash
 from moodmarket.sources.warehouse import Warehouse
 
 RESCORED_DAYS = (date(2025, 7, 1), date(2025, 7, 31))
@@ -30,7 +30,7 @@ def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     store, early = _empty_store(inputs), F.col("landed_at") < AUGUST
     posts, candles = inputs.records(POSTS), inputs.records(PRICES)
     store.merge(posts.where(early), candles.where(early))
-    before = cut_lineage(store.fact.read())
+    before = stash(store.fact.read())
     store.merge(posts.where(~early), candles.where(~early))
     return health.row_changes(before, store.fact.read(), DAY_KEY)
 
@@ -41,7 +41,7 @@ def rescore_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _empty_store(inputs)
     store.merge(posts=inputs.records(POSTS))
     store.relabel(*RESCORED_DAYS, partial(score_posts, lexicon=inputs.lexicon, match=Match.WORD))
-    return store.daily_sentiment.read().withColumn("rescored", F.col("event_date").between(*RESCORED_DAYS))
+    return store.posts.daily.read().withColumn("rescored", F.col("event_date").between(*RESCORED_DAYS))
 
 
 def upsert_corrected_candles(spark: SparkSession, data_dir: str) -> DataFrame:

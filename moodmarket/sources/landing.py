@@ -39,7 +39,7 @@ def land_json(records: DataFrame, root: str, run_time: str, all_runs: DataFrame
     if all_runs is not None:
         names = all_runs.select(run_time).distinct().select(run_name(run_time))
         expected = [name for (name,) in collect_bounded(names, MAX_PARTITIONS, "runs")]
-    by_run = records.withColumn(RUN, run_name(run_time)).drop(run_time)
+    by_run = records.withColumn(RUN, run_name(run_time)).drop(run_time).hint("rebalance", RUN)
     overwrite_partitions(by_run, Location(records.sparkSession, root), RUN, expected, "json", **_JSON_TIMES)
 
 

@@ -81,6 +81,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, for many rows: as Parquet they take less room, and each reader skips unneeded columns."""
+    path = scratch_folder(rows.sparkSession).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a session on a single machine may do without the setting."""
     context = spark.sparkContext

@@ -1,7 +1,7 @@
 """Two kinds of Parquet table: one that only grows, and one that is rewritten a date at a time."""
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,16 +23,11 @@ def overwrite_partitions(
 ) -> None:
     """Replace the subfolders `column=value` that the rows belong to, in one job, and leave the others alone.
 
-    Partitions in `expected` that get no row are written empty. Large partitions are split over several tasks.
-    Nothing is replaced until all tasks have succeeded, so `rows` may be derived from the folder itself.
+    Partitions in `expected` that get no row are written empty. Nothing is replaced until all tasks have succeeded.
     """
     written = Observation()
-    (
-        rows.hint("rebalance", column)
-        .observe(written, F.collect_set(column).alias("partitions"))
-        .write.partitionBy(column)
-        .save(folder.path, file_format, mode="overwrite", partitionOverwriteMode="dynamic", **options)
-    )
+    writer = rows.observe(written, F.collect_set(column).alias("partitions")).write.partitionBy(column)
+    writer.save(folder.path, file_format, mode="overwrite", partitionOverwriteMode="dynamic", **options)
     for value in set(expected).difference(written.get["partitions"]):
         nothing = constant_table(folder.spark, [], rows.drop(column).schema)
         nothing.write.save((folder / f"{column}={value}").path, file_format, mode="overwrite", **options)
@@ -82,13 +77,15 @@ def file_stream(folder: Location, file_format: str, schema: StructType | str) ->
 class DatedTable:
     """A table with one folder per `partition` date, so that a change reads and rewrites only the dates it touches.
 
-    `partition` is an expression over the table's columns: a row's day for large tables, or the first day of its
-    month for summaries, where a file per day would be tiny.
+    `partition` is an expression over the table's columns, such as a row's day or the first day of its month.
+    `is_summary` promises that partitions do not grow with the feeds, so that one task can write each.
+    The table has one writer at a time.
     """
 
     location: Location
     schema: StructType
     partition: Column
+    is_summary: bool = False
 
     def partitions_of(self, rows: DataFrame) -> set[date]:
         """The partitions that the rows belong in."""
@@ -108,12 +105,35 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
-        placed = self._with_partition(rows).hint("rebalance", PARTITION)
-        placed.write.parquet(self.location.path, mode="append", partitionBy=PARTITION)
+        self._laid_out(rows).write.parquet(self.location.path, mode="append", partitionBy=PARTITION)
 
     def replace(self, rows: DataFrame, partitions: Collection[date] = ()) -> None:
-        """Make `rows` the whole content of the partitions they belong in, and of the listed `partitions`."""
-        overwrite_partitions(self._with_partition(rows), self.location, PARTITION, partitions)
+        """Make `rows` the whole content of the partitions they belong in, and of the listed `partitions`.
+
+        Spark removes each old folder just before it moves the new one in, and a stop may fall between the two.
+        So use this for rows that can be computed again from other tables, and `revise` for all others.
+        """
+        overwrite_partitions(self._laid_out(rows), self.location, PARTITION, partitions)
+
+    def revise(self, partitions: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by a function of them, without a moment at which a stop loses any.
+
+        The new rows are staged in full and marked ready before the first folder is replaced.
+        """
+        self.finish_revision()
+        if partitions:
+            revised = change(self.read(partitions)).select(*self.schema.names)
+            revised.write.parquet(self._staged.path, mode="overwrite")
+            self._mark("ready", " ".join(map(str, sorted(partitions))))
+            self.finish_revision()
+
+    def finish_revision(self) -> None:
+        """Publish the staged revision, if a stop left one unfinished. A writer calls this before it reads."""
+        marks = self._marks.children()
+        if marks and marks[-1].endswith("ready"):
+            partitions = [date.fromisoformat(day) for day in (self._marks / marks[-1]).read_text().split()]
+            self.replace(self.location.spark.read.schema(self.schema).parquet(self._staged.path), partitions)
+            self._mark("done")
 
     def upsert(self, changes: DataFrame, key: Sequence[str], version: str | None = None) -> None:
         """Insert new keys and update stored ones. The key must determine the partition.
@@ -121,12 +141,28 @@ class DatedTable:
         With a `version` column the highest version of a key wins, stored or offered. Without one, `changes` holds
         each key once and always wins. Either way, repeating an upsert or resuming half of one gives the same table.
         """
-        partitions = self.partitions_of(changes)
-        if not partitions:
-            return
-        stored = self.read(partitions).withColumn("_version", F.col(version) if version else F.lit(0))
         offered = changes.select(*self.schema.names).withColumn("_version", F.col(version) if version else F.lit(1))
-        self.replace(keep_last(stored.unionByName(offered), key, "_version"))
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.partition.alias(PARTITION))
+        def merged(stored: DataFrame) -> DataFrame:
+            held = stored.withColumn("_version", F.col(version) if version else F.lit(0))
+            return keep_last(held.unionByName(offered), key, "_version")
+
+        self.revise(self.partitions_of(changes), merged)
+
+    @property
+    def _staged(self) -> Location:
+        return self.location / "_revision" / "rows"
+
+    @property
+    def _marks(self) -> Location:
+        return self.location / "_revision" / "marks"
+
+    def _mark(self, state: str, note: str = "") -> None:
+        self._marks.add_file(f"{len(self._marks.children()):09d}-{state}", note)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files. A large one is split over several tasks."""
+        dated = rows.select(*self.schema.names, self.partition.alias(PARTITION))
+        if self.is_summary:
+            return dated.repartition(self.location.spark.sparkContext.defaultParallelism, PARTITION)
+        return dated.hint("rebalance", PARTITION)

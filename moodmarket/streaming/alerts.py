@@ -43,8 +43,8 @@ def alerts_job(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            undecided = batch.join(table.read(), list(DAY_KEY), "left_anti")
-            table.append_batch(_first_one_sided(_tallies(undecided, chunk_width), min_posts, ratio), batch_id)
+            one_sided = _first_one_sided(_tallies(batch, chunk_width), min_posts, ratio)
+            table.append_batch(one_sided.join(table.read(), list(DAY_KEY), "left_anti"), batch_id)
 
     stream = votes.unionByName(totals, allowMissingColumns=True)
     return batchwise_job(warehouse, "sentiment_alerts", stream, store, table)

@@ -60,7 +60,7 @@ def upsert_job(warehouse: Warehouse, name: str, summary: DataFrame, key: Sequenc
     The rows carry totals rather than increments, so storing a batch twice does no harm. There is no watermark:
     a late record always counts, and the state holds just one entry per row of the summary.
     """
-    table = warehouse.dated_table(name, summary.schema, F.trunc(day, "month"))
+    table = warehouse.dated_table(name, summary.schema, F.trunc(day, "month"), is_summary=True)
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):

@@ -1,6 +1,7 @@
 """An as-of join of the post stream to the candle stream."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from moodmarket.analytics.returns import price_at_post
 from moodmarket.functions.time import DAY, shifted, utc_date
 from moodmarket.operators.bounded import collect_bounded
+from moodmarket.parallel import side_by_side
 from moodmarket.sources.tables import MAX_PARTITIONS
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.job import StreamJob, batchwise_job
@@ -29,13 +31,19 @@ def prices_at_posts_job(
     matches = warehouse.dated_table("prices_at_posts", schema, utc_date("created_ts"))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        stored_opens.append(batch.where(F.isnull("post_id")))
+        new_posts = batch.where(F.isnotnull("post_id")).select(*questions.columns)
+        new_opens = batch.where(F.isnull("post_id")).select(*opens.columns)
         touched = batch.select(F.explode(_days_affected(max_age))).distinct()
         days = {day for (day,) in collect_bounded(touched, MAX_PARTITIONS, "dates")}
         in_reach = {day - back * DAY for day in days for back in range(max_age.days + 2)}
-        new_posts = batch.where(F.isnotnull("post_id")).select(*questions.columns)
-        affected = matches.read(days).select(*questions.columns).union(new_posts).distinct()
-        matches.replace(price_at_post(affected, stored_opens.read(in_reach), max_age))
+        all_opens = stored_opens.read(in_reach).union(new_opens)
+
+        def matched_anew(stored: DataFrame) -> DataFrame:
+            return price_at_post(stored.select(*questions.columns).union(new_posts).distinct(), all_opens, max_age)
+
+        side_by_side(
+            warehouse.spark, partial(stored_opens.append, new_opens), partial(matches.revise, days, matched_anew)
+        )
 
     stream = questions.unionByName(opens, allowMissingColumns=True)
     return batchwise_job(warehouse, "prices_at_posts", stream, store, matches)

@@ -83,7 +83,7 @@ def mention_bursts_job(
     """
     cells = activity_cells(known_symbols(posts), gap)
     schema = bursts_from_cells(cells, gap, min_posts).schema
-    table = warehouse.dated_table("mention_bursts", schema, F.trunc(utc_date("first_ts"), "month"))
+    table = warehouse.dated_table("mention_bursts", schema, F.trunc(utc_date("first_ts"), "month"), is_summary=True)
 
     def store(all_cells: DataFrame, _batch_id: int) -> None:
         table.replace(bursts_from_cells(all_cells, gap, min_posts), table.stored_partitions())

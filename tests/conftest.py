@@ -14,15 +14,22 @@ from tests.awkward_tables import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose time zone is far from UTC and has daylight saving, on which no result may depend."""
+    """A session whose time zone is far from UTC and has daylight saving, on which no result may depend.
+
+    As on a cluster, a failed task is tried again.
+    """
     options = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny plans, none long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = build_session("local[*]", options)
+    session = build_session("local[*, 2]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

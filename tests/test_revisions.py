@@ -29,7 +29,7 @@ def store(spark, warehouse):
 
 
 def all_files(store):
-    tables = (store.silver_posts, store.silver_prices, store.daily_sentiment, store.daily_prices, store.fact)
+    tables = (store.posts.silver, store.prices.silver, store.posts.daily, store.prices.daily, store.fact)
     return [files_by_folder(table.location) for table in tables]
 
 
@@ -62,8 +62,8 @@ def test_an_earlier_copy_moves_its_post_to_another_day_even_if_the_merge_stops(s
         store.merge(earlier_copy)
     store.merge(earlier_copy)
     assert verdicts(store)[1:] == [(day("06-03"), 0, "neutral_day", 10), (day("06-04"), 2, "negative_day", 10)]
-    assert rows_of(store.silver_posts.read().select("post_id", "arrival_id")) == [("a", 10), ("b", 1), ("c", 12)]
-    assert rows_of(store.daily_sentiment.read().select("event_date")) == [(day("06-02"),), (day("06-04"),)]
+    assert rows_of(store.posts.silver.read().select("post_id", "arrival_id")) == [("a", 10), ("b", 1), ("c", 12)]
+    assert rows_of(store.posts.daily.read().select("event_date")) == [(day("06-02"),), (day("06-04"),)]
 
 
 def test_relabeling_rewrites_only_its_range(store):
@@ -73,7 +73,7 @@ def test_relabeling_rewrites_only_its_range(store):
         assert [verdict[2] for verdict in verdicts(store)] == ["negative_day", "positive_day", "positive_day"]
     outside = "partition_date=2025-06-02"
     assert [files[outside] for files in all_files(store)] == [files[outside] for files in before]
-    assert store.silver_posts.read().count() == 3
+    assert store.posts.silver.read().count() == 3
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])

@@ -6,10 +6,13 @@ The posts and prices are made up.
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from moodmarket.feeds import ARRIVAL, POSTS, PRICES
+from moodmarket.models.plugin import python_labeler
 from moodmarket.operators import gold
+from moodmarket.operators.quality import audit_rules
 from moodmarket.operators.refine import enrich_posts, project_posts, project_prices, to_raw
 from moodmarket.plans.backfill import Backfill
 from moodmarket.plans.refine import Refinery
@@ -20,6 +23,7 @@ from moodmarket.sources.tables import AppendTable, DatedTable
 from moodmarket.streaming import views
 from moodmarket.streaming.alerts import alerts_job
 from moodmarket.streaming.checked import CheckedTable, rule_totals
+from moodmarket.streaming.dedup import dedup_job
 from moodmarket.streaming.prices_at_posts import prices_at_posts_job
 from tests.compare import rows_of
 from tests.helpers import candle, day, files_by_folder, input_table, naive, post, stopped_after
@@ -80,6 +84,22 @@ def test_the_layers_resume_without_losing_or_repeating_rows(warehouse, owner, st
     ]
 
 
+def test_lost_tasks_change_neither_rows_nor_counts(spark, warehouse, awkward_dir):
+    def failing_first_attempts(texts):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+        return ["retried"] * len(texts)
+
+    data = Snapshot(spark, awkward_dir)
+    replay, labeler = RecordReplay.in_arrival_order(data.records(POSTS), 2), python_labeler(failing_first_attempts)
+    job = dedup_job(warehouse, "kept", to_raw(replay.stream, POSTS), POSTS.key, shape=labeler, rules=POSTS.bronze_rules)
+    for _ in replay.deliveries():
+        job.catch_up()
+    assert rows_of(project_posts(job.table.read())) == rows_of(data.bronze_posts)
+    counts = rule_totals(warehouse).where("table_name = 'kept'").drop("table_name")
+    assert rows_of(counts) == rows_of(audit_rules(data.bronze_posts, POSTS.bronze_rules))
+
+
 @pytest.mark.parametrize("parts", [1, 5])
 def test_batch_cuts_do_not_change_the_daily_prices(spark, warehouse, awkward_dir, parts):
     data, backfill = Snapshot(spark, awkward_dir), Backfill(warehouse)

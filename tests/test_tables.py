@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.sources.location import Location, cut_lineage, scratch_folder
+from moodmarket.sources.tables import overwrite_partitions
 from tests.compare import rows_of
 from tests.helpers import day, files_by_folder
 
@@ -55,6 +56,19 @@ def test_a_failing_task_leaves_the_table_as_it_was(table):
     assert files_by_folder(table.location) == before
 
 
+def test_a_stop_between_emptying_a_date_and_filling_it_loses_nothing(table, rows, monkeypatch):
+    def empty_and_stop(changed, folder, column, partitions):
+        overwrite_partitions(changed.limit(0), folder, column, partitions)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr("moodmarket.sources.tables.overwrite_partitions", empty_and_stop)
+        table.upsert(rows((SECOND, "a", 7)), ["day", "name"])
+    assert table.read([SECOND]).isEmpty()
+    table.upsert(rows((SECOND, "a", 7)), ["day", "name"])
+    assert rows_of(table.read()) == [(FIRST, "a", 1), (SECOND, "a", 7), (SECOND, "b", 3)]
+
+
 def test_reading_some_dates_lists_no_other_files(table):
     assert all(f"={SECOND}/" in file for file in table.read([SECOND, day("12-31")]).inputFiles())
 
