@@ -3,5 +3,5 @@ SELECT post_id,
             ELSE 0 END AS sentiment_score,
        if(text IS NULL, NULL, ['negative', 'neutral', 'positive'][sentiment_score + 2]) AS sentiment_label
 FROM {{first_posts}}
-LEFT JOIN lexicon ON {{whole_word_test}}
+LEFT JOIN {{whole_word_hits}} USING (post_id)
 GROUP BY post_id, text

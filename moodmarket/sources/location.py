@@ -18,6 +18,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute(self) -> "Location":
+        """The same place as a full path, with its file system's scheme."""
+        file_system, path = self._resolve()
+        return Location(self.spark, file_system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         file_system, path = self._resolve()

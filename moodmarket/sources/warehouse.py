@@ -1,5 +1,6 @@
 """The warehouse: a folder of tables and stream checkpoints, and the tables' names in Spark's catalog."""
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "default", prefix: str = "") -> None:
         self.spark = spark
-        self.root = Location(spark, root)
+        # The catalog would take a relative path to lie inside its own folder.
+        self.root = Location(spark, root).absolute()
         self.namespace = namespace
         self.prefix = prefix
 
@@ -38,17 +40,17 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame, description: str) -> DataFrame:
         """Create or replace a described table, and return what was stored."""
-        self._create_namespace()
-        table = self.qualified(name)
+        if self.folder("checkpoints", name).exists():
+            raise ValueError(f"{name} is maintained by a stream, which would not restore the rows that this replaces")
+        table = self._claim(name)
         rows.write.saveAsTable(table, "parquet", mode="overwrite", path=self.folder("tables", name).path)
         self.spark.sql(f"COMMENT ON TABLE {table} IS {sql_text(description)}")
         return self.table(name)
 
     def register(self, name: str, stored: AppendTable | DatedTable, description: str) -> None:
         """Give a stored table its name in the catalog, or bring that entry up to date with its files and columns."""
-        self._create_namespace()
+        table, catalog, schema = self._claim(name), self.spark.catalog, stored.schema.toNullable()
         stored.location.make_folder()
-        table, catalog, schema = self.qualified(name), self.spark.catalog, stored.schema.toNullable()
         if not catalog.tableExists(table):
             catalog.createTable(table, stored.location.path, "parquet", schema, description, recursiveFileLookup="true")
             return
@@ -68,6 +70,14 @@ class Warehouse:
     def _namespace_sql(self) -> str:
         return ".".join(map(sql_name, self.namespace.split(".")))
 
-    def _create_namespace(self) -> None:
-        location = sql_text((self.root / "tables").path)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace_sql()} LOCATION {location}")
+    def _claim(self, name: str) -> str:
+        """The table's full name, once its namespace exists and the name is known not to be someone else's."""
+        spark, table = self.spark, self.qualified(name)
+        if spark.catalog.tableExists(table):
+            location = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0]).get("location")
+            if not location or Location(spark, location).absolute() != self.folder("tables", name):
+                raise ValueError(f"{table} exists outside this warehouse; choose another namespace or prefix")
+        else:
+            home = sql_text((self.root / "tables").path)
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace_sql()} LOCATION {home}")
+        return table

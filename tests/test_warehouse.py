@@ -3,7 +3,9 @@
 The posts and prices are made up for the test.
 """
 
+import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -58,7 +60,8 @@ def sizes(warehouse):
 
 @pytest.fixture(scope="module")
 def story(spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("story")
+    # The paths are relative and hold a space, as on a command line they may.
+    root = Path(os.path.relpath(tmp_path_factory.mktemp("story") / "my data"))
     warehouse = Warehouse(spark, str(root / "warehouse"), namespace="story", prefix="crypto_")
 
     def update():
@@ -171,6 +174,15 @@ def test_publishing_again_replaces_the_gold_tables(story, warehouse):
     assert rows_of(publish_gold(warehouse, *silver, cutoff=day("06-01"))) == FACT
 
 
+def test_a_table_of_a_stream_or_of_another_warehouse_is_not_replaced(spark, story, tmp_path):
+    warehouse, _ = story
+    with pytest.raises(ValueError, match="maintained by a stream"):
+        warehouse.publish("daily_prices", spark.range(1), "something else")
+    with pytest.raises(ValueError, match="outside this warehouse"):
+        Warehouse(spark, str(tmp_path), "story", "crypto_").publish("dim_date", spark.range(1), "something else")
+    assert sizes(warehouse) == SIZES
+
+
 def test_dimensions_are_replaced_with_the_given_calendar(spark, warehouse):
     publish_dimensions(warehouse, assets_table(spark, ASSETS), day("01-01"), day("12-31"))
     publish_dimensions(warehouse, assets_table(spark, ASSETS[:1]), date(2024, 2, 29), date(2024, 3, 2))
