@@ -13,26 +13,27 @@ from moodmarket.operators.ranking import top_per_group
 
 def word_cloud(posts: DataFrame, ignored: Iterable[str], size: int = 50) -> DataFrame:
     """Per symbol, the words that most of its posts use, and the share of its posts that do."""
-    # Every post also gets a null word. It ranks first and counts the symbol's posts, which saves a second pass.
-    counts = _posts_per_word(posts, F.col("symbol"), F.array_append(content_words("text", ignored), None))
-    ranked = top_per_group(counts, ["symbol"], [F.desc("post_count"), F.asc_nulls_first("word")], size + 1)
-    share = F.col("post_count") / F.max("post_count").over(Window.partitionBy("symbol"))
-    cloud = ranked.withColumns({"position": F.col("position") - 1, "share": share})
-    return cloud.where(F.col("position") > 0).select("symbol", "position", "word", "post_count", "share")
+    counts = _posts_per_word(posts, F.col("symbol"), ignored)
+    cloud = _leading_words(counts, "symbol", "post_count", size, all_posts=F.col("post_count"))
+    share = F.col("post_count") / F.col("all_posts")
+    return cloud.select("symbol", "position", "word", "post_count", share.alias("share"))
 
 
 def trending_words(posts: DataFrame, ignored: Iterable[str], size: int = 20, min_posts: int = 5) -> DataFrame:
     """Per week but the first, the words whose number of posts, plus one, grew most over the week before."""
-    week_before = Window.partitionBy("word").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_week = Window.partitionBy("word").orderBy(F.unix_date("week_start"))
+    history = {
+        "previous_count": F.coalesce(F.sum("post_count").over(by_week.rangeBetween(-7, -7)), F.lit(0)),
+        "first_used": F.min("week_start").over(by_week),
+    }
     candidates = (
-        _posts_per_word(posts, week_start("event_date_reddit").alias("week_start"), content_words("text", ignored))
-        .withColumn("previous_count", F.coalesce(F.sum("post_count").over(week_before), F.lit(0)))
+        _posts_per_word(posts, week_start("event_date_reddit").alias("week_start"), ignored)
+        .withColumns(history)
         .withColumn("growth", (F.col("post_count") + 1) / (F.col("previous_count") + 1))
-        .where(F.col("post_count") >= min_posts)
+        .where(F.isnull("word") | (F.col("post_count") >= min_posts))
     )
-    ranked = top_per_group(candidates, ["week_start"], [F.desc("growth"), F.asc("word")], size)
-    first_week = posts.agg(week_start(F.min("event_date_reddit"))).scalar()
-    return ranked.where(F.col("week_start") > first_week).select(
+    rising = _leading_words(candidates, "week_start", "growth", size, first_week=F.col("first_used"))
+    return rising.where(F.col("week_start") > F.col("first_week")).select(
         "week_start", "position", "word", "post_count", "previous_count", "growth"
     )
 
@@ -71,6 +72,18 @@ def keyword_cooccurrence(posts: DataFrame, keywords: Iterable[str]) -> DataFrame
     )
 
 
-def _posts_per_word(posts: DataFrame, group: Column, distinct_words: Column) -> DataFrame:
-    used = posts.select(group, F.explode(distinct_words).alias("word"))
+def _posts_per_word(posts: DataFrame, group: Column, ignored: Iterable[str]) -> DataFrame:
+    """Each group's `post_count` per word. Every post also holds the null word, whose row describes the whole group."""
+    used = posts.select(group, F.explode(F.array_append(content_words("text", ignored), None)).alias("word"))
     return used.groupBy(*used.columns).agg(F.count("*").alias("post_count"))
+
+
+def _leading_words(counts: DataFrame, group: str, measure: str, size: int, **of_null_word: Column) -> DataFrame:
+    """Each group's `size` words with the highest `measure`, with values from its null word's row as new columns.
+
+    Taking the group's totals from that row, rather than joining them on, saves a second pass over the titles.
+    """
+    ranked = top_per_group(counts, [group], [F.isnotnull("word"), F.desc(measure), F.asc("word")], size + 1)
+    whole_group = Window.partitionBy(group)
+    totals = {name: F.max(F.when(F.isnull("word"), value)).over(whole_group) for name, value in of_null_word.items()}
+    return ranked.withColumns({**totals, "position": F.col("position") - 1}).where(F.isnotnull("word"))

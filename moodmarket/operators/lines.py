@@ -64,6 +64,23 @@ def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return parsed.select(*lines.columns, _reason(F.col("record"), feed).alias("reason")).where(F.isnotnull("reason"))
 
 
+def misfit_values(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Replace `line` by each of its values that `parse_lines` turns into null because it does not fit its field."""
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
+    others = F.struct(*[column for column in lines.columns if column != "line"]).alias("_line")
+    written = lines.select(others, F.explode(parse_whole("line", as_text)).alias("_written"), "line")
+    lost = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.when(F.isnull(sql_name(field.name)), F.col("_written")[field.name]).alias("value"),
+        )
+        for field in typed or schema
+    ]
+    return parse_lines(written, schema).select("_line.*", F.inline(F.array(*lost))).where(F.isnotnull("value"))
+
+
 def _reason(record: Column, feed: Feed) -> Column:
     return (
         F.when(record.isNull(), "malformed")

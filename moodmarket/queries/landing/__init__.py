@@ -1,6 +1,6 @@
 """Reading JSON landing areas: broken lines, inferred and evolving schemas, and files that keep arriving.
 
-Each query first restores its landing area from the archived lines in `post_lines` or `candle_lines`.
+The queries that read files first restore their landing area from the archived lines in `post_lines` or `candle_lines`.
 """
 
 from collections.abc import Mapping
@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from moodmarket.feeds import FEEDS, POSTS, PRICES, Feed
 from moodmarket.functions.literals import constant_table
-from moodmarket.operators.lines import infer_types, rejected_lines
+from moodmarket.operators.lines import infer_types, misfit_values, rejected_lines
 from moodmarket.operators.listings import union_feeds
 from moodmarket.parallel import side_by_side
 from moodmarket.plans.refine import Refinery
 from moodmarket.queries.periods import AUGUST, JULY, JUNE
 from moodmarket.sources import landing
 from moodmarket.sources.inputs import Inputs
-from moodmarket.sources.replay import LandingReplay
+from moodmarket.sources.replay import LandingReplay, part_number
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.job import append_job
-from moodmarket.streaming.layers import ingest_landing
+from moodmarket.streaming.layers import ingest_landing, schema_history
 
 TYPE_HINTS = {
     POSTS.name: {"post_id": "string", "created_utc": "timestamp"},
@@ -103,6 +103,19 @@ def rejected_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).publish("rejected_lines", ordered, "Landing lines that yield no raw row, and why")
 
 
+def misfit_landing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that raw stores as null because they do not fit the type that a monthly ingest gave their field."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+
+    def misfits(feed: Feed) -> DataFrame:
+        lines, history = inputs.lines(feed), schema_history(warehouse, feed)
+        for month in (1, 2, 3):
+            history.evolve(lines.where(part_number("landed_at", [JULY, AUGUST]) == month))
+        return misfit_values(lines, history.current()).select(F.lit(feed.name).alias("feed"), "*")
+
+    return union_feeds(*side_by_side(spark, *[partial(misfits, feed) for feed in FEEDS]))
+
+
 def _gained(raw: DataFrame, types: Mapping[str, str]) -> list[Column]:
     """Fields that a feed may or may not have gained, in the types that the report promises."""
     values = {name: F.col(name) if name in raw.columns else F.lit(None) for name in types}

@@ -12,7 +12,7 @@ from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.lines import infer_types, parse_lines
 from moodmarket.sources.location import Location
-from moodmarket.sources.tables import MAX_PARTITIONS, file_stream, overwrite_partitions
+from moodmarket.sources.tables import BACKLOG_BYTES, MAX_PARTITIONS, file_stream, overwrite_partitions
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def landed_lines(spark: SparkSession, root: str, streaming: bool = False) -> Dat
     """Every `line` of every file under `root`, with `landed_at`: the time in its folder's name, or else the file's."""
     folder = Location(spark, root)
     if streaming:
-        text = file_stream(folder, "text", "value string")
+        text = file_stream(folder, "text", "value string", BACKLOG_BYTES)
     else:
         text = spark.read.text(folder.path, recursiveFileLookup=True)
     run_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)

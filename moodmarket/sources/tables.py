@@ -14,6 +14,7 @@ from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.dedup import keep_last
 from moodmarket.sources.location import Location
 
+BACKLOG_BYTES = 1 << 40
 MAX_PARTITIONS = 100_000
 PARTITION = "partition_date"
 
@@ -47,10 +48,10 @@ class AppendTable:
             return constant_table(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(self.location.path, recursiveFileLookup=True)
 
-    def read_stream(self) -> DataFrame:
-        """The rows as a stream. Each consumer's checkpoint knows which of them are new to it."""
+    def read_stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows as a `file_stream`. Each consumer's checkpoint knows which of them are new to it."""
         self.location.make_folder()
-        return file_stream(self.location, "parquet", self.schema)
+        return file_stream(self.location, "parquet", self.schema, batch_bytes)
 
     def append(self, rows: DataFrame) -> None:
         """Store the rows as the next batch, for a table that no stream writes to."""
@@ -68,9 +69,18 @@ class AppendTable:
         draft.move_to(batch)
 
 
-def file_stream(folder: Location, file_format: str, schema: StructType | str) -> DataFrame:
-    """Stream all files below a folder. By default Spark would skip a backfill of files over a week old."""
-    return folder.spark.readStream.load(folder.path, file_format, schema, recursiveFileLookup=True, maxFileAge="36500d")
+def file_stream(
+    folder: Location, file_format: str, schema: StructType | str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream all files below a folder. By default Spark would skip a backfill of files over a week old.
+
+    A batch takes all new files, so rows that were stored together are seen together. A consumer to which that does
+    not matter can limit `batch_bytes`, and then commits its way through a backlog step by step.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    if batch_bytes:
+        options["maxBytesPerTrigger"] = batch_bytes
+    return folder.spark.readStream.load(folder.path, file_format, schema, **options)
 
 
 @dataclass(frozen=True, eq=False)

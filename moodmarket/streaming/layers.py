@@ -15,7 +15,7 @@ from moodmarket.feeds import Feed
 from moodmarket.operators.lines import parse_lines
 from moodmarket.operators.refine import tag_source, to_quarantine
 from moodmarket.sources.landing import SchemaHistory, landed_lines
-from moodmarket.sources.tables import AppendTable
+from moodmarket.sources.tables import BACKLOG_BYTES, AppendTable
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.checked import CheckedTable, Shape, checked_job
 from moodmarket.streaming.dedup import dedup_job
@@ -27,14 +27,18 @@ def raw_job(warehouse: Warehouse, feed: Feed, records: DataFrame) -> StreamJob:
     return checked_job(warehouse, f"raw_{feed.name}", tag_source(records, feed.source), feed.raw_rules)
 
 
+def schema_history(warehouse: Warehouse, feed: Feed) -> SchemaHistory:
+    """What the warehouse remembers of the fields in a feed's landing files."""
+    return SchemaHistory(warehouse.folder("schemas", f"raw_{feed.name}"), feed.record, feed.whole_number_type)
+
+
 def ingest_landing(warehouse: Warehouse, feed: Feed, root: str) -> AppendTable:
     """Append the landing files not seen before to the raw table, and return it with all the columns it now has.
 
     Each batch is searched for new fields just before it is parsed, so a field is kept from its very first
     occurrence, and old files are never read again.
     """
-    name = f"raw_{feed.name}"
-    history = SchemaHistory(warehouse.folder("schemas", name), feed.record, feed.whole_number_type)
+    name, history = f"raw_{feed.name}", schema_history(warehouse, feed)
 
     def raw_table(record: StructType) -> CheckedTable:
         columns = [StructField("landed_at", TimestampType()), *record, StructField("record_source", StringType())]
@@ -56,7 +60,7 @@ def landing_order(feed: Feed) -> list[str]:
 
 def quarantine_job(warehouse: Warehouse, feed: Feed, raw: AppendTable) -> StreamJob:
     """Copy the raw rows that break a bronze rule, with all their columns."""
-    return append_job(warehouse, f"quarantine_{feed.name}", to_quarantine(raw.read_stream(), feed))
+    return append_job(warehouse, f"quarantine_{feed.name}", to_quarantine(raw.read_stream(BACKLOG_BYTES), feed))
 
 
 def bronze_job(warehouse: Warehouse, feed: Feed, raw: AppendTable, order: Sequence[str], project: Shape) -> StreamJob:
@@ -67,4 +71,4 @@ def bronze_job(warehouse: Warehouse, feed: Feed, raw: AppendTable, order: Sequen
 
 def silver_job(warehouse: Warehouse, feed: Feed, bronze: AppendTable, enrich: Shape) -> StreamJob:
     """Append the enriched bronze rows. A row that breaks a silver rule fails the run, and its batch is not stored."""
-    return checked_job(warehouse, f"silver_{feed.name}", enrich(bronze.read_stream()), feed.silver_rules)
+    return checked_job(warehouse, f"silver_{feed.name}", enrich(bronze.read_stream(BACKLOG_BYTES)), feed.silver_rules)

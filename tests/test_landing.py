@@ -108,6 +108,17 @@ def test_an_interrupted_ingest_resumes_with_its_new_field(warehouse, tmp_path, o
     assert rows_of(raw.select("post_id", "upvotes")) == [("a", 3), ("b", None)]
 
 
+def test_a_backlog_taken_in_steps_still_gives_bronze_the_earliest_copy(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodmarket.sources.landing.BACKLOG_BYTES", 1)
+    key = {"symbol": "BTC", "timestamp": at("06-02")}
+    for run, fields in (("07-03", {"open": 1}), ("07-02", {"open": 2, "venue": "desk"}), ("07-01", {"open": 3})):
+        land(tmp_path, run, [key | fields])
+    tables = Refinery.for_prices(warehouse).refine_landing(str(tmp_path))
+    assert len(tables.raw.location.children()) == 3
+    assert rows_of(tables.raw.read().select("open", "venue")) == [(1, None), (2, "desk"), (3, None)]
+    assert rows_of(tables.silver.read().select("open")) == [(3,)]
+
+
 def test_bronze_remembers_its_keys_across_a_schema_change(warehouse, tmp_path):
     key, refinery = {"symbol": "BTC", "timestamp": at("06-02")}, Refinery.for_prices(warehouse)
     land(tmp_path, "07-01", [key, key | {"open": 7, "volume": 1}, key | {"open": 5}])
