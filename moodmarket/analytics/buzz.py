@@ -1,6 +1,4 @@
-"""How much is being said about each asset: surges, mood swings, bursts and reach."""
-
-from datetime import timedelta
+"""How much is being said about each asset: surges, mood swings and reach."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,13 +7,11 @@ from moodmarket.functions.market import sentiment_direction
 from moodmarket.functions.sentiment import mention_counts, net_mentions
 from moodmarket.functions.stats import calendar_days
 from moodmarket.functions.text import symbols_in
-from moodmarket.functions.time import shifted, slot_number, utc_date, week_start
+from moodmarket.functions.time import utc_date, week_start
 from moodmarket.operators.gold import DAY_KEY
 from moodmarket.operators.refine import known_symbols
 from moodmarket.settings import Keywords
 
-BURST_GAP = timedelta(minutes=30)
-
 
 def surges(daily_sentiment: DataFrame, days: int = 7, factor: float = 3, min_mentions: int = 10) -> DataFrame:
     """The days with `factor` times the daily mean of the `days` before, once a symbol has that much history."""
@@ -61,33 +57,6 @@ def asset_mentions(labeled_posts: DataFrame, keywords: Keywords) -> DataFrame:
     )
 
 
-def activity_cells(posts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """Reduce a table or stream of posts to their first time, last time and number per symbol and slot of `gap`.
-
-    No pause within a slot can exceed `gap`, so bursts can be linked from cells without looking at posts again.
-    """
-    return posts.groupBy("symbol", slot_number("created_ts", gap).alias("slot")).agg(
-        F.min("created_ts").alias("first_ts"), F.max("created_ts").alias("last_ts"), F.count("*").alias("post_count")
-    )
-
-
-def bursts_from_cells(cells: DataFrame, gap: timedelta = BURST_GAP, min_posts: int = 3) -> DataFrame:
-    """The maximal runs of a symbol's posts in which each follows the one before by at most `gap`."""
-    in_time_order = Window.partitionBy("symbol").orderBy("slot")
-    return (
-        cells.withColumn("after_pause", F.col("first_ts") > shifted(F.lag("last_ts").over(in_time_order), gap))
-        .withColumn("burst", F.count_if("after_pause").over(in_time_order))
-        .groupBy("symbol", "burst")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("post_count").alias("post_count"),
-        )
-        .where(F.col("post_count") >= min_posts)
-        .drop("burst")
-    )
-
-
 def post_sketches(landed_posts: DataFrame, precision: int = 14) -> DataFrame:
     """Per channel and week, the number of rows and a HyperLogLog sketch of their ids. No deduplication is needed.
 

@@ -1,9 +1,8 @@
 """Training, keeping, checking and applying models. A warehouse keeps each model beside its tables."""
 
-import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -17,7 +16,7 @@ from moodmarket.models import forecast
 from moodmarket.models.sentiment import SentimentModel
 from moodmarket.operators.refine import Labeler, score_posts
 from moodmarket.settings import Lexicon
-from moodmarket.sources.location import Location, cut_lineage
+from moodmarket.sources.location import Location, NoteLog, cut_lineage
 from moodmarket.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,10 +67,9 @@ def label_new_posts(warehouse: Warehouse, posts: DataFrame, labeler: Labeler) ->
     return table.read()
 
 
-def latest_report(warehouse: Warehouse, model_name: str) -> dict[str, float | None]:
-    """The figures from the last validation of a model, such as 'sentiment_before_2025-08-01'."""
-    folder = warehouse.folder("models", model_name) / "reports"
-    return json.loads((folder / folder.children()[-1]).read_text())
+def reports(warehouse: Warehouse, model_name: str) -> NoteLog:
+    """The figures from each validation of a model, such as 'sentiment_before_2025-08-01'."""
+    return NoteLog(warehouse.folder("models", model_name) / "reports")
 
 
 def _saved_once(folder: Location, train_and_save: Callable[[str], None]) -> str:
@@ -84,7 +82,6 @@ def _saved_once(folder: Location, train_and_save: Callable[[str], None]) -> str:
     return model.path
 
 
-def _report(warehouse: Warehouse, model_name: str, figures: Mapping[str, float | None]) -> None:
+def _report(warehouse: Warehouse, model_name: str, figures: dict[str, float | None]) -> None:
     log.info("held-out quality of %s: %s", model_name, figures)
-    folder = warehouse.folder("models", model_name) / "reports"
-    folder.add_file(f"{len(folder.children()):06d}.json", json.dumps(figures))
+    reports(warehouse, model_name).add(figures)

@@ -20,6 +20,7 @@ from moodmarket.sources.replay import RecordReplay, part_number
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming import views
 from moodmarket.streaming.alerts import alerts_job
+from moodmarket.streaming.bursts import mention_bursts_job
 from moodmarket.streaming.checked import Shape
 from moodmarket.streaming.prices_at_posts import prices_at_posts_job
 
@@ -68,7 +69,7 @@ def stream_sentiment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mention_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of three or more posts about an asset with no pause over 30 minutes, revised as late posts come."""
     inputs, backfill = Inputs(spark, data_dir), Backfill(Warehouse.scratch(spark))
-    return backfill.fill(views.mention_bursts_job(backfill.warehouse, _tagged_posts(backfill, inputs)))
+    return backfill.fill(mention_bursts_job(backfill.warehouse, _tagged_posts(backfill, inputs)))
 
 
 def stream_price_at_post(spark: SparkSession, data_dir: str) -> DataFrame:

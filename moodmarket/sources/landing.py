@@ -1,6 +1,5 @@
 """Landing areas: one folder of JSON Lines files per collection run, named with the run's UTC time."""
 
-import json
 import logging
 from collections.abc import Mapping
 
@@ -11,7 +10,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.lines import infer_types, parse_lines
-from moodmarket.sources.location import Location
+from moodmarket.sources.location import Location, NoteLog
 from moodmarket.sources.tables import BACKLOG_BYTES, MAX_PARTITIONS, file_stream, overwrite_partitions
 
 log = logging.getLogger(__name__)
@@ -77,14 +76,14 @@ class SchemaHistory:
     """The remembered schema of a landing area. It only ever gains fields, and keeps a file for each version."""
 
     def __init__(self, folder: Location, declared: StructType, whole_number_type: str = "bigint") -> None:
-        self.folder = folder
+        self.versions = NoteLog(folder)
         self.declared = declared
         self.whole_number_type = whole_number_type
 
     def current(self) -> StructType:
-        """The widest schema so far; the declared one before any line has been seen."""
-        versions = self.folder.children()
-        return StructType.fromJson(json.loads((self.folder / versions[-1]).read_text())) if versions else self.declared
+        """The widest schema so far; the declared one until a line adds a field."""
+        stored = self.versions.latest()
+        return StructType.fromJson(stored) if stored else self.declared
 
     def evolve(self, lines: DataFrame) -> StructType:
         """Add the fields that first occur in `lines`, and return the result. Known fields keep their types."""
@@ -98,7 +97,8 @@ class SchemaHistory:
             elif field.name not in hints:
                 log.warning("field %r is left in the landing files: its name is not free for a column", field.name)
         widened = StructType(fields)
-        self.folder.add_file(f"{len(widened):06d}-fields.json", widened.json())
+        if widened != known:
+            self.versions.add(widened.jsonValue())
         return widened
 
 

@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach, and the shared scratch space."""
 
+import json
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -75,6 +76,22 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+@dataclass(frozen=True)
+class NoteLog:
+    """A small record that changes over time, kept as numbered JSON files of which the last one counts."""
+
+    folder: Location
+
+    def latest(self) -> dict:
+        """The last note, or an empty one before the first."""
+        names = self.folder.children()
+        return json.loads((self.folder / names[-1]).read_text()) if names else {}
+
+    def add(self, note: dict) -> None:
+        """Make this the last note."""
+        self.folder.add_file(f"{len(self.folder.children()):09d}.json", json.dumps(note))
+
+
 def scratch_folder(spark: SparkSession) -> Location:
     """A new, empty place for one job's files, in the folder that all executors share."""
     return Location(spark, _checkpoint_folder(spark)) / f"job-{uuid.uuid4().hex}"

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.dedup import keep_last
-from moodmarket.sources.location import Location
+from moodmarket.sources.location import Location, NoteLog
 
 BACKLOG_BYTES = 1 << 40
 MAX_PARTITIONS = 100_000
@@ -125,25 +125,29 @@ class DatedTable:
         """
         overwrite_partitions(self._laid_out(rows), self.location, PARTITION, partitions)
 
-    def revise(self, partitions: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
+    def revise(
+        self, partitions: Collection[date], change: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+    ) -> None:
         """Replace the rows of some partitions by a function of them, without a moment at which a stop loses any.
 
-        The new rows are staged in full and marked ready before the first folder is replaced.
+        The new rows are staged in full and marked ready before the first folder is replaced. A change that must
+        not be applied twice passes its stream's `batch_id`, and is skipped if the last revision had the same one.
         """
         self.finish_revision()
-        if partitions:
+        repeated = batch_id is not None and self._marks.latest().get("batch_id") == batch_id
+        if partitions and not repeated:
             revised = change(self.read(partitions)).select(*self.schema.names)
             revised.write.parquet(self._staged.path, mode="overwrite")
-            self._mark("ready", " ".join(map(str, sorted(partitions))))
+            self._marks.add({"ready": sorted(map(str, partitions)), "batch_id": batch_id})
             self.finish_revision()
 
     def finish_revision(self) -> None:
         """Publish the staged revision, if a stop left one unfinished. A writer calls this before it reads."""
-        marks = self._marks.children()
-        if marks and marks[-1].endswith("ready"):
-            partitions = [date.fromisoformat(day) for day in (self._marks / marks[-1]).read_text().split()]
-            self.replace(self.location.spark.read.schema(self.schema).parquet(self._staged.path), partitions)
-            self._mark("done")
+        mark = self._marks.latest()
+        if "ready" in mark:
+            staged = self.location.spark.read.schema(self.schema).parquet(self._staged.path)
+            self.replace(staged, [date.fromisoformat(day) for day in mark["ready"]])
+            self._marks.add({"published": mark["ready"], "batch_id": mark["batch_id"]})
 
     def upsert(self, changes: DataFrame, key: Sequence[str], version: str | None = None) -> None:
         """Insert new keys and update stored ones. The key must determine the partition.
@@ -164,11 +168,8 @@ class DatedTable:
         return self.location / "_revision" / "rows"
 
     @property
-    def _marks(self) -> Location:
-        return self.location / "_revision" / "marks"
-
-    def _mark(self, state: str, note: str = "") -> None:
-        self._marks.add_file(f"{len(self._marks.children()):09d}-{state}", note)
+    def _marks(self) -> NoteLog:
+        return NoteLog(self.location / "_revision" / "marks")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files. A large one is split over several tasks."""

@@ -4,19 +4,18 @@ Each is a stateful aggregate, so a batch costs what its own rows cost, however m
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmarket.analytics.buzz import BURST_GAP, activity_cells, bursts_from_cells
 from moodmarket.functions.sentiment import label_counts, mention_counts, net_mentions
 from moodmarket.functions.time import utc_date
 from moodmarket.operators import gold
 from moodmarket.operators.quality import Rule, audit_rules
 from moodmarket.operators.refine import known_symbols
 from moodmarket.sources.warehouse import Warehouse
-from moodmarket.streaming.job import StreamJob, batchwise_job, upsert_job
+from moodmarket.streaming.job import StreamJob, upsert_job
 
 
 def daily_sentiment_job(warehouse: Warehouse, posts: DataFrame) -> StreamJob:
@@ -71,21 +70,3 @@ def run_metrics_job(warehouse: Warehouse, rows: DataFrame, rules: Sequence[Rule]
     """Maintain `run_metrics`: passes and failures of each rule per landing run."""
     metrics = audit_rules(rows, rules, by=["landed_at"]).drop("action")
     return upsert_job(warehouse, "run_metrics", metrics, ["landed_at", "rule_name"], utc_date("landed_at"))
-
-
-def mention_bursts_job(
-    warehouse: Warehouse, posts: DataFrame, gap: timedelta = BURST_GAP, min_posts: int = 3
-) -> StreamJob:
-    """Maintain `mention_bursts`: the stretches in which an asset was discussed without a pause over `gap`.
-
-    A late post can fuse bursts of any age, so each batch links them anew. It does so from the state's cells, one
-    per asset and `gap` of time, whose number does not depend on how many posts there are.
-    """
-    cells = activity_cells(known_symbols(posts), gap)
-    schema = bursts_from_cells(cells, gap, min_posts).schema
-    table = warehouse.dated_table("mention_bursts", schema, F.trunc(utc_date("first_ts"), "month"), is_summary=True)
-
-    def store(all_cells: DataFrame, _batch_id: int) -> None:
-        table.replace(bursts_from_cells(all_cells, gap, min_posts), table.stored_partitions())
-
-    return batchwise_job(warehouse, "mention_bursts", cells, store, table, output_mode="complete")

@@ -55,8 +55,9 @@ def land(root: Path, run: str, records: Iterable[dict | str]) -> Path:
 
 def files_by_folder(root: Location | Path) -> dict[str, set[str]]:
     """The data files in each subfolder. Spark never reuses a file name, so equal names mean untouched files."""
-    folders = Path(root.path if isinstance(root, Location) else root).glob("[!._]*")
-    return {folder.name: {file.name for file in folder.glob("part-*")} for folder in folders}
+    path = Path(root.path.removeprefix("file:")) if isinstance(root, Location) else root
+    assert path.is_dir()
+    return {folder.name: {file.name for file in folder.glob("part-*")} for folder in path.glob("[!._]*")}
 
 
 @contextmanager

@@ -12,9 +12,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from moodmarket.functions.literals import constant_table
+from moodmarket.functions.text import Match
 from moodmarket.models import clusters, forecast, topics
 from moodmarket.models.plugin import loading_labeler, python_labeler
 from moodmarket.models.sentiment import SentimentModel
+from moodmarket.operators.refine import score_posts
 from moodmarket.plans import learning
 from moodmarket.plans.refine import Refinery
 from moodmarket.plans.snapshot import Snapshot
@@ -55,7 +57,7 @@ def test_the_sentiment_model_beats_the_lexicon_on_posts_it_has_not_seen(sample,
     warehouse, _ = trained
     predictions = learning.validate_sentiment_model(warehouse, sample.table("rated_posts"), sample.lexicon, AUGUST)
     hits = [rated == predicted for _, rated, predicted in rows_of(predictions)]
-    report = learning.latest_report(warehouse, f"sentiment_before_{AUGUST}")
+    report = learning.reports(warehouse, f"sentiment_before_{AUGUST}").latest()
     assert report["held_out_posts"] == len(hits) > 200
     assert report["model_accuracy"] == pytest.approx(np.mean(hits))
     assert report["model_accuracy"] > max(0.85, report["lexicon_accuracy"])
@@ -95,6 +97,12 @@ def test_the_stream_gets_the_labels_of_the_batch(spark, sample_dir, sample, trai
     assert rows_of(learned.stream_model_labels(spark, sample_dir)) == rows_of(in_batch)
 
 
+def test_the_model_mostly_sides_with_whole_lexicon_terms(sample, trained):
+    labeled = trained[1].label(score_posts(sample.bronze_posts, sample.lexicon, Match.WORD))
+    commonest = dict(rows_of(labeled.groupBy("sentiment_score").agg(F.mode("sentiment_label"))))
+    assert (commonest[1], commonest[-1]) == ("positive", "negative")
+
+
 def test_the_model_labeled_fact_differs_only_in_its_labels(spark, sample_dir, sample):
     fact = learned.model_labeled_fact(spark, sample_dir)
     shared = ["symbol", "event_date", "total_mentions", "open_price", "close_price", "price_direction"]
@@ -143,7 +151,7 @@ def test_the_forecast_is_calibrated_and_no_worse_than_the_days_mood(warehouse, s
     forecasts = learning.validate_forecast(warehouse, sample.fact, AUGUST)
     with_mood = forecasts.join(forecast.examples(sample.fact).drop("went_up"), ["symbol", "event_date"])
     outcomes, probabilities, moods = zip(*rows_of(with_mood.select("went_up", "probability_up", "net")), strict=True)
-    report = learning.latest_report(warehouse, f"forecast_before_{AUGUST}")
+    report = learning.reports(warehouse, f"forecast_before_{AUGUST}").latest()
     assert report["forecasts"] == len(outcomes) > 200
     assert report["area_under_roc"] == pytest.approx(area_under_roc(probabilities, outcomes))
     assert report["area_under_roc"] > area_under_roc(moods, outcomes) - 0.05

@@ -18,10 +18,12 @@ from moodmarket.plans.backfill import Backfill
 from moodmarket.plans.refine import Refinery
 from moodmarket.plans.snapshot import Snapshot
 from moodmarket.settings import KEYWORDS, LEXICON
+from moodmarket.sources.location import NoteLog
 from moodmarket.sources.replay import RecordReplay
 from moodmarket.sources.tables import AppendTable, DatedTable
 from moodmarket.streaming import views
 from moodmarket.streaming.alerts import alerts_job
+from moodmarket.streaming.bursts import mention_bursts_job
 from moodmarket.streaming.checked import CheckedTable, rule_totals
 from moodmarket.streaming.dedup import dedup_job
 from moodmarket.streaming.prices_at_posts import prices_at_posts_job
@@ -55,9 +57,9 @@ def candles(warehouse):
     return Source(warehouse, "candles", lambda landed: project_prices(to_raw(landed, PRICES)))
 
 
-def catch_up_twice(job, owner=DatedTable, step="replace"):
+def catch_up_twice(job, owner=DatedTable, step="replace", calls=1):
     """Stop the job once its batch is stored but not committed, so that the next run repeats that batch."""
-    with stopped_after(owner, step):
+    with stopped_after(owner, step, calls):
         job.catch_up()
     job.catch_up()
 
@@ -183,15 +185,23 @@ def test_an_alert_fires_once_in_the_batch_that_tips_the_day(warehouse, posts, ch
     assert job.table.read().count() == 1
 
 
-def test_a_late_post_fuses_two_bursts_across_a_month_end(warehouse, posts):
-    job = views.mention_bursts_job(warehouse, posts.stream)
+@pytest.mark.parametrize(
+    "stop",
+    [(NoteLog, "add", 1), (DatedTable, "replace", 1), (DatedTable, "replace", 2)],
+    ids=["once staged", "after the stretches", "after the bursts"],
+)
+def test_a_late_post_fuses_two_bursts_across_a_month_end(warehouse, posts, stop):
+    job = mention_bursts_job(warehouse, posts.stream)
     times = ["06-30 23:00", "06-30 23:30", "06-30 23:30", "07-01 00:30", "07-01 00:45", "07-01 01:15", "07-01 01:45:01"]
     posts.add(*[post(number, time, "any", time) for number, time in enumerate(times)])
     job.catch_up()
     assert rows_of(job.table.read().select("post_count")) == [(3,), (3,)]
     posts.add(post(9, "late", "any", "07-01 00:00"))
-    catch_up_twice(job)
+    catch_up_twice(job, *stop)
     assert rows_of(job.table.read()) == [("BTC", naive("06-30 23:00"), naive("07-01 01:15"), 7)]
+    posts.add(post(10, "inside", "any", "06-30 23:01"))
+    job.catch_up()
+    assert rows_of(job.table.read()) == [("BTC", naive("06-30 23:00"), naive("07-01 01:15"), 8)]
 
 
 def test_a_late_candle_prices_the_posts_within_its_reach(warehouse, posts, candles):
