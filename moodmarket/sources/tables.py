@@ -18,6 +18,8 @@ BACKLOG_BYTES = 1 << 40
 MAX_PARTITIONS = 100_000
 PARTITION = "partition_date"
 
+_PARTITION_RANGE = ("1900-01-01", "2100-01-01")
+
 
 def overwrite_partitions(
     rows: DataFrame, folder: Location, column: str, expected: Collection, file_format: str = "parquet", **options: str
@@ -85,18 +87,24 @@ def file_stream(
 
 @dataclass(frozen=True, eq=False)
 class DatedTable:
-    """A table with one folder per `partition` date, so that a change reads and rewrites only the dates it touches.
+    """A table with one folder per date, so that a change reads and rewrites only the dates it touches.
 
-    `partition` is an expression over the table's columns, such as a row's day or the first day of its month.
+    `dated_by` is an expression over the table's columns, such as a row's day or the first day of its month.
     `is_summary` promises that partitions do not grow with the feeds, so that one task can write each.
     The table has one writer at a time.
     """
 
     location: Location
     schema: StructType
-    partition: Column
+    dated_by: Column
     is_summary: bool = False
 
+    @property
+    def partition(self) -> Column:
+        """A row's partition. Absurd dates share the first or the last one, so that one bad record cannot stop a job."""
+        first, last = (F.lit(day).cast("date") for day in _PARTITION_RANGE)
+        return F.least(F.greatest(self.dated_by, first), last)
+
     def partitions_of(self, rows: DataFrame) -> set[date]:
         """The partitions that the rows belong in."""
         return {day for (day,) in collect_bounded(rows.select(self.partition).distinct(), MAX_PARTITIONS, "dates")}

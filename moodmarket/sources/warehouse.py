@@ -63,9 +63,9 @@ class Warehouse:
         """The table of that name, as one that only grows."""
         return AppendTable(self.folder("tables", name), schema)
 
-    def dated_table(self, name: str, schema: StructType, partition: Column, is_summary: bool = False) -> DatedTable:
+    def dated_table(self, name: str, schema: StructType, dated_by: Column, is_summary: bool = False) -> DatedTable:
         """The table of that name, as one that is rewritten by date."""
-        return DatedTable(self.folder("tables", name), schema, partition, is_summary)
+        return DatedTable(self.folder("tables", name), schema, dated_by, is_summary)
 
     def _namespace_sql(self) -> str:
         return ".".join(map(sql_name, self.namespace.split(".")))

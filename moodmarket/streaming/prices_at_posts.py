@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmarket.analytics.returns import price_at_post
 from moodmarket.functions.time import DAY, shifted, utc_date
-from moodmarket.operators.bounded import collect_bounded
 from moodmarket.parallel import side_by_side
-from moodmarket.sources.tables import MAX_PARTITIONS
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.job import StreamJob, batchwise_job
 
@@ -33,8 +31,7 @@ def prices_at_posts_job(
     def store(batch: DataFrame, _batch_id: int) -> None:
         new_posts = batch.where(F.isnotnull("post_id")).select(*questions.columns)
         new_opens = batch.where(F.isnull("post_id")).select(*opens.columns)
-        touched = batch.select(F.explode(_days_affected(max_age))).distinct()
-        days = {day for (day,) in collect_bounded(touched, MAX_PARTITIONS, "dates")}
+        days = matches.partitions_of(batch.select(F.explode(_times_affected(max_age)).alias("created_ts")))
         in_reach = {day - back * DAY for day in days for back in range(max_age.days + 2)}
         all_opens = stored_opens.read(in_reach).union(new_opens)
 
@@ -49,7 +46,8 @@ def prices_at_posts_job(
     return batchwise_job(warehouse, "prices_at_posts", stream, store, matches)
 
 
-def _days_affected(max_age: timedelta) -> Column:
-    """For a candle, the days of the posts that it could price; for a post, its own day."""
-    reach = F.sequence(utc_date("timestamp"), utc_date(shifted("timestamp", max_age)))
-    return F.coalesce(reach, F.array(utc_date("created_ts")))
+def _times_affected(max_age: timedelta) -> Column:
+    """For a post, its own time; for a candle, a time on each day on which it could price a post."""
+    offsets = [*(days * DAY for days in range(max_age.days + 1)), max_age]
+    reach = F.array(*[shifted("timestamp", offset) for offset in offsets])
+    return F.when(F.isnull("post_id"), reach).otherwise(F.array("created_ts"))

@@ -69,6 +69,14 @@ def test_a_stop_between_emptying_a_date_and_filling_it_loses_nothing(table, rows
     assert rows_of(table.read()) == [(FIRST, "a", 1), (SECOND, "a", 7), (SECOND, "b", 3)]
 
 
+def test_rows_with_absurd_dates_are_stored_like_any_other(table, rows):
+    absurd = rows((FIRST, "far", 5_000_000), (FIRST, "far", -900_000), (None, "far", 0))
+    for _ in range(2):
+        table.upsert(absurd.withColumn("day", F.date_add("day", "value")), ["day", "name"])
+    offsets = table.read().where("name = 'far'").select(F.datediff("day", F.lit(FIRST)))
+    assert rows_of(offsets) == [(-900_000,), (5_000_000,), (None,)]
+
+
 def test_reading_some_dates_lists_no_other_files(table):
     assert all(f"={SECOND}/" in file for file in table.read([SECOND, day("12-31")]).inputFiles())
 
