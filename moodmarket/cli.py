@@ -2,11 +2,11 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from moodmarket.analytics.alignment import alignment_rate
 from moodmarket.analytics.lexicon import usable_ratings
@@ -16,14 +16,21 @@ from moodmarket.operators.listings import POSTS_PER_CHANNEL
 from moodmarket.operators.refine import Labeler
 from moodmarket.operators.responses import DEFAULT_LOOKBACK, LOOKBACKS
 from moodmarket.plans import collect, end_to_end
-from moodmarket.queries import all_queries
+from moodmarket.queries import Query, all_queries
 from moodmarket.session import build_session
 from moodmarket.settings import CALENDAR, FACT_CUTOFF, Settings
 from moodmarket.sources.inputs import Inputs, assets_table
 from moodmarket.sources.warehouse import Warehouse
 
+
+def _named_query(name: str) -> Query:
+    if name not in all_queries():
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}")
+    return all_queries()[name]
+
+
 _OPTIONS = {
-    "name": {"help": "a name that the list command shows"},
+    "query": {"type": _named_query, "help": "a name that the list command shows"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--settings": {"help": "folder of the assets, asset_keywords, channels and lexicon tables (default: built in)"},
     "--post-landing": {"required": True, "help": "root of the posts' landing area"},
@@ -43,32 +50,28 @@ _OPTIONS = {
 _WAREHOUSE_OPTIONS = ("--warehouse", "--namespace", "--prefix", "--settings", "--cutoff", "--calendar", "--model")
 
 
-def collect_posts(args: argparse.Namespace) -> None:
+def collect_posts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the keyword-tagged posts of the stored listings as JSON."""
-    spark = build_session()
     settings, listings = _settings(spark, args), Inputs(spark, args.data).table("listings")
     collect.collect_posts(listings, args.post_landing, settings.channels, settings.keywords, args.limit, args.match)
 
 
-def collect_prices(args: argparse.Namespace) -> None:
+def collect_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the candles of the stored price responses as JSON."""
-    spark = build_session()
     assets = assets_table(spark, _settings(spark, args).assets)
     collect.collect_prices(Inputs(spark, args.data).table("payloads"), args.price_landing, assets, args.days)
 
 
-def update(args: argparse.Namespace) -> None:
-    """Bring all warehouse tables up to date with the landing areas, and print the alignment rates."""
-    spark = build_session()
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring all warehouse tables up to date with the landing areas, and print the most discussed symbols."""
     fact = end_to_end.update_warehouse(
         _warehouse(spark, args), args.post_landing, args.price_landing, _dated_settings(spark, args), _labeler(args)
     )
-    alignment_rate(fact).orderBy("symbol").show()
+    _show_alignment(fact)
 
 
-def run_all(args: argparse.Namespace) -> None:
-    """Collect both feeds, update the warehouse, and print the alignment rates."""
-    spark = build_session()
+def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Collect both feeds, update the warehouse, and print the most discussed symbols."""
     inputs = Inputs(spark, args.data)
     fact = end_to_end.collect_and_update(
         _warehouse(spark, args),
@@ -79,28 +82,25 @@ def run_all(args: argparse.Namespace) -> None:
         args.days,
         _labeler(args),
     )
-    alignment_rate(fact).orderBy("symbol").show()
+    _show_alignment(fact)
 
 
-def train(args: argparse.Namespace) -> None:
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a sentiment model on all rated posts and save it."""
-    ratings = usable_ratings(Inputs(build_session(), args.data).table("rated_posts"))
+    ratings = usable_ratings(Inputs(spark, args.data).table("rated_posts"))
     SentimentModel.train(ratings).save(args.save_to)
 
 
-def query(args: argparse.Namespace) -> None:
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
-    queries = all_queries()
-    if args.name not in queries:
-        raise SystemExit(f"there is no query {args.name!r}; the list command shows those there are")
-    result = queries[args.name](build_session(), args.data)
+    result = args.query(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
-def list_queries(_args: argparse.Namespace) -> None:
+def list_queries() -> None:
     """Show the ready-made queries and what each is for."""
     for name, function in all_queries().items():
         print(f"{name}: {function.__doc__}")
@@ -108,13 +108,13 @@ def list_queries(_args: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    commands: dict[str, tuple[Callable[[argparse.Namespace], None], Sequence[str]]] = {
+    commands = {
         "collect-posts": (collect_posts, ["--data", "--post-landing", "--settings", "--limit", "--match"]),
         "collect-prices": (collect_prices, ["--data", "--price-landing", "--settings", "--days"]),
         "update": (update, ["--post-landing", "--price-landing", *_WAREHOUSE_OPTIONS]),
         "run-all": (run_all, ["--data", "--limit", "--days", *_WAREHOUSE_OPTIONS]),
         "train": (train, ["--data", "--save-to"]),
-        "query": (query, ["name", "--data", "--output"]),
+        "query": (query, ["query", "--data", "--output"]),
         "list": (list_queries, []),
     }
     parser = argparse.ArgumentParser(prog="moodmarket", description=__doc__)
@@ -127,7 +127,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("moodmarket").setLevel(logging.INFO)
-    args.command(args)
+    if args.command is list_queries:
+        list_queries()
+    else:
+        with build_session() as spark:
+            args.command(spark, args)
+
+
+def _show_alignment(fact: DataFrame) -> None:
+    alignment_rate(fact, sums=["total_mentions"]).orderBy("total_mentions", "symbol", ascending=[False, True]).show()
 
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:

@@ -22,6 +22,12 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk without Hadoop's native library, the default manager starts several processes for every rename.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _starting = threading.Lock()
 
 
@@ -97,9 +103,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
     A stream keeps its first number of shuffle partitions for life. On a cluster, set it for the state to come.
     """
-    defaults = {**_STATE_STORE_DEFAULTS}
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults, context = dict(_STATE_STORE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults |= {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

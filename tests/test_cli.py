@@ -1,5 +1,7 @@
 """The command line, run inside the tests' session."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from moodmarket import cli
@@ -9,7 +11,7 @@ from tests.compare import assert_matches_sql
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda: nullcontext(spark))
     return lambda command, *words, **options: cli.main(
         [command, *words, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]]
     )
@@ -25,11 +27,13 @@ def test_a_query_is_written_whole(spark, run, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "gaps")), awkward_dir, equivalent_sql("price_day_gaps"))
 
 
-def test_bad_arguments_end_with_a_message(run, awkward_dir, tmp_path):
-    with pytest.raises(SystemExit, match="no query 'nothing'"):
+def test_bad_arguments_end_with_a_message(run, awkward_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
         run("query", "nothing", data=awkward_dir)
+    assert "no query 'nothing'" in capsys.readouterr().err
     with pytest.raises(SystemExit):
         run("collect-prices", data=awkward_dir, price_landing=tmp_path, days=2)
+    assert "invalid choice: '2'" in capsys.readouterr().err
 
 
 def test_collect_train_and_update(spark, run, awkward_dir, tmp_path, capsys):
