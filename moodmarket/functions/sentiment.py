@@ -29,9 +29,9 @@ def lexicon_score(text: str, lexicon: Lexicon, match: Match = Match.SUBSTRING) -
     return F.when(holds_any(text, bullish, match), 1).when(holds_any(text, bearish, match), -1).otherwise(0)
 
 
-def score_label(score: Column, text: Column) -> Column:
-    """The label for a lexicon score. Null text has no label."""
-    return F.when(text.isNull(), None).when(score > 0, POSITIVE).when(score < 0, NEGATIVE).otherwise(NEUTRAL)
+def score_label(score: Column, has_text: Column) -> Column:
+    """The label for a lexicon score. A post without text has none."""
+    return F.when(~has_text, None).when(score > 0, POSITIVE).when(score < 0, NEGATIVE).otherwise(NEUTRAL)
 
 
 def label_counts() -> list[Column]:

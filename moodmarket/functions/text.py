@@ -2,6 +2,9 @@
 
 Functions that test a whole list of terms take the text by column name and build a single SQL expression.
 Substrings are tested with `contains`, which is several times faster than an unanchored pattern of alternatives.
+
+Select such an expression as a column. Spark then lower-cases the text once, whereas inside a filter or a branch
+of `when` it does so for every term.
 """
 
 import re

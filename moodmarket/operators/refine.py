@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmarket.feeds import Feed
+from moodmarket.feeds import POSTS, Feed
+from moodmarket.functions.literals import text_array
 from moodmarket.functions.sentiment import lexicon_score, score_label
 from moodmarket.functions.text import Match, resolve_symbol
 from moodmarket.functions.time import utc_date
@@ -59,7 +60,7 @@ def project_prices(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 def score_posts(posts: DataFrame, lexicon: Lexicon, match: Match = Match.SUBSTRING) -> DataFrame:
     """Set `sentiment_score` and `sentiment_label` from the lexicon."""
     scored = posts.withColumn("sentiment_score", lexicon_score("text", lexicon, match))
-    return scored.withColumn("sentiment_label", score_label(F.col("sentiment_score"), F.col("text")))
+    return scored.withColumn("sentiment_label", score_label(F.col("sentiment_score"), F.isnotnull("text")))
 
 
 def tag_symbol(posts: DataFrame, keywords: Keywords) -> DataFrame:
@@ -78,3 +79,20 @@ def enrich_posts(bronze: DataFrame, keywords: Keywords, lexicon: Lexicon, labele
     if labeler:
         silver = labeler(silver)
     return silver.select(*bronze.columns, "sentiment_score", "symbol", "sentiment_label")
+
+
+def first_mentions(records: DataFrame, keywords: Keywords, lexicon: Lexicon) -> DataFrame:
+    """The silver posts of the landed records without their title and keyword, for work that only counts them.
+
+    Both are reduced to small numbers before the deduplication, so its shuffle carries no text and it picks the
+    first copies by hashing rather than by sorting.
+    """
+    null_without_text = F.when(F.isnotnull("text"), 0)
+    codes = {
+        "sentiment_score": lexicon_score("text", lexicon) + null_without_text,
+        "keyword_number": F.array_position(text_array(keywords), F.lower("keyword")).cast("int"),
+    }
+    kept = project_posts(first_arrivals(records.withColumns(codes), POSTS), also=list(codes))
+    symbol = F.get(text_array([UNKNOWN_SYMBOL, *keywords.values()]), F.coalesce("keyword_number", F.lit(0)))
+    label = score_label(F.col("sentiment_score"), has_text=F.isnotnull("sentiment_score"))
+    return kept.withColumns({"symbol": symbol, "sentiment_label": label}).drop("text", "keyword", *codes)

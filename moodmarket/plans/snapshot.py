@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from moodmarket.feeds import POSTS, PRICES
 from moodmarket.functions.time import DAY, midnight
 from moodmarket.operators import gold
-from moodmarket.operators.refine import enrich_posts, first_arrivals, project_posts, project_prices, tag_symbol
+from moodmarket.operators.refine import (
+    enrich_posts,
+    first_arrivals,
+    first_mentions,
+    project_posts,
+    project_prices,
+    tag_symbol,
+)
 from moodmarket.settings import FACT_CUTOFF
 from moodmarket.sources.inputs import Inputs
 
@@ -36,6 +43,11 @@ class Snapshot(Inputs):
         """Bronze posts with their symbol and lexicon sentiment."""
         return enrich_posts(self.bronze_posts, self.keywords, self.lexicon)
 
+    @cached_property
+    def mentions(self) -> DataFrame:
+        """The silver posts without their text, which are much cheaper to deduplicate."""
+        return first_mentions(self.records(POSTS), self.keywords, self.lexicon)
+
     @cached_property
     def silver_prices(self) -> DataFrame:
         """The first arrival of each candle."""
@@ -44,7 +56,7 @@ class Snapshot(Inputs):
     @cached_property
     def daily_sentiment(self) -> DataFrame:
         """Mentions per symbol and day, over all dates."""
-        return gold.daily_sentiment(self.silver_posts)
+        return gold.daily_sentiment(self.mentions)
 
     @cached_property
     def daily_prices(self) -> DataFrame:

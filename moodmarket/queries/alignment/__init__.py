@@ -41,7 +41,7 @@ def daily_alignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per forum channel, how often its own daily mood about a symbol agreed with the price move."""
     data = Snapshot(spark, data_dir)
-    return alignment.channel_alignment(data.silver_posts, data.recent_prices)
+    return alignment.channel_alignment(data.mentions, data.recent_prices)
 
 
 def alignment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +63,4 @@ def rolling_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment against price for each symbol and four-hour period."""
     data = Snapshot(spark, data_dir)
-    return alignment.intraday_alignment(data.silver_posts, data.silver_prices)
+    return alignment.intraday_alignment(data.mentions, data.silver_prices)

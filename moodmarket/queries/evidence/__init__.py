@@ -46,4 +46,4 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post with its asset's price when it was written and 24 hours later, to see whether it was right."""
     data = Snapshot(spark, data_dir)
-    return returns.forward_returns(data.silver_posts, data.silver_prices)
+    return returns.forward_returns(data.mentions, data.silver_prices)

@@ -21,13 +21,13 @@ def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return each symbol's daily positive, negative, neutral and total mentions."""
-    return publish.publish_daily_sentiment(Warehouse.scratch(spark), Snapshot(spark, data_dir).silver_posts)
+    return publish.publish_daily_sentiment(Warehouse.scratch(spark), Snapshot(spark, data_dir).mentions)
 
 
 def sentiment_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both daily tables and the fact, and return the fact: did each day's sentiment agree with the price?"""
     data = Snapshot(spark, data_dir)
-    return publish.publish_gold(Warehouse.scratch(spark), data.silver_posts, data.silver_prices, data.cutoff)
+    return publish.publish_gold(Warehouse.scratch(spark), data.mentions, data.silver_prices, data.cutoff)
 
 
 def daily_prices_first_candle(spark: SparkSession, data_dir: str) -> DataFrame:

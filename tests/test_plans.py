@@ -74,8 +74,13 @@ def test_the_fact_scans_each_feed_once_and_only_what_it_needs(data, plan_of):
 def test_a_daily_table_takes_one_shuffle_to_deduplicate_and_one_to_sum(data, plan_of):
     prices, sentiment = plan_of(data.daily_prices), plan_of(data.daily_sentiment)
     assert shuffles(prices) == shuffles(sentiment) == 2
-    assert "partial_min_by" in sentiment and "partial_count" in sentiment
-    assert "partial_min_by" in prices and not re.search("Sort|Window", prices)
+    assert "partial_min_by" in prices and "partial_min_by" in sentiment and "partial_count" in sentiment
+    assert not re.search(r"Sort|Window|min_by\(text", prices + sentiment)
+
+
+def test_a_title_is_lowered_once_for_all_its_terms(data, plan_of):
+    assert plan_of(data.mentions.select("sentiment_label"), "codegen").count("Lower.exec") == 1
+    assert plan_of(data.silver_posts.select("sentiment_label"), "codegen").count("Lower.exec") == 1
 
 
 def test_a_channels_leaders_are_chosen_before_the_shuffle(spark, sample_dir, plan_of):
