@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT fetched_at, symbol,
            CASE WHEN len(entries) > 0 THEN NULL
                 WHEN len(entries) = 0 THEN 'empty'
@@ -11,6 +11,6 @@ WITH judged AS (
 )
 SELECT fetched_at, symbol, count(*) AS attempts, count(cause) AS failures,
        string_agg(DISTINCT cause, ', ' ORDER BY cause) AS causes, attempts > failures AS delivered
-FROM judged
+FROM classified
 GROUP BY fetched_at, symbol
 HAVING failures > 0

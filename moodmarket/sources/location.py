@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -84,12 +85,23 @@ class NoteLog:
 
     def latest(self) -> dict:
         """The last note, or an empty one before the first."""
-        names = self.folder.children()
-        return json.loads((self.folder / names[-1]).read_text()) if names else {}
+        count = self._count()
+        return json.loads((self.folder / f"{count - 1:09d}.json").read_text()) if count else {}
 
     def add(self, note: dict) -> None:
         """Make this the last note."""
-        self.folder.add_file(f"{len(self.folder.children()):09d}.json", json.dumps(note))
+        self.folder.add_file(f"{self._count():09d}.json", json.dumps(note))
+
+    def _count(self) -> int:
+        """Find the first free number by bisection. A stream adds notes for years, too many to list each time."""
+
+        def is_free(number: int) -> bool:
+            return not (self.folder / f"{number:09d}.json").exists()
+
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_free)
 
 
 def scratch_folder(spark: SparkSession) -> Location:

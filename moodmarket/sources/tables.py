@@ -119,11 +119,16 @@ class DatedTable:
         days = sorted(stored if partitions is None else stored.intersection(partitions))
         if not days:
             return constant_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*[(self.location / f"{PARTITION}={day}").path for day in days])
+        folders = [(self.location / f"{PARTITION}={day}").path for day in days]
+        return spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored files."""
-        self._laid_out(rows).write.parquet(self.location.path, mode="append", partitionBy=PARTITION)
+        """Add rows without touching the stored files, as a new subfolder of each of their partitions.
+
+        Spark's own append mode would also publish the finished tasks that a killed application left behind.
+        """
+        writer = self._laid_out(rows).withColumn("load", F.lit(uuid.uuid4().hex)).write.partitionBy(PARTITION, "load")
+        writer.save(self.location.path, "parquet", mode="overwrite", partitionOverwriteMode="dynamic")
 
     def replace(self, rows: DataFrame, partitions: Collection[date] = ()) -> None:
         """Make `rows` the whole content of the partitions they belong in, and of the listed `partitions`.

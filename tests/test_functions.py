@@ -50,8 +50,8 @@ def test_price_change(spark, start, end, change):
 )
 def test_directions_and_alignment(spark, positive, negative, change, verdict):
     up, down, pct = F.lit(positive).cast("bigint"), F.lit(negative).cast("bigint"), F.lit(change).cast("double")
-    judged = spark.range(1).select(sentiment_direction(up, down), price_direction(pct), aligned_flag(up, down, pct))
-    assert rows_of(judged) == [verdict]
+    result = spark.range(1).select(sentiment_direction(up, down), price_direction(pct), aligned_flag(up, down, pct))
+    assert rows_of(result) == [verdict]
 
 
 @pytest.mark.parametrize(

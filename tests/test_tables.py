@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
-from moodmarket.sources.location import Location, cut_lineage, scratch_folder
+from moodmarket.sources.location import Location, NoteLog, cut_lineage, scratch_folder
 from moodmarket.sources.tables import overwrite_partitions
 from tests.compare import rows_of
 from tests.helpers import day, files_by_folder
@@ -77,6 +77,21 @@ def test_rows_with_absurd_dates_are_stored_like_any_other(table, rows):
     assert rows_of(offsets) == [(-900_000,), (5_000_000,), (None,)]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(table, rows):
+    finished_task = table.location / "_temporary" / "0" / "task_1_0001_m_000000" / f"partition_date={FIRST}"
+    rows((FIRST, "c", 4)).write.parquet(finished_task.path)
+    table.append(rows((FIRST, "c", 4)))
+    assert rows_of(table.read([FIRST])) == [(FIRST, "a", 1), (FIRST, "c", 4)]
+
+
+def test_the_last_note_counts(spark, tmp_path):
+    notes = NoteLog(Location(spark, str(tmp_path / "notes")))
+    assert notes.latest() == {}
+    for number in range(10):
+        notes.add({"number": number})
+        assert notes.latest() == {"number": number}
+
+
 def test_reading_some_dates_lists_no_other_files(table):
     assert all(f"={SECOND}/" in file for file in table.read([SECOND, day("12-31")]).inputFiles())
 
