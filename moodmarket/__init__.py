@@ -1,3 +1 @@
 """Does forum sentiment about an asset agree with its price move? A warehouse and its analytics, on Spark."""
-
-__version__ = "0.1.0"

@@ -4,8 +4,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +45,10 @@ def term_vote_model(lexicon: Lexicon) -> TextModel:
     """A simple `TextModel`: each distinct term in a text, in any case, votes for its side, and a tie is mixed."""
     sides = [{term.lower() for term in terms_of(lexicon, polarity)} for polarity in (BULLISH, BEARISH)]
 
-    def model(texts: pd.Series) -> list[str]:
-        lowered = pa.array(texts.str.lower(), pa.large_string())
-        bullish, bearish = (
-            sum((np.asarray(pc.match_substring(lowered, term)) for term in terms), np.zeros(len(texts), int))
-            for terms in sides
-        )
-        verdicts = [bullish > bearish, bullish < bearish, bullish > 0]
-        return np.select(verdicts, [POSITIVE, NEGATIVE, MIXED], NEUTRAL).tolist()
+    def verdict(text: str) -> str:
+        bullish, bearish = (len([term for term in terms if term in text]) for terms in sides)
+        if bullish == bearish:
+            return MIXED if bullish else NEUTRAL
+        return POSITIVE if bullish > bearish else NEGATIVE
 
-    return model
+    return lambda texts: texts.str.lower().map(verdict)

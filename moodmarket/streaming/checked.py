@@ -55,10 +55,16 @@ class CheckedTable:
         self._metrics.add_file(f"{self.name}-{batch_id:09d}.json", "\n".join(lines))
 
 
-def checked_job(warehouse: Warehouse, name: str, stream: DataFrame, rules: Sequence[Rule]) -> StreamJob:
-    """Append a stream to a `CheckedTable`."""
+def checked_job(
+    warehouse: Warehouse, name: str, stream: DataFrame, rules: Sequence[Rule], sort_by: Sequence[str] = ()
+) -> StreamJob:
+    """Append a stream to a `CheckedTable`. A filter on `sort_by` can then skip most of every file."""
     target = CheckedTable(warehouse, name, stream.schema, rules)
-    return batchwise_job(warehouse, name, stream, target.append, target.table)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        target.append(batch.sortWithinPartitions(*sort_by) if sort_by else batch, batch_id)
+
+    return batchwise_job(warehouse, name, stream, store, target.table)
 
 
 def rule_totals(warehouse: Warehouse) -> DataFrame:

@@ -70,5 +70,10 @@ def bronze_job(warehouse: Warehouse, feed: Feed, raw: AppendTable, order: Sequen
 
 
 def silver_job(warehouse: Warehouse, feed: Feed, bronze: AppendTable, enrich: Shape) -> StreamJob:
-    """Append the enriched bronze rows. A row that breaks a silver rule fails the run, and its batch is not stored."""
-    return checked_job(warehouse, f"silver_{feed.name}", enrich(bronze.read_stream(BACKLOG_BYTES)), feed.silver_rules)
+    """Append the enriched bronze rows. A row that breaks a silver rule fails the run, and its batch is not stored.
+
+    Each file is sorted by time, so a query for a few days reads little else.
+    """
+    rows = enrich(bronze.read_stream(BACKLOG_BYTES))
+    times = [field.name for field in bronze.schema if isinstance(field.dataType, TimestampType)]
+    return checked_job(warehouse, f"silver_{feed.name}", rows, feed.silver_rules, sort_by=times)

@@ -20,19 +20,13 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def exactly(folder, sql):
+def exactly(folder, name):
     with connect(folder) as tables:
-        return tables.sql(sql).fetchall()
+        return tables.sql(equivalent_sql(name)).fetchall()
 
 
 def test_distinct_posts_are_within_five_percent_at_every_level(spark, folder):
-    exact = exactly(
-        folder,
-        f"""SELECT subreddit, date_trunc('week', created_utc)::DATE AS week, count(*), count(DISTINCT post_id)
-            FROM ({equivalent_sql("landed_posts")})
-            WHERE post_id || subreddit || created_utc IS NOT NULL
-            GROUP BY CUBE (subreddit, week)""",
-    )
+    exact = exactly(folder, "exact_distinct_posts")
     estimates = {(row[1], row[2]): row for row in rows_of(approx_distinct_posts(spark, folder))}
     levels = {(False, False): "channel_week", (False, True): "channel", (True, False): "week", (True, True): "all"}
     assert len(estimates) == len(exact)
@@ -43,9 +37,8 @@ def test_distinct_posts_are_within_five_percent_at_every_level(spark, folder):
 
 
 def test_return_quantiles_are_returns_within_half_a_percent_in_rank(spark, folder):
-    sql = f"""SELECT symbol, list_sort(list((close - open) / open * 100)) FROM ({equivalent_sql("first_candles")})
-              WHERE open > 0 AND close IS NOT NULL GROUP BY symbol"""
-    returns, estimates = dict(exactly(folder, sql)), rows_of(approx_return_quantiles(spark, folder))
+    returns = dict(exactly(folder, "sorted_candle_returns"))
+    estimates = rows_of(approx_return_quantiles(spark, folder))
     assert len(estimates) == 7 * len(returns)
     assert [(row[0], row[3]) for row in estimates] == sorted((row[0], row[3]) for row in estimates)
     for symbol, percentile, count, value in estimates:
@@ -55,13 +48,7 @@ def test_return_quantiles_are_returns_within_half_a_percent_in_rank(spark, folde
 
 
 def test_all_dominant_words_are_found_and_no_rare_ones(spark, folder):
-    exact = exactly(
-        folder,
-        rf"""SELECT sentiment_label, word, count(*), sum(count(*)) OVER (PARTITION BY sentiment_label)
-             FROM (SELECT sentiment_label, unnest(regexp_extract_all(lower(text), '[\pL\p{{Nd}}]+')) AS word
-                   FROM ({equivalent_sql("scored_posts")}))
-             GROUP BY sentiment_label, word""",
-    )
+    exact = exactly(folder, "exact_word_counts")
     found = {row[:2]: row[2:] for row in rows_of(approx_frequent_words(spark, folder))}
     assert found.keys() >= {(label, word) for label, word, count, total in exact if count >= 0.005 * total}
     assert found.keys() <= {(label, word) for label, word, count, total in exact if count >= 0.004 * total}
@@ -71,10 +58,8 @@ def test_all_dominant_words_are_found_and_no_rare_ones(spark, folder):
 
 
 def test_bootstrap_intervals_agree_with_the_binomial_distribution(spark, folder):
-    sql = f"""SELECT symbol, count(*), avg(aligned_flag) FROM ({equivalent_sql("sentiment_price_fact")})
-              GROUP BY symbol HAVING sum(total_mentions) > 0 ORDER BY symbol"""
     intervals = rows_of(alignment_bootstrap(spark, folder))
-    for (symbol, days, rate), interval in zip(exactly(folder, sql), intervals, strict=True):
+    for (symbol, days, rate), interval in zip(exactly(folder, "mentioned_symbol_rates"), intervals, strict=True):
         cumulative = list(accumulate(math.comb(days, k) * rate**k * (1 - rate) ** (days - k) for k in range(days + 1)))
         bounds = [100 * sum(share < p for share in cumulative) / days for p in (0.01, 0.05, 0.95, 0.99)]
         assert interval[:3] == (symbol, days, pytest.approx(100 * rate))

@@ -1,8 +1,7 @@
 """PageRank and components, by both of their routes, against brute force."""
 
 import random
-from collections import Counter
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import pytest
 
@@ -10,6 +9,7 @@ from moodmarket.functions.literals import constant_table
 from moodmarket.operators.graph import SMALL_GRAPH, connected_components, pagerank
 from moodmarket.queries import equivalent_sql
 from moodmarket.queries.buzz import comention_rank
+from moodmarket.sources.inputs import Inputs
 from tests.compare import connect, rows_of
 
 ROUTES = pytest.mark.parametrize("small", [SMALL_GRAPH, 0], ids=["direct", "iterated"])
@@ -60,7 +60,6 @@ def test_a_graph_without_nodes(spark):
 def test_comention_rank_is_the_fixed_point_of_the_posts_network(spark, request, data):
     folder = request.getfixturevalue(data)
     with connect(folder) as tables:
-        nodes = [symbol for (symbol,) in tables.sql("SELECT DISTINCT symbol FROM asset_keywords").fetchall()]
-        named = tables.sql(f"SELECT list(symbol) FROM ({equivalent_sql('named_assets')}) GROUP BY post_id").fetchall()
-    weights = Counter(pair for (symbols,) in named for pair in combinations(sorted(symbols), 2))
+        weights = {(a, b): posts for a, b, posts in tables.sql(equivalent_sql("comention_links")).fetchall()}
+    nodes = set(Inputs(spark, folder).keywords.values())
     assert_is_pagerank(rows_of(comention_rank(spark, folder)), nodes, weights, 0.85, 1e-12)

@@ -176,9 +176,7 @@ def test_the_forecast_is_one_half_if_prices_only_ever_rose(spark, warehouse, awk
 def test_no_asset_is_nearer_to_the_other_cluster(spark, request, data):
     folder = request.getfixturevalue(data)
     result = learned.cluster_assets(spark, folder)
-    sql = f"""SELECT symbol, corr(change, net) AS sentiment_corr, corr(change, market) AS market_corr
-              FROM ({equivalent_sql("factor_days")}) GROUP BY symbol HAVING count(*) >= 10 AND var_pop(change) > 0"""
-    assert_matches_sql(result.drop("cluster_name"), folder, sql)
+    assert_matches_sql(result.drop("cluster_name"), folder, equivalent_sql("asset_sensitivities"))
     rows, names = rows_of(result), (clusters.SENTIMENT_SENSITIVE, clusters.MARKET_DRIVEN)
     means = {name: np.mean([row[1:3] for row in rows if row[3] == name], axis=0) for name in names}
     assert all(row[3] == min(means, key=lambda name, row=row: math.dist(row[1:3], means[name])) for row in rows)

@@ -18,6 +18,7 @@ from moodmarket.operators.quality import (
 )
 from moodmarket.operators.refine import project_posts, tag_source, to_quarantine, to_raw
 from moodmarket.plans.gate import gated_load
+from moodmarket.queries import equivalent_sql
 from moodmarket.queries.quality import quality_gate
 from moodmarket.streaming.checked import unchanged
 from moodmarket.streaming.layers import silver_job
@@ -89,8 +90,7 @@ def test_a_silver_row_without_a_time_fails_the_stream(spark, warehouse):
 
 def test_the_gate_stops_landed_rows_and_passes_raw_ones(spark, awkward_dir):
     with connect(awkward_dir) as tables:
-        [(posts,)] = tables.sql("SELECT count(post_id || created_utc) FROM posts").fetchall()
-        [(candles,)] = tables.sql("SELECT count(symbol || timestamp) FROM candles").fetchall()
+        [(posts, candles)] = tables.sql(equivalent_sql("sound_record_counts")).fetchall()
     report = rows_of(quality_gate(spark, awkward_dir))
     assert [row[:4] for row in report] == [
         ("posts", "landed", "failed", 0),

@@ -5,6 +5,7 @@ The posts and prices are made up.
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -86,6 +87,14 @@ def test_the_layers_resume_without_losing_or_repeating_rows(warehouse, owner, st
     ]
 
 
+def test_silver_files_are_sorted_by_time(spark, warehouse, awkward_dir):
+    replay = RecordReplay.in_arrival_order(Snapshot(spark, awkward_dir).records(PRICES), 1)
+    next(replay.deliveries())
+    files = Refinery.for_prices(warehouse).refine_records(replay.stream).silver.read().inputFiles()
+    times = [pq.read_table(file)["timestamp"].to_pylist() for file in files]
+    assert len(times[0]) > 100 and all(in_file == sorted(in_file) for in_file in times)
+
+
 def test_lost_tasks_change_neither_rows_nor_counts(spark, warehouse, awkward_dir):
     def failing_first_attempts(texts):
         if TaskContext.get().attemptNumber() == 0:
