@@ -15,7 +15,8 @@ from moodmarket.streaming.job import StreamJob, batchwise_job
 
 Shape = Callable[[DataFrame], DataFrame]
 
-_METRICS = "table_name string, rule_name string, action string, passed bigint, failed bigint"
+_METRIC_TYPES = {"table_name": "string", "rule_name": "string", "action": "string", "passed": "long", "failed": "long"}
+_METRICS = ", ".join(f"{name} {kind}" for name, kind in _METRIC_TYPES.items())
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -40,18 +41,11 @@ class CheckedTable:
         observation = Observation()
         self.table.append_batch(enforce(rows.observe(observation, *rule_counters(self.rules)), self.rules), batch_id)
         counts = observation.get
-        lines = [
-            json.dumps(
-                {
-                    "table_name": self.name,
-                    "rule_name": rule.name,
-                    "action": rule.action,
-                    "passed": passed,
-                    "failed": counts["checked"] - passed,
-                }
-            )
+        figures = [
+            (self.name, rule.name, rule.action, passed, counts["checked"] - passed)
             for rule, passed in zip(self.rules, counts["passed"], strict=True)
         ]
+        lines = [json.dumps(dict(zip(_METRIC_TYPES, row, strict=True))) for row in figures]
         self._metrics.add_file(f"{self.name}-{batch_id:09d}.json", "\n".join(lines))
 
 

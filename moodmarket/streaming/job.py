@@ -28,6 +28,9 @@ _LOCAL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# A run that stops is gone before the background task that would snapshot and release its state.
+_CATCH_UP_DEFAULTS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 _starting = threading.Lock()
 
 
@@ -42,14 +45,18 @@ class StreamJob:
     def catch_up(self) -> None:
         """Process all input that has arrived since the last run, then stop. A critical rule raises `RuleViolation`."""
         with naming_broken_rule():
-            self._start(availableNow=True).awaitTermination()
+            self._start(_STATE_STORE_DEFAULTS | _CATCH_UP_DEFAULTS, availableNow=True).awaitTermination()
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running in the background, with a batch at the given interval."""
-        return self._start(processingTime=every)
-
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
-        with _starting, _state_defaults(self.checkpoint.spark):
+        return self._start(_STATE_STORE_DEFAULTS, processingTime=every)
+
+    def _start(self, defaults: dict[str, str], **trigger: str | bool) -> StreamingQuery:
+        spark = self.checkpoint.spark
+        if spark.sparkContext.master.startswith("local"):
+            cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+            defaults = defaults | _LOCAL_DEFAULTS | cores
+        with _starting, _session_defaults(spark, defaults):
             return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
 
 
@@ -98,14 +105,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, just long enough for a starting stream to copy them.
-
-    A stream keeps its first number of shuffle partitions for life. On a cluster, set it for the state to come.
-    """
-    defaults, context = dict(_STATE_STORE_DEFAULTS), spark.sparkContext
-    if context.master.startswith("local"):
-        defaults |= {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves unset, just long enough for a starting stream to copy them."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
