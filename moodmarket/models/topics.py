@@ -5,8 +5,10 @@ table of which words occur near which, and the iterative part, k-means, runs on
 passes over the posts does not depend on how many iterations it takes.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from functools import partial
+from itertools import accumulate
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StopWordsRemover
@@ -56,7 +58,8 @@ def title_topics(
 def learn_topics(titles: DataFrame, topics: int, vocabulary_size: int, starts: int = 4) -> DataFrame:
     """The `topic` and `strength` of each of the commonest `words` of the titles that is linked to another.
 
-    An unlucky start can merge two topics, so the tightest of several clusterings is kept.
+    k-means picks its first centers without regard to weight, and would spend them on the long tail of rare words.
+    So the centers are fitted to the strongest words, from several starts, and every word then joins the nearest.
     """
     counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
     vocabulary = dict(counts.orderBy(F.desc("count"), "word").take(vocabulary_size))
@@ -64,7 +67,8 @@ def learn_topics(titles: DataFrame, topics: int, vocabulary_size: int, starts: i
     if profiles.isEmpty():
         return constant_table(titles.sparkSession, [], "word string, topic int, strength bigint")
     attempts = [KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="strength") for seed in range(starts)]
-    models = side_by_side(titles.sparkSession, *[partial(attempt.fit, profiles) for attempt in attempts])
+    core = _strongest(profiles, vocabulary_size)
+    models = side_by_side(titles.sparkSession, *[partial(attempt.fit, core) for attempt in attempts])
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     sizes = clustered.groupBy("prediction").agg(F.sum("strength").alias("size"))
     largest_first = [row.prediction for row in sizes.orderBy(F.desc("size"), "prediction").take(topics)]
@@ -72,6 +76,13 @@ def learn_topics(titles: DataFrame, topics: int, vocabulary_size: int, starts: i
     return stash(clustered.select("word", number.alias("topic"), "strength"))
 
 
+def _strongest(profiles: DataFrame, vocabulary_size: int, share: float = 0.9) -> DataFrame:
+    """The strongest words that together hold `share` of all strength."""
+    strengths = sorted(row.strength for row in collect_bounded(profiles.select("strength"), vocabulary_size, "words"))
+    in_tail = bisect_left(list(accumulate(strengths)), (1 - share) * sum(strengths))
+    return profiles.where(F.col("strength") >= strengths[in_tail])
+
+
 def _links(titles: DataFrame, vocabulary: Mapping[str, int], reach: int = 3, min_lift: float = 2) -> DataFrame:
     """How often each `word` stands within `reach` words of a `neighbor`, in the rarer of their two orders.
 

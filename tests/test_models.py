@@ -218,6 +218,16 @@ def test_planted_topics_are_recovered_and_stock_phrases_are_not(spark):
     assert [(row[1], *row[4:]) for row in shares] == [(day("06-02"), pytest.approx(150), 1)] * 4
 
 
+def test_a_long_tail_of_rare_words_takes_no_topic_from_the_common_ones(spark):
+    rng = random.Random(6)
+    subjects = [[f"subject{subject}word{word}" for word in range(4)] for subject in range(5)]
+    titles = [rng.sample(words, 3) for words in subjects for _ in range(600)]
+    titles += [[f"rare{pair}", f"odd{pair}"][::step] for pair in range(200) for step in (1, -1)]
+    members = topics.learn_topics(constant_table(spark, zip(titles), "words array<string>"), 5, vocabulary_size=500)
+    topic_of = dict(rows_of(members.select("word", "topic")))
+    assert sorted(topic for words in subjects for topic in {topic_of[word] for word in words}) == [1, 2, 3, 4, 5]
+
+
 def test_topic_shares_add_up_per_asset_and_week(spark, sample_dir):
     shares = learned.title_topics(spark, sample_dir).toPandas()
     assert sorted(shares.topic.unique()) == list(range(1, 9))
