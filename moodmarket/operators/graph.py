@@ -1,95 +1,68 @@
 """PageRank and connected components of an undirected graph.
 
 A graph is `nodes` (a unique string `node`) and `edges` (`a`, `b`, with each pair of nodes at most once). Both
-algorithms iterate with joins and checkpoint as they go. A graph of at most `small` nodes is solved directly from
-its adjacency matrix instead, since each iteration would then be all scheduling and no work.
+algorithms iterate with joins, at any size, and store each step in the shared folder.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from moodmarket.functions.literals import constant_table
-from moodmarket.operators.bounded import collect_bounded
-from moodmarket.sources.location import cut_lineage
+from moodmarket.sources.location import stash
 
-SMALL_GRAPH = 500
 
-
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, small: int = SMALL_GRAPH
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each node's number of `neighbors` and its `score` at the fixed point, for edges with a positive `weight`.
 
     A node passes its score on in proportion to its edges' weights, or evenly to all nodes if it has no edge.
+
+    Up to a common factor, a node's score is its strength (the sum of its weights) times its `share`, where
+    `strength * share - damping * sum(weight * neighbor's share) = 1`. This system is symmetric, so conjugate gradients
+    solve it in a fraction of the joins that passing scores on would take, until the residual has fallen by `tolerance`.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"the damping must be at least 0 and below 1, not {damping}")
-    names = _names_if_small(nodes, small)
-    if names is None:
-        return _iterate_pagerank(nodes, edges, damping, tolerance)
-    weights, size = _adjacency(names, edges), len(names)
-    passed_on = np.where(weights.any(axis=0), weights, 1)
-    transition = passed_on / passed_on.sum(axis=0)
-    scores = np.linalg.solve(np.eye(size) - damping * transition, np.ones(size) * (1 - damping) / size)
-    rows = zip(names, np.count_nonzero(weights, axis=0).tolist(), scores.tolist(), strict=True)
-    return constant_table(nodes.sparkSession, rows, "node string, neighbors bigint, score double")
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, small: int = SMALL_GRAPH) -> DataFrame:
-    """Each node with its `component`: the smallest node that a chain of edges connects it to, itself included."""
-    names = _names_if_small(nodes, small)
-    if names is None:
-        return _iterate_components(nodes, edges)
-    reach = _adjacency(names, edges.withColumn("weight", F.lit(1))) + np.eye(len(names))
-    for _ in range(len(names).bit_length()):
-        reach = np.sign(reach @ reach)
-    rows = [(name, names[reachable.argmax()]) for name, reachable in zip(names, reach, strict=True)]
-    return constant_table(nodes.sparkSession, rows, "node string, component string")
-
-
-def _names_if_small(nodes: DataFrame, small: int) -> list[str] | None:
-    first = nodes.take(small + 1)
-    return sorted(row.node for row in first) if len(first) <= small else None
-
-
-def _adjacency(names: list[str], edges: DataFrame) -> np.ndarray:
-    place = {name: index for index, name in enumerate(names)}
-    matrix = np.zeros((len(names), len(names)))
-    for a, b, weight in collect_bounded(edges.select("a", "b", "weight"), matrix.size, "edges"):
-        matrix[place[a], place[b]] = matrix[place[b], place[a]] = weight
-    return matrix
-
-
-def _both_ways(edges: DataFrame, *others: str) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "node"), *others)
-
-
-def _iterate_pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    links, size = cut_lineage(_both_ways(edges, "weight")), nodes.count()
+    links = stash(_both_ways(edges, "weight"))
     degrees = links.groupBy("node").agg(F.count("*").alias("neighbors"), F.sum("weight").alias("strength"))
-    start = {"score": F.lit(1 / size), "moved": F.lit(1.0)}
-    state = cut_lineage(nodes.join(degrees, "node", "left").withColumns(start))
+    start = {"share": 0.0, "residual": 1.0, "direction": 0.0, "effect": 0.0}
+    state = nodes.join(degrees, "node", "left").fillna({"neighbors": 0, "strength": 1})
+    state = stash(state.withColumns({name: F.lit(value) for name, value in start.items()}))
+    share, residual, direction, effect, strength = map(F.col, [*start, "strength"])
+    step, turn, first_error = 0.0, 0.0, None
     while True:
-        unlinked, moved = state.agg(F.sum(F.col("score") * F.isnull("strength").cast("int")), F.sum("moved")).first()
-        if moved <= tolerance:
-            return state.select("node", F.coalesce("neighbors", F.lit(0)).alias("neighbors"), "score")
-        shares = state.select(F.col("node").alias("source"), (F.col("score") / F.col("strength")).alias("share"))
-        inflow = links.join(shares, "source").groupBy("node").agg(F.sum(F.expr("share * weight")).alias("inflow"))
-        score = (1 - damping) / size + damping * (F.coalesce("inflow", F.lit(0.0)) + unlinked / size)
-        step = {"score": score, "moved": F.abs(score - F.col("score"))}
-        state = cut_lineage(state.join(inflow, "node", "left").withColumns(step).drop("inflow"))
-
-
-def _iterate_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Point each component at its smallest neighboring one, and halve the chains of pointers, until none moves."""
-    links = cut_lineage(_both_ways(edges))
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("component")))
+        moved = state.withColumns({"share": share + step * direction, "residual": residual - step * effect})
+        moved = moved.withColumn("direction", residual / strength + turn * direction)
+        offers = links.join(moved.select(F.col("node").alias("source"), "direction"), "source")
+        inflow = offers.groupBy("node").agg(F.sum(direction * F.col("weight")).alias("inflow"))
+        applied = strength * direction - damping * F.coalesce("inflow", F.lit(0.0))
+        moved, sums = moved.join(inflow, "node", "left").withColumn("effect", applied).drop("inflow"), Observation()
+        products = [residual * residual / strength, direction * effect, effect * effect / strength]
+        state = stash(moved.observe(sums, F.array(*map(F.sum, products)).alias("sums")))
+        error, curvature, spread = sums.get["sums"]
+        first_error = first_error or error
+        if not error or error <= tolerance**2 * first_error:
+            break
+        step = error / curvature
+        turn = step * step * spread / error - 1
+    total = state.agg(F.sum(strength * share)).scalar()
+    return state.select("node", "neighbors", (strength * share / total).alias("score"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node with its `component`: the smallest node that a chain of edges connects it to, itself included.
+
+    Each step points every component at its smallest neighboring one and halves the chains of pointers.
+    """
+    links = stash(_both_ways(edges))
+    labels = nodes.select("node", F.col("node").alias("component"))
     while True:
         offers = links.join(labels.toDF("source", "offer"), "source").join(labels, "node")
         lowest = offers.groupBy(F.col("component").alias("node")).agg(F.min("offer").alias("offer"))
         pointers = labels.join(lowest, "node", "left").select("node", F.least("component", "offer"))
-        stepped = cut_lineage(labels.join(pointers.toDF("component", "next"), "component"))
+        stepped = stash(labels.join(pointers.toDF("component", "next"), "component"))
         labels = stepped.select("node", F.col("next").alias("component"))
         if stepped.where(F.col("next") != F.col("component")).isEmpty():
             return labels
+
+
+def _both_ways(edges: DataFrame, *others: str) -> DataFrame:
+    return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "node"), *others)

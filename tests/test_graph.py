@@ -1,4 +1,4 @@
-"""PageRank and components, by both of their routes, against brute force."""
+"""PageRank and components against brute force."""
 
 import random
 from itertools import pairwise
@@ -6,14 +6,12 @@ from itertools import pairwise
 import pytest
 
 from moodmarket.functions.literals import constant_table
-from moodmarket.operators.graph import SMALL_GRAPH, connected_components, pagerank
+from moodmarket.operators.graph import connected_components, pagerank
 from moodmarket.queries import equivalent_sql
 from moodmarket.queries.buzz import comention_rank
 from moodmarket.sources.inputs import Inputs
 from tests.compare import connect, rows_of
 
-ROUTES = pytest.mark.parametrize("small", [SMALL_GRAPH, 0], ids=["direct", "iterated"])
-
 
 def graph(spark, nodes, weights):
     edges = constant_table(spark, [(*pair, weights[pair]) for pair in weights], "a string, b string, weight int")
@@ -36,21 +34,23 @@ def assert_is_pagerank(ranks, nodes, weights, damping, tolerance):
     assert {node: neighbors for node, neighbors, _ in ranks} == {node: len(links[node]) for node in nodes}
 
 
-@ROUTES
-def test_pagerank_with_weights_and_an_unlinked_node(spark, small):
+def test_pagerank_with_weights_and_an_unlinked_node(spark):
     weights = {("a", "b"): 5, ("a", "c"): 1, ("b", "c"): 2, ("c", "d"): 1}
-    ranks = pagerank(*graph(spark, "abcde", weights), damping=0.3, tolerance=1e-6, small=small)
-    assert_is_pagerank(rows_of(ranks), "abcde", weights, 0.3, 1e-6)
+    ranks = pagerank(*graph(spark, "abcde", weights))
+    assert_is_pagerank(rows_of(ranks), "abcde", weights, 0.85, 1e-12)
 
 
-@ROUTES
-def test_components_follow_a_long_shuffled_chain(spark, small):
+def test_components_follow_a_long_shuffled_chain(spark):
     chain = random.Random(3).sample([f"n{number:02d}" for number in range(40)], 40)
     weights = dict.fromkeys([*pairwise(chain), ("é", "Z")], 1)
-    components = dict(rows_of(connected_components(*graph(spark, [*chain, "é", "Z", "alone"], weights), small=small)))
+    components = dict(rows_of(connected_components(*graph(spark, [*chain, "é", "Z", "alone"], weights))))
     assert components == dict.fromkeys(chain, "n00") | {"é": "Z", "Z": "Z", "alone": "alone"}
 
 
+def test_a_graph_without_edges(spark):
+    assert_is_pagerank(rows_of(pagerank(*graph(spark, "abc", {}))), "abc", {}, 0.85, 1e-12)
+
+
 def test_a_graph_without_nodes(spark):
     assert pagerank(*graph(spark, [], {})).isEmpty()
     assert connected_components(*graph(spark, [], {})).isEmpty()
