@@ -1,7 +1,8 @@
 """A four-label sentiment model, learned from posts that people have rated.
 
 It is naive Bayes over a title's words and pairs of neighboring words. The pairs let it read 'fake pump' and
-'survived the crash', which the lexicon gets wrong, and training takes a fixed number of passes at any size.
+'survived the crash', which the lexicon gets wrong, and training takes a fixed number of passes at any size. Terms
+are hashed into a fixed number of features, so every term counts and the model's size is bounded all the same.
 """
 
 from dataclasses import dataclass
@@ -16,10 +17,13 @@ from moodmarket.functions.literals import text_array
 from moodmarket.functions.sentiment import NEUTRAL
 from moodmarket.functions.text import words_sql
 
-_TERMS = f"""
+_TERMS = """
 SELECT * EXCEPT (_words),
-       concat(_words, transform(_words, (word, i) -> concat_ws(' ', word, get(_words, i + 1))), array('')) AS _terms
-FROM (SELECT *, coalesce({words_sql("text")}, array()) AS _words FROM __THIS__)
+       transform(
+           concat(_words, transform(_words, (word, i) -> concat_ws(' ', word, get(_words, i + 1))), array('')),
+           term -> string(pmod(xxhash64(term), {features:d}))
+       ) AS _terms
+FROM (SELECT *, coalesce({words}, array()) AS _words FROM __THIS__)
 """
 
 
@@ -30,17 +34,16 @@ class SentimentModel:
     stages: PipelineModel
 
     @classmethod
-    def train(cls, ratings: DataFrame, max_terms: int = 1 << 18) -> "SentimentModel":
+    def train(cls, ratings: DataFrame, features: int = 1 << 20) -> "SentimentModel":
         """Learn `rated_label` from `text`. With nothing to learn from, the model calls everything neutral."""
         labels, posts = ratings.agg(F.sort_array(F.collect_set("rated_label")), F.count("*")).first()
         if not posts:
             return cls(PipelineModel([SQLTransformer(statement=f"SELECT *, '{NEUTRAL}' AS _label FROM __THIS__")]))
-        # Every title holds the empty term, so the vocabulary is never empty.
+        # The vectorizer only numbers the features in use, so that a term never seen in training is evidence of nothing.
+        # Every title holds the empty term, so there is always one.
         stages = [
-            SQLTransformer(statement=_TERMS),
-            CountVectorizer(
-                inputCol="_terms", outputCol="_counts", binary=True, minDF=min(2, posts), vocabSize=max_terms
-            ),
+            SQLTransformer(statement=_TERMS.format(features=features, words=words_sql("text"))),
+            CountVectorizer(inputCol="_terms", outputCol="_counts", binary=True, vocabSize=features),
             NaiveBayes(
                 featuresCol="_counts",
                 labelCol="_rated",

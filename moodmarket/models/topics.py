@@ -2,73 +2,82 @@
 
 A title is too short to show a mix of topics, as a document model would need. So all titles are reduced to one
 table of which words occur near which, and the iterative part, k-means, runs on that table alone. The number of
-passes over the posts does not depend on how many iterations it takes.
+passes over the posts does not depend on how many iterations it takes. No word is left out for being rare: the
+vocabulary stays a table, and every linked word takes part with a weight of its own.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial
-from itertools import accumulate
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmarket.functions.literals import constant_table, text_array
-from moodmarket.functions.text import content_words, only_words
+from moodmarket.functions.literals import constant_table
+from moodmarket.functions.text import content_words
 from moodmarket.functions.time import week_start
-from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.ranking import top_per_group
 from moodmarket.parallel import side_by_side
 from moodmarket.sources.location import cut_lineage, stash
 
+NO_TOPIC = 0
 
-def title_topics(
-    posts: DataFrame, ignored: Iterable[str], topics: int = 8, vocabulary_size: int = 1000, leading_words: int = 8
-) -> DataFrame:
-    """Per symbol, week and `topic`: the topic's `top_words`, its `post_weight` and its `share` of the discussion.
+# A word's company is hashed into this many features, each with one of this many levels.
+_FEATURES = 1 << 14
+_LEVELS = 16
+# On average, how many points stand for each word in k-means.
+_POINTS_PER_WORD = 8
+_POINTS_PER_TASK = 1_000_000
 
-    A post has a weight of one, divided evenly among those of its words that belong to a topic. Topics are numbered
-    from 1, the most discussed first. English stop words are ignored along with the `ignored` ones.
+
+def title_topics(posts: DataFrame, ignored: Iterable[str], topics: int = 8, leading_words: int = 8) -> DataFrame:
+    """Per symbol, week and `topic`: the topic's `top_words`, its `post_weight` and its `share` of all posts.
+
+    A post has a weight of one, divided evenly among those of its words that belong to a topic. A post without such a
+    word counts for `NO_TOPIC`, which has no top words. Topics are numbered from 1, the most discussed first. English
+    stop words are ignored along with the `ignored` ones.
     """
     skipped = [*ignored, *StopWordsRemover.loadDefaultStopWords("english")]
-    week = week_start("event_date_reddit").alias("week_start")
-    titles = stash(posts.select("symbol", week, content_words("text", skipped).alias("words")))
-    members = learn_topics(titles, topics, vocabulary_size)
+    week, words = week_start("event_date_reddit").alias("week_start"), content_words("text", skipped).alias("words")
+    titles = stash(posts.select(F.monotonically_increasing_id().alias("post"), "symbol", week, words))
+    members = learn_topics(titles, topics)
 
     leaders = top_per_group(members, ["topic"], [F.desc("strength"), F.asc("word")], leading_words)
     names = leaders.groupBy("topic").agg(
         F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("position", "word")))["word"]).alias("top_words")
     )
-    topical = [row.word for row in collect_bounded(members, vocabulary_size, "topic words")]
     weights = (
-        titles.withColumn("words", only_words("words", topical))
-        .withColumn("word", F.explode_outer("words"))
-        .join(members, "word")
-        .groupBy("symbol", "week_start", "topic")
-        .agg(F.sum(1 / F.size("words")).alias("post_weight"))
+        titles.withColumn("word", F.explode_outer("words"))
+        .join(members, "word", "left")
+        .groupBy("post", "symbol", "week_start")
+        .agg(F.collect_list("topic").alias("topics"))
+        .withColumn("topic", F.explode_outer("topics"))
+        .groupBy("symbol", "week_start", F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"))
+        .agg(F.sum(1 / F.greatest(F.size("topics"), F.lit(1))).alias("post_weight"))
     )
     share = F.col("post_weight") / F.sum("post_weight").over(Window.partitionBy("symbol", "week_start"))
-    shares = weights.withColumn("share", share).join(names, "topic")
+    shares = weights.withColumn("share", share).join(names, "topic", "left")
     return shares.select("symbol", "week_start", "topic", "top_words", "post_weight", "share")
 
 
-def learn_topics(titles: DataFrame, topics: int, vocabulary_size: int, starts: int = 4) -> DataFrame:
-    """The `topic` and `strength` of each of the commonest `words` of the titles that is linked to another.
+def learn_topics(titles: DataFrame, topics: int, starts: int = 4) -> DataFrame:
+    """The `topic` and `strength` of each of the titles' `words` that is linked to another. The best start wins.
 
     k-means picks its first centers without regard to weight, and would spend them on the long tail of rare words.
-    So the centers are fitted to the strongest words, from several starts, and every word then joins the nearest.
+    So a word's strength is divided among a number of equal points that is in proportion to it.
     """
-    counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = dict(counts.orderBy(F.desc("count"), "word").take(vocabulary_size))
-    profiles = cut_lineage(_profiles(_links(titles, vocabulary), vocabulary))
-    if profiles.isEmpty():
+    profiles = stash(_profiles(_links(titles)))
+    n_words, mean_strength = profiles.agg(F.count("*"), F.avg("strength")).first()
+    if not n_words:
         return constant_table(titles.sparkSession, [], "word string, topic int, strength bigint")
-    attempts = [KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="strength") for seed in range(starts)]
-    core = _strongest(profiles, vocabulary_size)
-    models = side_by_side(titles.sparkSession, *[partial(attempt.fit, core) for attempt in attempts])
+    copies = F.ceil(_POINTS_PER_WORD * F.col("strength") / mean_strength)
+    points = profiles.select("*", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+    # k-means draws its first centers partition by partition, so a fixed layout makes it repeatable.
+    points = points.repartition(4 + _POINTS_PER_WORD * n_words // _POINTS_PER_TASK, "word", "copy")
+    points = cut_lineage(points.sortWithinPartitions("word").withColumn("weight", F.col("strength") / copies))
+    attempts = [KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="weight") for seed in range(starts)]
+    models = side_by_side(titles.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     sizes = clustered.groupBy("prediction").agg(F.sum("strength").alias("size"))
     largest_first = [row.prediction for row in sizes.orderBy(F.desc("size"), "prediction").take(topics)]
@@ -76,43 +85,48 @@ def learn_topics(titles: DataFrame, topics: int, vocabulary_size: int, starts: i
     return stash(clustered.select("word", number.alias("topic"), "strength"))
 
 
-def _strongest(profiles: DataFrame, vocabulary_size: int, share: float = 0.9) -> DataFrame:
-    """The strongest words that together hold `share` of all strength."""
-    strengths = sorted(row.strength for row in collect_bounded(profiles.select("strength"), vocabulary_size, "words"))
-    in_tail = bisect_left(list(accumulate(strengths)), (1 - share) * sum(strengths))
-    return profiles.where(F.col("strength") >= strengths[in_tail])
-
-
-def _links(titles: DataFrame, vocabulary: Mapping[str, int], reach: int = 3, min_lift: float = 2) -> DataFrame:
+def _links(titles: DataFrame, reach: int = 3, min_lift: float = 2) -> DataFrame:
     """How often each `word` stands within `reach` words of a `neighbor`, in the rarer of their two orders.
 
     Words about one subject come in any order. Those of a stock phrase, such as 'smells like', come in one order
     only, and so do not pass for a topic. Nor do words that meet less than `min_lift` times as often as chance
-    would have it, given their counts in `vocabulary`.
+    would have it.
     """
-    placed = titles.select(only_words("words", vocabulary).alias("words")).select(
-        "words", F.posexplode_outer("words").alias("place", "earlier")
-    )
+    placed = titles.select("words", F.posexplode_outer("words").alias("place", "earlier"))
     earlier, later = F.col("earlier"), F.col("later")
     pairs = (
         placed.select(earlier, F.explode(F.slice("words", F.col("place") + 2, reach)).alias("later"))
         .groupBy(F.least(earlier, later).alias("a"), F.greatest(earlier, later).alias("b"))
         .agg(F.least(F.count_if(earlier < later), F.count_if(earlier > later)).alias("weight"))
+        .where(F.col("weight") > 0)
     )
-    counts = constant_table(titles.sparkSession, vocabulary.items(), "word string, count bigint")
+    counts = stash(placed.groupBy("earlier").count())
     by_chance = F.col("count_a") / max(titles.count(), 1) * F.col("count_b") / 2
     counted = pairs.join(counts.toDF("a", "count_a"), "a").join(counts.toDF("b", "count_b"), "b")
     linked = counted.where(F.col("weight") >= min_lift * by_chance)
     return linked.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "neighbor"), "weight")
 
 
-def _profiles(links: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
-    """Each word's links as a vector over the vocabulary. Square roots keep the commonest neighbor from ruling it."""
-    neighbors = links.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("neighbor", F.sqrt("weight")))).alias("company"),
-        F.sum("weight").alias("strength"),
+def _profiles(links: DataFrame) -> DataFrame:
+    """Each word's links as sparse, hashed `features`. Square roots keep the commonest neighbor from ruling them.
+
+    A word is also its own closest neighbor. Otherwise the words of one subject would differ by each lacking itself.
+    """
+    feature, itself = (F.pmod(F.xxhash64(name), F.lit(_FEATURES)) for name in ("neighbor", "word"))
+    words = (
+        links.groupBy("word", feature.alias("feature"))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("word")
+        .agg(
+            F.collect_list(F.struct("feature", "weight")).alias("company"),
+            F.max("weight").alias("most"),
+            F.sum("weight").alias("strength"),
+        )
     )
-    dense = F.transform(text_array(vocabulary), lambda word: F.coalesce(F.col("company")[word], F.lit(0.0)))
-    profiles = neighbors.select("word", "strength", array_to_vector(dense).alias("features"))
-    # k-means draws its first centers partition by partition, so a fixed layout makes it repeatable.
-    return profiles.repartition(4, "word").sortWithinPartitions("word")
+
+    def repeated(link: Column) -> Column:
+        return F.array_repeat(link.feature, F.ceil(_LEVELS * F.sqrt(link.weight / F.col("most"))).cast("int"))
+
+    company = F.concat(F.array_repeat(itself, _LEVELS), F.flatten(F.transform("company", repeated)))
+    terms = words.select("word", "strength", company.alias("terms"))
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES).transform(terms).drop("terms")

@@ -80,6 +80,15 @@ def test_the_model_reads_word_pairs_in_any_case_and_labels_any_text(spark):
     assert set(labels[3:]) <= {"positive", "negative"}
 
 
+def test_the_rarest_term_counts_even_with_more_terms_than_features(spark):
+    common = [(f"word{number}", "positive") for number in range(40)] * 2
+    model = SentimentModel.train(ratings(spark, *common, *[("gloom", "negative")] * 70, ("a b c d e f", "mixed")), 64)
+    assert model.stages.stages[2].numFeatures <= 64
+    assert labels_of(spark, model.label, "gloom", "word7") == ["negative", "positive"]
+    model = SentimentModel.train(ratings(spark, *common[:3], ("seen just once", "mixed")))
+    assert labels_of(spark, model.label, "seen just once") == ["mixed"]
+
+
 @pytest.mark.parametrize(("examples", "label"), [([], "neutral"), ([(" ", "mixed")], "mixed")])
 def test_a_model_of_next_to_nothing_can_be_saved_and_used(spark, tmp_path, examples, label):
     SentimentModel.train(ratings(spark, *examples)).save(str(tmp_path / "model"))
@@ -213,9 +222,20 @@ def test_planted_topics_are_recovered_and_stock_phrases_are_not(spark):
     ]
     rows.append(("BTC", day("06-04"), None))
     posts = constant_table(spark, rows, "symbol string, event_date_reddit date, text string")
-    shares = rows_of(topics.title_topics(posts, KEYWORDS, topics=4))
+    unassigned, *shares = rows_of(topics.title_topics(posts, KEYWORDS, topics=4))
+    assert unassigned == ("BTC", day("06-02"), topics.NO_TOPIC, None, 1, pytest.approx(1 / 151))
     assert {row[0]: set(row[3].split()) for row in shares} == {symbol: set(words) for symbol, words in subjects.items()}
-    assert [(row[1], *row[4:]) for row in shares] == [(day("06-02"), pytest.approx(150), 1)] * 4
+    assert [(row[1], row[4]) for row in shares] == [(day("06-02"), pytest.approx(150))] * 4
+    assert [row[5] for row in shares] == pytest.approx([150 / 151, 1, 1, 1])
+
+
+def test_a_subject_whose_words_are_the_rarest_of_thousands_is_found(spark):
+    rng = random.Random(7)
+    subjects = [[f"subject{subject}word{word}" for word in range(4)] for subject in range(3)]
+    titles = [rng.sample(words, 3) for words, posts in zip(subjects, (300, 300, 12), strict=True) for _ in range(posts)]
+    titles += [[f"filler{number}"] for number in range(2000)] * 15
+    members = topics.learn_topics(constant_table(spark, zip(titles), "words array<string>"), 3)
+    assert rows_of(members.where("topic = 3").select("word")) == list(zip(subjects[2]))
 
 
 def test_a_long_tail_of_rare_words_takes_no_topic_from_the_common_ones(spark):
@@ -223,12 +243,13 @@ def test_a_long_tail_of_rare_words_takes_no_topic_from_the_common_ones(spark):
     subjects = [[f"subject{subject}word{word}" for word in range(4)] for subject in range(5)]
     titles = [rng.sample(words, 3) for words in subjects for _ in range(600)]
     titles += [[f"rare{pair}", f"odd{pair}"][::step] for pair in range(200) for step in (1, -1)]
-    members = topics.learn_topics(constant_table(spark, zip(titles), "words array<string>"), 5, vocabulary_size=500)
+    members = topics.learn_topics(constant_table(spark, zip(titles), "words array<string>"), 5)
     topic_of = dict(rows_of(members.select("word", "topic")))
     assert sorted(topic for words in subjects for topic in {topic_of[word] for word in words}) == [1, 2, 3, 4, 5]
 
 
-def test_topic_shares_add_up_per_asset_and_week(spark, sample_dir):
+def test_topics_account_for_all_posts_of_each_asset_and_week(spark, sample_dir, sample):
     shares = learned.title_topics(spark, sample_dir).toPandas()
-    assert sorted(shares.topic.unique()) == list(range(1, 9))
+    assert sorted(shares.topic.unique()) == [topics.NO_TOPIC, *range(1, 9)]
     assert np.allclose(shares.groupby(["symbol", "week_start"]).share.sum(), 1)
+    assert shares.post_weight.sum() == pytest.approx(sample.bronze_posts.count())
