@@ -14,12 +14,14 @@ def parse_whole(text: Column | str, shape: DataType) -> Column:
     A field of an object that does not fit its type becomes null and leaves the other fields intact.
 
     Spark's parser stops after the first value and overlooks what trails it. So the text is parsed as the first
-    element of a list, and counts only if the parser gets from it straight to the closing null.
+    element of a list, and counts only if the parser gets from it straight to the closing nulls. There is one more of
+    these than the text holds, so a text that closes the list itself cannot fake them.
     """
+    closing = ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit("null")))) / len("null")).cast("int") + 1
 
     def only_value(values: Column) -> Column:
-        is_whole = (F.size(values) == 2) & F.get(values, 0).isNotNull() & F.get(values, 1).isNull()
-        return F.when(is_whole, F.slice(values, 1, 1))
+        only_first = F.get(values, 0).isNotNull() & (F.size(F.array_compact(values)) == 1)
+        return F.when(only_first & (F.size(values) == closing + 1), F.slice(values, 1, 1))
 
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), _STANDARD_JSON)
-    return F.flatten(F.transform(F.array(parsed), only_value))
+    listed = F.concat(F.lit("["), text, F.repeat(F.lit(",null"), closing), F.lit("]"))
+    return F.flatten(F.transform(F.array(F.from_json(listed, ArrayType(shape), _STANDARD_JSON)), only_value))

@@ -9,6 +9,7 @@ DAY = timedelta(days=1)
 HOUR = timedelta(hours=1)
 
 _ISO_MINUTE = r"[+-]?\d{4,6}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_BASIC_MINUTE = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
 _ISO_SECONDS = r":\d\d(?:\.\d+)?"
 _ISO_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 
@@ -56,11 +57,14 @@ def from_epoch_millis(millis: Column) -> Column:
 def parse_instant(text: Column) -> Column:
     """An instant from an ISO 8601 date and time, taken as UTC if it names no zone; null for other text.
 
-    The shape is checked first because a plain cast also accepts fragments such as '2025' or '12:30'.
+    The shape is checked first because a plain cast also accepts fragments such as '2025' or '12:30'. The basic format,
+    without hyphens and colons, and a decimal comma are rewritten to the form that the cast knows.
     """
     in_full = rf"\A{_ISO_MINUTE}{_ISO_SECONDS}(?:{_ISO_ZONE})\z"
     abridged = rf"\A({_ISO_MINUTE})({_ISO_SECONDS})?({_ISO_ZONE})?\z"
-    minute, seconds, zone = (F.nullif(F.regexp_extract(text, abridged, group), F.lit("")) for group in (1, 2, 3))
+    usual = F.regexp_replace(F.translate(text, ",", "."), rf"\A{_ISO_BASIC_MINUTE}(\d\d)", "$1-$2-$3T$4:$5:$6")
+    usual = F.regexp_replace(usual, rf"\A{_ISO_BASIC_MINUTE}", "$1-$2-$3T$4:$5")
+    minute, seconds, zone = (F.nullif(F.regexp_extract(usual, abridged, group), F.lit("")) for group in (1, 2, 3))
     completed = F.concat(minute, F.coalesce(seconds, F.lit(":00")), F.coalesce(zone, F.lit("Z")))
     return F.when(text.rlike(in_full), text).otherwise(completed).try_cast("timestamp")
 
