@@ -34,12 +34,7 @@ class Match(StrEnum):
 
 def holds_any_sql(text: str, terms: Iterable[str], match: Match) -> str:
     """SQL for `holds_any`."""
-    lowered, terms = f"lower({sql_name(text)})", list(terms)
-    if not terms:
-        return "false"
-    if Match(match) is Match.SUBSTRING:
-        return _contains_any(lowered, terms)
-    return f"rlike(concat(' ', {lowered}), {sql_text(whole_word_pattern(terms))})"
+    return _lowered_holds_any(f"lower({sql_name(text)})", list(terms), match)
 
 
 def holds_any(text: str, terms: Iterable[str], match: Match = Match.SUBSTRING) -> Column:
@@ -86,8 +81,11 @@ def first_keyword(text: str, keywords: Iterable[str], match: Match = Match.SUBST
         listed = text_array(keywords)
         places = F.transform(keywords_in(text, keywords), lambda word: F.array_position(listed, word))
         return F.try_element_at(listed, F.array_min(places).cast("int"))
-    branches = " ".join(f"WHEN {holds_any_sql(text, [word], match)} THEN {sql_text(word)}" for word in keywords)
-    return F.expr(f"CASE {branches} END" if branches else "CAST(NULL AS STRING)")
+    if not keywords:
+        return F.lit(None).cast("string")
+    # Inside a lambda the text is lowered once, and hundreds of branches make no method too long to be compiled.
+    branches = " ".join(f"WHEN {_lowered_holds_any('t', [word], match)} THEN {sql_text(word)}" for word in keywords)
+    return F.expr(f"transform(array(lower({sql_name(text)})), t -> CASE {branches} END)[0]")
 
 
 def resolve_symbol(keyword: Column | str, keywords: Keywords) -> Column:
@@ -100,6 +98,14 @@ def symbols_in(text: str, keywords: Keywords) -> Column:
     return F.array_distinct(F.transform(keywords_in(text, keywords), lambda word: text_map(keywords)[word]))
 
 
+def _lowered_holds_any(lowered: str, terms: list[str], match: Match) -> str:
+    if not terms:
+        return "false"
+    if Match(match) is Match.SUBSTRING:
+        return _contains_any(lowered, terms)
+    return f"rlike(concat(' ', {lowered}), {sql_text(whole_word_pattern(terms))})"
+
+
 def _contains_any(lowered: str, terms: list[str]) -> str:
     """Test terms that share two characters behind one test for those, so most of them cost no scan of their own."""
 
