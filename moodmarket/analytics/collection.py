@@ -64,6 +64,10 @@ def calendar_coverage(posts: DataFrame, candles: DataFrame) -> DataFrame:
     )
     counts = [F.count(feed).alias(feed) for feed in ("posts", "candles")]
     active = cut_lineage(records.groupBy("event_date").agg(*counts))
-    span = active.agg(F.sequence(F.min("event_date"), F.max("event_date")).alias("days"))
-    spine = span.select(F.explode("days").alias("event_date"))
+    # The span is dealt out in years, so that one record with an absurd date does not make one task list every day.
+    span = active.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    years = span.select(F.explode(F.expr("sequence(first, last, INTERVAL 366 DAYS)")).alias("first"), "last")
+    days = F.sequence("first", F.least("last", F.date_add("first", 365)))
+    years = years.repartition(posts.sparkSession.sparkContext.defaultParallelism)
+    spine = years.select(F.explode(days).alias("event_date"))
     return spine.join(active, "event_date", "left").fillna(0).withColumns(calendar_attributes("event_date"))
