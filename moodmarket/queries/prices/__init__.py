@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmarket.analytics import network, prices
+from moodmarket.analytics import indicators, network, prices
 from moodmarket.operators import running
 from moodmarket.plans.snapshot import Snapshot
 from moodmarket.queries.periods import MID_AUGUST
@@ -24,6 +24,11 @@ def candle_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.lookback_summary(Snapshot(spark, data_dir).silver_prices, MID_AUGUST)
 
 
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candle's 12- and 26-candle exponential moving averages and its 14-candle relative strength index."""
+    return indicators.technical_indicators(Snapshot(spark, data_dir).silver_prices)
+
+
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tails of each symbol's candle returns, to tell ordinary moves from extreme ones."""
     return prices.return_quantiles(Snapshot(spark, data_dir).silver_prices)

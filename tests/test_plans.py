@@ -15,16 +15,19 @@ LAZY_QUERIES = [
     "asset_mentions",
     "asset_return_correlation",
     "channel_alignment",
+    "filter_keywords",
     "intraday_alignment",
     "keyword_cooccurrence",
     "lead_lag_correlation",
     "lexicon_term_hits",
+    "listing_funnel",
     "post_forward_return",
     "running_open_close",
     "score_whole_words",
     "slice_fact",
     "surge_event_study",
     "tag_whole_words",
+    "technical_indicators",
     "word_cloud",
 ]
 
