@@ -16,9 +16,8 @@ from moodmarket.operators.running import quotes_as_of
 def price_at_post(posts: DataFrame, candles: DataFrame, max_age: timedelta) -> DataFrame:
     """Each post with the time and open of its symbol's latest candle that has one, if that is recent enough."""
     opens = _opens(candles.where(F.isnotnull("open")))
-    return quotes_as_of(posts, "created_ts", opens, {"quote": timedelta(0)}, max_age).select(
-        "post_id", "symbol", "created_ts", F.col("quote.timestamp").alias("candle_ts"), "quote.price"
-    )
+    priced = quotes_as_of(posts, "created_ts", opens, {"quote": timedelta(0)}, max_age)
+    return priced.select(*posts.columns, F.col("quote.timestamp").alias("candle_ts"), "quote.price")
 
 
 def forward_returns(posts: DataFrame, candles: DataFrame) -> DataFrame:

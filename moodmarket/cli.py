@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,10 @@ from moodmarket.analytics.lexicon import usable_ratings
 from moodmarket.functions.text import Match
 from moodmarket.models.sentiment import SentimentModel
 from moodmarket.operators.listings import POSTS_PER_CHANNEL
-from moodmarket.operators.refine import Labeler
+from moodmarket.operators.quality import Action, Rule
+from moodmarket.operators.refine import Labeler, score_posts
 from moodmarket.operators.responses import DEFAULT_LOOKBACK, LOOKBACKS
-from moodmarket.plans import collect, end_to_end
+from moodmarket.plans import collect, end_to_end, repair, reports
 from moodmarket.queries import Query, all_queries
 from moodmarket.session import build_session
 from moodmarket.settings import CALENDAR, FACT_CUTOFF, Settings
@@ -36,7 +38,7 @@ _OPTIONS = {
     "--post-landing": {"required": True, "help": "root of the posts' landing area"},
     "--price-landing": {"required": True, "help": "root of the prices' landing area"},
     "--limit": {"type": int, "default": POSTS_PER_CHANNEL, "help": "newest posts to examine per run and channel"},
-    "--match": {"type": Match, "choices": list(Match), "default": Match.SUBSTRING, "help": "how keywords must occur"},
+    "--match": {"type": Match, "choices": list(Match), "default": Match.SUBSTRING, "help": "how terms must occur"},
     "--days": {"type": str.lower, "choices": LOOKBACKS, "default": DEFAULT_LOOKBACK, "help": "price history per run"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--namespace": {"default": "default", "help": "catalog namespace of the tables"},
@@ -44,10 +46,15 @@ _OPTIONS = {
     "--cutoff": {"type": date.fromisoformat, "default": FACT_CUTOFF, "help": "the fact holds the days after this one"},
     "--calendar": {"type": date.fromisoformat, "nargs": 2, "default": CALENDAR, "help": "its first and last day"},
     "--model": {"help": "label posts with this saved model instead of the lexicon"},
+    "--rule": {"nargs": 4, "action": "append", "metavar": ("TABLE", "ACTION", "NAME", "SQL"), "help": "a further rule"},
+    "--hint": {"nargs": 3, "action": "append", "metavar": ("FEED", "FIELD", "TYPE"), "help": "the type of a field"},
+    "--dates": {"type": date.fromisoformat, "nargs": 2, "required": True, "help": "first and last day to relabel"},
+    "report": {"choices": list(reports.REPORTS), "metavar": "report", "help": "one of %(choices)s"},
     "--save-to": {"required": True, "help": "new folder for the model"},
     "--output": {"help": "new folder for the whole result, as Parquet (default: print the first rows)"},
 }
-_WAREHOUSE_OPTIONS = ("--warehouse", "--namespace", "--prefix", "--settings", "--cutoff", "--calendar", "--model")
+_WAREHOUSE_OPTIONS = ("--warehouse", "--namespace", "--prefix")
+_UPDATE_OPTIONS = (*_WAREHOUSE_OPTIONS, "--settings", "--cutoff", "--calendar", "--model", "--rule", "--hint")
 
 
 def collect_posts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,10 +71,8 @@ def collect_prices(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring all warehouse tables up to date with the landing areas, and print the most discussed symbols."""
-    fact = end_to_end.update_warehouse(
-        _warehouse(spark, args), args.post_landing, args.price_landing, _dated_settings(spark, args), _labeler(args)
-    )
-    _show_alignment(fact)
+    landings, settings = (args.post_landing, args.price_landing), _dated_settings(spark, args)
+    _show_alignment(end_to_end.update_warehouse(_warehouse(spark, args), *landings, settings, **_update_options(args)))
 
 
 def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,11 +85,33 @@ def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
         _dated_settings(spark, args),
         args.limit,
         args.days,
-        _labeler(args),
+        **_update_options(args),
     )
     _show_alignment(fact)
 
 
+def repair_candles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill the stored candles that lack a price from complete later copies, and refresh the fact."""
+    _show_alignment(repair.repair_candles(_warehouse(spark, args), args.cutoff))
+
+
+def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Label the stored posts of a range of days anew, by a model or the lexicon, and refresh the fact."""
+    labeler = _labeler(args) or partial(score_posts, lexicon=_settings(spark, args).lexicon, match=args.match)
+    _show_alignment(repair.relabel_posts(_warehouse(spark, args), *args.dates, labeler, args.cutoff))
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a report from a stored warehouse's gold tables, as its table report_<name>, and print the first rows."""
+    reports.write_report(_warehouse(spark, args), args.report).show()
+
+
+def tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the tables of a stored warehouse, with their descriptions and sizes."""
+    listed = reports.list_tables(_warehouse(spark, args))
+    listed.show(listed.count(), truncate=False)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a sentiment model on all rated posts and save it."""
     ratings = usable_ratings(Inputs(spark, args.data).table("rated_posts"))
@@ -111,8 +138,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = {
         "collect-posts": (collect_posts, ["--data", "--post-landing", "--settings", "--limit", "--match"]),
         "collect-prices": (collect_prices, ["--data", "--price-landing", "--settings", "--days"]),
-        "update": (update, ["--post-landing", "--price-landing", *_WAREHOUSE_OPTIONS]),
-        "run-all": (run_all, ["--data", "--limit", "--days", *_WAREHOUSE_OPTIONS]),
+        "update": (update, ["--post-landing", "--price-landing", *_UPDATE_OPTIONS]),
+        "run-all": (run_all, ["--data", "--limit", "--days", *_UPDATE_OPTIONS]),
+        "repair-candles": (repair_candles, [*_WAREHOUSE_OPTIONS, "--cutoff"]),
+        "relabel": (relabel, [*_WAREHOUSE_OPTIONS, "--dates", "--settings", "--match", "--model", "--cutoff"]),
+        "report": (report, ["report", *_WAREHOUSE_OPTIONS]),
+        "tables": (tables, _WAREHOUSE_OPTIONS),
         "train": (train, ["--data", "--save-to"]),
         "query": (query, ["query", "--data", "--output"]),
         "list": (list_queries, []),
@@ -150,5 +181,14 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.namespace, args.prefix)
 
 
+def _update_options(args: argparse.Namespace) -> dict:
+    rules, hints = {}, {}
+    for table, action, name, condition in args.rule or ():
+        rules.setdefault(table, []).append(Rule(name, condition, Action(action)))
+    for feed, field, data_type in args.hint or ():
+        hints.setdefault(feed, {})[field] = data_type
+    return {"labeler": _labeler(args), "rules": rules, "hints": hints}
+
+
 def _labeler(args: argparse.Namespace) -> Labeler | None:
     return SentimentModel.load(args.model).label if args.model else None

@@ -1,8 +1,9 @@
 """The two feeds, posts and prices: their records, keys and quality rules."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType, TimestampType
 
 from moodmarket.operators.quality import Action, Rule
 
@@ -24,6 +25,7 @@ class Feed:
         tie_break: the fields that decide between copies that landed together; the smallest wins.
         whole_number_type: the type of a new field in which only whole numbers have been seen so far.
         raw_rules, bronze_rules, silver_rules: each layer's rules. Breaking a bronze rule also quarantines a row.
+        hinted: further fields that raw has, in these types, whether or not the landing files hold them yet.
     """
 
     name: str
@@ -37,6 +39,15 @@ class Feed:
     raw_rules: tuple[Rule, ...]
     bronze_rules: tuple[Rule, ...]
     silver_rules: tuple[Rule, ...]
+    hinted: tuple[StructField, ...] = ()
+
+    def extended(self, rules: Mapping[str, Sequence[Rule]], hints: Mapping[str, str]) -> "Feed":
+        """The feed with further `rules`, by table such as 'raw_posts', and `hints`, from a field to its SQL type."""
+        types = {name: DataType.fromDDL(data_type) for name, data_type in hints.items()}
+        record = StructType([StructField(field.name, types.pop(field.name, field.dataType)) for field in self.record])
+        raw, bronze, silver = ((*own, *rules.get(table, ())) for table, own in self.rules_by_table().items())
+        hinted = tuple(StructField(*hint) for hint in types.items())
+        return replace(self, record=record, raw_rules=raw, bronze_rules=bronze, silver_rules=silver, hinted=hinted)
 
     def rules_by_table(self, *layers: str) -> dict[str, tuple[Rule, ...]]:
         """The rules of the given layers, or of all three, under the names of their tables."""

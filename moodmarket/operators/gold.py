@@ -4,6 +4,7 @@ Both feeds are reduced to one row per symbol and day before they meet, so a popu
 aggregate in each task and the join handles only daily rows.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -49,8 +50,8 @@ def after_date(days: DataFrame, cutoff: date | None) -> DataFrame:
     return days if cutoff is None else days.where(F.col("event_date") > F.lit(cutoff.isoformat()).cast("date"))
 
 
-def to_fact(days: DataFrame) -> DataFrame:
-    """The fact's columns, from daily rows that hold both the mention counts and the prices."""
+def to_fact(days: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The fact's columns and those in `also`, from daily rows that hold both the mention counts and the prices."""
     positive, negative, change = F.col("positive_mentions"), F.col("negative_mentions"), F.col("price_change_pct")
     return days.select(
         *DAY_KEY,
@@ -61,6 +62,7 @@ def to_fact(days: DataFrame) -> DataFrame:
         sentiment_direction(positive, negative).alias("sentiment_direction"),
         price_direction(change).alias("price_direction"),
         aligned_flag(positive, negative, change).alias("aligned_flag"),
+        *also,
     )
 
 

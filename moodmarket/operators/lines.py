@@ -1,16 +1,21 @@
 """From the text lines of JSON landing files to typed records, their schema, and the lines that yield none."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from moodmarket.feeds import Feed
 from moodmarket.functions.json import parse_whole
 from moodmarket.functions.literals import constant_table, sql_name, text_array
 from moodmarket.functions.time import parse_instant
 
+KINDS_SCHEMA = StructType().add("column_name", StringType()).add("kind", StringType()).add("uses", LongType())
+
+# Holds every 64-bit integer exactly, and fractions as well.
+_EXACT_NUMBER = "decimal(38,18)"
+
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Replace `line` by the fields of `schema`, for a table or stream.
@@ -26,34 +31,56 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return records.withColumns({name: parse_instant(F.col(sql_name(name))) for name in times})
 
 
-def infer_types(
-    lines: DataFrame, hints: Mapping[str, str] | None = None, whole_number_type: str = "bigint"
-) -> DataFrame:
+def infer_types(lines: DataFrame, hints: Mapping[str, str] | None = None) -> DataFrame:
     """The `data_type` of every top-level field (`column_name`) that occurs in any line or is `hinted`.
 
-    A hint fixes a field's type. Otherwise a field is boolean, `whole_number_type` or double if all its values are,
-    and string in every other case, so nested values are kept as their JSON text.
+    A hint fixes a field's type. Otherwise `types_from_kinds` decides.
+    """
+    hints = hints or {}
+    inferred = types_from_kinds(value_kinds(objects_with_other_fields(lines, hints), hints)).drop("uses")
+    hinted = constant_table(lines.sparkSession, hints.items(), "column_name string, data_type string")
+    return inferred.withColumn("hinted", F.lit(False)).unionByName(hinted.withColumn("hinted", F.lit(True)))
+
+
+def objects_with_other_fields(lines: DataFrame, known: Collection[str]) -> DataFrame:
+    """The lines that are an object with a field beside the known ones. Listing keys is cheaper than parsing values."""
+    others = F.array_except(F.json_object_keys("line"), text_array(known))
+    return lines.where((F.size(others) > 0) & (F.size(parse_whole("line", StructType())) == 1))
+
+
+def value_kinds(objects: DataFrame, known: Collection[str]) -> DataFrame:
+    """How many `uses` each field beside the known ones has with each `kind` of value. Every repeat of a key counts."""
+
+    def parsed(field: Column) -> Column:
+        return field.withField("value", F.coalesce(F.try_parse_json(field.value), field.value.cast("variant")))
+
+    # A variant cannot hold a nested object that repeats a key. The values of such a line are judged one by one.
+    one_by_one = F.transform(F.map_entries(F.from_json("line", "map<string, string>")), parsed)
+    fields = F.coalesce(F.map_entries(F.from_json("line", "map<string, variant>")), one_by_one)
+    values = objects.select(F.inline_outer(fields)).where(~F.col("key").isin(list(known)))
+    kind, is_huge = F.schema_of_variant("value"), ~F.col("value").try_cast("bigint").between(-(2**53), 2**53)
+    kind = F.when((kind == "BIGINT") & is_huge, "HUGE").otherwise(F.regexp_extract(kind, "[A-Z]+", 0))
+    return values.groupBy("key", kind).count().toDF(*KINDS_SCHEMA.names)
+
+
+def types_from_kinds(kinds: DataFrame, whole_number_type: str = "bigint") -> DataFrame:
+    """Each field's `data_type` and `uses`, from the `value_kinds` of any number of batches.
+
+    A field is boolean, `whole_number_type` or double if all its values are, and string in every other case, so nested
+    values are kept as their JSON text. Where whole numbers are to be doubles but one is too large to be exact as such,
+    the field is a decimal.
     """
-    spark, hints = lines.sparkSession, hints or {}
-    # Listing a line's keys is cheap. Only the lines with a field of unknown type are parsed in full.
-    unhinted = F.array_except(F.json_object_keys("line"), text_array(hints))
-    objects = lines.where((F.size(unhinted) > 0) & (F.size(parse_whole("line", StructType())) == 1))
-    fields = objects.select(F.try_parse_json("line").alias("object")).lateralJoin(
-        spark.tvf.variant_explode(F.col("object").outer())
-    )
-    kinds = fields.select(F.col("key").alias("column_name"), F.schema_of_variant("value").alias("kind"))
     kind = F.nullif(F.col("kind"), F.lit("VOID"))
+    all_whole = F.every(kind.isin("BIGINT", "HUGE"))
+    all_numbers = F.every(kind.isin("BIGINT", "HUGE", "DOUBLE", "DECIMAL"))
     data_type = (
         F.when(F.every(kind == "BOOLEAN"), "boolean")
-        .when(F.every(kind == "BIGINT"), whole_number_type)
-        .when(F.every(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")), "double")
+        .when(all_numbers & F.some(kind == "HUGE") & F.lit(whole_number_type == "double"), _EXACT_NUMBER)
+        .when(all_whole, whole_number_type)
+        .when(all_numbers, "double")
         .otherwise("string")
     )
-    inferred = kinds.where(~F.col("column_name").isin(list(hints))).groupBy("column_name")
-    hinted = constant_table(spark, hints.items(), "column_name string, data_type string")
-    return inferred.agg(data_type.alias("data_type"), F.lit(False).alias("hinted")).unionByName(
-        hinted.withColumn("hinted", F.lit(True))
-    )
+    return kinds.groupBy("column_name").agg(data_type.alias("data_type"), F.sum("uses").alias("uses"))
 
 
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -81,7 +81,7 @@ def enrich_posts(bronze: DataFrame, keywords: Keywords, lexicon: Lexicon, labele
     return silver.select(*bronze.columns, "sentiment_score", "symbol", "sentiment_label")
 
 
-def first_mentions(records: DataFrame, keywords: Keywords, lexicon: Lexicon) -> DataFrame:
+def first_mentions(records: DataFrame, keywords: Keywords, lexicon: Lexicon, also: Sequence[str] = ()) -> DataFrame:
     """The silver posts of the landed records without their title and keyword, for work that only counts them.
 
     Both are reduced to small numbers before the deduplication, so its shuffle carries no text and it picks the
@@ -92,7 +92,7 @@ def first_mentions(records: DataFrame, keywords: Keywords, lexicon: Lexicon) ->
         "sentiment_score": lexicon_score("text", lexicon) + null_without_text,
         "keyword_number": F.array_position(text_array(keywords), F.lower("keyword")).cast("int"),
     }
-    kept = project_posts(first_arrivals(records.withColumns(codes), POSTS), also=list(codes))
+    kept = project_posts(first_arrivals(records.withColumns(codes), POSTS), also=[*codes, *also])
     symbol = F.get(text_array([UNKNOWN_SYMBOL, *keywords.values()]), F.coalesce("keyword_number", F.lit(0)))
     label = score_label(F.col("sentiment_score"), has_text=F.isnotnull("sentiment_score"))
     return kept.withColumns({"symbol": symbol, "sentiment_label": label}).drop("text", "keyword", *codes)

@@ -1,5 +1,7 @@
 """Using the later copies of candles, which silver ignores because its first copy always stands."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from moodmarket.feeds import ARRIVAL, PRICES
 from moodmarket.functions.market import PRICE_COLUMNS
 from moodmarket.functions.time import utc_date
-from moodmarket.operators.dedup import keep_first
+from moodmarket.operators.dedup import ascending_nulls_last
 from moodmarket.operators.quality import drop_invalid, violations
 from moodmarket.sources.location import stash
 from moodmarket.sources.tables import DatedTable
@@ -22,7 +24,16 @@ def corrected_prices(warehouse: Warehouse) -> DatedTable:
 
 def merge_corrections(warehouse: Warehouse, candles: DataFrame) -> None:
     """Upsert a load's complete candles into `corrected_prices`. Loads may come in any order, and more than once."""
-    corrected_prices(warehouse).upsert(drop_invalid(candles, PRICES.bronze_rules), PRICES.key, version=ARRIVAL)
+    table = corrected_prices(warehouse)
+    table.upsert(drop_invalid(candles, PRICES.bronze_rules), PRICES.key, version=ARRIVAL)
+    warehouse.register("corrected_prices", table)
+
+
+def with_donor_prices(broken: DataFrame, copies: DataFrame, order: Sequence[str] = (ARRIVAL,)) -> DataFrame:
+    """Add each broken candle's `donor`, the first of its complete `copies` by `order`, and take over its prices."""
+    donor = F.min_by(F.struct(*dict.fromkeys([*order, *PRICE_COLUMNS])), ascending_nulls_last(order))
+    candidates = drop_invalid(copies, PRICES.bronze_rules).join(broken, list(PRICES.key), "left_semi")
+    return _take_over(broken, candidates.groupBy(*PRICES.key).agg(donor.alias("donor")))
 
 
 def find_repairs(silver_prices: DataFrame, candles: DataFrame) -> DataFrame:
@@ -30,10 +41,7 @@ def find_repairs(silver_prices: DataFrame, candles: DataFrame) -> DataFrame:
 
     `recovered` says whether it has, and `donor_arrival_id` names the copy. Prices of different copies never mix.
     """
-    donors = keep_first(drop_invalid(candles, PRICES.bronze_rules), PRICES.key).select(
-        *PRICES.key, F.struct(ARRIVAL, *PRICE_COLUMNS).alias("donor")
-    )
-    return _with_donor_prices(violations(silver_prices, PRICES.bronze_rules), donors).select(
+    return with_donor_prices(violations(silver_prices, PRICES.bronze_rules), candles).select(
         *PRICES.key,
         *PRICE_COLUMNS,
         F.isnotnull("donor").alias("recovered"),
@@ -47,10 +55,10 @@ def recover_candles(silver_prices: DatedTable, candles: DataFrame) -> DataFrame:
     # The report is derived from files that the repair replaces, so it has to be computed first.
     report = stash(find_repairs(silver_prices.read(), candles))
     repairs = report.where("recovered").select(*PRICES.key, F.struct(*PRICE_COLUMNS).alias("donor"))
-    silver_prices.revise(silver_prices.partitions_of(repairs), lambda stored: _with_donor_prices(stored, repairs))
+    silver_prices.revise(silver_prices.partitions_of(repairs), lambda stored: _take_over(stored, repairs))
     return report
 
 
-def _with_donor_prices(candles: DataFrame, donors: DataFrame) -> DataFrame:
+def _take_over(candles: DataFrame, donors: DataFrame) -> DataFrame:
     joined = candles.join(donors, list(PRICES.key), "left")
     return joined.withColumns({price: F.coalesce(f"donor.{price}", price) for price in PRICE_COLUMNS})

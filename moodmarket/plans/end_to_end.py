@@ -1,46 +1,68 @@
 """The two jobs that a scheduler runs: landing areas to warehouse, and stored responses to warehouse."""
 
+import logging
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from moodmarket.operators.listings import POSTS_PER_CHANNEL
+from moodmarket.feeds import FEEDS, POSTS, PRICES
+from moodmarket.operators.listings import POSTS_PER_CHANNEL, union_feeds
+from moodmarket.operators.quality import Rule
 from moodmarket.operators.refine import Labeler
 from moodmarket.operators.responses import DEFAULT_LOOKBACK
 from moodmarket.parallel import side_by_side
 from moodmarket.plans.collect import collect_posts, collect_prices
-from moodmarket.plans.publish import DESCRIPTIONS, publish_dimensions, publish_fact
+from moodmarket.plans.publish import publish_dimensions, publish_fact
 from moodmarket.plans.refine import Refinery
 from moodmarket.settings import Settings
 from moodmarket.sources.inputs import assets_table
 from moodmarket.sources.landing import not_yet_landed
+from moodmarket.sources.location import stash
+from moodmarket.sources.tables import BACKLOG_BYTES
 from moodmarket.sources.warehouse import Warehouse
-from moodmarket.streaming.views import daily_prices_job, daily_sentiment_job
+from moodmarket.streaming.daily import DAILY_PRICES, DAILY_SENTIMENT, DailyTable
+
+log = logging.getLogger(__name__)
 
 
 def update_warehouse(
-    warehouse: Warehouse, post_landing: str, price_landing: str, settings: Settings, labeler: Labeler | None = None
+    warehouse: Warehouse,
+    posts: str | DataFrame,
+    prices: str | DataFrame,
+    settings: Settings,
+    labeler: Labeler | None = None,
+    rules: Mapping[str, Sequence[Rule]] | None = None,
+    hints: Mapping[str, Mapping[str, str]] | None = None,
 ) -> DataFrame:
-    """Build all fourteen tables from the two landing areas, or bring them up to date, and return the fact.
+    """Build all fourteen tables from the two feeds, or bring them up to date, and return the fact.
+
+    A feed is the root of its landing area, or a stream of typed records in the order of their arrival. `rules` adds
+    the caller's own rules to tables such as 'raw_posts' or 'silver_prices'. `hints` fixes the SQL types of fields in
+    the landing files of 'posts' or 'prices'. A broken critical rule raises `RuleViolation`, and the old fact stays.
 
     Down to the daily tables, a run reads only the files and rows that are new. The fact is rebuilt from the daily
     tables, which hold one row per symbol and day.
     """
+    rules, hints = rules or {}, hints or {}
+    if unknown := set(rules).difference(*(feed.rules_by_table() for feed in FEEDS)):
+        raise ValueError(f"rules can only be added to raw, bronze and silver tables, not to {sorted(unknown)}")
+    if unknown := set(hints).difference(feed.name for feed in FEEDS):
+        raise ValueError(f"there are no such feeds as {sorted(unknown)}")
 
-    def update_posts() -> None:
-        refinery = Refinery.for_posts(warehouse, settings.keywords, settings.lexicon, labeler)
-        daily = daily_sentiment_job(warehouse, refinery.refine_landing(post_landing).silver.read_stream())
-        daily.catch_up()
-        warehouse.register("daily_sentiment", daily.table, DESCRIPTIONS["daily_sentiment"])
-
-    def update_prices() -> None:
-        refinery = Refinery.for_prices(warehouse)
-        daily = daily_prices_job(warehouse, refinery.refine_landing(price_landing).silver.read_stream())
-        daily.catch_up()
-        warehouse.register("daily_prices", daily.table, DESCRIPTIONS["daily_prices"])
-
-    def update_dimensions() -> None:
-        publish_dimensions(warehouse, assets_table(warehouse.spark, settings.assets), *settings.calendar)
+    def update_feed(refinery: Refinery, source: str | DataFrame, daily: DailyTable) -> None:
+        tables = refinery.refine_records(source) if isinstance(source, DataFrame) else refinery.refine_landing(source)
+        daily.job(warehouse, tables.silver.read_stream(BACKLOG_BYTES)).catch_up()
 
-    side_by_side(warehouse.spark, update_posts, update_prices, update_dimensions)
+    own = {feed.name: {"rules": rules, "hints": hints.get(feed.name, {})} for feed in FEEDS}
+    post_layers = Refinery.for_posts(warehouse, settings.keywords, settings.lexicon, labeler, **own[POSTS.name])
+    side_by_side(
+        warehouse.spark,
+        lambda: update_feed(post_layers, posts, DAILY_SENTIMENT),
+        lambda: update_feed(Refinery.for_prices(warehouse, **own[PRICES.name]), prices, DAILY_PRICES),
+        lambda: publish_dimensions(warehouse, assets_table(warehouse.spark, settings.assets), *settings.calendar),
+    )
     return publish_fact(warehouse, settings.cutoff)
 
 
@@ -51,19 +73,43 @@ def collect_and_update(
     settings: Settings,
     limit: int = POSTS_PER_CHANNEL,
     days: int | str = DEFAULT_LOOKBACK,
-    labeler: Labeler | None = None,
+    **options: Any,
 ) -> DataFrame:
-    """Land both feeds inside the warehouse's folder, then run `update_warehouse`, and return the fact.
+    """Land both feeds inside the warehouse's folder, run `update_warehouse` with the `options`, and return the fact.
 
     Runs that have landed are left as they are. Landing them again would make new files, which raw would ingest
-    a second time, and so a restarted job would not give the same tables.
+    a second time, and so a restarted job would not give the same tables. Responses that were stored for such a run
+    afterwards are therefore not collected; they are logged, and counted in the table `unlanded_rows`.
     """
-    post_landing, price_landing = (warehouse.folder("landing", feed).path for feed in ("posts", "prices"))
-    new_listings = not_yet_landed(listings, post_landing, "fetched_at")
-    new_responses = not_yet_landed(responses, price_landing, "fetched_at")
-    side_by_side(
-        warehouse.spark,
-        lambda: collect_posts(new_listings, post_landing, settings.channels, settings.keywords, limit),
-        lambda: collect_prices(new_responses, price_landing, assets_table(warehouse.spark, settings.assets), days),
+    post_landing, price_landing = (warehouse.folder("landing", feed.name).path for feed in FEEDS)
+
+    def land_posts() -> DataFrame:
+        new, missed = _divide_by_run(warehouse, POSTS.name, listings, post_landing)
+        collect_posts(new, post_landing, settings.channels, settings.keywords, limit)
+        return missed
+
+    def land_prices() -> DataFrame:
+        new, missed = _divide_by_run(warehouse, PRICES.name, responses, price_landing)
+        collect_prices(new, price_landing, assets_table(warehouse.spark, settings.assets), days)
+        return missed
+
+    unlanded = union_feeds(*side_by_side(warehouse.spark, land_posts, land_prices))
+    if runs := unlanded.count():
+        warehouse.publish("unlanded_rows", unlanded)
+        log.warning("%d runs gained rows after they had landed; the table unlanded_rows lists them", runs)
+    return update_warehouse(warehouse, post_landing, price_landing, settings, **options)
+
+
+def _divide_by_run(warehouse: Warehouse, feed: str, stored: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the runs that are yet to land, and how many `missed_rows` each of the others has gained since."""
+    sizes = stash(stored.groupBy("fetched_at").count())
+    new_runs, ledger = not_yet_landed(sizes, root, "fetched_at"), warehouse.append_table(f"runs_{feed}", sizes.schema)
+    ledger.append(new_runs)
+    landed = ledger.read().groupBy("fetched_at").agg(F.max("count").alias("landed"))
+    missed = sizes.join(landed, "fetched_at").select(
+        F.lit(feed).alias("feed"), "fetched_at", (F.col("count") - F.col("landed")).alias("missed_rows")
     )
-    return update_warehouse(warehouse, post_landing, price_landing, settings, labeler)
+    # As a constant, the time of the first new run lets the scan skip the files of all earlier ones.
+    first = F.timestamp_micros(F.lit(new_runs.agg(F.unix_micros(F.min("fetched_at"))).first()[0]).cast("bigint"))
+    recent = stored.where(F.col("fetched_at") >= first)
+    return not_yet_landed(recent, root, "fetched_at"), missed.where("missed_rows > 0")

@@ -64,6 +64,7 @@ def label_new_posts(warehouse: Warehouse, posts: DataFrame, labeler: Labeler) ->
     table = warehouse.append_table("post_labels", StructType.fromDDL("post_id string, sentiment_label string"))
     unlabeled = posts.join(table.read(), "post_id", "left_anti")
     table.append(labeler(unlabeled).select(*table.schema.names))
+    warehouse.register("post_labels", table)
     return table.read()
 
 

@@ -4,36 +4,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from moodmarket.catalog import FACT
 from moodmarket.operators import dimensions, gold
 from moodmarket.parallel import side_by_side
 from moodmarket.sources.warehouse import Warehouse
 
-FACT = "sentiment_price_fact"
-
-DESCRIPTIONS = {
-    "daily_prices": "Opening price, closing price and percent change of each symbol on each UTC day",
-    "daily_sentiment": "Positive, negative, neutral and total forum mentions of each symbol on each UTC day",
-    FACT: "For each symbol and price day, whether forum sentiment agreed with the price move",
-    "dim_symbol": "Name and category of each tracked ticker",
-    "dim_date": "Calendar attributes of each day",
-    "dim_sentiment_direction": "Label and chart colour of each sentiment direction",
-}
-
 
 def publish_daily_prices(warehouse: Warehouse, silver_prices: DataFrame) -> DataFrame:
     """Rebuild `daily_prices` from all candles."""
-    return _publish(warehouse, "daily_prices", gold.daily_prices(silver_prices))
+    return warehouse.publish("daily_prices", gold.daily_prices(silver_prices))
 
 
 def publish_daily_sentiment(warehouse: Warehouse, silver_posts: DataFrame) -> DataFrame:
     """Rebuild `daily_sentiment` from all posts."""
-    return _publish(warehouse, "daily_sentiment", gold.daily_sentiment(silver_posts))
+    return warehouse.publish("daily_sentiment", gold.daily_sentiment(silver_posts))
 
 
 def publish_fact(warehouse: Warehouse, cutoff: date | None) -> DataFrame:
     """Rebuild the fact from the two daily tables, which are read by name."""
     fact = gold.sentiment_price_fact(warehouse.table("daily_prices"), warehouse.table("daily_sentiment"), cutoff)
-    return _publish(warehouse, FACT, fact)
+    return warehouse.publish(FACT, fact)
 
 
 def publish_gold(
@@ -54,11 +44,7 @@ def publish_dimensions(warehouse: Warehouse, assets: DataFrame, first_day: date,
     calendar = dimensions.dim_date(spark, first_day, last_day)
     side_by_side(
         spark,
-        lambda: _publish(warehouse, "dim_symbol", dimensions.dim_symbol(assets)),
-        lambda: _publish(warehouse, "dim_date", calendar),
-        lambda: _publish(warehouse, "dim_sentiment_direction", dimensions.dim_sentiment_direction(spark)),
+        lambda: warehouse.publish("dim_symbol", dimensions.dim_symbol(assets)),
+        lambda: warehouse.publish("dim_date", calendar),
+        lambda: warehouse.publish("dim_sentiment_direction", dimensions.dim_sentiment_direction(spark)),
     )
-
-
-def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    return warehouse.publish(name, rows, DESCRIPTIONS[name])

@@ -4,17 +4,19 @@ Every function here processes what has arrived since its last call and then retu
 After a stop at any point, calling it again neither loses nor repeats a row.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from moodmarket.feeds import ARRIVAL, POSTS, PRICES, Feed
+from moodmarket.operators.quality import Rule
 from moodmarket.operators.refine import Labeler, enrich_posts, project_posts, project_prices
 from moodmarket.parallel import side_by_side
 from moodmarket.settings import Keywords, Lexicon
-from moodmarket.sources.tables import AppendTable
+from moodmarket.sources.tables import BACKLOG_BYTES, AppendTable
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming import layers
 from moodmarket.streaming.checked import Shape, unchanged
@@ -32,48 +34,58 @@ class FeedTables:
 
 @dataclass(frozen=True)
 class Refinery:
-    """The layers of one feed in one warehouse. `project` gives bronze its columns and `enrich` silver."""
+    """The layers of one feed in one warehouse.
+
+    `project` gives bronze its columns and `enrich` silver. `rules` and `hints` are the caller's own, as
+    `Feed.extended` takes them. A backlog is committed in steps of about `step_bytes`, which changes no result.
+    """
 
     warehouse: Warehouse
     feed: Feed
     project: Shape
     enrich: Shape = unchanged
+    rules: Mapping[str, Sequence[Rule]] = field(default_factory=dict)
+    hints: Mapping[str, str] = field(default_factory=dict)
+    step_bytes: int = BACKLOG_BYTES
 
     @classmethod
     def for_posts(
-        cls, warehouse: Warehouse, keywords: Keywords, lexicon: Lexicon, labeler: Labeler | None = None
+        cls, warehouse: Warehouse, keywords: Keywords, lexicon: Lexicon, labeler: Labeler | None = None, **options: Any
     ) -> "Refinery":
         """The post layers. Silver adds the lexicon's score, the ticker and a label, by default the lexicon's."""
         enrich = partial(enrich_posts, keywords=keywords, lexicon=lexicon, labeler=labeler)
-        return cls(warehouse, POSTS, project_posts, enrich)
+        return cls(warehouse, POSTS, project_posts, enrich, **options)
 
     @classmethod
-    def for_prices(cls, warehouse: Warehouse) -> "Refinery":
+    def for_prices(cls, warehouse: Warehouse, **options: Any) -> "Refinery":
         """The price layers."""
-        return cls(warehouse, PRICES, project_prices)
+        return cls(warehouse, PRICES, project_prices, **options)
 
     def refine_records(self, records: DataFrame) -> FeedTables:
         """Take in a stream of typed records that come in the order of their `arrival_id`."""
-        raw = layers.raw_job(self.warehouse, self.feed, records)
-        raw.catch_up()
-        return self._refine(raw.table, [ARRIVAL])
+        return self._refine(layers.hold_records(self.warehouse, self._extended_feed, records), [ARRIVAL])
 
     def refine_landing(self, root: str) -> FeedTables:
         """Take in the new files of a landing area. Fields that they add reach raw and quarantine, but not bronze."""
-        return self._refine(layers.ingest_landing(self.warehouse, self.feed, root), layers.landing_order(self.feed))
+        raw = layers.hold_landing(self.warehouse, self._extended_feed, root, self.step_bytes)
+        return self._refine(raw, layers.landing_order(self.feed))
+
+    @property
+    def _extended_feed(self) -> Feed:
+        return self.feed.extended(self.rules, self.hints)
 
     def _refine(self, raw: AppendTable, order: Sequence[str]) -> FeedTables:
-        warehouse, feed = self.warehouse, self.feed
-        quarantine = layers.quarantine_job(warehouse, feed, raw)
+        warehouse, feed = self.warehouse, self._extended_feed
+        # The caller's bronze rules may use columns that raw lacks, so they quarantine nothing.
+        quarantine = layers.quarantine_job(warehouse, self.feed, raw)
         bronze = layers.bronze_job(warehouse, feed, raw, order, self.project)
         silver = layers.silver_job(warehouse, feed, bronze.table, self.enrich)
-        side_by_side(warehouse.spark, quarantine.catch_up, bronze.catch_up)
-        silver.catch_up()
-        for layer, table, description in (
-            ("raw", raw, "Landed {} that have a key and a time, copies included"),
-            ("quarantine", quarantine.table, "Raw {} that break a content rule, for investigation"),
-            ("bronze", bronze.table, "Deduplicated {}: the first copy of each"),
-            ("silver", silver.table, "Checked {}, ready for analysis"),
-        ):
-            warehouse.register(f"{layer}_{feed.name}", table, description.format(feed.name))
+
+        def deduplicate_and_enrich() -> None:
+            bronze.catch_up()
+            silver.catch_up()
+
+        for _ in raw.release(self.step_bytes):
+            warehouse.register(f"raw_{feed.name}", raw)
+            side_by_side(warehouse.spark, deduplicate_and_enrich, quarantine.catch_up)
         return FeedTables(raw, quarantine.table, bronze.table, silver.table)

@@ -1,7 +1,7 @@
 """Silver and gold tables stored by day and maintained by batch merges, so that any day can be revised.
 
-The streaming layers only append. Use this store instead when loads may come out of order, or when stored posts
-must be relabeled.
+In the streaming layers the first copy of a key that they meet stands for good. Use this store instead when loads may
+come out of order.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,10 +53,10 @@ class FeedByDay:
         self._feed, self._to_silver, self._summarize = feed, to_silver, summarize
         no_records = constant_table(warehouse.spark, [], StructType([*feed.record, StructField(ARRIVAL, LongType())]))
         no_silver = to_silver(to_raw(no_records, feed), [ARRIVAL])
-        self.silver = warehouse.dated_table(f"silver_{feed.name}_by_day", no_silver.schema, day)
-        self.daily = warehouse.dated_table(
-            f"daily_{feed.name}_by_day", summarize(no_silver).schema, F.col("event_date"), is_summary=True
-        )
+        names = f"silver_{feed.name}_by_day", f"daily_{feed.name}_by_day"
+        self.silver = warehouse.dated_table(names[0], no_silver.schema, day)
+        self.daily = warehouse.dated_table(names[1], summarize(no_silver).schema, F.col("event_date"))
+        self.tables = dict(zip(names, (self.silver, self.daily), strict=True))
 
     def change_from(self, load: DataFrame) -> Change:
         """Compare a load of landed records with the stored keys. No table is changed yet."""
@@ -68,7 +68,9 @@ class FeedByDay:
         stored = self.silver.read(rivals).select(
             *feed.key, F.col(ARRIVAL).alias("stored_arrival"), self.silver.partition.alias("displaced_day")
         )
-        offered = first_arrivals(load, feed).join(stored, list(feed.key), "left")
+        # Narrowed first, so that a small load is sent to the stored keys rather than all of them being shuffled.
+        contested = stored.join(load, list(feed.key), "left_semi")
+        offered = first_arrivals(load, feed).join(contested, list(feed.key), "left")
         earlier = offered.where(F.isnull("stored_arrival") | (F.col(ARRIVAL) < F.col("stored_arrival")))
         winners = stash(self._to_silver(earlier, [ARRIVAL, "displaced_day"]))
         new_and_old_days = winners.select(self.silver.partition, "displaced_day").distinct()
@@ -101,11 +103,11 @@ class RevisableStore:
         def silver_posts(raw: DataFrame, also: Sequence[str]) -> DataFrame:
             return enrich_posts(project_posts(raw, also), settings.keywords, settings.lexicon)
 
-        self._spark, self._cutoff = warehouse.spark, settings.cutoff
+        self._warehouse, self._spark, self._cutoff = warehouse, warehouse.spark, settings.cutoff
         self.posts = FeedByDay(warehouse, POSTS, silver_posts, F.col("event_date_reddit"), gold.daily_sentiment)
         self.prices = FeedByDay(warehouse, PRICES, project_prices, utc_date("timestamp"), gold.daily_prices)
         schema = self._fact_of(set()).schema
-        self.fact = warehouse.dated_table("fact_by_day", schema, F.col("event_date"), is_summary=True)
+        self.fact = warehouse.dated_table("fact_by_day", schema, F.col("event_date"))
 
     def merge(self, posts: DataFrame | None = None, candles: DataFrame | None = None) -> set[date]:
         """Merge in landed records, recompute the days that they change, and return those days.
@@ -124,6 +126,7 @@ class RevisableStore:
         days = {day for _, change in changes for day in change.days}
         self._update_fact(days)
         side_by_side(self._spark, *[partial(tables.update_silver, change) for tables, change in changes])
+        self._register()
         return days
 
     def relabel(self, first_day: date, last_day: date, labeler: Labeler) -> None:
@@ -134,6 +137,11 @@ class RevisableStore:
             silver.revise(days, labeler)
             self.posts.daily.replace(gold.daily_sentiment(silver.read(days)))
             self._update_fact(days)
+            self._register()
+
+    def _register(self) -> None:
+        for name, table in {**self.posts.tables, **self.prices.tables, "fact_by_day": self.fact}.items():
+            self._warehouse.register(name, table)
 
     def _update_fact(self, days: set[date]) -> None:
         if priced_days := days & self.prices.daily.stored_partitions():

@@ -117,6 +117,17 @@ def misfit_landing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gained(raw: DataFrame, types: Mapping[str, str]) -> list[Column]:
-    """Fields that a feed may or may not have gained, in the types that the report promises."""
-    values = {name: F.col(name) if name in raw.columns else F.lit(None) for name in types}
-    return [value.try_cast(types[name]).alias(name) for name, value in values.items()]
+    """Fields that a feed may or may not have gained, in the promised types. Values that do not fit those are null."""
+
+    def converted(name: str, data_type: str) -> Column:
+        if name not in raw.columns:
+            return F.lit(None).cast(data_type)
+        # By way of its text, since a cast would turn 2.5 into 2, and 1 or 'yes' into true.
+        text = F.col(name).cast("string")
+        if data_type == "boolean":
+            return F.when(text.isin("true", "false"), text == "true")
+        if data_type == "bigint":
+            return F.when(text.try_cast("double") % 1 == 0, F.col(name).try_cast(data_type))
+        return text.try_cast(data_type)
+
+    return [converted(name, data_type).alias(name) for name, data_type in types.items()]

@@ -75,7 +75,8 @@ def responses_to_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refine(inputs: Inputs, refinery: Refinery) -> DataFrame:
-    replay = RecordReplay.in_arrival_order(inputs.records(refinery.feed), parts=2)
+    parts = 2 + inputs.size(refinery.feed) // refinery.step_bytes
+    replay = RecordReplay.in_arrival_order(inputs.records(refinery.feed), parts)
     for _ in replay.deliveries():
         tables = refinery.refine_records(replay.stream)
     return tables.silver.read()

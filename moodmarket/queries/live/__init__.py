@@ -22,6 +22,7 @@ from moodmarket.streaming import views
 from moodmarket.streaming.alerts import alerts_job
 from moodmarket.streaming.bursts import mention_bursts_job
 from moodmarket.streaming.checked import Shape
+from moodmarket.streaming.daily import DAILY_PRICES, DAILY_SENTIMENT
 from moodmarket.streaming.prices_at_posts import prices_at_posts_job
 
 
@@ -38,13 +39,13 @@ def stream_dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sentiment counts, upserted as posts stream in."""
     inputs, backfill = Inputs(spark, data_dir), Backfill(Warehouse.scratch(spark))
-    return backfill.fill(views.daily_sentiment_job(backfill.warehouse, _silver_posts(backfill, inputs)))
+    return backfill.fill(DAILY_SENTIMENT.job(backfill.warehouse, _silver_posts(backfill, inputs)))
 
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices, upserted as candles stream in out of time order."""
     inputs, backfill = Inputs(spark, data_dir), Backfill(Warehouse.scratch(spark))
-    return backfill.fill(views.daily_prices_job(backfill.warehouse, _silver_prices(backfill, inputs)))
+    return backfill.fill(DAILY_PRICES.job(backfill.warehouse, _silver_prices(backfill, inputs)))
 
 
 def stream_live_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STREAM_OPTIONS = {
+    # Keys are remembered for good, so state belongs on disk rather than the heap, and commits upload only the changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A run that stops is gone before the background task that would snapshot and release its state.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    # This one commits by rename too. The default starts processes for each unless Hadoop's native library is there.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the launcher's choice applies, as under `spark-submit`."""
@@ -16,7 +31,23 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            **STREAM_OPTIONS,
             **(options or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """The session itself if it is set up for streams, or else a copy with the gaps filled. It is never changed.
+
+    A stream cannot merge small partitions as a batch query does, so their number defaults to that of the cores.
+    """
+    defaults = STREAM_OPTIONS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if all(spark.conf.get(key, None) is not None for key in defaults):
+        return spark
+    copy = spark.newSession()
+    for key, value in (defaults | spark.conf.getAll).items():
+        if key in defaults or copy.conf.get(key, None) != value:
+            copy.conf.set(key, value)
+    return copy

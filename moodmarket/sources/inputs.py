@@ -9,6 +9,7 @@ from moodmarket.feeds import POSTS, PRICES, Feed
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.settings import Asset, Keywords, Lexicon, Settings
+from moodmarket.sources.location import Location
 
 MAX_SETTINGS_ROWS = 10_000
 
@@ -49,6 +50,10 @@ class Inputs:
         """A feed's landed records, with `arrival_id` and `landed_at`."""
         return self.table(_RECORD_TABLES[feed.name])
 
+    def size(self, feed: Feed) -> int:
+        """The bytes that a feed's landed records take up."""
+        return (Location(self.spark, self.folder) / f"{_RECORD_TABLES[feed.name]}.parquet").size()
+
     def lines(self, feed: Feed) -> DataFrame:
         """The archived text of a feed's landing files."""
         return self.table(_LINE_TABLES[feed.name])

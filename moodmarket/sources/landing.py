@@ -1,26 +1,19 @@
 """Landing areas: one folder of JSON Lines files per collection run, named with the run's UTC time."""
 
-import logging
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
-from moodmarket.operators.lines import infer_types, parse_lines
-from moodmarket.sources.location import Location, NoteLog
+from moodmarket.operators.lines import parse_lines
+from moodmarket.sources.location import Location
 from moodmarket.sources.tables import BACKLOG_BYTES, MAX_PARTITIONS, file_stream, overwrite_partitions
 
-log = logging.getLogger(__name__)
-
-MAX_FIELDS = 10_000
 RUN = "run"
 
 _RUN_FORMAT = "yyyyMMdd_HHmmss"
 _JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_ADDED_COLUMNS = ("landed_at", "record_source")
 
 
 def run_name(run_time: str) -> Column:
@@ -49,11 +42,13 @@ def not_yet_landed(rows: DataFrame, root: str, run_time: str) -> DataFrame:
     return rows.join(folders.select(_time_in_name(F.col("folder")).alias(run_time)), run_time, "left_anti")
 
 
-def landed_lines(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
+def landed_lines(
+    spark: SparkSession, root: str, streaming: bool = False, batch_bytes: int = BACKLOG_BYTES
+) -> DataFrame:
     """Every `line` of every file under `root`, with `landed_at`: the time in its folder's name, or else the file's."""
     folder = Location(spark, root)
     if streaming:
-        text = file_stream(folder, "text", "value string", BACKLOG_BYTES)
+        text = file_stream(folder, "text", "value string", batch_bytes)
     else:
         text = spark.read.text(folder.path, recursiveFileLookup=True)
     run_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
@@ -66,42 +61,6 @@ def read_landing(spark: SparkSession, root: str, schema: StructType, streaming:
     return parse_lines(landed_lines(spark, root, streaming), schema)
 
 
-def infer_schema(lines: DataFrame, hints: Mapping[str, str], whole_number_type: str = "bigint") -> StructType:
-    """The result of `infer_types` as a schema, with its fields in alphabetical order."""
-    fields = collect_bounded(infer_types(lines, hints, whole_number_type), MAX_FIELDS, "different field names")
-    return StructType([StructField(field.column_name, DataType.fromDDL(field.data_type)) for field in sorted(fields)])
-
-
-class SchemaHistory:
-    """The remembered schema of a landing area. It only ever gains fields, and keeps a file for each version."""
-
-    def __init__(self, folder: Location, declared: StructType, whole_number_type: str = "bigint") -> None:
-        self.versions = NoteLog(folder)
-        self.declared = declared
-        self.whole_number_type = whole_number_type
-
-    def current(self) -> StructType:
-        """The widest schema so far; the declared one until a line adds a field."""
-        stored = self.versions.latest()
-        return StructType.fromJson(stored) if stored else self.declared
-
-    def evolve(self, lines: DataFrame) -> StructType:
-        """Add the fields that first occur in `lines`, and return the result. Known fields keep their types."""
-        known = self.current()
-        hints = {field.name: field.dataType.simpleString() for field in known}
-        fields, taken = list(known), {name.lower() for name in (*known.names, *_ADDED_COLUMNS)}
-        for field in infer_schema(lines, hints, self.whole_number_type):
-            if field.name and field.name.lower() not in taken:
-                fields.append(field)
-                taken.add(field.name.lower())
-            elif field.name not in hints:
-                log.warning("field %r is left in the landing files: its name is not free for a column", field.name)
-        widened = StructType(fields)
-        if widened != known:
-            self.versions.add(widened.jsonValue())
-        return widened
-
-
 def _time_in_name(folder: Column) -> Column:
     stamp = F.regexp_extract(folder, r"\d{8}_\d{6}", 0)
     return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit(f"{_RUN_FORMAT}X"))

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach, and the shared scratch space."""
 
 import json
+import re
 import tempfile
 import uuid
 from bisect import bisect_left
@@ -36,6 +37,17 @@ class Location:
         names = [status.getPath().getName() for status in file_system.listStatus(path)] if self.exists() else []
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list["Location"]:
+        """The places below this folder that match a pattern such as 'batch-*/part-*'."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        file_system, path = (Location(self.spark, literal) / pattern)._resolve()
+        return [Location(self.spark, status.getPath().toString()) for status in file_system.globStatus(path) or []]
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         file_system, path = self._resolve()

@@ -1,17 +1,19 @@
 """Two kinds of Parquet table: one that only grows, and one that is rewritten a date at a time."""
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.dedup import keep_last
+from moodmarket.session import stream_session
 from moodmarket.sources.location import Location, NoteLog
 
 BACKLOG_BYTES = 1 << 40
@@ -19,6 +21,8 @@ MAX_PARTITIONS = 100_000
 PARTITION = "partition_date"
 
 _PARTITION_RANGE = ("1900-01-01", "2100-01-01")
+# Spark hides a folder whose name begins with a dot.
+_HELD = ".run"
 
 
 def overwrite_partitions(
@@ -32,17 +36,28 @@ def overwrite_partitions(
     writer = rows.observe(written, F.collect_set(column).alias("partitions")).write.partitionBy(column)
     writer.save(folder.path, file_format, mode="overwrite", partitionOverwriteMode="dynamic", **options)
     for value in set(expected).difference(written.get["partitions"]):
-        nothing = constant_table(folder.spark, [], rows.drop(column).schema)
-        nothing.write.save((folder / f"{column}={value}").path, file_format, mode="overwrite", **options)
+        emptied = folder / f"{column}={value}"
+        emptied.make_folder()
+        if emptied.children():
+            nothing = constant_table(folder.spark, [], rows.drop(column).schema)
+            nothing.write.save(emptied.path, file_format, mode="overwrite", **options)
 
 
-@dataclass(frozen=True)
-class AppendTable:
-    """A table that only grows, and so can feed a stream. Columns that older files lack read as null."""
-
+@dataclass(frozen=True, eq=False)
+class _Table:
     location: Location
     schema: StructType
 
+    @property
+    def time_columns(self) -> list[str]:
+        """The timestamp columns. In files that are sorted by them, a filter on time can skip most rows."""
+        return [field.name for field in self.schema if isinstance(field.dataType, TimestampType)]
+
+
+@dataclass(frozen=True)
+class AppendTable(_Table):
+    """A table that only grows, and so can feed a stream. Columns that older files lack read as null."""
+
     def read(self) -> DataFrame:
         """All rows stored so far."""
         spark = self.location.spark
@@ -59,17 +74,40 @@ class AppendTable:
         """Store the rows as the next batch, for a table that no stream writes to."""
         self.append_batch(rows, len(self.location.children()))
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a numbered batch as a whole or not at all, and only once however often it is offered."""
+    def append_batch(self, rows: DataFrame, batch_id: int, held_as: Column | str | None = None) -> None:
+        """Store a numbered batch as a whole or not at all, and only once however often it is offered.
+
+        With `held_as`, the name of the batch's run or an expression for each row's, readers see the rows only after
+        `release`.
+        """
         batch = self.location / f"batch-{batch_id:09d}"
         if batch.exists():
             # A stream that repeats a batch still needs it computed, to commit its state and to count its rows.
             rows.write.format("noop").mode("append").save()
             return
         draft = self.location / f".draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft.path)
+        if isinstance(held_as, Column):
+            rows.withColumn(_HELD, held_as).write.parquet(draft.path, partitionBy=_HELD)
+        else:
+            rows.write.parquet((draft / f"{_HELD}={held_as}" if held_as else draft).path)
         draft.move_to(batch)
 
+    def release(self, step_bytes: int = BACKLOG_BYTES) -> Iterator[None]:
+        """Show the held runs in the order of their names, and yield after each step of about `step_bytes`.
+
+        A run is never divided, whichever batches brought it. There is a last step even if nothing is held.
+        """
+        folders, in_step = self.location.matching(f"batch-*/{_HELD}=*"), 0
+        held = sorted(folder.path.rsplit(f"/{_HELD}=", 1)[::-1] for folder in folders)
+        for run, parts in groupby(held, key=lambda part: part[0]):
+            if in_step >= step_bytes:
+                yield
+                in_step = 0
+            for batch in (Location(self.location.spark, path) for _, path in parts):
+                (batch / f"{_HELD}={run}").move_to(batch / f"run-{run}")
+                in_step += (batch / f"run-{run}").size()
+        yield
+
 
 def file_stream(
     folder: Location, file_format: str, schema: StructType | str, batch_bytes: int | None = None
@@ -82,22 +120,18 @@ def file_stream(
     options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
     if batch_bytes:
         options["maxBytesPerTrigger"] = batch_bytes
-    return folder.spark.readStream.load(folder.path, file_format, schema, **options)
+    return stream_session(folder.spark).readStream.load(folder.path, file_format, schema, **options)
 
 
 @dataclass(frozen=True, eq=False)
-class DatedTable:
+class DatedTable(_Table):
     """A table with one folder per date, so that a change reads and rewrites only the dates it touches.
 
     `dated_by` is an expression over the table's columns, such as a row's day or the first day of its month.
-    `is_summary` promises that partitions do not grow with the feeds, so that one task can write each.
     The table has one writer at a time.
     """
 
-    location: Location
-    schema: StructType
     dated_by: Column
-    is_summary: bool = False
 
     @property
     def partition(self) -> Column:
@@ -122,12 +156,14 @@ class DatedTable:
         folders = [(self.location / f"{PARTITION}={day}").path for day in days]
         return spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored files, as a new subfolder of each of their partitions.
+    def append(self, rows: DataFrame, load: str | None = None, together: Sequence[str] = ()) -> None:
+        """Add rows without touching the stored files, as a subfolder of each of their partitions.
 
-        Spark's own append mode would also publish the finished tasks that a killed application left behind.
+        Appending a named `load` again replaces it. Rows that agree on the columns `together` share as few files as
+        possible. Spark's own append mode would also publish the finished tasks that a killed application left behind.
         """
-        writer = self._laid_out(rows).withColumn("load", F.lit(uuid.uuid4().hex)).write.partitionBy(PARTITION, "load")
+        loaded = self._laid_out(rows, *together).withColumn("load", F.lit(load or uuid.uuid4().hex))
+        writer = loaded.write.partitionBy(PARTITION, "load")
         writer.save(self.location.path, "parquet", mode="overwrite", partitionOverwriteMode="dynamic")
 
     def replace(self, rows: DataFrame, partitions: Collection[date] = ()) -> None:
@@ -184,9 +220,7 @@ class DatedTable:
     def _marks(self) -> NoteLog:
         return NoteLog(self.location / "_revision" / "marks")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, *together: str) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files. A large one is split over several tasks."""
         dated = rows.select(*self.schema.names, self.partition.alias(PARTITION))
-        if self.is_summary:
-            return dated.repartition(self.location.spark.sparkContext.defaultParallelism, PARTITION)
-        return dated.hint("rebalance", PARTITION)
+        return dated.hint("rebalance", PARTITION, *together)

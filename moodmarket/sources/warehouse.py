@@ -6,13 +6,17 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moodmarket.catalog import DESCRIPTIONS
 from moodmarket.functions.literals import sql_name, sql_text
-from moodmarket.sources.location import Location, scratch_folder
+from moodmarket.sources.location import Location, NoteLog, scratch_folder
 from moodmarket.sources.tables import AppendTable, DatedTable
 
 
 class Warehouse:
-    """Tables stored under `root`. A table called `name` here is `<namespace>.<prefix><name>` in SQL."""
+    """Tables stored under `root`. A table called `name` here is `<namespace>.<prefix><name>` in SQL.
+
+    Each catalog entry is also noted in the folder, so a later session finds the tables even without a metastore.
+    """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "default", prefix: str = "") -> None:
         self.spark = spark
@@ -20,6 +24,7 @@ class Warehouse:
         self.root = Location(spark, root).absolute()
         self.namespace = namespace
         self.prefix = prefix
+        self._entered: dict[str, dict] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -35,49 +40,84 @@ class Warehouse:
         return f"{self._namespace_sql()}.{sql_name(self.prefix + name)}"
 
     def table(self, name: str) -> DataFrame:
-        """Scan a published or registered table."""
+        """Scan a table that this or an earlier session has published or registered."""
+        if name not in self._entered and (entry := NoteLog(self.folder("catalog", name)).latest()):
+            self._enter(name, entry)
         return self.spark.table(self.qualified(name))
 
-    def publish(self, name: str, rows: DataFrame, description: str) -> DataFrame:
-        """Create or replace a described table, and return what was stored."""
+    def descriptions(self) -> dict[str, str]:
+        """Make all stored tables known to SQL, and return their names and descriptions as the catalog lists them."""
+        stored = [name for name in (self.root / "catalog").children() if name.startswith(self.prefix)]
+        for name in stored:
+            self.table(name.removeprefix(self.prefix))
+        listed = self.spark.catalog.listTables(self._namespace_sql(), "|".join(stored)) if stored else []
+        return {table.name[len(self.prefix) :]: table.description for table in listed}
+
+    def publish(self, name: str, rows: DataFrame, description: str | None = None) -> DataFrame:
+        """Create or replace a described table, and return what was stored.
+
+        The rows go to a folder of their own, and the name moves there only once they are complete. So a refresh that
+        fails leaves the earlier rows readable, and readers of an earlier version can finish.
+        """
         if self.folder("checkpoints", name).exists():
             raise ValueError(f"{name} is maintained by a stream, which would not restore the rows that this replaces")
-        table = self._claim(name)
-        rows.write.saveAsTable(table, "parquet", mode="overwrite", path=self.folder("tables", name).path)
-        self.spark.sql(f"COMMENT ON TABLE {table} IS {sql_text(description)}")
+        version = self.folder("tables", name) / f"version-{uuid.uuid4().hex}"
+        rows.write.parquet(version.path)
+        self.register(name, AppendTable(version, rows.schema), description)
         return self.table(name)
 
-    def register(self, name: str, stored: AppendTable | DatedTable, description: str) -> None:
+    def register(self, name: str, stored: AppendTable | DatedTable, description: str | None = None) -> None:
         """Give a stored table its name in the catalog, or bring that entry up to date with its files and columns."""
-        table, catalog, schema = self._claim(name), self.spark.catalog, stored.schema.toNullable()
-        stored.location.make_folder()
-        if not catalog.tableExists(table):
-            catalog.createTable(table, stored.location.path, "parquet", schema, description, recursiveFileLookup="true")
+        entry = {
+            "folder": stored.location.path.removeprefix(f"{self.root.path}/"),
+            "columns": stored.schema.toNullable().jsonValue(),
+            "description": description or DESCRIPTIONS[name],
+        }
+        if self._entered.get(name) == entry and self.spark.catalog.tableExists(self.qualified(name)):
+            self.spark.catalog.refreshTable(self.qualified(name))
             return
-        known = self.table(name).columns
-        if added := [field for field in schema if field.name not in known]:
-            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
-        catalog.refreshTable(table)
+        stored.location.make_folder()
+        self._enter(name, entry)
+        if (notes := NoteLog(self.folder("catalog", name))).latest() != entry:
+            notes.add(entry)
 
     def append_table(self, name: str, schema: StructType) -> AppendTable:
         """The table of that name, as one that only grows."""
         return AppendTable(self.folder("tables", name), schema)
 
-    def dated_table(self, name: str, schema: StructType, dated_by: Column, is_summary: bool = False) -> DatedTable:
+    def dated_table(self, name: str, schema: StructType, dated_by: Column) -> DatedTable:
         """The table of that name, as one that is rewritten by date."""
-        return DatedTable(self.folder("tables", name), schema, dated_by, is_summary)
+        return DatedTable(self.folder("tables", name), schema, dated_by)
 
     def _namespace_sql(self) -> str:
         return ".".join(map(sql_name, self.namespace.split(".")))
 
-    def _claim(self, name: str) -> str:
-        """The table's full name, once its namespace exists and the name is known not to be someone else's."""
+    def _enter(self, name: str, entry: dict) -> None:
+        """Make the catalog say what the entry says, unless the name is someone else's. No file is touched."""
         spark, table = self.spark, self.qualified(name)
-        if spark.catalog.tableExists(table):
-            location = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0]).get("location")
-            if not location or Location(spark, location).absolute() != self.folder("tables", name):
-                raise ValueError(f"{table} exists outside this warehouse; choose another namespace or prefix")
-        else:
+        path, schema = (self.root / entry["folder"]).path, StructType.fromJson(entry["columns"])
+        if not (spark.catalog.tableExists(table) and self._alter(name, path, schema, entry["description"])):
             home = sql_text((self.root / "tables").path)
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace_sql()} LOCATION {home}")
-        return table
+            spark.catalog.createTable(table, path, "parquet", schema, entry["description"], recursiveFileLookup="true")
+        self._entered[name] = entry
+
+    def _alter(self, name: str, path: str, schema: StructType, description: str) -> bool:
+        """Update a catalog entry in place. If its columns changed other than by growing, drop it and return False."""
+        spark, table = self.spark, self.qualified(name)
+        known = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+        location = Location(spark, known["location"]).absolute().path if known.get("type") == "EXTERNAL" else ""
+        if not f"{location}/".startswith(f"{self.folder('tables', name).path}/"):
+            raise ValueError(f"{table} exists outside this warehouse; choose another namespace or prefix")
+        fields = spark.table(table).schema.fields
+        if schema.fields[: len(fields)] != fields:
+            spark.sql(f"DROP TABLE {table}")
+            return False
+        if added := schema.fields[len(fields) :]:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
+        if location != path:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(path)}")
+        if known.get("comment") != description:
+            spark.sql(f"COMMENT ON TABLE {table} IS {sql_text(description)}")
+        spark.catalog.refreshTable(table)
+        return True

@@ -21,8 +21,8 @@ def mention_bursts_job(
     """
     posts = known_symbols(posts).select("symbol", "created_ts")
     schema, month = short_stretches(posts, gap).schema, F.trunc(utc_date("last_ts"), "month")
-    stretches = warehouse.dated_table("mention_stretches", schema, month, is_summary=True)
-    bursts = warehouse.dated_table("mention_bursts", schema, month, is_summary=True)
+    stretches = warehouse.dated_table("mention_stretches", schema, month)
+    bursts = warehouse.dated_table("mention_bursts", schema, month)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(short_stretches(batch, gap)) as new:

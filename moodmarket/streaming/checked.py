@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,13 +33,14 @@ class CheckedTable:
         self.table = warehouse.append_table(name, schema)
         self._metrics = warehouse.folder("metrics", "rules")
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, held_as: Column | str | None = None) -> None:
         """Store a numbered batch and its counts, once. If it breaks a critical rule, nothing of it is stored."""
         if not self.rules:
-            self.table.append_batch(rows, batch_id)
+            self.table.append_batch(rows, batch_id, held_as)
             return
         observation = Observation()
-        self.table.append_batch(enforce(rows.observe(observation, *rule_counters(self.rules)), self.rules), batch_id)
+        counted = rows.observe(observation, *rule_counters(self.rules))
+        self.table.append_batch(enforce(counted, self.rules), batch_id, held_as)
         counts = observation.get
         figures = [
             (self.name, rule.name, rule.action, passed, counts["checked"] - passed)

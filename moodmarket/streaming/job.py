@@ -1,70 +1,43 @@
 """A stream bound to the table it maintains, and the ways of storing one."""
 
-import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moodmarket.catalog import DESCRIPTIONS
 from moodmarket.operators.quality import naming_broken_rule
-from moodmarket.sources.location import Location
 from moodmarket.sources.tables import AppendTable, DatedTable
 from moodmarket.sources.warehouse import Warehouse
 
-# Keys are remembered for good, so state belongs on disk rather than the heap, and commits upload only the changes.
-_STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-# On a local disk without Hadoop's native library, the default manager starts several processes for every rename.
-_LOCAL_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-# A run that stops is gone before the background task that would snapshot and release its state.
-_CATCH_UP_DEFAULTS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
-
-_starting = threading.Lock()
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that maintains `table`. It can be run any number of times, and always resumes from `checkpoint`."""
+    """A stream that maintains `table`. It can be run any number of times, and always resumes from its checkpoint."""
 
     writer: DataStreamWriter
-    checkpoint: Location
     table: AppendTable | DatedTable
+    register: Callable[[], None]
 
     def catch_up(self) -> None:
         """Process all input that has arrived since the last run, then stop. A critical rule raises `RuleViolation`."""
+        self.register()
         with naming_broken_rule():
-            self._start(_STATE_STORE_DEFAULTS | _CATCH_UP_DEFAULTS, availableNow=True).awaitTermination()
+            self.writer.trigger(availableNow=True).start().awaitTermination()
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running in the background, with a batch at the given interval."""
-        return self._start(_STATE_STORE_DEFAULTS, processingTime=every)
-
-    def _start(self, defaults: dict[str, str], **trigger: str | bool) -> StreamingQuery:
-        spark = self.checkpoint.spark
-        if spark.sparkContext.master.startswith("local"):
-            cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-            defaults = defaults | _LOCAL_DEFAULTS | cores
-        with _starting, _session_defaults(spark, defaults):
-            return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
+        self.register()
+        return self.writer.trigger(processingTime=every).start()
 
 
 def append_job(warehouse: Warehouse, name: str, stream: DataFrame) -> StreamJob:
     """Append a stream's rows to a table, each exactly once."""
     table = warehouse.append_table(name, stream.schema)
-    writer = stream.writeStream.format("parquet").option("path", table.location.path)
-    return StreamJob(writer, warehouse.folder("checkpoints", name), table)
+    return batchwise_job(warehouse, name, stream, table.append_batch, table)
 
 
 def upsert_job(warehouse: Warehouse, name: str, summary: DataFrame, key: Sequence[str], day: Column | str) -> StreamJob:
@@ -73,7 +46,7 @@ def upsert_job(warehouse: Warehouse, name: str, summary: DataFrame, key: Sequenc
     The rows carry totals rather than increments, so storing a batch twice does no harm. There is no watermark:
     a late record always counts, and the state holds just one entry per row of the summary.
     """
-    table = warehouse.dated_table(name, summary.schema, F.trunc(day, "month"), is_summary=True)
+    table = warehouse.dated_table(name, summary.schema, F.trunc(day, "month"))
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):
@@ -90,9 +63,21 @@ def batchwise_job(
     table: AppendTable | DatedTable,
     output_mode: str = "update",
 ) -> StreamJob:
-    """Pass each batch and its number to `store`, which must be safe to repeat."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
-    return StreamJob(writer, warehouse.folder("checkpoints", name), table)
+    """Pass each batch and its number to `store`, which must be safe to repeat.
+
+    If the name is one of the `DESCRIPTIONS`, SQL finds the table under it, with its current rows after every batch.
+    """
+
+    def register() -> None:
+        if name in DESCRIPTIONS:
+            warehouse.register(name, table)
+
+    def store_and_register(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        register()
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_and_register)
+    return StreamJob(writer.option("checkpointLocation", warehouse.folder("checkpoints", name).path), table, register)
 
 
 @contextmanager
@@ -102,16 +87,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, just long enough for a starting stream to copy them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -3,10 +3,13 @@
     landing files or records -> raw -> bronze -> silver
                                  `--> quarantine
 
-Each layer is a stored table, fed by the new rows of the one before it.
+Each layer is a stored table, fed by the new rows of the one before it. New raw rows are held back at first. They are
+released in steps of whole runs, oldest first, so that bronze can commit its way through a backlog of any size and
+still meets every copy of a key in the order that decides between them.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -14,7 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from moodmarket.feeds import Feed
 from moodmarket.operators.lines import parse_lines
 from moodmarket.operators.refine import tag_source, to_quarantine
-from moodmarket.sources.landing import SchemaHistory, landed_lines
+from moodmarket.sources.landing import landed_lines, run_name
+from moodmarket.sources.schemas import SchemaHistory
 from moodmarket.sources.tables import BACKLOG_BYTES, AppendTable
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.checked import CheckedTable, Shape, checked_job
@@ -22,37 +26,65 @@ from moodmarket.streaming.dedup import dedup_job
 from moodmarket.streaming.job import StreamJob, append_job, batchwise_job
 
 
-def raw_job(warehouse: Warehouse, feed: Feed, records: DataFrame) -> StreamJob:
-    """Append a stream of typed records to the raw table, without those that lack a key or a time."""
-    return checked_job(warehouse, f"raw_{feed.name}", tag_source(records, feed.source), feed.raw_rules)
+def hold_records(warehouse: Warehouse, feed: Feed, records: DataFrame) -> AppendTable:
+    """Hold a stream's new typed records for the raw table, without those that break a raw rule. A batch is a run."""
+    rows = tag_source(records, feed.source)
+    raw = CheckedTable(warehouse, f"raw_{feed.name}", rows.schema, feed.raw_rules)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        raw.append(batch, batch_id, held_as=f"{batch_id:09d}")
+
+    batchwise_job(warehouse, raw.name, rows, store, raw.table).catch_up()
+    return raw.table
 
 
 def schema_history(warehouse: Warehouse, feed: Feed) -> SchemaHistory:
     """What the warehouse remembers of the fields in a feed's landing files."""
-    return SchemaHistory(warehouse.folder("schemas", f"raw_{feed.name}"), feed.record, feed.whole_number_type)
+    declared = StructType([*feed.record, *feed.hinted])
+    return SchemaHistory(warehouse.folder("schemas", f"raw_{feed.name}"), declared, feed.whole_number_type)
 
 
-def ingest_landing(warehouse: Warehouse, feed: Feed, root: str) -> AppendTable:
-    """Append the landing files not seen before to the raw table, and return it with all the columns it now has.
+def hold_landing(warehouse: Warehouse, feed: Feed, root: str, step_bytes: int = BACKLOG_BYTES) -> AppendTable:
+    """Hold the records of the landing files not seen before for the raw table, which is returned with all its columns.
 
-    Each batch is searched for new fields just before it is parsed, so a field is kept from its very first
-    occurrence, and old files are never read again.
+    All new files are searched for new fields before the first is parsed. So a field is kept from its very first
+    occurrence, its type does not depend on `step_bytes`, and old files are never read again. A line with a field that
+    can have no column is parsed like any other, and also copied whole to `overflow_<feed>`.
     """
     name, history = f"raw_{feed.name}", schema_history(warehouse, feed)
+    new_lines = landed_lines(warehouse.spark, root, streaming=True, batch_bytes=step_bytes)
 
     def raw_table(record: StructType) -> CheckedTable:
         columns = [StructField("landed_at", TimestampType()), *record, StructField("record_source", StringType())]
         return CheckedTable(warehouse, name, StructType(columns), feed.raw_rules)
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        record = history.evolve(lines)
-        raw_table(record).append(tag_source(parse_lines(lines, record), feed.source), batch_id)
+    # Called from the first batch: the ingest has listed its files by then, so the survey cannot miss any of them.
+    @cache
+    def settled_record() -> StructType:
+        batchwise_job(warehouse, f"{name}_survey", new_lines, history.survey, history.surveyed()).catch_up()
+        return history.settle()
 
-    new_lines = landed_lines(warehouse.spark, root, streaming=True)
-    batchwise_job(warehouse, name, new_lines, store, raw_table(feed.record).table).catch_up()
+    def store(lines: DataFrame, batch_id: int) -> None:
+        record = settled_record()
+        if history.has_overflowed():
+            overflowing = history.overflowing(lines)
+            overflow = warehouse.append_table(f"overflow_{feed.name}", overflowing.schema)
+            overflow.append_batch(overflowing, batch_id)
+            warehouse.register(f"overflow_{feed.name}", overflow)
+        raw_table(record).append(tag_source(parse_lines(lines, record), feed.source), batch_id, run_name("landed_at"))
+
+    batchwise_job(warehouse, name, new_lines, store, raw_table(history.current()).table).catch_up()
     return raw_table(history.current()).table
 
 
+def ingest_landing(warehouse: Warehouse, feed: Feed, root: str, step_bytes: int = BACKLOG_BYTES) -> AppendTable:
+    """`hold_landing` for a raw table without further layers: all new rows are released at once."""
+    raw = hold_landing(warehouse, feed, root, step_bytes)
+    for _ in raw.release(step_bytes):
+        warehouse.register(f"raw_{feed.name}", raw)
+    return raw
+
+
 def landing_order(feed: Feed) -> list[str]:
     """Which copy wins among landed files: that of the earliest run, and within a run the smallest."""
     return ["landed_at", *feed.tie_break]
@@ -64,16 +96,15 @@ def quarantine_job(warehouse: Warehouse, feed: Feed, raw: AppendTable) -> Stream
 
 
 def bronze_job(warehouse: Warehouse, feed: Feed, raw: AppendTable, order: Sequence[str], project: Shape) -> StreamJob:
-    """Append the first copy of each key. Rows that break a bronze rule are counted and kept."""
+    """Append the first copy of each key, under the bronze rules. No later copy replaces one that a rule drops."""
     needed = raw.read_stream().select(*dict.fromkeys([*feed.record.names, "record_source", *order]))
     return dedup_job(warehouse, f"bronze_{feed.name}", needed, feed.key, order, project, feed.bronze_rules)
 
 
 def silver_job(warehouse: Warehouse, feed: Feed, bronze: AppendTable, enrich: Shape) -> StreamJob:
-    """Append the enriched bronze rows. A row that breaks a silver rule fails the run, and its batch is not stored.
+    """Append the enriched bronze rows. A row that breaks a critical rule fails the run, and its batch is not stored.
 
     Each file is sorted by time, so a query for a few days reads little else.
     """
     rows = enrich(bronze.read_stream(BACKLOG_BYTES))
-    times = [field.name for field in bronze.schema if isinstance(field.dataType, TimestampType)]
-    return checked_job(warehouse, f"silver_{feed.name}", rows, feed.silver_rules, sort_by=times)
+    return checked_job(warehouse, f"silver_{feed.name}", rows, feed.silver_rules, sort_by=bronze.time_columns)

@@ -1,14 +1,17 @@
 """An as-of join of the post stream to the candle stream."""
 
-from datetime import timedelta
-from functools import partial
+import math
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmarket.analytics.returns import price_at_post
-from moodmarket.functions.time import DAY, shifted, utc_date
+from moodmarket.functions.time import DAY, HOUR, shifted, slot_number, utc_date
+from moodmarket.operators.bounded import collect_bounded
 from moodmarket.parallel import side_by_side
+from moodmarket.sources.tables import MAX_PARTITIONS
+from moodmarket.sources.updates import finish_update, update_rows, with_files
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.job import StreamJob, batchwise_job
 
@@ -19,8 +22,9 @@ def prices_at_posts_job(
     """Maintain `prices_at_posts`: each post with its symbol's latest open, from two deduplicated streams.
 
     A candle may arrive any time after the posts it prices, so a stream-to-stream join would have to hold both
-    feeds in its state for good. Instead the opens are stored by day, and a batch matches anew only the days on
-    which it brings a post or within whose reach it brings a candle. Doing that twice changes nothing.
+    feeds in its state for good. Instead opens and matches are stored by day. New posts are matched and appended.
+    A new candle is offered only to the stored posts of its symbol in the hours that it reaches, and only files in
+    which a post gets a later candle are exchanged. A batch that is repeated changes nothing.
     """
     questions = posts.select("post_id", "symbol", "created_ts")
     opens = candles.where(F.isnotnull("open")).select("symbol", "timestamp", "open")
@@ -28,26 +32,39 @@ def prices_at_posts_job(
     schema = price_at_post(questions, opens, max_age).schema
     matches = warehouse.dated_table("prices_at_posts", schema, utc_date("created_ts"))
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        new_posts = batch.where(F.isnotnull("post_id")).select(*questions.columns)
-        new_opens = batch.where(F.isnull("post_id")).select(*opens.columns)
-        days = matches.partitions_of(batch.select(F.explode(_times_affected(max_age)).alias("created_ts")))
-        in_reach = {day - back * DAY for day in days for back in range(max_age.days + 2)}
-        all_opens = stored_opens.read(in_reach).union(new_opens)
+    def days_in_reach(days: set[date], direction: int) -> set[date]:
+        return {day + direction * step * DAY for day in days for step in range(max_age.days + 2)}
 
-        def matched_anew(stored: DataFrame) -> DataFrame:
-            return price_at_post(stored.select(*questions.columns).union(new_posts).distinct(), all_opens, max_age)
+    def offer_to_stored_posts(new_opens: DataFrame, days: set[date]) -> None:
+        finish_update(matches)
+        if reached_days := days_in_reach(days, 1) & matches.stored_partitions():
+            stored = with_files(matches.read(reached_days)).withColumnRenamed("candle_ts", "matched_ts").drop("price")
+            reached = _in_hours(stored, "created_ts", new_opens, F.col("timestamp"), max_age)
+            is_later = F.coalesce(F.col("candle_ts") > F.col("matched_ts"), F.isnotnull("candle_ts"))
+            update_rows(matches, price_at_post(reached, new_opens, max_age).where(is_later), ["post_id"])
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        is_post, load = F.isnotnull("post_id"), f"batch-{batch_id:09d}"
+        new_posts = batch.where(is_post).select(questions.columns)
+        new_opens = batch.where(~is_post).select(opens.columns)
+        dated = batch.select(is_post, F.when(is_post, matches.partition).otherwise(stored_opens.partition))
+        days = collect_bounded(dated.distinct(), 2 * MAX_PARTITIONS, "dates")
         side_by_side(
-            warehouse.spark, partial(stored_opens.append, new_opens), partial(matches.revise, days, matched_anew)
+            warehouse.spark,
+            lambda: stored_opens.append(new_opens, load),
+            lambda: offer_to_stored_posts(new_opens, {day for of_post, day in days if not of_post}),
         )
+        if post_days := {day for of_post, day in days if of_post}:
+            nearby = stored_opens.read(days_in_reach(post_days, -1))
+            nearby = _in_hours(nearby, "timestamp", new_posts, shifted("created_ts", -max_age), max_age)
+            matches.append(price_at_post(new_posts, nearby, max_age), load, together=["symbol"])
 
     stream = questions.unionByName(opens, allowMissingColumns=True)
     return batchwise_job(warehouse, "prices_at_posts", stream, store, matches)
 
 
-def _times_affected(max_age: timedelta) -> Column:
-    """For a post, its own time; for a candle, a time on each day on which it could price a post."""
-    offsets = [*(days * DAY for days in range(max_age.days + 1)), max_age]
-    reach = F.array(*[shifted("timestamp", offset) for offset in offsets])
-    return F.when(F.isnull("post_id"), reach).otherwise(F.array("created_ts"))
+def _in_hours(rows: DataFrame, time: str, others: DataFrame, start: Column, length: timedelta) -> DataFrame:
+    """The rows whose `time` is in an hour that a period of one of the `others` with their symbol touches."""
+    periods = others.select("symbol", slot_number(start, HOUR).alias("first")).distinct()
+    hours = periods.withColumn("hour", F.explode(F.sequence("first", F.col("first") + math.ceil(length / HOUR))))
+    return rows.withColumn("hour", slot_number(time, HOUR)).join(hours, ["symbol", "hour"], "left_semi").drop("hour")

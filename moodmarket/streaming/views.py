@@ -18,16 +18,6 @@ from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.job import StreamJob, upsert_job
 
 
-def daily_sentiment_job(warehouse: Warehouse, posts: DataFrame) -> StreamJob:
-    """Maintain `daily_sentiment` from a stream of silver posts."""
-    return upsert_job(warehouse, "daily_sentiment", gold.daily_sentiment(posts), gold.DAY_KEY, "event_date")
-
-
-def daily_prices_job(warehouse: Warehouse, candles: DataFrame) -> StreamJob:
-    """Maintain `daily_prices` from a stream of silver candles, in whatever order of time they come."""
-    return upsert_job(warehouse, "daily_prices", gold.daily_prices(candles), gold.DAY_KEY, "event_date")
-
-
 def live_fact_job(warehouse: Warehouse, posts: DataFrame, candles: DataFrame, cutoff: date | None) -> StreamJob:
     """Maintain `live_fact` from both silver streams, either of which may be any distance ahead.
 

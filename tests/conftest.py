@@ -44,6 +44,8 @@ def warehouse(spark: SparkSession) -> Warehouse:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic input tables, large enough to train on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

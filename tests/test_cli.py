@@ -42,6 +42,15 @@ def test_collect_train_and_update(spark, run, awkward_dir, tmp_path, capsys):
     run("collect-prices", data=awkward_dir, price_landing=prices, days="MAX", settings=awkward_dir)
     run("train", data=awkward_dir, save_to=model)
     landings = {"post_landing": posts, "price_landing": prices}
-    run("update", **landings, warehouse=tmp_path / "warehouse", namespace="by_hand", cutoff="2025-07-20", model=model)
+    own = ["--rule", "raw_posts", "drop", "short", "length(text) <= 40", "--hint", "posts", "score", "int"]
+    options = {"warehouse": tmp_path / "warehouse", "namespace": "by_hand", "cutoff": "2025-07-20", "model": model}
+    run("update", *own, **landings, **options)
     assert "alignment_pct" in capsys.readouterr().out
     assert str(spark.sql("SELECT min(event_date) FROM by_hand.sentiment_price_fact").first()[0]) == "2025-07-21"
+    stored = {"warehouse": tmp_path / "warehouse", "namespace": "a_later_session"}
+    run("report", "alignment_streaks", **stored)
+    run("repair-candles", **stored)
+    run("relabel", "--dates", "2025-07-01", "2025-07-31", **stored, match="word")
+    run("tables", **stored)
+    assert "report_alignment_streaks" in capsys.readouterr().out
+    assert spark.table("a_later_session.raw_posts").where("score IS NOT NULL OR length(text) > 40").isEmpty()

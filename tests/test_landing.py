@@ -5,12 +5,14 @@ import os
 import pytest
 from pyspark.sql.types import StructType
 
-from moodmarket.feeds import POSTS
+from moodmarket.feeds import POSTS, PRICES
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.lines import infer_types, parse_lines, rejected_lines
 from moodmarket.plans.refine import Refinery
-from moodmarket.sources.landing import SchemaHistory, read_landing
+from moodmarket.sources.landing import land_json, read_landing
+from moodmarket.sources.schemas import SchemaHistory
 from moodmarket.sources.tables import AppendTable
+from moodmarket.streaming.checked import CheckedTable
 from moodmarket.streaming.layers import ingest_landing
 from tests.compare import rows_of
 from tests.helpers import at, land, naive, stopped_after
@@ -32,6 +34,33 @@ def test_a_line_that_is_not_one_object_gives_no_row(spark, line):
     assert parse_lines(lines_of(spark, line), StructType.fromDDL("a string")).isEmpty()
 
 
+def test_a_line_cannot_fake_the_end_of_the_parse(spark):
+    forged = ['{"a": "x"},null] junk', '{"a": "x"},null,null]', '{"a": null},null]', '{"a": "x"},null']
+    lines = lines_of(spark, *forged, '{"a": "null,null]", "b": null}')
+    assert rows_of(parse_lines(lines, StructType.fromDDL("a string"))) == [("null,null]",)]
+
+
+def test_times_may_have_a_decimal_comma_or_the_basic_format(spark):
+    times = {
+        "2025-06-02T00:00:00,123Z": naive("06-02 00:00:00.123"),
+        "20250602T000000Z": naive("06-02"),
+        "20250602T020001,5+0200": naive("06-02 00:00:01.5"),
+        "20250602T0130-01": naive("06-02 02:30"),
+        "20250602": None,
+        "20251302T000000Z": None,
+    }
+    lines = lines_of(spark, *(f'{{"a": "{text}", "t": "{text}"}}' for text in times))
+    assert dict(rows_of(parse_lines(lines, StructType.fromDDL("a string, t timestamp")))) == times
+
+
+def test_a_line_that_repeats_a_key_still_adds_its_fields(spark):
+    lines = lines_of(
+        spark, '{"a": 1, "a": 2.5, "fresh": true, "s": "1"}', '{"deep": {"b": 1, "b": 2}, "n": 3, "t": "x"}'
+    )
+    types = {"a": "double", "fresh": "boolean", "s": "string", "deep": "string", "n": "bigint", "t": "string"}
+    assert dict(rows_of(infer_types(lines).drop("hinted"))) == types
+
+
 def test_a_value_that_does_not_fit_leaves_the_other_fields(spark):
     lines = lines_of(spark, "{}", '{"n": "hidden", "t": "soon", "a": 12, "d": 1e3}', '{"n": 1.5, "a": "\\u00e9\\n"}')
     parsed = parse_lines(lines, StructType.fromDDL("a string, n bigint, d double, t timestamp"))
@@ -98,25 +127,64 @@ def test_a_backfill_of_old_files_is_ingested_once(warehouse, tmp_path):
         assert rows_of(ingest_landing(warehouse, POSTS, str(tmp_path)).read().select("post_id")) == [("new",), ("old",)]
 
 
-@pytest.mark.parametrize(("owner", "step"), [(SchemaHistory, "evolve"), (AppendTable, "append_batch")])
-def test_an_interrupted_ingest_resumes_with_its_new_field(warehouse, tmp_path, owner, step):
+@pytest.mark.parametrize(("owner", "step", "calls"), [(SchemaHistory, "settle", 1), (AppendTable, "append_batch", 2)])
+def test_an_interrupted_ingest_resumes_with_its_new_field(warehouse, tmp_path, owner, step, calls):
     land(tmp_path, "07-01", [record("a", upvotes=3)])
-    with stopped_after(owner, step):
+    with stopped_after(owner, step, calls):
         ingest_landing(warehouse, POSTS, str(tmp_path))
     land(tmp_path, "07-02", [record("b", upvotes="hidden")])
     raw = ingest_landing(warehouse, POSTS, str(tmp_path)).read()
     assert rows_of(raw.select("post_id", "upvotes")) == [("a", 3), ("b", None)]
 
 
-def test_a_backlog_taken_in_steps_still_gives_bronze_the_earliest_copy(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr("moodmarket.sources.landing.BACKLOG_BYTES", 1)
+@pytest.mark.parametrize("step_bytes", [1, 1 << 30])
+def test_types_do_not_depend_on_how_a_pass_is_cut(warehouse, tmp_path, step_bytes):
+    land(tmp_path, "07-01", [record("a", ratio=1, mood=None, tag=1)])
+    land(tmp_path, "07-02", [record("b", ratio=2.5, mood=True, tag="x")])
+    raw = ingest_landing(warehouse, POSTS, str(tmp_path), step_bytes)
+    assert len(raw.location.children()) == (2 if step_bytes == 1 else 1)
+    assert rows_of(raw.read().select("ratio", "mood", "tag")) == [(1, None, "1"), (2.5, True, "x")]
+
+
+def test_an_over_wide_line_is_set_aside_and_blocks_nothing(warehouse, tmp_path):
+    land(tmp_path, "07-01", [record("wide", **{f"key{n}": n for n in range(10_001)}), record("sound", upvotes=1)])
+    raw = ingest_landing(warehouse, POSTS, str(tmp_path)).read()
+    assert rows_of(raw.select("post_id", "upvotes")) == [("sound", 1), ("wide", None)] and "key1" not in raw.columns
+    assert rows_of(warehouse.table("overflow_posts").select("reason")) == [("too_many_fields",)]
+
+
+def test_large_integers_of_the_price_feed_stay_exact(warehouse, tmp_path):
     key = {"symbol": "BTC", "timestamp": at("06-02")}
-    for run, fields in (("07-03", {"open": 1}), ("07-02", {"open": 2, "venue": "desk"}), ("07-01", {"open": 3})):
-        land(tmp_path, run, [key | fields])
-    tables = Refinery.for_prices(warehouse).refine_landing(str(tmp_path))
-    assert len(tables.raw.location.children()) == 3
-    assert rows_of(tables.raw.read().select("open", "venue")) == [(1, None), (2, "desk"), (3, None)]
-    assert rows_of(tables.silver.read().select("open")) == [(3,)]
+    for run, trade_id in (("07-01", 9007199254740993), ("07-02", 2.5)):
+        land(tmp_path, run, [key | {"trade_id": trade_id}])
+        raw = ingest_landing(warehouse, PRICES, str(tmp_path))
+    assert rows_of(raw.read().select("trade_id")) == [(2.5,), (9007199254740993,)]
+
+
+def test_empty_runs_cost_no_job_each(spark, tmp_path):
+    runs = spark.range(100).selectExpr("timestamp_seconds(id * 60) AS fetched_at", "'a' AS post_id")
+    spark.sparkContext.setJobGroup("empty runs", "")
+    land_json(runs.limit(1), str(tmp_path), "fetched_at", all_runs=runs)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(list(tmp_path.glob("run=*"))) == 100
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("empty runs")) < 10
+
+
+def test_bronze_commits_a_backlog_run_by_run_and_resumes_with_the_earliest_copy(warehouse, tmp_path):
+    key, other = ({"symbol": symbol, "timestamp": at("06-02")} for symbol in ("BTC", "ETH"))
+    land(tmp_path, "07-03", [key | {"open": 1}, other | {"open": 5}])
+    land(tmp_path, "07-02", [key | {"open": 2, "venue": "desk"}, other | {"open": 6}])
+    first = land(tmp_path, "07-01", [key | {"open": 4}])
+    first.with_name("part-1.json").write_text(first.read_text().replace('"open": 4', '"open": 3'))
+    refinery = Refinery.for_prices(warehouse, step_bytes=1)
+    # Four files reach raw, and then the first run reaches bronze and silver.
+    with stopped_after(CheckedTable, "append", 6):
+        refinery.refine_landing(str(tmp_path))
+    assert rows_of(warehouse.table("bronze_prices").select("open")) == [(3,)]
+    tables = refinery.refine_landing(str(tmp_path))
+    assert (len(tables.raw.location.children()), len(tables.bronze.location.children())) == (4, 3)
+    assert rows_of(tables.raw.read().select("venue").dropna()) == [("desk",)] and tables.raw.read().count() == 6
+    assert rows_of(tables.silver.read().select("open")) == [(3,), (6,)]
 
 
 def test_bronze_remembers_its_keys_across_a_schema_change(warehouse, tmp_path):

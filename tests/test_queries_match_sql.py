@@ -1,6 +1,6 @@
 """Every query that SQL can state gives DuckDB's result, on realistic, awkward and empty tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql
 QUERIES = all_queries()
 DATA = ("sample_dir", "awkward_dir", "empty_dir")
 
-# These are estimates or learned results. The tests of models, estimates, graphs and rules cover them.
+# These are estimates, recurrences, learned results or free text. Each has tests of its own.
 WITHOUT_SQL = {
     "alignment_bootstrap",
     "approx_distinct_posts",
@@ -23,39 +23,46 @@ WITHOUT_SQL = {
     "model_labeled_fact",
     "quality_gate",
     "stream_model_labels",
+    "technical_indicators",
     "title_topics",
     "train_sentiment_model",
+    "warehouse_catalog",
 }
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+def outcomes(spark, request) -> Iterator[Callable[[str, str, str], Future]]:
     """Run the selected comparisons several at a time: on tables this small, one query leaves most cores idle."""
-    folders = {data: request.getfixturevalue(data) for data in DATA}
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(5), {}
 
-    def compare(name: str, data: str) -> None:
-        result = QUERIES[name](spark, folders[data])
+    def compare(name: str, folder: str) -> None:
+        result = QUERIES[name](spark, folder)
         if name in WITHOUT_SQL:
             result.toArrow()
         else:
-            assert_matches_sql(result, folders[data], equivalent_sql(name))
+            assert_matches_sql(result, folder, equivalent_sql(name))
 
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
+    def outcome(name: str, data: str, folder: str) -> Future:
+        if data not in started:
+            names = [case["name"] for case in cases if case["data"] == data]
+            started[data] = {name: pool.submit(compare, name, folder) for name in names}
+        return started[data][name]
+
+    yield outcome
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(outcomes, name, data):
-    outcomes[name, data].result()
+def test_query_matches_its_sql(outcomes, request, name, data):
+    outcomes(name, data, request.getfixturevalue(data)).result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 @pytest.mark.parametrize("data", ["empty_dir"])
-def test_query_without_sql_copes_with_no_data(outcomes, name, data):
-    outcomes[name, data].result()
+def test_query_without_sql_copes_with_no_data(outcomes, request, name, data):
+    outcomes(name, data, request.getfixturevalue(data)).result()
 
 
 def test_every_other_query_has_sql():

@@ -18,14 +18,16 @@ from moodmarket.operators.refine import enrich_posts, project_posts, project_pri
 from moodmarket.plans.backfill import Backfill
 from moodmarket.plans.refine import Refinery
 from moodmarket.plans.snapshot import Snapshot
+from moodmarket.session import STREAM_OPTIONS, stream_session
 from moodmarket.settings import KEYWORDS, LEXICON
-from moodmarket.sources.location import NoteLog
+from moodmarket.sources.location import Location, NoteLog
 from moodmarket.sources.replay import RecordReplay
 from moodmarket.sources.tables import AppendTable, DatedTable
 from moodmarket.streaming import views
 from moodmarket.streaming.alerts import alerts_job
 from moodmarket.streaming.bursts import mention_bursts_job
 from moodmarket.streaming.checked import CheckedTable, rule_totals
+from moodmarket.streaming.daily import DAILY_PRICES, DAILY_SENTIMENT
 from moodmarket.streaming.dedup import dedup_job
 from moodmarket.streaming.prices_at_posts import prices_at_posts_job
 from tests.compare import rows_of
@@ -115,14 +117,14 @@ def test_lost_tasks_change_neither_rows_nor_counts(spark, warehouse, awkward_dir
 def test_batch_cuts_do_not_change_the_daily_prices(spark, warehouse, awkward_dir, parts):
     data, backfill = Snapshot(spark, awkward_dir), Backfill(warehouse)
     silver = backfill.add(PRICES, RecordReplay.in_arrival_order(data.records(PRICES), parts), project_prices)
-    daily = backfill.fill(views.daily_prices_job(warehouse, silver.read_stream()))
+    daily = backfill.fill(DAILY_PRICES.job(warehouse, silver.read_stream()))
     assert len(files_by_folder(silver.location)) == parts
     assert rows_of(silver.read()) == rows_of(data.silver_prices)
     assert rows_of(daily) == rows_of(data.daily_prices)
 
 
 def test_a_late_post_updates_its_own_day_and_leaves_other_months(warehouse, posts):
-    job = views.daily_sentiment_job(warehouse, posts.stream)
+    job = DAILY_SENTIMENT.job(warehouse, posts.stream)
     posts.add(post(1, "a", "rally", "01-05"), post(2, "b", "rally", "06-02"))
     job.catch_up()
     june = files_by_folder(job.table.location)["partition_date=2025-06-01"]
@@ -133,7 +135,7 @@ def test_a_late_post_updates_its_own_day_and_leaves_other_months(warehouse, post
 
 
 def test_a_job_can_keep_running(warehouse, candles):
-    job = views.daily_prices_job(warehouse, candles.stream)
+    job = DAILY_PRICES.job(warehouse, candles.stream)
     expected = {candle(1, "06-02 12:00", 10, 11): (10, 11, 10), candle(2, "06-02", 22, 9): (22, 11, -50)}
     running = job.start(every="100 milliseconds")
     try:
@@ -147,10 +149,19 @@ def test_a_job_can_keep_running(warehouse, candles):
 
 def test_running_a_job_leaves_the_sessions_settings_alone(spark, warehouse, candles):
     before = spark.conf.getAll
-    views.daily_prices_job(warehouse, candles.stream).catch_up()
+    DAILY_PRICES.job(warehouse, candles.stream).catch_up()
     assert spark.conf.getAll == before
 
 
+def test_streams_of_a_session_without_their_settings_run_in_a_copy_of_it(spark):
+    plain, key = spark.newSession(), next(iter(STREAM_OPTIONS))
+    plain.conf.unset(key)
+    plain.conf.set("spark.sql.shuffle.partitions", "5")
+    before, copy = plain.conf.getAll, stream_session(plain)
+    assert (copy.conf.get(key), copy.conf.get("spark.sql.shuffle.partitions")) == (STREAM_OPTIONS[key], "5")
+    assert plain.conf.getAll == before and stream_session(spark) is spark
+
+
 def test_the_live_fact_waits_for_a_candle_and_then_follows_the_posts(warehouse, posts, candles):
     job = views.live_fact_job(warehouse, posts.stream, candles.stream, cutoff=day("06-01"))
 
@@ -217,17 +228,31 @@ def test_a_late_candle_prices_the_posts_within_its_reach(warehouse, posts, candl
     job = prices_at_posts_job(warehouse, posts.stream, candles.stream)
 
     def prices():
-        return dict(rows_of(job.table.read().select("post_id", "price")))
+        return rows_of(warehouse.table("prices_at_posts").select("post_id", "price"))
 
     posts.add(post(1, "a", "", "06-03 03:00"), post(2, "b", "", "06-03 03:00:01"), post(3, "far", "", "06-20"))
     job.catch_up()
-    far = files_by_folder(job.table.location)["partition_date=2025-06-20"]
     candles.add(candle(1, "06-02 23:00", 10, 11), candle(2, "06-03 02:00", None, 12))
-    catch_up_twice(job)
-    assert prices() == {"a": 10, "b": None, "far": None}
+    catch_up_twice(job, Location, "move_to", 2)
+    assert prices() == [("a", 10), ("b", None), ("far", None)]
     posts.add(post(4, "c", "", "06-03 00:00"))
-    candles.add(candle(3, "06-03 03:00", 20, 21))
-    catch_up_twice(job)
-    assert prices() == {"a": 20, "b": 20, "c": 10, "far": None}
-    assert job.table.read().agg(F.count("*")).first()[0] == 4
-    assert files_by_folder(job.table.location)["partition_date=2025-06-20"] == far
+    candles.add(candle(3, "06-03 03:00", 20, 21), candle(4, "06-02 22:30", 30, 31))
+    catch_up_twice(job, DatedTable, "append", 2)
+    assert prices() == [("a", 20), ("b", 20), ("c", 10), ("far", None)]
+    opens = warehouse.spark.read.parquet(warehouse.folder("tables", "opens").path, recursiveFileLookup=True)
+    assert rows_of(opens.select("open")) == [(10,), (20,), (30,)]
+
+
+def test_a_late_candle_exchanges_only_the_file_of_the_post_it_prices(warehouse, posts, candles):
+    job = prices_at_posts_job(warehouse, posts.stream, candles.stream)
+
+    def written():
+        return dict(rows_of(job.table.read().select("post_id", F.col("_metadata.file_modification_time"))))
+
+    for post_id, time, keyword in (("a", "03:00", "btc"), ("b", "20:00", "btc"), ("c", "03:00", "eth")):
+        posts.add(post(1, post_id, "", f"06-03 {time}", keyword))
+        job.catch_up()
+    before = written()
+    candles.add(candle(1, "06-03 02:00", 10, 11))
+    job.catch_up()
+    assert [post_id for post_id, time in written().items() if time != before[post_id]] == ["a"]

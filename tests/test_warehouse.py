@@ -8,6 +8,8 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from moodmarket.analytics.alignment import alignment_rate
 from moodmarket.operators import gold
@@ -17,8 +19,9 @@ from moodmarket.settings import ASSETS, Settings
 from moodmarket.sources.inputs import assets_table
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.checked import rule_totals
+from moodmarket.streaming.daily import DailyTable
 from tests.compare import rows_of
-from tests.helpers import at, day, input_table, land, stopped_after
+from tests.helpers import at, day, input_table, land, naive, stopped_after
 
 FACT = [
     ("BTC", day("06-02"), 2, 1, 0, 3, 100, 110, 10, "positive_day", "positive_day", 1),
@@ -183,6 +186,16 @@ def test_a_table_of_a_stream_or_of_another_warehouse_is_not_replaced(spark, stor
     assert sizes(warehouse) == SIZES
 
 
+def test_a_refresh_that_fails_halfway_leaves_the_earlier_rows_under_their_name(spark, warehouse):
+    warehouse.publish("numbers", spark.range(2), "Some numbers")
+    failing = spark.range(0, 9, 1, 3).where(F.assert_true(F.col("id") < 8, "stopped by the test").isNull())
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        warehouse.publish("numbers", failing, "Other numbers")
+    assert rows_of(spark.table(warehouse.qualified("numbers"))) == [(0,), (1,)]
+    assert rows_of(warehouse.publish("numbers", spark.sql("SELECT 'two' AS word"), "Words")) == [("two",)]
+    assert warehouse.descriptions() == {"numbers": "Words"}
+
+
 def test_dimensions_are_replaced_with_the_given_calendar(spark, warehouse):
     publish_dimensions(warehouse, assets_table(spark, ASSETS), day("01-01"), day("12-31"))
     publish_dimensions(warehouse, assets_table(spark, ASSETS[:1]), date(2024, 2, 29), date(2024, 3, 2))
@@ -200,8 +213,10 @@ def test_the_whole_run_gives_the_same_tables_after_a_stop_between_stages(spark,
     noon = at("06-02 12:00").timestamp()
     listings = input_table(spark, "listings", [("a", "BTC rally", noon, "Bitcoin", "", at("06-03"))])
     responses = input_table(spark, "payloads", [(1, at("06-03"), "bitcoin", 200, f"[[{noon * 1000:.0f},10,12,9,11]]")])
-    with stopped_after(end_to_end, "daily_prices_job"):
+    with stopped_after(DailyTable, "job"):
         end_to_end.collect_and_update(warehouse, listings, responses, Settings())
     fact = end_to_end.collect_and_update(warehouse, listings, responses, Settings())
     assert rows_of(fact) == [("BTC", day("06-02"), 1, 0, 0, 1, 10, 11, 10, "positive_day", "positive_day", 1)]
     assert warehouse.table("raw_posts").count() == warehouse.table("raw_prices").count() == 1
+    end_to_end.collect_and_update(warehouse, listings.union(listings), responses, Settings())
+    assert rows_of(warehouse.table("unlanded_rows")) == [("posts", naive("06-03"), 1)]
