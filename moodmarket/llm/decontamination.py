@@ -29,7 +29,7 @@ from moodmarket.llm.words import Shingles, fold, shingles_of
 
 BLOCK_BYTES = 8 << 20
 
-_MATCH = pa.struct({"item_id": pa.int64(), "word_start": pa.int32(), "distance": pa.int32(), "similarity": pa.float64()})
+_MATCH = pa.struct(dict(item_id=pa.int64(), word_start=pa.int32(), distance=pa.int32(), similarity=pa.float64()))
 _MATCHES = "array<struct<item_id: bigint, word_start: int, distance: int, similarity: double>>"
 _BANDS = 4
 _BAND_VALUES = 1 << 16
@@ -69,7 +69,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 class MultiIndex:
-    """Fingerprints by each of their four 16-bit bands. Two within the radius are within a quarter of it on some band."""
+    """Fingerprints by each of four 16-bit bands. Two within the radius are within a quarter of it on some band."""
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self.fingerprints, self.radius = fingerprints, radius
@@ -137,7 +137,7 @@ class BenchmarkBlock:
             texts = np.searchsorted(shingles.offsets, starts, "right") - 1
             ends = np.minimum(starts + size, shingles.offsets[texts + 1])
             hit_weight_before = offsets_of(shingles.lengths[hits])
-            hit_weight = hit_weight_before[np.searchsorted(hits, ends)] - hit_weight_before[np.searchsorted(hits, starts)]
+            hit_weight = np.subtract(*hit_weight_before[np.searchsorted(hits, [ends, starts])])
             is_window = (ends - starts == size) | (starts == shingles.offsets[texts])
             enough = hit_weight / (weight_before[ends] - weight_before[starts]) >= self.matching.threshold
             windows.append(np.stack([texts, starts, ends - starts, np.full_like(starts, size)])[:, is_window & enough])

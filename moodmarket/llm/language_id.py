@@ -101,7 +101,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     Rows are independent, so null or repeated ids pass through, and an empty table gives an empty result.
     """
     shared = share(docs.sparkSession, models)
-    classify = text_function(lambda texts: shared.value.classify(texts), "lang_pred string, score double", _SCORING_BYTES)
+    returns = "lang_pred string, score double"
+    classify = text_function(lambda texts: shared.value.classify(texts), returns, _SCORING_BYTES)
     return docs.select("doc_id", classify("text").alias("found")).select("doc_id", "found.*")
 
 

@@ -53,7 +53,8 @@ def scan_licenses(
             return F.least(*sizes) >= least_share * F.greatest(*sizes)
 
         def compare(template: Column) -> Column:
-            dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (F.size(bigrams) + F.size(template.bigrams))
+            shared = F.size(F.array_intersect(bigrams, template.bigrams))
+            dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
             return F.struct((-dice).alias("rank"), template.license.alias("license"), dice.alias("dice"))
 
         return F.array_min(F.transform(F.filter(known, fits), compare))

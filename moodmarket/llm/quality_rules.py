@@ -62,7 +62,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     Texts are measured whole, equal rows get equal verdicts, and an empty table gives an empty result.
     """
     measured = materialize(_measure(docs, F.col("doc_id"), rules))
-    return _judge(measured, _fit(measured, rules), rules).select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
+    judged = _judge(measured, _fit(measured, rules), rules)
+    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
 
 
 def keep_inliers(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -84,7 +85,8 @@ def _measure(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame
     """Add the statistics and the base verdict. `own` and `language` identify the two groups that a row belongs to."""
     language = F.xxhash64(F.lit("language"), F.isnull("lang"), "lang")
     own = F.xxhash64(language, F.isnull("source"), "source")
-    counted = docs.select(carried, own.alias("own"), language.alias("language"), text_statistics("text").alias("counts"))
+    groups = own.alias("own"), language.alias("language")
+    counted = docs.select(carried, *groups, text_statistics("text").alias("counts"))
     too_short = F.col("n_words") < max(rules.min_words, 1)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_pct * F.col("n_words")
     return counted.select("*", "counts.*").drop("counts").withColumn("base_failed", too_short | too_repetitive)

@@ -96,9 +96,9 @@ def _starts(points: DataFrame, floors: Mapping[str, float]) -> DataFrame:
 
     def start(number: int, center: str, spread: str) -> Column:
         scales = [f"1 / hypot({spread.format(name)}, {floor}D)" for name, floor in floors.items()]
-        whitener = (scale if i == j else "0D" for i, scale in enumerate(scales) for j in range(len(scales)))
+        whitener = ", ".join(scale if i == j else "0D" for i, scale in enumerate(scales) for j in range(len(scales)))
         centers = ", ".join(center.format(name) for name in floors)
-        return F.expr(f"struct({number} AS start, array({centers}) AS center, array({', '.join(whitener)}) AS whitener)")
+        return F.expr(f"struct({number} AS start, array({centers}) AS center, array({whitener}) AS whitener)")
 
     quartiles = "percentile_approx(`{0}`, array(0.25, 0.5, 0.75), 1000)"
     robust = start(0, f"{quartiles}[1]", f"({quartiles}[2] - {quartiles}[0]) / 1.349")
