@@ -2,21 +2,35 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmarket.sources.location import stash
+from moodmarket.sources.location import scratch_folder
 
 MAX_BROADCAST_GROUPS = 20_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_folder_made_for: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, where they outlive any executor, and release the shuffles behind them."""
-    with _releasing_shuffles(rows.sparkSession):
-        return stash(rows)
+    folder = scratch_folder(rows.sparkSession).path
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_made_for[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the folder that `materialize` made for this very result, once nothing will read it again."""
+    spark = stored.sparkSession
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_folder_made_for.pop(stored))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
@@ -27,7 +41,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     """
     if groups.count() <= MAX_BROADCAST_GROUPS:
         return rows.join(F.broadcast(groups), key)
-    hot = F.broadcast(stash(groups.orderBy(F.desc(size), key).limit(MAX_BROADCAST_GROUPS).select(key)))
+    hot = F.broadcast(materialize(groups.orderBy(F.desc(size), key).limit(MAX_BROADCAST_GROUPS).select(key)))
     in_place = rows.join(F.broadcast(groups.join(hot, key, "left_semi")), key)
     return in_place.unionByName(rows.join(hot, key, "left_anti").join(groups, key))
 
@@ -43,8 +57,8 @@ def uniform(*columns: Column | str) -> Column:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Otherwise Spark keeps a finished query's shuffle files until a garbage collection happens to notice them."""
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not only once a garbage collection notices them."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
