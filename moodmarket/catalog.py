@@ -32,5 +32,6 @@ DESCRIPTIONS = {
     "post_labels": "Each post's label from the caller's own model",
     "labeled_posts": "Each streamed post's label from the trained model",
     "run_metrics": "Passes and failures of each rule per landing run",
+    "erased_posts": "The ids of the posts that were erased because the forum removed them",
     "unlanded_rows": "Collection runs that gained stored responses after they had landed",
 }

@@ -17,7 +17,8 @@ from moodmarket.operators.listings import POSTS_PER_CHANNEL
 from moodmarket.operators.quality import Action, Rule
 from moodmarket.operators.refine import Labeler, score_posts
 from moodmarket.operators.responses import DEFAULT_LOOKBACK, LOOKBACKS
-from moodmarket.plans import collect, end_to_end, repair, reports
+from moodmarket.plans import collect, compaction, end_to_end, repair, reports
+from moodmarket.plans.publish import publish_fact
 from moodmarket.queries import Query, all_queries
 from moodmarket.session import build_session
 from moodmarket.settings import CALENDAR, FACT_CUTOFF, Settings
@@ -49,6 +50,7 @@ _OPTIONS = {
     "--rule": {"nargs": 4, "action": "append", "metavar": ("TABLE", "ACTION", "NAME", "SQL"), "help": "a further rule"},
     "--hint": {"nargs": 3, "action": "append", "metavar": ("FEED", "FIELD", "TYPE"), "help": "the type of a field"},
     "--dates": {"type": date.fromisoformat, "nargs": 2, "required": True, "help": "first and last day to relabel"},
+    "--file-bytes": {"type": int, "default": compaction.TARGET_BYTES, "help": "the size of file to aim for"},
     "report": {"choices": list(reports.REPORTS), "metavar": "report", "help": "one of %(choices)s"},
     "--save-to": {"required": True, "help": "new folder for the model"},
     "--output": {"help": "new folder for the whole result, as Parquet (default: print the first rows)"},
@@ -101,6 +103,18 @@ def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_alignment(repair.relabel_posts(_warehouse(spark, args), *args.dates, labeler, args.cutoff))
 
 
+def erase_removed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the posts that the forum has removed from all layers, and refresh the fact."""
+    warehouse = _warehouse(spark, args)
+    repair.erase_removed_posts(warehouse)
+    _show_alignment(publish_fact(warehouse, args.cutoff))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the raw, quarantine, bronze and silver tables."""
+    compaction.compact_tables(_warehouse(spark, args), args.file_bytes)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a report from a stored warehouse's gold tables, as its table report_<name>, and print the first rows."""
     reports.write_report(_warehouse(spark, args), args.report).show()
@@ -142,6 +156,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         "run-all": (run_all, ["--data", "--limit", "--days", *_UPDATE_OPTIONS]),
         "repair-candles": (repair_candles, [*_WAREHOUSE_OPTIONS, "--cutoff"]),
         "relabel": (relabel, [*_WAREHOUSE_OPTIONS, "--dates", "--settings", "--match", "--model", "--cutoff"]),
+        "erase-removed": (erase_removed, [*_WAREHOUSE_OPTIONS, "--cutoff"]),
+        "compact": (compact, [*_WAREHOUSE_OPTIONS, "--file-bytes"]),
         "report": (report, ["report", *_WAREHOUSE_OPTIONS]),
         "tables": (tables, _WAREHOUSE_OPTIONS),
         "train": (train, ["--data", "--save-to"]),

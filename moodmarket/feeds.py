@@ -10,6 +10,8 @@ from moodmarket.operators.quality import Action, Rule
 ARRIVAL = "arrival_id"
 """The column that numbers the rows of a stored feed in their order of arrival. It is unique and never null."""
 
+LAYERS = ("raw", "bronze", "quarantine", "silver")
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -65,6 +65,12 @@ class Refinery:
         """Take in a stream of typed records that come in the order of their `arrival_id`."""
         return self._refine(layers.hold_records(self.warehouse, self._extended_feed, records), [ARRIVAL])
 
+    def store_raw(self, records: DataFrame) -> None:
+        """Take a stream of typed records only as far as raw. The other layers catch up with the next refinement."""
+        raw = layers.hold_records(self.warehouse, self._extended_feed, records)
+        for _ in raw.release():
+            self.warehouse.register(f"raw_{self.feed.name}", raw)
+
     def refine_landing(self, root: str) -> FeedTables:
         """Take in the new files of a landing area. Fields that they add reach raw and quarantine, but not bronze."""
         raw = layers.hold_landing(self.warehouse, self._extended_feed, root, self.step_bytes)

@@ -1,11 +1,12 @@
-"""Repairing the silver tables of a stored warehouse, so that the change reaches the published fact.
+"""Repairing and erasing rows of a stored warehouse, so that the change reaches the tables that are built on them.
 
-A repair exchanges the silver files that hold a changed row, recomputes the days of those rows, and publishes the
-fact. Later updates add to the repaired days. Repeating a repair changes nothing, and completes one that had stopped.
+Each job exchanges the files that hold an affected row and recomputes the days of those rows. Later updates add to the
+days as they then are. Repeating a job changes nothing, and completes one that had stopped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,18 @@ from moodmarket.functions.time import DAY, midnight, slot_number
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.quality import violations
 from moodmarket.operators.refine import Labeler
+from moodmarket.parallel import side_by_side
 from moodmarket.plans.corrections import with_donor_prices
 from moodmarket.plans.publish import publish_fact
+from moodmarket.sources.exchange import FILE
 from moodmarket.sources.location import NoteLog, stash
-from moodmarket.sources.tables import MAX_PARTITIONS
-from moodmarket.sources.updates import finish_update, update_rows, with_files
+from moodmarket.sources.tables import MAX_PARTITIONS, Table
+from moodmarket.sources.updates import remove_rows, update_rows, with_files
 from moodmarket.sources.warehouse import Warehouse
-from moodmarket.streaming.daily import DAILY_PRICES, DAILY_SENTIMENT, DailyTable
-from moodmarket.streaming.layers import landing_order
+from moodmarket.streaming.daily import DAILY_PRICES, DAILY_SENTIMENT
+from moodmarket.streaming.layers import erased_keys, landing_order
+
+REMOVED_TEXT = "[removed]"
 
 
 def repair_candles(warehouse: Warehouse, cutoff: date | None) -> DataFrame:
@@ -31,10 +36,9 @@ def repair_candles(warehouse: Warehouse, cutoff: date | None) -> DataFrame:
     order = [ARRIVAL] if ARRIVAL in raw.columns else landing_order(PRICES)
 
     def repaired(silver: DataFrame) -> DataFrame:
-        broken = with_files(violations(silver, PRICES.bronze_rules))
-        return with_donor_prices(broken, raw, order).where(F.isnotnull("donor"))
+        return with_donor_prices(violations(silver, PRICES.bronze_rules), raw, order).where(F.isnotnull("donor"))
 
-    _revise(warehouse, PRICES, DAILY_PRICES, "timestamp", repaired)
+    _revise_silver(warehouse, PRICES, repaired, update_rows)
     return publish_fact(warehouse, cutoff)
 
 
@@ -46,26 +50,53 @@ def relabel_posts(
     def relabeled(silver: DataFrame) -> DataFrame:
         created, verdict = F.col("created_ts"), F.struct("sentiment_score", "sentiment_label")
         in_range = silver.where((created >= midnight(first_day)) & (created < midnight(last_day + DAY)))
-        return labeler(with_files(in_range).withColumn("earlier", verdict)).where(verdict != F.col("earlier"))
+        return labeler(in_range.withColumn("earlier", verdict)).where(verdict != F.col("earlier"))
 
-    _revise(warehouse, POSTS, DAILY_SENTIMENT, "created_ts", relabeled)
+    _revise_silver(warehouse, POSTS, relabeled, update_rows)
     return publish_fact(warehouse, cutoff)
 
 
-def _revise(
-    warehouse: Warehouse, feed: Feed, daily: DailyTable, time: str, changes: Callable[[DataFrame], DataFrame]
+def erase_removed_posts(warehouse: Warehouse) -> None:
+    """Erase all copies of the posts that the forum has removed from every layer, and correct the daily counts.
+
+    Run it after a completed update. The ids stay in `erased_posts`, which keeps later copies out of raw. The titles
+    are still in the tables' `_replaced` folders and in the landing files, until the warehouse's owner removes those.
+    """
+    key, erased = list(POSTS.key), erased_keys(warehouse, POSTS)
+    removed = warehouse.stored_table("raw_posts").read().where(F.col("text") == REMOVED_TEXT).select(key).distinct()
+    erased.append(removed.join(erased.read(), key, "left_anti"))
+    warehouse.register("erased_posts", erased)
+
+    def copies(stored: DataFrame, *also: str) -> DataFrame:
+        return stored.join(erased.read(), key, "left_semi").select(FILE, *key, *also)
+
+    def erase_from(name: str) -> None:
+        table = warehouse.stored_table(name)
+        remove_rows(table, stash(copies(with_files(table, table.read()))), key)
+        warehouse.register(name, table)
+
+    side_by_side(
+        warehouse.spark,
+        *[partial(erase_from, f"{layer}_posts") for layer in ("raw", "quarantine", "bronze")],
+        partial(_revise_silver, warehouse, POSTS, lambda silver: copies(silver, "created_ts"), remove_rows),
+    )
+
+
+def _revise_silver(
+    warehouse: Warehouse,
+    feed: Feed,
+    find: Callable[[DataFrame], DataFrame],
+    apply: Callable[[Table, DataFrame, Sequence[str]], None],
 ) -> None:
-    name, day = f"silver_{feed.name}", slot_number(time, DAY)
-    silver = warehouse.append_table(name, warehouse.table(name).schema)
-    finish_update(silver)
+    name, daily = f"silver_{feed.name}", DAILY_SENTIMENT if feed == POSTS else DAILY_PRICES
+    silver, stale = warehouse.stored_table(name), NoteLog(warehouse.folder("repairs", name))
     daily.job(warehouse, silver.read_stream()).catch_up()
-    changed, stale = stash(changes(silver.read())), NoteLog(warehouse.folder("repairs", name))
-    touched = [number for (number,) in collect_bounded(changed.select(day).distinct(), MAX_PARTITIONS, "days")]
-    if days := sorted({*touched, *stale.latest().get("days", [])}):
+    affected = stash(find(with_files(silver, silver.read())))
+    touched = collect_bounded(affected.select(slot_number(daily.time, DAY)).distinct(), MAX_PARTITIONS, "days")
+    if days := sorted({day for (day,) in touched}.union(stale.latest().get("days", []))):
         # Noted first, because once the files are exchanged nothing else would tell which days are out of date.
         stale.add({"days": days})
-        update_rows(silver, changed, feed.key)
+        apply(silver, affected, feed.key)
         warehouse.register(name, silver)
-        start, end = (F.timestamp_seconds(F.lit(number * DAY.total_seconds())) for number in (days[0], days[-1] + 1))
-        daily.recompute(warehouse, silver.read().where(F.col(time).between(start, end) & day.isin(days)))
+        daily.recompute(warehouse, silver.read(), days)
         stale.add({})

@@ -1,5 +1,6 @@
-"""Working with one stored warehouse: repairs, the caller's own rules, reports, the catalog and the fact's history."""
+"""Working with one stored warehouse: repairs, erasure, compaction, own rules, reports, the catalog and history."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -8,21 +9,30 @@ from pyspark.sql import functions as F
 
 from moodmarket.catalog import FACT
 from moodmarket.feeds import ARRIVAL, FEEDS, POSTS, PRICES
+from moodmarket.functions.literals import constant_table
 from moodmarket.functions.text import Match
 from moodmarket.models.plugin import python_labeler, term_vote_model
 from moodmarket.operators import history
 from moodmarket.operators.listings import union_feeds
 from moodmarket.operators.quality import Action, Rule
-from moodmarket.operators.refine import enrich_posts, first_arrivals, first_mentions, project_posts, score_posts
+from moodmarket.operators.refine import (
+    enrich_posts,
+    first_arrivals,
+    first_mentions,
+    project_posts,
+    score_posts,
+    tag_symbol,
+)
 from moodmarket.parallel import side_by_side
-from moodmarket.plans import reports
+from moodmarket.plans import repair, reports
+from moodmarket.plans.compaction import LAYER_TABLES, compact_tables
 from moodmarket.plans.corrections import merge_corrections
 from moodmarket.plans.end_to_end import update_warehouse
 from moodmarket.plans.learning import label_new_posts
 from moodmarket.plans.publish import publish_dimensions, publish_gold
-from moodmarket.plans.repair import relabel_posts, repair_candles
+from moodmarket.plans.refine import Refinery
 from moodmarket.plans.snapshot import Snapshot
-from moodmarket.queries.periods import AUGUST
+from moodmarket.queries.periods import AUGUST, JULY, JUNE
 from moodmarket.queries.revisions import RESCORED_DAYS
 from moodmarket.settings import CALENDAR, Settings
 from moodmarket.sources.inputs import Inputs
@@ -30,6 +40,8 @@ from moodmarket.sources.replay import LandingReplay, RecordReplay
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.alerts import alerts_job
 from moodmarket.streaming.bursts import mention_bursts_job
+from moodmarket.streaming.checked import input_totals
+from moodmarket.streaming.daily import DAILY_SENTIMENT
 from moodmarket.streaming.dedup import dedup_job
 from moodmarket.streaming.prices_at_posts import prices_at_posts_job
 from moodmarket.streaming.views import live_fact_job
@@ -55,18 +67,67 @@ def repair_published_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         next(deliveries)
         update_warehouse(warehouse, *[replay.stream for replay in replays], settings)
 
-    def repair() -> None:
+    def mend() -> None:
         by_whole_words = partial(score_posts, lexicon=settings.lexicon, match=Match.WORD)
-        repair_candles(warehouse, settings.cutoff)
-        relabel_posts(warehouse, *RESCORED_DAYS, by_whole_words, settings.cutoff)
+        repair.repair_candles(warehouse, settings.cutoff)
+        repair.relabel_posts(warehouse, *RESCORED_DAYS, by_whole_words, settings.cutoff)
 
     stages = []
-    for stage, step in (("built", update), ("repaired", repair), ("updated", update)):
+    for stage, step in (("built", update), ("repaired", mend), ("updated", update)):
         step()
         stages.append(warehouse.table(FACT).select(F.lit(stage).alias("stage"), "*"))
     return union_feeds(*stages)
 
 
+def erase_removed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase removed posts after each of two deliveries, and count what every layer then holds per symbol and day."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    refinery = Refinery.for_posts(warehouse, inputs.keywords, inputs.lexicon)
+    replay = RecordReplay(inputs.records(POSTS), "landed_at", [AUGUST])
+    for _ in replay.deliveries():
+        DAILY_SENTIMENT.job(warehouse, refinery.refine_records(replay.stream).silver.read_stream()).catch_up()
+        repair.erase_removed_posts(warehouse)
+    layers = {
+        "raw_rows": project_posts(warehouse.table("raw_posts")),
+        "quarantined_rows": project_posts(warehouse.table("quarantine_posts")),
+        "bronze_rows": warehouse.table("bronze_posts"),
+        "silver_rows": warehouse.table("silver_posts"),
+    }
+    stacked = union_feeds(*[posts.withColumn(count, F.lit(1)) for count, posts in layers.items()])
+    counts = tag_symbol(stacked, inputs.keywords).groupBy("symbol", F.col("event_date_reddit").alias("event_date"))
+    days = counts.agg(*[F.count(count).alias(count) for count in layers])
+    return days.join(warehouse.table("daily_sentiment"), ["symbol", "event_date"], "left").fillna(0)
+
+
+def compact_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact all layers while a delivery has reached only raw, resume, and account for each table's rows and files."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    refineries = Refinery.for_posts(warehouse, inputs.keywords, inputs.lexicon), Refinery.for_prices(warehouse)
+    replays = _replays(inputs, [JUNE, JULY, AUGUST])
+    deliveries = zip(*[replay.deliveries() for replay in replays], strict=True)
+
+    def deliver(step: Callable[[Refinery, DataFrame], object]) -> None:
+        next(deliveries)
+        streams = (replay.stream for replay in replays)
+        side_by_side(spark, *[partial(step, *pair) for pair in zip(refineries, streams, strict=True)])
+
+    def measure() -> tuple[list[int], list[int]]:
+        tables = [warehouse.table(name) for name in LAYER_TABLES]
+        return side_by_side(spark, *[table.count for table in tables]), [len(table.inputFiles()) for table in tables]
+
+    for step in (Refinery.refine_records, Refinery.refine_records, Refinery.store_raw):
+        deliver(step)
+    rows_before, files_before = measure()
+    compact_tables(warehouse)
+    rows_after, files_after = measure()
+    deliver(Refinery.refine_records)
+    figures = zip(LAYER_TABLES, rows_before, rows_after, files_before, files_after, measure()[0], strict=True)
+    counts = ["rows_before", "rows_after", "files_before", "files_after", "rows_final"]
+    tables = constant_table(spark, figures, ", ".join(["table_name string", *(f"{count} bigint" for count in counts)]))
+    names = [F.substring_index("table_name", "_", side).alias(name) for name, side in (("feed", -1), ("layer", 1))]
+    return tables.join(input_totals(warehouse), "table_name", "left").fillna(0).select(*names, *counts, "rows_read")
+
+
 def warehouse_with_caller_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and update the warehouse from landing files under further rules and a type hint, and return the fact."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
@@ -98,8 +159,7 @@ def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         next(replay.deliveries())
     update_warehouse(warehouse, *[replay.stream for replay in replays], settings)
     raw_posts, posts, candles = (
-        warehouse.append_table(name, warehouse.table(name).schema).read_stream()
-        for name in ("raw_posts", "silver_posts", "silver_prices")
+        warehouse.stored_table(name).read_stream() for name in ("raw_posts", "silver_posts", "silver_prices")
     )
 
     def with_arrival(raw: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_folders: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder on a local disk, HDFS or an object store. Nothing here deletes or replaces anything."""
+    """A file or folder on a local disk, HDFS or an object store. No method deletes or replaces anything."""
 
     spark: SparkSession
     path: str
@@ -118,7 +120,17 @@ class NoteLog:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new, empty place for one job's files, in the folder that all executors share."""
-    return Location(spark, _checkpoint_folder(spark)) / f"job-{uuid.uuid4().hex}"
+    name = f"job-{uuid.uuid4().hex}"
+    _scratch_folders.add(name)
+    return Location(spark, _checkpoint_folder(spark)) / name
+
+
+def remove_if_scratch(place: Location) -> bool:
+    """Remove a folder, but only if it is or lies in a `scratch_folder` that this very process made. Say if it did."""
+    if _scratch_folders.isdisjoint(place.absolute().path.split("/")):
+        return False
+    file_system, path = place._resolve()
+    return file_system.delete(path, True)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

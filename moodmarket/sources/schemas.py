@@ -19,7 +19,7 @@ _RESERVED_NAMES = ("", "landed_at", "record_source")
 
 
 class SchemaHistory:
-    """Lines are first surveyed, in any number of batches, and the fields that they add are then typed all at once.
+    """Lines are first inspected, in any number of batches, and the fields that they add are then typed all at once.
 
     So a type never depends on how a backlog was cut. A field gets no column if its name is taken, if the schema is
     full, or if it occurs only in lines of over `MAX_LINE_FIELDS` fields; `overflowing` finds such lines.
@@ -39,22 +39,22 @@ class SchemaHistory:
                 raise ValueError(f"{field.name} is stored as {kept.simpleString()}, and stored types never change")
         return StructType([*stored, *(field for field in self.declared if field.name.lower() not in types)])
 
-    def surveyed(self) -> AppendTable:
+    def findings(self) -> AppendTable:
         """What has been seen of unknown fields since the schema was last settled."""
         number = self.versions.latest().get("settled", 0)
-        return AppendTable(self.versions.folder / f"survey-{number:09d}", KINDS_SCHEMA)
+        return AppendTable(self.versions.folder / f"findings-{number:09d}", KINDS_SCHEMA)
 
-    def survey(self, lines: DataFrame, batch_id: int) -> None:
+    def inspect(self, lines: DataFrame, batch_id: int) -> None:
         """Note the kinds of value that unknown fields have in a batch of lines."""
         objects = objects_with_other_fields(lines, self.current().names)
         # An over-wide line counts as one with a single field, whose name can never be a column's.
         narrowed = objects.select(F.when(_is_too_wide(), '{"": null}').otherwise(F.col("line")).alias("line"))
-        self.surveyed().append_batch(value_kinds(narrowed, self.current().names), batch_id)
+        self.findings().append_batch(value_kinds(narrowed, self.current().names), batch_id)
 
     def settle(self) -> StructType:
-        """Add the surveyed fields, the most used first, and return the result. Known fields keep their types."""
+        """Add the fields found, the most used first, and return the result. Known fields keep their types."""
         known, last = self.current(), self.versions.latest()
-        typed = types_from_kinds(self.surveyed().read(), self.whole_number_type)
+        typed = types_from_kinds(self.findings().read(), self.whole_number_type)
         added, taken, overflowed = {}, {name.lower() for name in (*known.names, *_RESERVED_NAMES)}, []
         for field in typed.orderBy(F.desc("uses"), "column_name").take(MAX_COLUMNS + 1):
             if field.column_name.lower() in taken or len(known) + len(added) >= MAX_COLUMNS:
@@ -70,8 +70,8 @@ class SchemaHistory:
         return widened
 
     def evolve(self, lines: DataFrame) -> StructType:
-        """Survey the lines as one batch, and settle the schema."""
-        self.survey(lines, len(self.surveyed().location.children()))
+        """Inspect the lines as one batch, and settle the schema."""
+        self.inspect(lines, len(self.findings().location.children()))
         return self.settle()
 
     def has_overflowed(self) -> bool:

@@ -14,6 +14,7 @@ from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.dedup import keep_last
 from moodmarket.session import stream_session
+from moodmarket.sources.exchange import finish_exchange
 from moodmarket.sources.location import Location, NoteLog
 
 BACKLOG_BYTES = 1 << 40
@@ -44,7 +45,9 @@ def overwrite_partitions(
 
 
 @dataclass(frozen=True, eq=False)
-class _Table:
+class Table:
+    """Parquet files in a folder."""
+
     location: Location
     schema: StructType
 
@@ -55,7 +58,7 @@ class _Table:
 
 
 @dataclass(frozen=True)
-class AppendTable(_Table):
+class AppendTable(Table):
     """A table that only grows, and so can feed a stream. Columns that older files lack read as null."""
 
     def read(self) -> DataFrame:
@@ -68,6 +71,7 @@ class AppendTable(_Table):
     def read_stream(self, batch_bytes: int | None = None) -> DataFrame:
         """The rows as a `file_stream`. Each consumer's checkpoint knows which of them are new to it."""
         self.location.make_folder()
+        finish_exchange(self.location)
         return file_stream(self.location, "parquet", self.schema, batch_bytes)
 
     def append(self, rows: DataFrame) -> None:
@@ -124,7 +128,7 @@ def file_stream(
 
 
 @dataclass(frozen=True, eq=False)
-class DatedTable(_Table):
+class DatedTable(Table):
     """A table with one folder per date, so that a change reads and rewrites only the dates it touches.
 
     `dated_by` is an expression over the table's columns, such as a row's day or the first day of its month.

@@ -1,59 +1,37 @@
-"""Updating some rows of a stored table, by exchanging only the files that hold them."""
+"""Updating and removing rows of a stored table, by exchanging only the files that hold them."""
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmarket.operators.bounded import collect_bounded
-from moodmarket.sources.location import NoteLog, stash
-from moodmarket.sources.tables import AppendTable, DatedTable
+from moodmarket.sources.exchange import FILE, MAX_FILES, exchange_files, name_within
+from moodmarket.sources.tables import Table
 
-FILE = "stored_in"
-MAX_FILES = 1_000_000
 
-
-def with_files(stored: DataFrame) -> DataFrame:
+def with_files(table: Table, stored: DataFrame) -> DataFrame:
     """Add to a table's rows, as they were read, the `FILE` that each is in."""
-    return stored.withColumn(FILE, F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))))
-
-
-def update_rows(table: AppendTable | DatedTable, changed: DataFrame, key: Sequence[str]) -> None:
-    """Put the `changed` rows, which name their `FILE`, in place of the stored ones with their keys.
-
-    A new file takes over the name of the one it replaces, so a stream that follows the table reads no row twice. All
-    new files are written before the first is exchanged. The old ones are kept under `_updates` in the table's folder.
-    """
-    changed, root = stash(changed), table.location.absolute()
-    named = collect_bounded(changed.select(FILE).distinct().select(FILE, F.md5(FILE)), MAX_FILES, "files to update")
-    if not named:
-        return
-    stored = with_files(root.spark.read.schema(table.schema).parquet(*(file for file, _ in named)))
-    rows = stored.join(changed, [FILE, *key], "left_anti").unionByName(changed.select(stored.columns))
-    update = uuid.uuid4().hex
-    # One task wrote each file, so one task can write it again.
-    by_file = rows.select(*table.schema.names, F.md5(FILE).alias("file")).repartition("file")
-    writer = by_file.sortWithinPartitions("file", *table.time_columns).write.option("maxRecordsPerFile", 0)
-    writer.parquet((root / "_updates" / update).path, partitionBy="file")
-    depth = len([part for part in root.path.split("/") if part])
-    files = {name: "/".join([part for part in file.split("/") if part][depth:]) for file, name in named}
-    _marks(table).add({"update": update, "files": files})
-    finish_update(table)
-
-
-def finish_update(table: AppendTable | DatedTable) -> None:
-    """Exchange the remaining files, if a stop left an update unfinished. A writer calls this before it reads."""
-    if not (mark := _marks(table).latest()):
-        return
-    for name, file in mark["files"].items():
-        folder, target = table.location / "_updates" / mark["update"] / f"file={name}", table.location / file
-        for new_file in folder.children():
-            if target.exists():
-                target.move_to(folder / "_replaced")
-            (folder / new_file).move_to(target)
-    _marks(table).add({})
-
-
-def _marks(table: AppendTable | DatedTable) -> NoteLog:
-    return NoteLog(table.location / "_updates" / "marks")
+    return stored.withColumn(FILE, name_within(table.location, F.col("_metadata.file_path")))
+
+
+def read_files(table: Table, files: Iterable[str]) -> DataFrame:
+    """The rows of some of a table's files, with their `FILE`."""
+    paths = [(table.location / file).path for file in files]
+    return with_files(table, table.location.spark.read.schema(table.schema).parquet(*paths))
+
+
+def update_rows(table: Table, changed: DataFrame, key: Sequence[str]) -> None:
+    """Put the `changed` rows, which name their `FILE` and are read twice, in place of those with their keys."""
+    _rewrite(table, changed, lambda rows: rows.join(changed, list(key), "left_anti").unionByName(changed[rows.columns]))
+
+
+def remove_rows(table: Table, unwanted: DataFrame, key: Sequence[str]) -> None:
+    """Remove the `unwanted` rows, which name their `FILE` and are read twice. A file that loses all its rows goes."""
+    _rewrite(table, unwanted, lambda rows: rows.join(unwanted.select(*key).distinct(), list(key), "left_anti"))
+
+
+def _rewrite(table: Table, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    if files := [file for (file,) in collect_bounded(affected.select(FILE).distinct(), MAX_FILES, "files to rewrite")]:
+        rows = change(read_files(table, files))
+        exchange_files(table.location, files, rows, table.time_columns)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from moodmarket.catalog import DESCRIPTIONS
 from moodmarket.functions.literals import sql_name, sql_text
+from moodmarket.sources.exchange import finish_exchange
 from moodmarket.sources.location import Location, NoteLog, scratch_folder
 from moodmarket.sources.tables import AppendTable, DatedTable
 
@@ -85,6 +86,11 @@ class Warehouse:
         """The table of that name, as one that only grows."""
         return AppendTable(self.folder("tables", name), schema)
 
+    def stored_table(self, name: str) -> AppendTable:
+        """A registered table that only grows, for its one writer: an exchange of files that stopped is finished."""
+        finish_exchange(self.folder("tables", name))
+        return self.append_table(name, self.table(name).schema)
+
     def dated_table(self, name: str, schema: StructType, dated_by: Column) -> DatedTable:
         """The table of that name, as one that is rewritten by date."""
         return DatedTable(self.folder("tables", name), schema, dated_by)

@@ -1,7 +1,8 @@
 """Appending batches under quality rules, and the record of how each rule fared."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -50,6 +51,25 @@ class CheckedTable:
         self._metrics.add_file(f"{self.name}-{batch_id:09d}.json", "\n".join(lines))
 
 
+@contextmanager
+def counting_input(
+    warehouse: Warehouse, name: str, batch: DataFrame, batch_id: int, is_row: str = "true"
+) -> Iterator[DataFrame]:
+    """Note how many rows a table's stream took in with a batch. They are counted as the block stores the batch."""
+    observation = Observation()
+    yield batch.observe(observation, F.expr(f"count_if({is_row}) AS rows_read"))
+    figures = json.dumps({"table_name": name, **observation.get})
+    warehouse.folder("metrics", "input").add_file(f"{name}-{batch_id:09d}.json", figures)
+
+
+def input_totals(warehouse: Warehouse) -> DataFrame:
+    """The `rows_read` by the stream of each layer (`table_name`), over all its batches."""
+    folder = warehouse.folder("metrics", "input")
+    folder.make_folder()
+    batches = warehouse.spark.read.json(folder.path, "table_name string, rows_read bigint")
+    return batches.groupBy("table_name").agg(F.sum("rows_read").alias("rows_read"))
+
+
 def checked_job(
     warehouse: Warehouse, name: str, stream: DataFrame, rules: Sequence[Rule], sort_by: Sequence[str] = ()
 ) -> StreamJob:
@@ -57,7 +77,8 @@ def checked_job(
     target = CheckedTable(warehouse, name, stream.schema, rules)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        target.append(batch.sortWithinPartitions(*sort_by) if sort_by else batch, batch_id)
+        with counting_input(warehouse, name, batch, batch_id) as rows:
+            target.append(rows.sortWithinPartitions(*sort_by) if sort_by else rows, batch_id)
 
     return batchwise_job(warehouse, name, stream, store, target.table)
 

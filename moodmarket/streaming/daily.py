@@ -4,16 +4,17 @@ The stored table is the only state. A batch is reduced to daily rows, and those
 their months. So a day that a repair recomputes stays repaired when later rows are added to it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodmarket.functions.literals import constant_table
 from moodmarket.functions.market import earliest, latest
 from moodmarket.functions.sentiment import MENTION_COLUMNS
-from moodmarket.functions.time import utc_date
+from moodmarket.functions.time import DAY, slot_number, utc_date
 from moodmarket.operators import gold
 from moodmarket.sources.tables import DatedTable
 from moodmarket.sources.warehouse import Warehouse
@@ -22,12 +23,13 @@ from moodmarket.streaming.job import StreamJob, batchwise_job, cached
 
 @dataclass(frozen=True)
 class DailyTable:
-    """`summarize` turns silver rows into daily rows, and `combine` several daily rows of one key into one.
+    """`summarize` turns silver rows into daily rows by their `time`, and `combine` several of one key into one.
 
     Columns whose names begin with an underscore serve only that combination, and readers do not see them.
     """
 
     name: str
+    time: str
     summarize: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
@@ -42,10 +44,14 @@ class DailyTable:
         shown = StructType([field for field in table.schema if not field.name.startswith("_")])
         return batchwise_job(warehouse, self.name, silver, store, replace(table, schema=shown))
 
-    def recompute(self, warehouse: Warehouse, whole_days: DataFrame) -> None:
-        """Replace the stored rows of some days, given all their silver rows. The job must have caught up."""
-        with cached(self.summarize(whole_days)) as days:
-            self._table(warehouse, whole_days).upsert(days, gold.DAY_KEY)
+    def recompute(self, warehouse: Warehouse, silver: DataFrame, days: Sequence[int]) -> None:
+        """Summarize some days, counted from the epoch, anew from the silver table. The job must have caught up."""
+        table = self._table(warehouse, silver)
+        start, end = (F.timestamp_seconds(F.lit(day * DAY.total_seconds())) for day in (min(days), max(days) + 1))
+        of_these_days = F.col(self.time).between(start, end) & slot_number(self.time, DAY).isin(days)
+        anew, untouched = self.summarize(silver.where(of_these_days)), ~F.unix_date("event_date").isin(days)
+        dates = constant_table(warehouse.spark, zip(days), "day int").selectExpr("date_from_unix_date(day) event_date")
+        table.revise(table.partitions_of(dates), lambda stored: stored.where(untouched).unionByName(anew))
         warehouse.spark.catalog.refreshTable(warehouse.qualified(self.name))
 
     def _table(self, warehouse: Warehouse, silver: DataFrame) -> DatedTable:
@@ -72,5 +78,5 @@ def _summarize_prices(candles: DataFrame) -> DataFrame:
     return _combine_prices(candles.select("symbol", utc_date("timestamp").alias("event_date"), *prices, *times))
 
 
-DAILY_SENTIMENT = DailyTable("daily_sentiment", gold.daily_sentiment, _combine_mentions)
-DAILY_PRICES = DailyTable("daily_prices", _summarize_prices, _combine_prices)
+DAILY_SENTIMENT = DailyTable("daily_sentiment", "created_ts", gold.daily_sentiment, _combine_mentions)
+DAILY_PRICES = DailyTable("daily_prices", "timestamp", _summarize_prices, _combine_prices)

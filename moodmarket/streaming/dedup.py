@@ -16,7 +16,7 @@ from moodmarket.feeds import ARRIVAL
 from moodmarket.operators.dedup import ascending_nulls_last
 from moodmarket.operators.quality import Rule
 from moodmarket.sources.warehouse import Warehouse
-from moodmarket.streaming.checked import CheckedTable, Shape, unchanged
+from moodmarket.streaming.checked import CheckedTable, Shape, counting_input, unchanged
 from moodmarket.streaming.job import StreamJob, batchwise_job
 
 
@@ -42,7 +42,8 @@ def dedup_job(
     target = CheckedTable(warehouse, name, shape(stream).schema, rules)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        keys = batch.groupBy(*key).agg(winner.alias("winner"), is_new.alias("is_new"))
-        target.append(shape(keys.where("is_new").select(*key, "winner.*").select(*columns)), batch_id)
+        with counting_input(warehouse, name, batch, batch_id, "copies_so_far IS NULL") as rows:
+            keys = rows.groupBy(*key).agg(winner.alias("winner"), is_new.alias("is_new"))
+            target.append(shape(keys.where("is_new").select(*key, "winner.*").select(*columns)), batch_id)
 
     return batchwise_job(warehouse, name, stream.unionByName(counts, allowMissingColumns=True), store, target.table)

@@ -11,7 +11,7 @@ still meets every copy of a key in the order that decides between them.
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from moodmarket.feeds import Feed
@@ -21,9 +21,9 @@ from moodmarket.sources.landing import landed_lines, run_name
 from moodmarket.sources.schemas import SchemaHistory
 from moodmarket.sources.tables import BACKLOG_BYTES, AppendTable
 from moodmarket.sources.warehouse import Warehouse
-from moodmarket.streaming.checked import CheckedTable, Shape, checked_job
+from moodmarket.streaming.checked import CheckedTable, Shape, checked_job, counting_input
 from moodmarket.streaming.dedup import dedup_job
-from moodmarket.streaming.job import StreamJob, append_job, batchwise_job
+from moodmarket.streaming.job import StreamJob, batchwise_job
 
 
 def hold_records(warehouse: Warehouse, feed: Feed, records: DataFrame) -> AppendTable:
@@ -32,7 +32,7 @@ def hold_records(warehouse: Warehouse, feed: Feed, records: DataFrame) -> Append
     raw = CheckedTable(warehouse, f"raw_{feed.name}", rows.schema, feed.raw_rules)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        raw.append(batch, batch_id, held_as=f"{batch_id:09d}")
+        _hold(warehouse, feed, raw, batch, batch_id, f"{batch_id:09d}")
 
     batchwise_job(warehouse, raw.name, rows, store, raw.table).catch_up()
     return raw.table
@@ -58,10 +58,10 @@ def hold_landing(warehouse: Warehouse, feed: Feed, root: str, step_bytes: int =
         columns = [StructField("landed_at", TimestampType()), *record, StructField("record_source", StringType())]
         return CheckedTable(warehouse, name, StructType(columns), feed.raw_rules)
 
-    # Called from the first batch: the ingest has listed its files by then, so the survey cannot miss any of them.
+    # Called from the first batch: the ingest has listed its files by then, so the search cannot miss any of them.
     @cache
     def settled_record() -> StructType:
-        batchwise_job(warehouse, f"{name}_survey", new_lines, history.survey, history.surveyed()).catch_up()
+        batchwise_job(warehouse, f"{name}_fields", new_lines, history.inspect, history.findings()).catch_up()
         return history.settle()
 
     def store(lines: DataFrame, batch_id: int) -> None:
@@ -71,7 +71,8 @@ def hold_landing(warehouse: Warehouse, feed: Feed, root: str, step_bytes: int =
             overflow = warehouse.append_table(f"overflow_{feed.name}", overflowing.schema)
             overflow.append_batch(overflowing, batch_id)
             warehouse.register(f"overflow_{feed.name}", overflow)
-        raw_table(record).append(tag_source(parse_lines(lines, record), feed.source), batch_id, run_name("landed_at"))
+        records = tag_source(parse_lines(lines, record), feed.source)
+        _hold(warehouse, feed, raw_table(record), records, batch_id, run_name("landed_at"))
 
     batchwise_job(warehouse, name, new_lines, store, raw_table(history.current()).table).catch_up()
     return raw_table(history.current()).table
@@ -85,6 +86,11 @@ def ingest_landing(warehouse: Warehouse, feed: Feed, root: str, step_bytes: int
     return raw
 
 
+def erased_keys(warehouse: Warehouse, feed: Feed) -> AppendTable:
+    """The keys whose records were erased, and which raw does not take in again."""
+    return warehouse.append_table(f"erased_{feed.name}", StructType([feed.record[name] for name in feed.key]))
+
+
 def landing_order(feed: Feed) -> list[str]:
     """Which copy wins among landed files: that of the earliest run, and within a run the smallest."""
     return ["landed_at", *feed.tie_break]
@@ -92,7 +98,14 @@ def landing_order(feed: Feed) -> list[str]:
 
 def quarantine_job(warehouse: Warehouse, feed: Feed, raw: AppendTable) -> StreamJob:
     """Copy the raw rows that break a bronze rule, with all their columns."""
-    return append_job(warehouse, f"quarantine_{feed.name}", to_quarantine(raw.read_stream(BACKLOG_BYTES), feed))
+    name = f"quarantine_{feed.name}"
+    table = warehouse.append_table(name, raw.schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with counting_input(warehouse, name, batch, batch_id) as rows:
+            table.append_batch(to_quarantine(rows, feed), batch_id)
+
+    return batchwise_job(warehouse, name, raw.read_stream(BACKLOG_BYTES), store, table)
 
 
 def bronze_job(warehouse: Warehouse, feed: Feed, raw: AppendTable, order: Sequence[str], project: Shape) -> StreamJob:
@@ -108,3 +121,13 @@ def silver_job(warehouse: Warehouse, feed: Feed, bronze: AppendTable, enrich: Sh
     """
     rows = enrich(bronze.read_stream(BACKLOG_BYTES))
     return checked_job(warehouse, f"silver_{feed.name}", rows, feed.silver_rules, sort_by=bronze.time_columns)
+
+
+def _hold(
+    warehouse: Warehouse, feed: Feed, raw: CheckedTable, batch: DataFrame, batch_id: int, run: Column | str
+) -> None:
+    erased = erased_keys(warehouse, feed)
+    with counting_input(warehouse, raw.name, batch, batch_id) as records:
+        if erased.location.exists():
+            records = records.join(erased.read(), list(feed.key), "left_anti")
+        raw.append(records, batch_id, held_as=run)

@@ -10,8 +10,10 @@ from moodmarket.analytics.returns import price_at_post
 from moodmarket.functions.time import DAY, HOUR, shifted, slot_number, utc_date
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.parallel import side_by_side
+from moodmarket.sources.exchange import finish_exchange
+from moodmarket.sources.location import stash
 from moodmarket.sources.tables import MAX_PARTITIONS
-from moodmarket.sources.updates import finish_update, update_rows, with_files
+from moodmarket.sources.updates import update_rows, with_files
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.job import StreamJob, batchwise_job
 
@@ -36,12 +38,12 @@ def prices_at_posts_job(
         return {day + direction * step * DAY for day in days for step in range(max_age.days + 2)}
 
     def offer_to_stored_posts(new_opens: DataFrame, days: set[date]) -> None:
-        finish_update(matches)
+        finish_exchange(matches.location)
         if reached_days := days_in_reach(days, 1) & matches.stored_partitions():
-            stored = with_files(matches.read(reached_days)).withColumnRenamed("candle_ts", "matched_ts").drop("price")
-            reached = _in_hours(stored, "created_ts", new_opens, F.col("timestamp"), max_age)
+            stored = with_files(matches, matches.read(reached_days)).withColumnRenamed("candle_ts", "matched_ts")
+            reached = _in_hours(stored.drop("price"), "created_ts", new_opens, F.col("timestamp"), max_age)
             is_later = F.coalesce(F.col("candle_ts") > F.col("matched_ts"), F.isnotnull("candle_ts"))
-            update_rows(matches, price_at_post(reached, new_opens, max_age).where(is_later), ["post_id"])
+            update_rows(matches, stash(price_at_post(reached, new_opens, max_age).where(is_later)), ["post_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         is_post, load = F.isnotnull("post_id"), f"batch-{batch_id:09d}"

@@ -19,6 +19,7 @@ WITHOUT_SQL = {
     "approx_return_quantiles",
     "cluster_assets",
     "comention_rank",
+    "compact_layer_tables",
     "forecast_next_day",
     "model_labeled_fact",
     "quality_gate",

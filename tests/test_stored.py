@@ -4,26 +4,33 @@ The posts and prices are made up.
 """
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodmarket.catalog import DESCRIPTIONS, FACT
-from moodmarket.feeds import POSTS, PRICES
+from moodmarket.feeds import LAYERS, POSTS, PRICES
 from moodmarket.functions.text import Match
 from moodmarket.operators.history import fact_history
 from moodmarket.operators.quality import Action, Rule, RuleViolation
 from moodmarket.operators.refine import first_arrivals, first_mentions, score_posts
 from moodmarket.plans import reports
+from moodmarket.plans.compaction import compact_tables
 from moodmarket.plans.end_to_end import update_warehouse
 from moodmarket.plans.publish import publish_dimensions, publish_gold
-from moodmarket.plans.repair import relabel_posts, repair_candles
+from moodmarket.plans.refine import Refinery
+from moodmarket.plans.repair import erase_removed_posts, relabel_posts, repair_candles
 from moodmarket.plans.snapshot import Snapshot
 from moodmarket.queries import equivalent_sql, stored
 from moodmarket.settings import CALENDAR, KEYWORDS, LEXICON, Settings
-from moodmarket.sources import updates
+from moodmarket.sources import exchange
+from moodmarket.sources.location import Location
+from moodmarket.sources.tables import AppendTable
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.checked import rule_totals
+from moodmarket.streaming.daily import DAILY_SENTIMENT
+from moodmarket.streaming.job import append_job
 from tests.compare import assert_matches_sql, connect, rows_of
 from tests.helpers import at, candle, day, input_table, land, post, stopped_after
 
@@ -42,7 +49,7 @@ def verdicts(warehouse):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    """A warehouse whose path has characters that file names and patterns treat specially."""
+    """A warehouse whose path has characters that URLs treat specially."""
     return Warehouse(spark, str(tmp_path / "my data+100%"), Warehouse.scratch(spark).namespace)
 
 
@@ -70,7 +77,7 @@ def test_repairs_reach_the_fact_survive_a_stop_and_outlast_the_next_update(wareh
     update("07-03", [said("a", "HODL"), said("b", "a prediction")], [priced("07-02 06:00", None, 11)])
     update("07-04", [], [priced("07-02 06:00", 10, 12)])
     assert verdicts(warehouse) == [(0, 1, None, 11)]
-    with stopped_after(updates, "finish_update"):
+    with stopped_after(exchange, "finish_exchange"):
         repair()
     assert verdicts(warehouse) == [(0, 1, None, 11)]
     repair()
@@ -78,12 +85,70 @@ def test_repairs_reach_the_fact_survive_a_stop_and_outlast_the_next_update(wareh
     files = written()
     repair()
     assert written() == files
+    assert warehouse.folder("tables", "silver_prices").matching("_replaced/*/*"), "a stored warehouse loses no file"
     late_prices = [priced("07-02 06:00", 1, 1), priced("07-02 09:00", 12, 13)]
     update("07-05", [said("a", "crash"), said("c", "a prediction")], late_prices)
     assert verdicts(warehouse) == [(1, 1, 10, 13)]
     assert (warehouse.table("silver_posts").count(), warehouse.table("silver_prices").count()) == (3, 2)
 
 
+def test_an_erased_post_leaves_no_title_and_never_returns_even_after_a_stop(spark, tmp_path):
+    warehouse = Warehouse.scratch(spark)
+
+    def deliver(run, *posts):
+        land(tmp_path, run, posts)
+        silver = Refinery.for_posts(warehouse, KEYWORDS, LEXICON).refine_landing(str(tmp_path)).silver
+        DAILY_SENTIMENT.job(warehouse, silver.read_stream()).catch_up()
+
+    deliver("07-03", said("a", "private title", created_utc=at("07-01")), said("b", "rally"), said("A", "[Removed]"))
+    deliver("07-04", said("a", "[removed]"))
+    with stopped_after(exchange, "finish_exchange"):
+        erase_removed_posts(warehouse)
+    erase_removed_posts(warehouse)
+    deliver("07-05", said("a", "private title"), said("c", "crash"))
+    for layer in LAYERS:
+        assert rows_of(warehouse.table(f"{layer}_posts").select("post_id")) == [("A",), ("b",), ("c",)]
+    assert rows_of(warehouse.table("daily_sentiment")) == [("BTC", day("07-02"), 1, 1, 1, 3)]
+    files = [file for file in Path(warehouse.root.path.removeprefix("file:")).rglob("*") if file.is_file()]
+    assert [any(title in file.read_bytes() for file in files) for title in (b"rally", b"private")] == [True, False]
+
+
+def test_compaction_respects_how_far_each_stream_has_read_and_survives_a_stop(spark, warehouse):
+    table = warehouse.append_table("raw_posts", spark.range(0).schema)
+
+    def follow(name):
+        job = append_job(warehouse, name, table.read_stream())
+        job.catch_up()
+        return rows_of(job.table.read())
+
+    for first, followers in ((0, ["ahead", "behind"]), (3, ["ahead"]), (6, [])):
+        table.append(spark.range(first, first + 3, 1, 3))
+        list(map(follow, followers))
+    with stopped_after(AppendTable, "append_batch"):
+        follow("ahead")
+    table.append(spark.range(9, 12, 1, 3))
+    warehouse.register("raw_posts", table)
+    with stopped_after(Location, "move_to", 4):
+        compact_tables(warehouse, names=["raw_posts"])
+    compact_tables(warehouse, names=["raw_posts"])
+    # One file for each set of readers, and the three files of the open batch.
+    assert len(warehouse.table("raw_posts").inputFiles()) == 6
+    assert follow("ahead") == follow("behind") == follow("new") == rows_of(table.read()) == list(zip(range(12)))
+
+
+def test_compacted_layers_hold_and_read_every_row_once(spark, awkward_dir):
+    with connect(awkward_dir) as tables:
+        sizes = tables.sql(equivalent_sql("stored_table_sizes")).df().iloc[0]
+    report, data = stored.compact_layer_tables(spark, awkward_dir).collect(), Snapshot(spark, awkward_dir)
+    landed = {feed.name: data.records(feed).count() for feed in (POSTS, PRICES)}
+    assert len(report) == 8
+    for row in report:
+        source = f"{'bronze' if row.layer == 'silver' else 'raw'}_{row.feed}"
+        assert row.rows_before == row.rows_after and row.files_after < row.files_before
+        assert row.rows_final == sizes[f"{row.layer}_{row.feed}"]
+        assert row.rows_read == (landed[row.feed] if row.layer == "raw" else sizes[source])
+
+
 def test_the_callers_rules_and_hints_reach_every_layer(warehouse, update):
     options = {"rules": stored.CALLER_RULES | {"raw_prices": []}, "hints": stored.CALLER_HINTS}
     update("07-03", [said("gone", "[removed]")], [priced("07-02", 10, 11, high=0)], **options)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
-from moodmarket.sources.location import Location, NoteLog, cut_lineage, scratch_folder
+from moodmarket.sources.location import Location, NoteLog, cut_lineage, remove_if_scratch, scratch_folder
 from moodmarket.sources.tables import overwrite_partitions
 from tests.compare import rows_of
 from tests.helpers import day, files_by_folder
@@ -120,6 +120,15 @@ def test_scratch_files_and_checkpoints_go_to_the_shared_folder(spark):
     assert list(shared.glob("*/rdd-*"))
 
 
+def test_nothing_is_removed_but_this_runs_own_scratch(spark, tmp_path):
+    own = scratch_folder(spark)
+    others = [Location(spark, str(tmp_path)), own / "..", own / ".." / f"job-{'0' * 32}"]
+    for folder in (own, *others):
+        folder.make_folder()
+    assert [remove_if_scratch(folder) for folder in (*others, own)] == [False, False, False, True]
+    assert [folder.exists() for folder in (*others, own)] == [True, True, True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
