@@ -42,7 +42,7 @@ def near_duplicate_groups(
     Texts count whole, and an empty table gives an empty result. `tile_rows` bounds a task's work, not the result.
     """
     signed = _sign(docs, shingle_words)
-    grouped = join_groups(signed, _groups(signed, radius, tile_rows), "fingerprint", "n_rows")
+    grouped = join_groups(signed.drop("identity"), _groups(signed, radius, tile_rows), "fingerprint", "n_rows")
     return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"), "component_size")
 
 
