@@ -10,6 +10,7 @@ from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from moodmarket.llm.vocabularies import PIECE_PATTERN, read_ranks, tokenizer_fil
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# The encoder's own splitting overflows its stack on a million spaces, so longer texts than this are split for it.
+_LONG_TEXT = 1 << 19
 _PACKED = "doc_id bigint, piece int, token_start bigint, n_tokens int, source string, cluster bigint"
 
 
@@ -133,10 +136,13 @@ def _deal(pieces: DataFrame, pool_pieces: int) -> DataFrame:
 
 
 def _token_count(spark: SparkSession, text: str, ranks: str) -> Column:
-    encoding = tiktoken.Encoding(ranks, pat_str=PIECE_PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
-    shared = share(spark, encoding)
+    vocabulary = {"mergeable_ranks": read_ranks(ranks), "special_tokens": {}}
+    shared = share(spark, [tiktoken.Encoding(ranks, pat_str=cut, **vocabulary) for cut in (PIECE_PATTERN, "(?s).+")])
 
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(shared.value.encode_ordinary(text)) for text in texts.to_pylist()], pa.int64())
+    def count(text: str) -> int:
+        of_text, of_piece = (encoding.encode_ordinary for encoding in shared.value)
+        if len(text) <= _LONG_TEXT:
+            return len(of_text(text))
+        return sum(len(of_piece(piece[0])) for piece in regex.finditer(PIECE_PATTERN, text))
 
-    return text_function(count, "bigint")(text)
+    return text_function(lambda texts: pa.array(map(count, texts.to_pylist()), pa.int64()), "bigint")(text)

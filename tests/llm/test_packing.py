@@ -71,3 +71,8 @@ def test_every_token_of_every_document_is_placed(spark):
     packed = pack_documents(with_clashing_columns(documents(spark, odd_rows())), Packing(per_source=99))
     assert rows_of(packed.select("doc_id", "token_start", "n_tokens")) == in_order(expected)
     assert packed.where("cluster IS NOT NULL").groupBy("bin_id", "cluster").count().where("count > 1").isEmpty()
+
+
+def test_millions_of_spaces_are_counted_exactly(spark):
+    packed = pack_documents(documents(spark, [(1, "It's" + " " * 1_200_000 + "over")]))
+    assert packed.agg(F.sum("n_tokens")).first()[0] == 2 + 1_199_999 + 1 + 1
