@@ -1,27 +1,44 @@
 """What the feeds deliver badly, and what the layers lose or let through because of it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmarket.feeds import ARRIVAL, PRICES, Feed
+from moodmarket.functions.literals import sql_text
 from moodmarket.functions.market import PRICE_COLUMNS, earliest, latest, pct_change, price_direction
 from moodmarket.functions.time import DAY, shifted, utc_date
 from moodmarket.operators.gold import DAY_KEY, after_date
-from moodmarket.operators.quality import audit_tables, drop_invalid, meets
-from moodmarket.operators.refine import first_arrivals
+from moodmarket.operators.quality import broken_rules, drop_invalid, meets
+from moodmarket.operators.refine import first_arrivals, tag_source
 from moodmarket.settings import UNKNOWN_SYMBOL
 
 
-def audit_layers(landed: DataFrame, bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Passes and failures of every rule of a feed, by `table_name`.
+def audit_layers(landed: DataFrame, feed: Feed, project: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+    """Passes and failures of every rule of a feed, by `table_name`. `project` gives bronze its columns.
 
-    Raw rules check the landed rows. Silver holds the rows of bronze, so one pass checks the rules of both.
+    Raw rules check the landed rows, and the others each key's first sound arrival. The feed is scanned once: every row
+    is reduced to the bits of the rules that it breaks, and only those go through the deduplication.
     """
-    on_landed, on_bronze = feed.rules_by_table("raw"), feed.rules_by_table("bronze", "silver")
-    return audit_tables(landed, on_landed).unionByName(audit_tables(bronze, on_bronze))
+    on_landed, on_kept = (
+        [(table, rule) for table, rules in feed.rules_by_table(*layers).items() for rule in rules]
+        for layers in (["raw"], ["bronze", "silver"])
+    )
+    raw = tag_source(landed, feed.source).withColumn("breaks", broken_rules(feed.raw_rules))
+    first_breaks = F.min_by(broken_rules([rule for _, rule in on_kept]), F.expr(f"if(breaks = 0, {ARRIVAL}, NULL)"))
+    failures = [f"sum(bit_get(breaks, {place})) AS failed_{place}" for place in range(len(on_landed))]
+    by_key = project(raw, [ARRIVAL, "breaks"]).groupBy(*feed.key)
+    keys = by_key.agg(F.count("*").alias("copies"), first_breaks.alias("kept"), *map(F.expr, failures))
+    counts = [("sum(copies)", f"sum(failed_{place})") for place in range(len(on_landed))]
+    counts += [("count(kept)", f"sum(bit_get(kept, {place}))") for place in range(len(on_kept))]
+    rows = [
+        f"named_struct('table_name', {sql_text(table)}, 'rule_name', {sql_text(rule.name)}, 'action', '{rule.action}', "
+        f"'passed', nvl({checked} - {failed}, 0), 'failed', nvl({failed}, 0))"
+        for (table, rule), (checked, failed) in zip(on_landed + on_kept, counts, strict=True)
+    ]
+    return keys.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def run_report(landed: DataFrame, feed: Feed, late_after: timedelta = DAY) -> DataFrame:

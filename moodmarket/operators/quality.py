@@ -1,7 +1,7 @@
 """Data-quality rules: named conditions whose breach drops a row, is only counted, or fails the job."""
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
@@ -96,21 +96,17 @@ def rule_counters(rules: Sequence[Rule]) -> list[Column]:
 
 def audit_rules(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Count passes and failures per rule, and per group of the `by` columns, in one pass over a table or stream."""
-    return audit_tables(rows, {"": rules}, by).drop("table_name")
-
-
-def audit_tables(rows: DataFrame, rules: Mapping[str, Sequence[Rule]], by: Sequence[str] = ()) -> DataFrame:
-    """`audit_rules` for several tables that hold the same rows, with each table's rules under its `table_name`."""
-    listed = [(table, rule) for table, its_rules in rules.items() for rule in its_rules]
-    labels = {
-        "table_name": [table for table, _ in listed],
-        "rule_name": [rule.name for _, rule in listed],
-        "action": [rule.action for _, rule in listed],
-    }
-    counted = rows.groupBy(*by).agg(*rule_counters([rule for _, rule in listed]))
+    counted = rows.groupBy(*by).agg(*rule_counters(rules))
     return counted.select(*by, "checked", F.posexplode("passed").alias("place", "passed")).select(
         *by,
-        *[F.get(text_array(values), "place").alias(name) for name, values in labels.items()],
+        F.get(text_array(rule.name for rule in rules), "place").alias("rule_name"),
+        F.get(text_array(rule.action for rule in rules), "place").alias("action"),
         "passed",
         (F.col("checked") - F.col("passed")).alias("failed"),
     )
+
+
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """A number whose bit i is set if the row breaks rule i, of at most 63."""
+    bits = (f"if({rule.condition}, 0L, {1 << place}L)" for place, rule in enumerate(rules))
+    return F.expr(" | ".join(bits) or "0L")

@@ -31,8 +31,8 @@ def quality_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows pass and fail each of the 18 rules of the raw, bronze and silver layers."""
     data = Snapshot(spark, data_dir)
     return union_feeds(
-        health.audit_layers(data.records(POSTS), data.bronze_posts, POSTS),
-        health.audit_layers(data.records(PRICES), data.silver_prices, PRICES),
+        health.audit_layers(data.records(POSTS), POSTS, project_posts),
+        health.audit_layers(data.records(PRICES), PRICES, project_prices),
     )
 
 

@@ -81,6 +81,11 @@ def test_a_daily_table_takes_one_shuffle_to_deduplicate_and_one_to_sum(data, pla
     assert not re.search(r"Sort|Window|min_by\(text", prices + sentiment)
 
 
+def test_the_audit_scans_each_feed_once_and_shuffles_no_title(spark, sample_dir, plan_of):
+    plan = plan_of(all_queries()["quality_rule_audit"](spark, sample_dir))
+    assert len(columns_read(plan)) == 2 and not re.search(r"Sort|min_by\(text", plan)
+
+
 def test_a_title_is_lowered_once_for_all_its_terms(data, plan_of):
     assert plan_of(data.mentions.select("sentiment_label"), "codegen").count("Lower.exec") == 1
     assert plan_of(data.silver_posts.select("sentiment_label"), "codegen").count("Lower.exec") == 1
