@@ -1,7 +1,9 @@
 """A Spark session for running the jobs on their own. The library works with any other session as well."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 STREAM_OPTIONS = {
@@ -29,6 +31,11 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
             "spark.sql.adaptive.skewJoin.enabled": "true",
             # Unlike the legacy default, this encoding has statistics, so time filters skip whole row groups.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Every run of a stream gets a session of its own. Unless these share their classes, each compiles anew.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            # Otherwise each column expression costs several more calls into the JVM, to note where it was written.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **STREAM_OPTIONS,
@@ -47,7 +54,8 @@ def stream_session(spark: SparkSession) -> SparkSession:
     if all(spark.conf.get(key, None) is not None for key in defaults):
         return spark
     copy = spark.newSession()
-    for key, value in (defaults | spark.conf.getAll).items():
-        if key in defaults or copy.conf.get(key, None) != value:
+    for key, value in (defaults | spark.conf.getAll).items() - copy.conf.getAll.items():
+        # What a running session refuses to set, the copy shares with it anyway.
+        with suppress(AnalysisException):
             copy.conf.set(key, value)
     return copy
