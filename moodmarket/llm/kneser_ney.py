@@ -1,9 +1,9 @@
 """An interpolated, modified Kneser-Ney n-gram model per language (Chen and Goodman, 1998), built by count joins.
 
-The model is a table that gives each n-gram of the training text one `weight`, such that a text's log-probability is
-the plain sum of the weights of all n-grams in it, of all orders, plus that of an unknown word for each word. A weight
-has two parts: how much more likely the n-gram makes its last word than backing off would, and the log of the share
-that it leaves to backing off when it is the next word's context. So scoring is one join and one sum.
+The model is a table of n-grams and their weights, such that a text's log-probability is the plain sum of the weights
+of all n-grams in it, of all orders, plus that of an unknown word for each word. An n-gram has up to two weights: how
+much more likely it makes its last word than backing off would, and the log of the share that it leaves to backing off
+when it is the next word's context. So scoring is one join and one sum.
 
 Words are runs of anything but ASCII white space, as written. They are known by a 64-bit hash that is seeded by the
 language, which keeps the languages' models apart in one table.
@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from moodmarket.functions.literals import constant_table
 from moodmarket.llm.arrays import offsets_of, ranges
 from moodmarket.llm.batches import lists_of, struct_of, text_function
-from moodmarket.llm.frames import join_groups, materialize
+from moodmarket.llm.frames import discard, materialize
 from moodmarket.llm.words import distinct_values, split_words
 from moodmarket.operators.bounded import collect_bounded
 
@@ -32,12 +33,13 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # No word holds a space, so none can be taken for these marks.
 _BEGIN, _END = xxh64_intdigest(b" begin"), xxh64_intdigest(b" end")
+_SHARDS = 4
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`weights` has each n-gram's `key`, `weight` and `uses` in training; `unknown` is by `language_seed`."""
+    """`weights` has rows of an n-gram's `key`, a `weight`, and its `uses` in training. `unknown` is per language."""
 
     order: int
     weights: DataFrame
@@ -66,16 +68,16 @@ def train_kneser_ney(trusted: DataFrame, order: int = 3) -> NgramModel:
 
     parts, lower, unknown = [], None, {}
     for first in reversed(range(order)):
-        grams, contexts = _interpolate(counts[first], words[first:], lower)
+        grams, contexts = _interpolate(counts[first], words[first:], lower, is_highest=first == 0)
+        discard(counts[first])
         parts.append(grams.select("key", "weight", "uses"))
         if lower is None:
             shares = contexts.select("context", F.log(F.col("backoff") / (F.col("followers") + 1)))
             unknown = dict(collect_bounded(shares, MAX_LANGUAGES, "languages"))
         else:
-            parts.append(contexts.select("context", F.log("backoff"), "context_uses"))
+            parts.append(contexts.select("context", F.log("backoff").cast("float"), "context_uses"))
         lower = grams
-    totals = F.sum("weight").cast("float").alias("weight"), F.max("uses").alias("uses")
-    return NgramModel(order, materialize(reduce(DataFrame.union, parts).groupBy("key").agg(*totals)), unknown)
+    return NgramModel(order, reduce(DataFrame.union, parts), unknown)
 
 
 def language_seed() -> Column:
@@ -101,34 +103,48 @@ def _key(words: Sequence[str]) -> Column:
     return F.expr(reduce(lambda key, word: f"((shiftleft({key}, 1) | shiftrightunsigned({key}, 63)) ^ {word})", words))
 
 
-def _interpolate(counts: DataFrame, words: list[str], lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """For one order: each n-gram's `probability` and `weight`, and each context's `backoff` share."""
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    grams = join_groups(counts, materialize(_discounts(counts)), "language", "n_grams").select(
+def _interpolate(
+    counts: DataFrame, words: list[str], lower: DataFrame | None, is_highest: bool
+) -> tuple[DataFrame, DataFrame]:
+    """For one order: each n-gram's `weight` and, for the next order, `probability`; and each context's `backoff`.
+
+    An n-gram shares its last word but one with its context and, from three words on, with its suffix. So the counts are
+    sharded by that word and joined shard after shard, which takes a fraction of the shuffle space. Both sides hold
+    distinct n-grams only, and adaptive execution splits a partition that a common word still makes too large.
+    """
+    grams = counts.join(F.broadcast(_discounts(counts)), "language").select(
         _key(words).alias("key"),
         (F.col("language") if lower is None else _key(words[:-1])).alias("context"),
         _key(words[1:] or words).alias("suffix"),
-        discount.alias("discount"),
+        F.pmod(words[-2:][0], F.lit(_SHARDS)).alias("shard"),
+        F.element_at("discounts", F.least("count", F.lit(3)).cast("int")).alias("discount"),
         "count",
         "uses",
     )
     contexts = grams.groupBy("context").agg(
+        F.min("shard").alias("shard"),
         F.sum("count").alias("total"),
         (F.sum("discount") / F.sum("count")).alias("backoff"),
         F.count("*").alias("followers"),
         F.sum("uses").alias("context_uses"),
     )
     contexts = materialize(contexts)
-    own = ((F.col("count") - F.col("discount")) / F.col("total")).alias("own")
-    grams = join_groups(grams, contexts, "context", "followers").select("key", "suffix", "uses", "backoff", "followers", own)
-    if lower is None:
-        grams = grams.withColumn("below", 1 / (F.col("followers") + 1))
-    else:
-        shorter = lower.select("key", "probability", "uses").toDF("suffix", "below", "suffix_uses")
-        grams = join_groups(grams, shorter, "suffix", "suffix_uses")
-    backed_off = F.col("backoff") * F.col("below")
-    measures = {"probability": F.col("own") + backed_off, "weight": F.log1p(F.col("own") / backed_off).cast("float")}
-    return materialize(grams.withColumns(measures).select("key", "uses", *measures)), contexts
+    own, backed_off = (F.col("count") - F.col("discount")) / F.col("total"), F.col("backoff") * F.col("below")
+    measures = [F.log1p(own / backed_off).cast("float").alias("weight")]
+    if not is_highest:
+        measures += [F.col("shard"), (own + backed_off).alias("probability")]
+
+    def joined(chosen: Column) -> DataFrame:
+        rows = grams.where(chosen).join(contexts.where(chosen).drop("shard").hint("shuffle_hash"), "context")
+        if lower is None:
+            rows = rows.withColumn("below", 1 / (F.col("followers") + 1))
+        else:
+            shorter = (lower.where(chosen) if len(words) > 2 else lower).select("key", "probability")
+            rows = rows.join(shorter.toDF("suffix", "below").hint("shuffle_hash"), "suffix")
+        return materialize(rows.select("key", "uses", *measures))
+
+    shards = [F.lit(True)] if lower is None else [F.col("shard") == shard for shard in range(_SHARDS)]
+    return reduce(DataFrame.union, map(joined, shards)), contexts
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
@@ -138,7 +154,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
     estimates = [times - (times + 1) * y * F.try_divide(n[times + 1], n[times]) for times in (1, 2, 3)]
     usable = (estimates[0] > 0) & (estimates[1] > 0) & (estimates[2] > 0)
     discounts = F.when(usable, F.array(estimates)).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
-    return counts.groupBy("language").agg(discounts.alias("discounts"), F.count("*").alias("n_grams"))
+    by_language = collect_bounded(counts.groupBy("language").agg(discounts), MAX_LANGUAGES, "languages")
+    return constant_table(counts.sparkSession, by_language, "language bigint, discounts array<double>")
 
 
 def _marked_words(texts: pa.Array, seeds: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

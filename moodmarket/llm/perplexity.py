@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from moodmarket.llm.arrays import offsets_of, owners_of
 from moodmarket.llm.batches import lists_of, share, struct_of, text_function
-from moodmarket.llm.frames import join_groups, materialize, uniform
+from moodmarket.llm.frames import join_groups, materialize, releasing_shuffles, uniform
 from moodmarket.llm.kneser_ney import NgramModel, language_seed, scored_keys
 
 MAX_TRUSTED_DOCUMENTS = 10_000
 HOT_NGRAMS = 1 << 20
 
-# The Bloom filter sets four bits of one 64-bit cell per key, and has a cell for every five keys, up to 64 MB.
+# The Bloom filter sets four bits of one 64-bit cell per key, and has a cell for every eight weights, up to 64 MB.
 _FILTER_SHIFTS = (0, 6, 12, 18)
-_KEYS_PER_CELL = 5
+_WEIGHTS_PER_CELL = 8
 _MAX_CELLS = 1 << 23
 # Quantiles are read from a histogram of all documents with this many bins per unit of log-perplexity.
 _BINS_PER_NAT = 10_000
@@ -69,7 +69,7 @@ def classify_by_perplexity(docs: DataFrame, model: NgramModel, keep_share: float
     return judged.select("doc_id", "lang", "n_words", "perplexity", "percentile", threshold, kept)
 
 
-def score_perplexity(docs: DataFrame, model: NgramModel, shards: int = 4, hot_ngrams: int = HOT_NGRAMS) -> DataFrame:
+def score_perplexity(docs: DataFrame, model: NgramModel, shards: int = 8, hot_ngrams: int = HOT_NGRAMS) -> DataFrame:
     """Per input row: `doc_id`, `lang`, `n_words`, and the `perplexity` of its words and its end mark.
 
     The perplexity is null for a null or wordless text, and for a language that the model lacks; a null language is a
@@ -77,7 +77,8 @@ def score_perplexity(docs: DataFrame, model: NgramModel, shards: int = 4, hot_ng
     The `shards` are joined one after the other, so that only one of them takes up shuffle space at a time.
     """
     screen = share(docs.sparkSession, _Screen(model, hot_ngrams))
-    scan = text_function(lambda *columns: screen.value.scan(*columns), "n_words bigint, known double, keys array<bigint>")
+    returns = "n_words bigint, known double, keys array<bigint>"
+    scan = text_function(lambda texts, seeds: screen.value.scan(texts, seeds), returns)
     scanned = docs.select("doc_id", "lang", scan("text", language_seed()).alias("scan"))
     scanned = materialize(scanned.select("doc_id", "lang", "scan.*", F.monotonically_increasing_id().alias("serial")))
     screen.destroy()
@@ -85,7 +86,8 @@ def score_perplexity(docs: DataFrame, model: NgramModel, shards: int = 4, hot_ng
     def joined_sums(shard: int) -> DataFrame:
         in_shard = F.pmod("key", F.lit(shards)) == shard
         asked = scanned.select("serial", F.explode("keys").alias("key")).where(in_shard)
-        return materialize(asked.join(model.weights.where(in_shard), "key").groupBy("serial").agg(total))
+        weights = model.weights.where(in_shard).hint("shuffle_hash")
+        return materialize(asked.join(weights, "key").groupBy("serial").agg(total))
 
     total = F.sum("weight").alias("weight")
     joined = reduce(DataFrame.union, map(joined_sums, range(shards))).groupBy("serial").agg(total)
@@ -99,17 +101,19 @@ class _Screen:
 
     def __init__(self, model: NgramModel, hot_ngrams: int) -> None:
         self.order, self.unknown = model.order, model.unknown
-        by_uses = model.weights.groupBy(F.least("uses", F.lit(1 << 16)).alias("uses")).count().toPandas()
-        by_uses = by_uses.sort_values("uses", ascending=False)
+        # Uses are compared on a logarithmic scale, on which they have at most a few thousand values.
+        uses = F.ceil(32 * F.log2("uses")) + 1
+        by_uses = model.weights.groupBy(uses.alias("uses")).count().toPandas().sort_values("uses", ascending=False)
         too_cold = by_uses["uses"][by_uses["count"].cumsum() > hot_ngrams].to_numpy().max(initial=0)
-        hot = model.weights.where(F.least("uses", F.lit(1 << 16)) > int(too_cold)).select("key", "weight").toArrow()
+        hot = model.weights.where(uses > int(too_cold)).groupBy("key").agg(F.sum("weight").cast("float")).toArrow()
         # The weight after the last is for n-grams that are not hot.
-        self.hot, self.hot_weights = pd.Index(hot["key"].to_numpy()), np.append(hot["weight"], np.float32(0))
+        self.hot, self.hot_weights = pd.Index(hot[0].to_numpy()), np.append(hot[1], np.float32(0))
 
-        self.cells = np.zeros(min(by_uses["count"].sum() // _KEYS_PER_CELL + 1, _MAX_CELLS), np.int64)
+        self.cells = np.zeros(min(by_uses["count"].sum() // _WEIGHTS_PER_CELL + 1, _MAX_CELLS), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
         cell = F.pmod(F.shiftright("key", 24), F.lit(len(self.cells))).cast("int")
-        filled = model.weights.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow()
+        with releasing_shuffles(model.weights.sparkSession):
+            filled = model.weights.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow()
         self.cells[filled[0].to_numpy()] = filled[1].to_numpy()
 
     def scan(self, texts: pa.Array, seeds: pa.Array) -> pa.StructArray:
@@ -126,5 +130,6 @@ class _Screen:
         # The highest order has one n-gram for each word, and one for the end mark.
         known += counts * np.array([self.unknown.get(seed, np.nan) for seed in seeds.to_pylist()])
         asked, askers = np.concatenate(asked), np.concatenate(askers)
-        by_text = lists_of(asked[np.argsort(askers, kind="stable")], offsets_of(np.bincount(askers, minlength=len(texts))))
+        n_asked = np.bincount(askers, minlength=len(texts))
+        by_text = lists_of(asked[np.argsort(askers, kind="stable")], offsets_of(n_asked))
         return struct_of(n_words=counts - 1, known=pa.array(known, from_pandas=True), keys=by_text)
