@@ -7,30 +7,28 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmarket.sources.location import scratch_folder
+from moodmarket.sources.location import Location, remove_if_scratch, scratch_folder
 
 MAX_BROADCAST_GROUPS = 20_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_folder_made_for: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_folder_made_for: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, where they outlive any executor, and release the shuffles behind them."""
-    folder = scratch_folder(rows.sparkSession).path
+    folder = scratch_folder(rows.sparkSession)
     with releasing_shuffles(rows.sparkSession):
-        rows.write.parquet(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        rows.write.parquet(folder.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _folder_made_for[stored] = folder
     return stored
 
 
 def discard(stored: DataFrame) -> None:
     """Remove the folder that `materialize` made for this very result, once nothing will read it again."""
-    spark = stored.sparkSession
-    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_folder_made_for.pop(stored))
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    remove_if_scratch(_folder_made_for.pop(stored))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:

@@ -67,7 +67,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 
 def keep_inliers(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_documents` keeps, with all their columns. Texts are measured twice, and never shuffled."""
+    """The rows that `judge_documents` keeps, with all their columns. Measuring twice spares a join to the texts."""
     estimates = _fit(materialize(_measure(docs, F.col("doc_id"), rules)), rules)
     return _judge(_measure(docs, whole_row(), rules), estimates, rules).where("kept").select("row.*")
 
