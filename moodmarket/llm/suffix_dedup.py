@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from moodmarket.llm.arrays import offsets_of, ranges, run_offsets, sliding, sums, true_runs
 from moodmarket.llm.batches import byte_lengths, slices, text_function, whole_groups
-from moodmarket.llm.frames import join_groups, materialize, whole_row
+from moodmarket.llm.frames import discard, join_groups, materialize, whole_row
 from moodmarket.llm.suffix_array import permuted_lcp, suffix_array
 from moodmarket.llm.words import distinct_values
 
@@ -74,12 +74,17 @@ def _cut(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     keys = F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id_key"), F.xxhash64("text").alias("text_key")
     repeated = _repeated_windows(_pieces(docs.select(*keys, "text"), length, shard_bytes), length, shard_bytes)
     per_text = repeated.groupBy(_TEXT).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("windows"))
-    joined = docs.select(whole_row(), *keys).join(per_text, _TEXT, "left")
+    joined = docs.select(whole_row(), *keys).join(_beside_texts(per_text), _TEXT, "left")
     returns = "n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary, mended string"
     cut = text_function(partial(_cut_texts, length=length), returns)("row.text", "windows")
     return joined.select("row", cut.alias("cut"))
 
 
+def _beside_texts(runs: DataFrame) -> DataFrame:
+    """Runs grow with the corpus, so they are never broadcast. Hashing them spares the join a sort of the texts."""
+    return runs.hint("shuffle_hash")
+
+
 def _kept_text() -> Column:
     return F.coalesce("cut.mended", F.col("cut.kept").cast("string"))
 
@@ -98,8 +103,9 @@ def _repeated_windows(pieces: DataFrame, length: int, shard_bytes: int) -> DataF
     found, anchor_bytes = [], min(_ANCHOR_BYTES, length)
     while True:
         # A home's own stretch of text has so few windows that a full shard of them must hold copies.
-        travelling = materialize(_send_home(pieces, length, anchor_bytes, stretch=shard_bytes // (2 * length)))
+        travelling = _send_home(pieces, length, anchor_bytes, stretch=shard_bytes // (2 * length))
         runs = materialize(_search_homes(travelling, length, shard_bytes))
+        discard(travelling)
         found.append(runs.where(F.isnull("bytes")))
         pieces, anchor_bytes = runs.where(F.isnotnull("bytes")).drop("end"), length
         if pieces.isEmpty():
@@ -107,7 +113,7 @@ def _repeated_windows(pieces: DataFrame, length: int, shard_bytes: int) -> DataF
 
 
 def _send_home(pieces: DataFrame, length: int, anchor_bytes: int, stretch: int) -> DataFrame:
-    """The windows whose anchor occurs more than once, as pieces with a `home`."""
+    """The windows whose anchor occurs more than once, stored as pieces with a `home`."""
     anchor = partial(_anchor_windows, length=length, anchor_bytes=anchor_bytes)
     anchored = materialize(pieces.mapInArrow(anchor, f"{_WINDOWS}, piece int, anchor bigint"))
     home = F.min(F.xxhash64("text_key", F.floor(F.col("start") / stretch))).alias("home")
@@ -117,11 +123,18 @@ def _send_home(pieces: DataFrame, length: int, anchor_bytes: int, stretch: int)
     homed = join_groups(anchored, shared, "anchor", "uses").select(*_TEXT, "piece", "start", "end", "home").distinct()
     along = Window.partitionBy(*_TEXT, "piece").orderBy("start")
     continues = (F.lag("end").over(along) == F.col("start")) & (F.lag("home").over(along) == F.col("home"))
-    numbered = homed.withColumn("continues", continues).withColumn("run", F.count_if(F.expr("continues IS NOT TRUE")).over(along))
-    merged = numbered.groupBy(*_TEXT, "piece", "run", "home").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    merged = (
+        homed.withColumn("opens_run", ~F.coalesce(continues, F.lit(False)))
+        .withColumn("run", F.count_if("opens_run").over(along))
+        .groupBy(*_TEXT, "piece", "run", "home")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
     data = F.substring("bytes", F.col("start") - F.col("piece") + 1, F.col("end") - F.col("start") + length - 1)
-    cut = pieces.withColumnRenamed("start", "piece").join(merged, [*_TEXT, "piece"])
-    return cut.select(*_TEXT, "start", "end", "home", data.alias("bytes"), F.monotonically_increasing_id().alias("serial"))
+    cut = pieces.withColumnRenamed("start", "piece").join(_beside_texts(merged), [*_TEXT, "piece"])
+    cut = cut.select(*_TEXT, "start", "end", "home", data.alias("bytes"))
+    travelling = materialize(cut.withColumn("serial", F.monotonically_increasing_id()))
+    discard(anchored)
+    return travelling
 
 
 def _search_homes(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
