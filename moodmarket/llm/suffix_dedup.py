@@ -35,7 +35,8 @@ _ANCHOR_BYTES = 32
 # Small homes share a suffix array up to this size. Larger arrays only fit the processor's caches worse.
 _WORKING_BYTES = 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_POSITION_BITS = np.uint64(20)
+# The low bits of a hash make way for its position, which decides ties.
+_POSITION = np.uint64(2**20 - 1)
 
 # Rows are told apart by id and text, since ids may be null or repeated. Rows equal in both lose the same bytes.
 _TEXT = ["id_key", "text_key"]
@@ -73,7 +74,7 @@ def _cut(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         raise ValueError(f"the length must be from 1 to {min(shard_bytes // 4, _WORKING_BYTES)}, not {length}")
     keys = F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id_key"), F.xxhash64("text").alias("text_key")
     repeated = _repeated_windows(_pieces(docs.select(*keys, "text"), length, shard_bytes), length, shard_bytes)
-    per_text = repeated.groupBy(_TEXT).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("windows"))
+    per_text = repeated.groupBy(_TEXT).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("windows"))
     joined = docs.select(whole_row(), *keys).join(_beside_texts(per_text), _TEXT, "left")
     returns = "n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary, mended string"
     cut = text_function(partial(_cut_texts, length=length), returns)("row.text", "windows")
@@ -131,7 +132,8 @@ def _send_home(pieces: DataFrame, length: int, anchor_bytes: int, stretch: int)
     )
     data = F.substring("bytes", F.col("start") - F.col("piece") + 1, F.col("end") - F.col("start") + length - 1)
     cut = pieces.withColumnRenamed("start", "piece").join(_beside_texts(merged), [*_TEXT, "piece"])
-    cut = cut.select(*_TEXT, "start", "end", "home", data.alias("bytes"))
+    # Repeated rows may have passed on pieces of different lengths, so that a run lies beyond the end of one.
+    cut = cut.select(*_TEXT, "start", "end", "home", data.alias("bytes")).where(F.length("bytes") >= length)
     travelling = materialize(cut.withColumn("serial", F.monotonically_increasing_id()))
     discard(anchored)
     return travelling
@@ -155,13 +157,14 @@ def _anchor_windows(batches: Iterator[pa.RecordBatch], length: int, anchor_bytes
         data, sizes, found = batch["bytes"], byte_lengths(batch["bytes"]), []
         for rows in slices(sizes, _WORKING_BYTES):
             text = np.frombuffer(b"".join(data[rows].to_pylist()), np.uint8).astype(np.uint64)
-            hashes = sliding(text, anchor_bytes, _combine_hashes) * _MIX >> _POSITION_BITS << _POSITION_BITS
-            least = sliding(hashes | np.arange(len(hashes), dtype=np.uint64), length - anchor_bytes + 1, np.minimum)
+            hashes = sliding(text, anchor_bytes, _combine_hashes) * _MIX
+            placed = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
+            least = sliding(placed, length - anchor_bytes + 1, np.minimum)
             offsets = offsets_of(sizes[rows])
             cuts = np.union1d(run_offsets(least), offsets[:-1])
             owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
             starts, ends = cuts[:-1] - offsets[owners], cuts[1:] - offsets[owners]
-            found.append([owners + rows.start, starts, ends, (least[cuts[:-1]] >> _POSITION_BITS).view(np.int64)])
+            found.append([owners + rows.start, starts, ends, hashes[least[cuts[:-1]] & _POSITION].view(np.int64)])
         owners, starts, ends, anchors = np.hstack(found)
         ends = np.minimum(ends, sizes[owners] - length + 1)
         runs = _window_rows(batch, owners, starts, ends)
@@ -176,8 +179,8 @@ def _combine_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _search_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "part"):
         parts = run_offsets(batch["part"].to_numpy())
-        shards = slices(sums(byte_lengths(batch["bytes"]), parts), _WORKING_BYTES)
-        yield from (_search_shard(batch[parts[shard.start] : parts[shard.stop]], length) for shard in shards)
+        for shard in slices(sums(byte_lengths(batch["bytes"]), parts), _WORKING_BYTES):
+            yield _search_shard(batch[parts[shard.start] : parts[shard.stop]], length)
 
 
 def _search_shard(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -195,19 +198,21 @@ def _search_shard(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     repeated = like_previous | np.repeat(np.bincount(number) > 1, sizes + 1)
     repeated[suffixes[:-1][like_previous[suffixes[1:]]]] = True
 
+    # Every copy of a piece gets its runs of repeated windows.
     starts, ends = true_runs(repeated & is_window)
     first_run = np.searchsorted(starts, offsets)
     n_runs = np.diff(first_run)[number]
     rows, runs = np.repeat(np.arange(len(pieces)), n_runs), ranges(first_run[number], n_runs)
     found = _window_rows(pieces, rows, starts[runs] - offsets[number[rows]], ends[runs] - offsets[number[rows]])
+    found["bytes"] = pa.nulls(len(rows), pa.binary())
 
+    # Another part of a divided home may hold the same windows, so the first of each kind is passed on.
     a_row = np.unique(number, return_index=True)[1]
     divided = pieces["divided"].to_numpy(zero_copy_only=False)[a_row]
     starts, ends = true_runs(is_window & ~like_previous & np.repeat(divided, sizes + 1))
     owners = np.searchsorted(offsets, starts, "right") - 1
     passed_on = _window_rows(pieces, a_row[owners], starts - offsets[owners], ends - offsets[owners])
     passed_on["bytes"] = pa.array([data[a : b + length - 1] for a, b in zip(starts, ends, strict=True)], pa.binary())
-    found["bytes"] = pa.nulls(len(rows), pa.binary())
     return pa.concat_batches([pa.record_batch(found), pa.record_batch(passed_on)])
 
 
