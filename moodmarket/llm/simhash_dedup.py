@@ -52,10 +52,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     The smallest `doc_id` stays, null last. A hash of the text decides between rows with one id, and the other columns
     between rows with one id and text.
     """
-    leaders = _groups(_sign(docs, shingle_words), radius, TILE_ROWS).where("identity = leader").select("identity")
-    copies = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
-    once = docs.select(_identity(), whole_row()).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return once.join(leaders, "identity", "left_semi").select("row.*")
+    # As plain columns, the key lets the window and the join share one shuffle of the texts.
+    key = {"named": "identity.doc_id IS NOT NULL", "id": "coalesce(identity.doc_id, 0)", "digest": "identity.text"}
+    columns = [f"{value} AS {name}" for name, value in key.items()]
+    leaders = _groups(_sign(docs, shingle_words), radius, TILE_ROWS).where("identity = leader").selectExpr(*columns)
+    rows = docs.select(_identity(), whole_row()).selectExpr(*columns, "row")
+    copies = Window.partitionBy(*key).orderBy(F.to_json(F.col("row").dropFields("text")))
+    once = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return once.join(leaders, list(key), "left_semi").select("row.*")
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:

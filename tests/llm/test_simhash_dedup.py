@@ -98,3 +98,10 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     assert kept.columns == docs.columns
     ids = [-7, 5, 15, *range(100, 130), 9000, 9003, 9004, 9005, 9005, 9006, 9007, 9008, None]
     assert rows_of(kept.select("doc_id")) == list(zip(ids))
+
+
+def test_the_texts_are_shuffled_only_once(spark, rows):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = drop_near_duplicates(documents(large, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, "one for the texts and one for the leaders"
