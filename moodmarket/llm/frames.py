@@ -16,11 +16,11 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folder_made_for: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write the rows to the shared folder, where they outlive any executor, and release the shuffles behind them."""
     folder = scratch_folder(rows.sparkSession)
     with releasing_shuffles(rows.sparkSession):
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, compression=compression)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _folder_made_for[stored] = folder
     return stored

@@ -1,83 +1,95 @@
-"""An interpolated, modified Kneser-Ney n-gram model per language (Chen and Goodman, 1998), built by count joins.
+"""An interpolated, modified Kneser-Ney n-gram model per language (Chen and Goodman, 1998), kept in shards.
 
-The model is a table of n-grams and their weights, such that a text's log-probability is the plain sum of the weights
-of all n-grams in it, of all orders, plus that of an unknown word for each word. An n-gram has up to two weights: how
-much more likely it makes its last word than backing off would, and the log of the share that it leaves to backing off
-when it is the next word's context. So scoring is one join and one sum.
+Most n-grams occur once, so a text takes far less room than its counts. The model therefore keeps the text, and a shard
+adds up its own counts when it is used. Training finds what no shard can know alone: the discounts, the counts of single
+words, and those of the word pairs and contexts that span several tiles.
 
-Words are runs of anything but ASCII white space, as written. They are known by a 64-bit hash that is seeded by the
-language, which keeps the languages' models apart in one table.
+Words are runs of anything but ASCII white space, as written, and are known by a 64-bit hash.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from moodmarket.functions.literals import constant_table
-from moodmarket.llm.arrays import offsets_of, ranges
-from moodmarket.llm.batches import lists_of, struct_of, text_function
 from moodmarket.llm.frames import discard, materialize
-from moodmarket.llm.words import distinct_values, split_words
+from moodmarket.llm.ngram_shards import (
+    MAX_LANGUAGES,
+    SHARD_NGRAMS,
+    Sharding,
+    Wave,
+    add_up,
+    keys_of,
+    plan_shards,
+    sorted_groups,
+)
 from moodmarket.operators.bounded import collect_bounded
 
-MAX_LANGUAGES = 10_000
-
 # The discounts of n-grams seen once, twice and more often, where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# No word holds a space, so none can be taken for these marks.
-_BEGIN, _END = xxh64_intdigest(b" begin"), xxh64_intdigest(b" end")
-_SHARDS = 4
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+# A key's `count` as an n-gram, or else its `total` as a context and how many words follow it once, twice and more.
+SHARED_COUNTS = pa.schema(dict.fromkeys(["key", "count", "total", "once", "twice", "more"], pa.int64()))
+
+_WAVES = 3
+# A tally says that `n` n-grams were each seen so many `times`, for a `count` in all. From this on, times are all alike.
+_OFTEN = 5
+_TALLY = ["language", "key", "times", "n", "count"]
+# The range of the shards that need a count.
+_READERS = ["first", "last", "step"]
+# A shard reports the tallies of each order and its share of each word's count. A tile reports its pivot, and its share
+# of each pair's count and of each context's tallies.
+_ORDER, _WORD, _PIVOT, _PAIR, _CONTEXT = range(5)
+_REPORT = ["kind", *_TALLY, *_READERS, "pivot", "word"]
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """A language's `discounts` by length and count, the `total` of its word counts, and an `unknown` word's chance."""
+
+    discounts: np.ndarray
+    total: int
+    unknown: float
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`weights` has rows of an n-gram's `key`, a `weight`, and its `uses` in training. `unknown` is per language."""
+    """The trusted `texts`, the `SHARED_COUNTS` that each `shard` needs, and the `smoothing` of each language."""
 
-    order: int
-    weights: DataFrame
-    unknown: dict[int, float]
+    texts: DataFrame
+    sharding: Sharding
+    shared: DataFrame
+    smoothing: dict[int, Smoothing]
 
 
-def train_kneser_ney(trusted: DataFrame, order: int = 3) -> NgramModel:
-    """Count all n-grams of the rows' `text`, per `lang`, and prune none.
+def train_kneser_ney(trusted: DataFrame, order: int = 3, shard_ngrams: int = SHARD_NGRAMS) -> NgramModel:
+    """Count all n-grams of the rows' `text`, per `lang`, and prune none. The model rereads the rows, so store them.
 
     A document is one sequence, with `order - 1` begin marks before it and an end mark after it. All words unseen in
     training are one unknown word. A null language is a language, a null text an empty one, and repeated rows count
-    each time.
+    each time. An empty table gives a model of no language. `shard_ngrams` bounds a task's memory, not the result.
     """
     if order < 2:
         raise ValueError(f"the order must be at least 2, not {order}")
-    words = [f"word{place}" for place in range(order)]
-    fields = ", ".join(f"{word}: bigint" for word in words)
-    ngrams = text_function(partial(_ngrams, names=words), f"array<struct<{fields}>>")("text", "language")
-    listed = trusted.select("text", language_seed().alias("language")).select("language", ngrams.alias("ngrams"))
-    occurrences = listed.select("language", F.inline("ngrams"), F.lit(1).alias("uses"))
-    # The highest order counts occurrences. Each lower one counts the distinct words seen to the left of an n-gram.
-    counts = []
-    for first in range(order):
-        grouped = (counts[-1] if counts else occurrences).groupBy("language", *words[first:])
-        counts.append(materialize(grouped.agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))))
-
-    parts, lower, unknown = [], None, {}
-    for first in reversed(range(order)):
-        grams, contexts = _interpolate(counts[first], words[first:], lower, is_highest=first == 0)
-        discard(counts[first])
-        parts.append(grams.select("key", "weight", "uses"))
-        if lower is None:
-            shares = contexts.select("context", F.log(F.col("backoff") / (F.col("followers") + 1)))
-            unknown = dict(collect_bounded(shares, MAX_LANGUAGES, "languages"))
-        else:
-            parts.append(contexts.select("context", F.log("backoff").cast("float"), "context_uses"))
-        lower = grams
-    return NgramModel(order, reduce(DataFrame.union, parts), unknown)
+    texts = model_input(trusted)
+    sharding = plan_shards(texts, order, shard_ngrams)
+
+    def report(wave: int) -> DataFrame:
+        by_shard = sharding.counts(texts, Wave(wave, _WAVES)).repartition("shard").sortWithinPartitions("shard")
+        columns = ", ".join(f"{name} bigint" for name in _REPORT)
+        return materialize(by_shard.mapInArrow(partial(_report_shards, sharding=sharding), columns))
+
+    reports = [report(wave) for wave in range(_WAVES)]
+    model = NgramModel(texts, sharding, *_combine(reduce(DataFrame.union, reports), order))
+    for stored in reports:
+        discard(stored)
+    return model
 
 
 def language_seed() -> Column:
@@ -85,95 +97,152 @@ def language_seed() -> Column:
     return F.xxhash64(F.isnull("lang"), "lang")
 
 
-def scored_keys(texts: pa.Array, seeds: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 1 up, the keys of the n-grams whose weights the texts collect, and their number per text."""
-    words, offsets = _marked_words(texts, seeds, order)
-    keys = np.zeros_like(words)
-    for length in range(1, order + 1):
-        before = np.roll(keys, 1)
-        keys = (before << np.uint64(1) | before >> np.uint64(63)) ^ words
-        # Those that end in the last begin mark are the first word's contexts.
-        skipped = order - 1 - (length < order)
-        counts = np.diff(offsets) - skipped
-        yield keys[ranges(offsets[:-1] + skipped, counts)].view(np.int64), counts
+def model_input(docs: DataFrame, text_key: Column | int = 0) -> DataFrame:
+    """The documents as `Sharding` takes them."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return docs.select(language_seed(), F.lit(text_key).cast("bigint"), text).toDF("language", "text_key", "text")
+
+
+class ShardModel:
+    """The model as far as one shard's n-grams need it, from the shard's own records and its `SHARED_COUNTS`."""
+
+    def __init__(self, records: np.ndarray, shared: pa.Table, smoothing: Smoothing) -> None:
+        shared_counts = np.column_stack(shared.select(["key", "count"]).drop_null().columns)
+        shared_contexts = np.column_stack(shared.drop_columns("count").drop_null().columns)
+        self.smoothing, self.discounted, self.contexts = smoothing, {}, {}
+        for length, (grams, counts) in _count_orders(records).items():
+            discounts = smoothing.discounts[length]
+            keys, whole = np.vstack([shared_counts, np.column_stack([keys_of(grams), counts])]).T
+            self.discounted[length] = _Lookup(keys, whole - discounts[np.minimum(whole, 3)], 0)
+            if length > 1:
+                places, keys = pd.factorize(keys_of(grams[:, :-1]))
+                own = [np.bincount(places, counts), np.bincount(places, discounts[np.minimum(counts, 3)])]
+                others = [shared_contexts[:, 1], shared_contexts[:, 2:] @ discounts[1:]]
+                values = np.vstack([np.column_stack(others), np.column_stack(own)])
+                self.contexts[length] = _Lookup(np.append(shared_contexts[:, 0], keys), values, (1, 1))
+
+    def log_shares(self, grams: np.ndarray) -> np.ndarray:
+        """For each n-gram a number, such that those of a whole text add up to its log-probability.
+
+        A shard knows a last word's own probability only if some n-gram of its own ends in that word. Otherwise that is
+        a mere factor. So it is divided out here, and the next n-gram, whose pivot the word is, puts it back.
+        """
+        probability = alone = self._alone(grams[:, -1:])
+        for length in sorted(self.contexts):
+            total, spared = self.contexts[length][grams[:, -length:-1]].T
+            probability = (self.discounted[length][grams[:, -length:]] + spared * probability) / total
+        return np.log(probability / alone * self._alone(grams[:, -2:-1]))
+
+    def _alone(self, words: np.ndarray) -> np.ndarray:
+        return self.discounted[1][words] / self.smoothing.total + self.smoothing.unknown
+
+
+class _Lookup:
+    """Values by the keys of n-grams. Of several for one key, the first counts."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float | tuple) -> None:
+        first = ~pd.Index(keys).duplicated()
+        self.keys, self.values = pd.Index(keys[first]), np.concatenate([values[first], [default]])
+
+    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
+        return self.values.take(self.keys.get_indexer(keys_of(grams)), axis=0)
+
+
+def total_counts(sharding: Sharding, parts: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """One record for each n-gram in some rows of `Sharding.counts`."""
+    nothing = np.empty((0, sharding.order + 1), np.int64)
+    return reduce(lambda held, rows: add_up(np.vstack([held, sharding.records(rows)])), parts, nothing)
+
+
+def _count_orders(records: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The n-grams and counts of each length. Below the longest, they count the distinct words seen to their left."""
+    orders = {records.shape[1] - 1: (records[:, :-1], records[:, -1])}
+    for length in reversed(range(1, records.shape[1] - 1)):
+        records = add_up(np.column_stack([records[:, 1:-1], np.ones(len(records), np.int64)]))
+        orders[length] = records[:, :-1], records[:, -1]
+    return orders
+
+
+def _report_shards(batches: Iterator[pa.RecordBatch], sharding: Sharding) -> Iterator[pa.RecordBatch]:
+    for (language, shard), parts in sorted_groups(batches, "language", "shard"):
+        orders, tile = _count_orders(total_counts(sharding, parts)), sharding.layouts.value[language].tile(shard)
+        (pairs, pair_counts), rows, itself = orders[2], partial(_report_rows, language), range(shard, shard + 1)
+        for length in range(3, sharding.order + 1):
+            grams, counts = orders[length]
+            yield rows(_ORDER, itself, **_tallies(length, counts))
+            if tile:
+                yield rows(_CONTEXT, tile.row, **_tallies(keys_of(grams[:, :-1]), counts))
+        if tile:
+            yield rows(_PIVOT, tile.grid, key=pairs[:1, 0])
+            yield rows(_PAIR, tile.column, key=keys_of(pairs), count=pair_counts, pivot=pairs[:, 0], word=pairs[:, 1])
+        else:
+            words, counts = add_up(np.column_stack([pairs.ravel(), np.tile([0, 1], len(pairs))])).T
+            yield rows(_WORD, itself, key=words, count=counts)
+            yield rows(_ORDER, itself, **_tallies(2, pair_counts))
 
 
-def _key(words: Sequence[str]) -> Column:
-    """An n-gram's key, as in `scored_keys`: that of its context rotated by one bit, XOR its last word."""
-    return F.expr(reduce(lambda key, word: f"((shiftleft({key}, 1) | shiftrightunsigned({key}, 63)) ^ {word})", words))
+def _report_rows(language: int, kind: int, readers: range, **columns: np.ndarray) -> pa.RecordBatch:
+    values = dict(columns, language=language, kind=kind, first=readers[0], last=readers[-1], step=readers.step)
+    return pa.record_batch({name: np.full(len(columns["key"]), values.get(name, 0), np.int64) for name in _REPORT})
 
 
-def _interpolate(
-    counts: DataFrame, words: list[str], lower: DataFrame | None, is_highest: bool
-) -> tuple[DataFrame, DataFrame]:
-    """For one order: each n-gram's `weight` and, for the next order, `probability`; and each context's `backoff`.
+def _tallies(keys: np.ndarray | int, counts: np.ndarray) -> dict[str, np.ndarray]:
+    alike = [np.broadcast_to(keys, len(counts)), np.minimum(counts, _OFTEN)]
+    key, times, count = add_up(np.column_stack([*alike, counts])).T
+    return dict(key=key, times=times, count=count, n=add_up(np.column_stack([*alike, np.ones_like(counts)]))[:, -1])
 
-    An n-gram shares its last word but one with its context and, from three words on, with its suffix. So the counts are
-    sharded by that word and joined shard after shard, which takes a fraction of the shuffle space. Both sides hold
-    distinct n-grams only, and adaptive execution splits a partition that a common word still makes too large.
-    """
-    grams = counts.join(F.broadcast(_discounts(counts)), "language").select(
-        _key(words).alias("key"),
-        (F.col("language") if lower is None else _key(words[:-1])).alias("context"),
-        _key(words[1:] or words).alias("suffix"),
-        F.pmod(words[-2:][0], F.lit(_SHARDS)).alias("shard"),
-        F.element_at("discounts", F.least("count", F.lit(3)).cast("int")).alias("discount"),
-        "count",
-        "uses",
-    )
-    contexts = grams.groupBy("context").agg(
-        F.min("shard").alias("shard"),
+
+def _combine(reports: DataFrame, order: int) -> tuple[DataFrame, dict[int, Smoothing]]:
+    """Sum the shards' reports, and address each sum to the shards that need it. A key has one row per shard at most."""
+
+    def reported(*kinds: int) -> DataFrame:
+        return reports.where(F.col("kind").isin(*kinds))
+
+    def tallied(grams: DataFrame, key: Column) -> DataFrame:
+        return grams.select("language", key, F.least("count", F.lit(_OFTEN)), F.lit(1), "count").toDF(*_TALLY)
+
+    gram, count = ["language", "key"], F.sum("count").alias("count")
+    pivots = reported(_PIVOT).distinct()
+    pairs = materialize(reported(_PAIR).groupBy(*gram, *_READERS, "pivot", "word").agg(count))
+    shares = reported(_WORD).union(pivots).select(*gram, *_READERS, "count")
+    shares = shares.union(pairs.select("language", "word", *_READERS, F.lit(1)))
+    words = materialize(shares.groupBy(gram).agg(count))
+
+    followers = {"once": "times = 1", "twice": "times = 2", "more": "times > 2"}
+    contexts = reported(_CONTEXT, _PIVOT).unionByName(tallied(pairs, F.col("pivot")), allowMissingColumns=True)
+    contexts = contexts.groupBy(gram).agg(
         F.sum("count").alias("total"),
-        (F.sum("discount") / F.sum("count")).alias("backoff"),
-        F.count("*").alias("followers"),
-        F.sum("uses").alias("context_uses"),
+        *(F.expr(f"sum(if({test}, n, 0)) AS {name}") for name, test in followers.items()),
+        *(F.max(name).alias(name) for name in _READERS),
     )
-    contexts = materialize(contexts)
-    own, backed_off = (F.col("count") - F.col("discount")) / F.col("total"), F.col("backoff") * F.col("below")
-    measures = [F.log1p(own / backed_off).cast("float").alias("weight")]
-    if not is_highest:
-        measures += [F.col("shard"), (own + backed_off).alias("probability")]
-
-    def joined(chosen: Column) -> DataFrame:
-        rows = grams.where(chosen).join(contexts.where(chosen).drop("shard").hint("shuffle_hash"), "context")
-        if lower is None:
-            rows = rows.withColumn("below", 1 / (F.col("followers") + 1))
-        else:
-            shorter = (lower.where(chosen) if len(words) > 2 else lower).select("key", "probability")
-            rows = rows.join(shorter.toDF("suffix", "below").hint("shuffle_hash"), "suffix")
-        return materialize(rows.select("key", "uses", *measures))
-
-    shards = [F.lit(True)] if lower is None else [F.col("shard") == shard for shard in range(_SHARDS)]
-    return reduce(DataFrame.union, map(joined, shards)), contexts
-
-
-def _discounts(counts: DataFrame) -> DataFrame:
-    """Per language, the three discounts that the numbers of n-grams counted one to four times suggest."""
-    n = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
-    y = F.try_divide(n[1], n[1] + 2 * n[2])
-    estimates = [times - (times + 1) * y * F.try_divide(n[times + 1], n[times]) for times in (1, 2, 3)]
-    usable = (estimates[0] > 0) & (estimates[1] > 0) & (estimates[2] > 0)
-    discounts = F.when(usable, F.array(estimates)).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
-    by_language = collect_bounded(counts.groupBy("language").agg(discounts), MAX_LANGUAGES, "languages")
-    return constant_table(counts.sparkSession, by_language, "language bigint, discounts array<double>")
-
-
-def _marked_words(texts: pa.Array, seeds: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's marks and words, and their offsets."""
-    words, word_offsets = split_words(texts)
-    distinct, numbers = distinct_values(words)
-    hashes = np.fromiter(map(xxh64_intdigest, distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
-    n_words = np.diff(word_offsets)
-    offsets = offsets_of(n_words + order)
-    marked = np.full(offsets[-1], _BEGIN, np.uint64)
-    marked[ranges(offsets[:-1] + order - 1, n_words)] = hashes[numbers]
-    marked[offsets[1:] - 1] = _END
-    return (marked ^ np.repeat(seeds.to_numpy().view(np.uint64), n_words + order)) * _MIX, offsets
-
-
-def _ngrams(texts: pa.Array, seeds: pa.Array, names: list[str]) -> pa.ListArray:
-    words, offsets = _marked_words(texts, seeds, len(names))
-    counts = np.diff(offsets) - len(names) + 1
-    starts = ranges(offsets[:-1], counts)
-    columns = {name: words[starts + place].view(np.int64) for place, name in enumerate(names)}
-    return lists_of(struct_of(**columns), offsets_of(counts))
+    counts = shares.drop("count").join(words.hint("merge"), gram).unionByName(pairs.drop("pivot", "word"))
+    shared, reader = counts.unionByName(contexts, allowMissingColumns=True), F.explode(F.sequence(*_READERS))
+    shared = materialize(shared.select("language", reader.alias("shard"), *SHARED_COUNTS.names))
+
+    tallies = reported(_ORDER).select(_TALLY).union(tallied(pairs, F.lit(2))).union(tallied(words, F.lit(1)))
+    smoothing = _smoothing(tallies, order)
+    discard(pairs)
+    discard(words)
+    return shared, smoothing
+
+
+def _smoothing(tallies: DataFrame, order: int) -> dict[int, Smoothing]:
+    """From tallies whose key is the length of their n-grams."""
+    summed = tallies.groupBy("language", "key", "times").sum("n", "count")
+    by_language, smoothing = defaultdict(partial(np.zeros, (2, order + 1, _OFTEN + 1))), {}
+    for language, length, times, *sums in collect_bounded(summed, MAX_LANGUAGES * order * _OFTEN, "tallies"):
+        by_language[language][:, length, times] = sums
+    for language, (n, counts) in by_language.items():
+        discounts, total = np.array([(0, *_discounts(row)) for row in n]), int(counts[1].sum())
+        spared = n[1] @ discounts[1, np.minimum(np.arange(_OFTEN + 1), 3)]
+        smoothing[language] = Smoothing(discounts, total, spared / total / (n[1].sum() + 1))
+    return smoothing
+
+
+def _discounts(n: np.ndarray) -> tuple[float, ...]:
+    """The three discounts that the numbers of n-grams counted one to four times suggest."""
+    if not n[1:4].all():
+        return FALLBACK_DISCOUNTS
+    y = n[1] / (n[1] + 2 * n[2])
+    estimates = tuple(times - (times + 1) * y * n[times + 1] / n[times] for times in (1, 2, 3))
+    return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS

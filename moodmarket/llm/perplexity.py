@@ -1,49 +1,60 @@
 """A quality classifier: how surprising is a document to an n-gram model of trusted text in its language?
 
-A document's n-grams are joined to the model's weights, shard by shard, and summed. Two bounded broadcasts keep this
-join small and even. The model's most used n-grams, which would be its hot keys, are summed where the text lies. And a
-Bloom filter holds back n-grams that the model lacks, which would add nothing. Neither changes a result.
+The documents' n-grams are joined to the model's counts shard by shard, and what each contributes is summed per
+document. A task holds one shard's counts while the n-grams stream past. A shard that gets many of them, as that of a
+passage in a third of all documents would, is copied, and the documents are divided among its copies.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmarket.llm.arrays import offsets_of, owners_of
-from moodmarket.llm.batches import lists_of, share, struct_of, text_function
-from moodmarket.llm.frames import join_groups, materialize, releasing_shuffles, uniform
-from moodmarket.llm.kneser_ney import NgramModel, language_seed, scored_keys
-
-MAX_TRUSTED_DOCUMENTS = 10_000
-HOT_NGRAMS = 1 << 20
-
-# The Bloom filter sets four bits of one 64-bit cell per key, and has a cell for every eight weights, up to 64 MB.
-_FILTER_SHIFTS = (0, 6, 12, 18)
-_WEIGHTS_PER_CELL = 8
-_MAX_CELLS = 1 << 23
+from moodmarket.llm.arrays import run_offsets, sums
+from moodmarket.llm.batches import SLICE_BYTES, byte_lengths, slices, text_function
+from moodmarket.llm.frames import join_groups, materialize, uniform
+from moodmarket.llm.kneser_ney import (
+    SHARED_COUNTS,
+    NgramModel,
+    ShardModel,
+    Smoothing,
+    language_seed,
+    model_input,
+    total_counts,
+)
+from moodmarket.llm.ngram_shards import Sharding, Wave, sorted_groups
+from moodmarket.llm.words import hash_words
+
+# The texts are joined to their labels in this many parts, each of which frees its shuffle space for the next.
+_LABEL_JOINS = 4
+# One copy of a shard scores up to this many times as many n-grams as a shard holds.
+_LOAD_PER_COPY = 8
+# What a row of the join carries, in the order in which a task needs it.
+_SHARED, _COUNTS, _OCCURRENCES = range(3)
 # Quantiles are read from a histogram of all documents with this many bins per unit of log-perplexity.
 _BINS_PER_NAT = 10_000
 
 
-def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int | None = MAX_TRUSTED_DOCUMENTS) -> DataFrame:
-    """The `lang` and `text` to train on: distinct texts that `labels` rates as of good `quality` and not as `toxic`.
+def trusted_texts(docs: DataFrame, labels: DataFrame, max_documents: int | None = None) -> DataFrame:
+    """The `lang` and `text` to train on, stored: all distinct texts that `labels` rates good in `quality`, not `toxic`.
 
-    `max_documents` bounds this labelled sample, and None lifts the bound. The sample is drawn by the texts' hashes,
-    in equal parts from all languages as far as they reach.
+    For a smaller model, `max_documents` of them are drawn by their hashes, in equal parts from all languages as far as
+    these reach. Null and empty texts are left out, and so are rows without an id.
     """
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
     texts = docs.select("doc_id", "lang", "text", language_seed().alias("language"), uniform("text").alias("draw"))
-    trusted = texts.where("text != ''").join(good, "doc_id", "left_semi")
+    trusted = texts.where("text != ''").join(good.hint("shuffle_hash"), "doc_id", "left_semi")
     if max_documents is not None:
         distinct = materialize(trusted.groupBy("language", "draw").agg(F.min("doc_id").alias("doc_id")))
         sized = join_groups(distinct, materialize(distinct.groupBy("language").count()), "language", "count")
         drawn = sized.orderBy(F.col("draw") * F.col("count"), "doc_id").limit(max_documents)
-        trusted = texts.join(F.broadcast(drawn), ["doc_id", "language", "draw"], "left_semi")
-    return trusted.select("lang", "text").distinct()
+        trusted = texts.join(F.broadcast(materialize(drawn)), ["doc_id", "language", "draw"], "left_semi")
+    parts = (trusted.where(F.floor(F.col("draw") * _LABEL_JOINS) == part) for part in range(_LABEL_JOINS))
+    return reduce(DataFrame.union, (materialize(part.select("lang", "text").distinct(), "zstd") for part in parts))
 
 
 def classify_by_perplexity(docs: DataFrame, model: NgramModel, keep_share: float = 0.9) -> DataFrame:
@@ -69,67 +80,65 @@ def classify_by_perplexity(docs: DataFrame, model: NgramModel, keep_share: float
     return judged.select("doc_id", "lang", "n_words", "perplexity", "percentile", threshold, kept)
 
 
-def score_perplexity(docs: DataFrame, model: NgramModel, shards: int = 8, hot_ngrams: int = HOT_NGRAMS) -> DataFrame:
+def score_perplexity(docs: DataFrame, model: NgramModel, waves: int = 8) -> DataFrame:
     """Per input row: `doc_id`, `lang`, `n_words`, and the `perplexity` of its words and its end mark.
 
     The perplexity is null for a null or wordless text, and for a language that the model lacks; a null language is a
     language. Texts are scored whole, each row on its own whatever its id, and an empty table gives an empty result.
-    The `shards` are joined one after the other, so that only one of them takes up shuffle space at a time.
+    The shards are joined in `waves`: more of them take less shuffle space, but each reads the texts again.
     """
-    screen = share(docs.sparkSession, _Screen(model, hot_ngrams))
-    returns = "n_words bigint, known double, keys array<bigint>"
-    scan = text_function(lambda texts, seeds: screen.value.scan(texts, seeds), returns)
-    scanned = docs.select("doc_id", "lang", scan("text", language_seed()).alias("scan"))
-    scanned = materialize(scanned.select("doc_id", "lang", "scan.*", F.monotonically_increasing_id().alias("serial")))
-    screen.destroy()
-
-    def joined_sums(shard: int) -> DataFrame:
-        in_shard = F.pmod("key", F.lit(shards)) == shard
-        asked = scanned.select("serial", F.explode("keys").alias("key")).where(in_shard)
-        weights = model.weights.where(in_shard).hint("shuffle_hash")
-        return materialize(asked.join(weights, "key").groupBy("serial").agg(total))
-
-    total = F.sum("weight").alias("weight")
-    joined = reduce(DataFrame.union, map(joined_sums, range(shards))).groupBy("serial").agg(total)
-    log_probability = F.col("known") + F.coalesce("weight", F.lit(0.0))
-    perplexity = F.when(F.col("n_words") > 0, F.exp(-log_probability / (F.col("n_words") + 1)))
-    return scanned.join(joined, "serial", "left").select("doc_id", "lang", "n_words", perplexity.alias("perplexity"))
-
-
-class _Screen:
-    """The part of a model that every task holds: its hot n-grams, and a Bloom filter of all."""
-
-    def __init__(self, model: NgramModel, hot_ngrams: int) -> None:
-        self.order, self.unknown = model.order, model.unknown
-        # Uses are compared on a logarithmic scale, on which they have at most a few thousand values.
-        uses = F.ceil(32 * F.log2("uses")) + 1
-        by_uses = model.weights.groupBy(uses.alias("uses")).count().toPandas().sort_values("uses", ascending=False)
-        too_cold = by_uses["uses"][by_uses["count"].cumsum() > hot_ngrams].to_numpy().max(initial=0)
-        hot = model.weights.where(uses > int(too_cold)).groupBy("key").agg(F.sum("weight").cast("float")).toArrow()
-        # The weight after the last is for n-grams that are not hot.
-        self.hot, self.hot_weights = pd.Index(hot[0].to_numpy()), np.append(hot[1], np.float32(0))
-
-        self.cells = np.zeros(min(by_uses["count"].sum() // _WEIGHTS_PER_CELL + 1, _MAX_CELLS), np.int64)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-        cell = F.pmod(F.shiftright("key", 24), F.lit(len(self.cells))).cast("int")
-        with releasing_shuffles(model.weights.sparkSession):
-            filled = model.weights.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow()
-        self.cells[filled[0].to_numpy()] = filled[1].to_numpy()
-
-    def scan(self, texts: pa.Array, seeds: pa.Array) -> pa.StructArray:
-        """Per text: its `n_words`, the part of its log-probability that is `known` here, and the `keys` to look up."""
-        known, asked, askers = np.zeros(len(texts)), [], []
-        for keys, counts in scored_keys(texts, seeds, self.order):
-            bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS))
-            present = np.flatnonzero(self.cells[(keys >> 24) % len(self.cells)] & bits == bits)
-            keys, owners = keys[present], owners_of(counts)[present]
-            places = self.hot.get_indexer(keys)
-            known += np.bincount(owners, self.hot_weights[places], len(texts))
-            asked.append(keys[places < 0])
-            askers.append(owners[places < 0])
-        # The highest order has one n-gram for each word, and one for the end mark.
-        known += counts * np.array([self.unknown.get(seed, np.nan) for seed in seeds.to_pylist()])
-        asked, askers = np.concatenate(asked), np.concatenate(askers)
-        n_asked = np.bincount(askers, minlength=len(texts))
-        by_text = lists_of(asked[np.argsort(askers, kind="stable")], offsets_of(n_asked))
-        return struct_of(n_words=counts - 1, known=pa.array(known, from_pandas=True), keys=by_text)
+    text_key, sharding = F.xxhash64("doc_id", language_seed(), "text"), model.sharding
+    texts = model_input(docs, text_key)
+    copies, copies_by_shard = _copies(texts, sharding)
+    totals = F.sum("log_probability").alias("log_probability"), F.sum("n_scored").alias("n_scored")
+
+    def scores(wave: Wave) -> DataFrame:
+        shared = model.shared.where(F.col("shard") % wave.of == wave.number).withColumn("role", F.lit(_SHARED))
+        counts = sharding.counts(model.texts, wave).withColumn("role", F.lit(_COUNTS))
+        known = counts.unionByName(shared, allowMissingColumns=True).join(F.broadcast(copies), "shard")
+        known = known.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
+        asked = sharding.occurrences(texts, wave, copies_by_shard).withColumn("role", F.lit(_OCCURRENCES))
+        joined = known.unionByName(asked, allowMissingColumns=True).repartition("shard", "copy")
+        scored = joined.sortWithinPartitions("shard", "copy", "role").mapInArrow(
+            partial(_score_shards, sharding=sharding, smoothing=model.smoothing),
+            "text_key bigint, log_probability double, n_scored bigint",
+        )
+        return materialize(scored.groupBy("text_key").agg(*totals))
+
+    summed = reduce(DataFrame.union, (scores(Wave(wave, waves)) for wave in range(waves))).groupBy("text_key")
+    n_words = text_function(lambda batch: pa.array(np.diff(hash_words(batch)[1])), "bigint")("text")
+    rows = docs.select("doc_id", "lang", n_words.alias("n_words"), text_key.alias("text_key"))
+    # Repeated rows share a key, and raise both sums alike.
+    perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("log_probability") / F.col("n_scored"))).alias("perplexity")
+    return rows.join(summed.agg(*totals), "text_key", "left").select("doc_id", "lang", "n_words", perplexity)
+
+
+def _copies(texts: DataFrame, sharding: Sharding) -> tuple[DataFrame, Broadcast]:
+    """The `copies` that the texts need of each `shard`, as a table and as an array. `n_shards` bounds both."""
+    needed = F.ceil(F.col("load") / (_LOAD_PER_COPY * sharding.size))
+    table = materialize(sharding.loads(texts).select("shard", needed.alias("copies")))
+    by_shard, (shards, copies) = np.ones(sharding.n_shards, np.int64), table.toArrow().columns
+    by_shard[shards.to_numpy()] = copies.to_numpy()
+    return table, texts.sparkSession.sparkContext.broadcast(by_shard)
+
+
+def _score_shards(
+    batches: Iterator[pa.RecordBatch], sharding: Sharding, smoothing: dict[int, Smoothing]
+) -> Iterator[pa.RecordBatch]:
+    for (language, _, _), rows in sorted_groups(batches, "language", "shard", "copy"):
+        shared, counts = SHARED_COUNTS.empty_table(), total_counts(sharding, [])
+        for (role,), parts in sorted_groups(rows, "role"):
+            if role == _SHARED:
+                shared = pa.Table.from_batches(parts).select(SHARED_COUNTS.names)
+            elif role == _COUNTS:
+                counts = total_counts(sharding, parts)
+            else:
+                model = ShardModel(counts, shared, smoothing[language])
+                pieces = (part[cut] for part in parts for cut in slices(byte_lengths(part["records"]), SLICE_BYTES))
+                yield from (_sum_by_text(sharding.records(piece), model) for piece in pieces)
+
+
+def _sum_by_text(records: np.ndarray, model: ShardModel) -> pa.RecordBatch:
+    text_keys, offsets = records[:, -1], run_offsets(records[:, -1])
+    summed = sums(model.log_shares(records[:, :-1]), offsets, np.float64)
+    return pa.record_batch(dict(text_key=text_keys[offsets[:-1]], log_probability=summed, n_scored=np.diff(offsets)))

@@ -13,7 +13,7 @@ from moodmarket.llm.kneser_ney import train_kneser_ney
 from moodmarket.llm.language_id import identify_languages, train_language_models
 from moodmarket.llm.licenses import scan_licenses
 from moodmarket.llm.packing import pack_documents
-from moodmarket.llm.perplexity import classify_by_perplexity, trusted_sample
+from moodmarket.llm.perplexity import classify_by_perplexity, trusted_texts
 from moodmarket.llm.quality_rules import judge_documents
 from moodmarket.llm.sharding import assign_shards
 from moodmarket.llm.simhash_dedup import near_duplicate_groups
@@ -33,9 +33,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a trigram model of well-rated text. The worst tenth of each language goes."""
+    """Each document's perplexity under a trigram model of all well-rated text. Each language's worst tenth goes."""
     docs = read_table(spark, data_dir, "documents")
-    return classify_by_perplexity(docs, train_kneser_ney(trusted_sample(docs, read_table(spark, data_dir, "labels"))))
+    return classify_by_perplexity(docs, train_kneser_ney(trusted_texts(docs, read_table(spark, data_dir, "labels"))))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from moodmarket.llm.arrays import offsets_of, ranges, sums
+from moodmarket.llm.arrays import offsets_of, ranges, sums, true_runs
 from moodmarket.llm.batches import byte_lengths, lists_of
 
 # The seed of Spark's `xxhash64`, so that SQL can reproduce a shingle's hash.
 SHINGLE_SEED = 42
 
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Shingles(NamedTuple):
     """The XXH64 and the length in bytes of every shingle. Those of text i lie from `offsets[i]` to `offsets[i + 1]`."""
@@ -32,6 +35,22 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.values.filter(filled), offsets_of(sums(filled, parts.offsets.to_numpy()))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each of the `split_words`, and their offsets. Most words are hashed where they lie."""
+    joined = b" ".join([*texts.cast(pa.binary()).to_numpy(zero_copy_only=False), b" " * 8])
+    data, eights = np.frombuffer(joined, np.uint8), np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    starts, ends = true_runs((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
+    lengths = ends - starts
+    hashes = _scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+    # A word of up to sixteen bytes is told by its length, its first eight and its last eight.
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = _scramble(hashes[longer]) ^ eights[ends[longer] - 8]
+    longest = longer[lengths[longer] > 16]
+    bounds = zip(starts[longest].tolist(), ends[longest].tolist(), strict=True)
+    hashes[longest] = np.fromiter((xxh64_intdigest(joined[start:end]) for start, end in bounds), np.uint64)
+    return _scramble(hashes).view(np.int64), np.searchsorted(starts, offsets_of(byte_lengths(texts) + 1))
+
+
 def distinct_values(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values, and each value's place among them."""
     encoded = values.dictionary_encode()
@@ -68,6 +87,13 @@ def count_characters(texts: pa.Array, *tests: Callable[[str], bool]) -> list[np.
     return [sums(_map_characters(points, test, "?"), offsets) for test in tests]
 
 
+def _scramble(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = values * _MIX
+        values ^= values >> np.uint64(32)
+    return values
+
+
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     strings = texts.to_pylist()
     points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4").astype(np.intp)

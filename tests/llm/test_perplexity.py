@@ -4,10 +4,17 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
-
-from moodmarket.llm.kneser_ney import FALLBACK_DISCOUNTS, train_kneser_ney
-from moodmarket.llm.perplexity import classify_by_perplexity, score_perplexity, trusted_sample
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from moodmarket.llm.kneser_ney import FALLBACK_DISCOUNTS, model_input, train_kneser_ney
+from moodmarket.llm.ngram_shards import Wave, plan_shards
+from moodmarket.llm.perplexity import classify_by_perplexity, score_perplexity, trusted_texts
+from moodmarket.llm.words import hash_words
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words_of
 
@@ -64,26 +71,49 @@ def trigrams(spark):
     return train_kneser_ney(with_clashing_columns(documents(spark, TRUSTED)))
 
 
-@pytest.mark.parametrize(("order", "hot_ngrams"), [(3, 0), (3, 500), (2, 1 << 20)])
-def test_perplexity_matches_the_definition(spark, trigrams, order, hot_ngrams):
-    model = trigrams if order == 3 else train_kneser_ney(documents(spark, TRUSTED), order)
+@pytest.mark.parametrize(("order", "shard_ngrams"), [(3, None), (3, 12), (2, 20), (4, 20)])
+def test_perplexity_matches_the_definition(spark, trigrams, order, shard_ngrams):
+    model = train_kneser_ney(documents(spark, TRUSTED), order, shard_ngrams) if shard_ngrams else trigrams
+    assert any(len(layout.sides) for layout in model.sharding.layouts.value.values()) == bool(shard_ngrams)
     plain = {
         lang: PlainKneserNey([row[1] for row in TRUSTED if row[2] == lang], order) for lang in ("en", "de", None, "xx")
     }
     rows = [
         *odd_rows(), *TRUSTED[-8:], *((n, chained(n), "de") for n in range(200, 210)), (1, "b a", "xx"), (2, "a", "fi")
     ]
-    scored = score_perplexity(with_clashing_columns(documents(spark, rows)), model, 2, hot_ngrams)
+    scored = score_perplexity(with_clashing_columns(documents(spark, rows)), model, waves=2)
     expected = in_order(
         (doc_id, lang, len(words_of(text)), plain[lang].perplexity(text) if lang in plain and words_of(text) else None)
         for doc_id, text, lang, *_ in rows
     )
     assert rows_of(scored) == [
-        (*row, perplexity and pytest.approx(perplexity, rel=1e-5)) for *row, perplexity in expected
+        (*row, perplexity and pytest.approx(perplexity, rel=1e-9)) for *row, perplexity in expected
     ]
     assert plain["en"].discounts[order][1:] != list(FALLBACK_DISCOUNTS)
 
 
+@settings(max_examples=200, deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from([*"ab\0é\x08\x0e \t\n\r", "a" * 7, "a" * 15])).map("".join)))
+def test_words_share_a_hash_only_if_they_are_equal(texts):
+    hashes, offsets = hash_words(pa.array(texts, pa.string()))
+    words = [word for text in texts for word in words_of(text)]
+    assert np.diff(offsets).tolist() == [len(words_of(text)) for text in texts]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+def test_a_word_that_is_half_of_the_text_and_a_text_that_is_copied_flood_no_shard(spark):
+    rows = [(n, " ".join(f"the w{n}x{place}" for place in range(100))) for n in range(100)]
+    texts = model_input(documents(spark, rows))
+    sharding = plan_shards(texts, 3, 500)
+    loads = [load for _, load in sharding.loads(texts).collect()]
+    assert sum(loads) == 100 * 201 and max(loads) < 700
+
+    copied = model_input(documents(spark, [(n, "one and the same") for n in range(2000)]), F.xxhash64("doc_id"))
+    dealt = sharding.occurrences(copied, Wave(0, 1), spark.sparkContext.broadcast(np.full(sharding.n_shards, 10)))
+    loads = [load for *_, load in dealt.groupBy("shard", "copy").agg(F.sum(F.length("records")) / 32).collect()]
+    assert sum(loads) == 2000 * 5 and max(loads) < 700
+
+
 def test_the_definition_is_a_distribution():
     plain = PlainKneserNey(map(chained, range(50)), 3)
     assert sum(plain.probability(("w0", "w1", word)) for word in [*plain.followers[()], "new"]) == pytest.approx(1)
@@ -100,9 +130,9 @@ def test_each_language_loses_its_own_worst_tenth(spark, many_groups, trigrams):
     assert rows_of(judged.where("NOT kept").select("doc_id")) == [(20,), (1000,), (1001,), (1020,), (1021,)]
 
 
-def test_the_sample_is_bounded_distinct_and_shared_between_languages(spark):
+def test_all_good_texts_are_trusted_once_unless_a_bound_shares_them_between_languages(spark):
     docs = documents(spark, [(n, f"text {n // 2}", "de" if n < 60 else "en") for n in range(1000)])
     labels = spark.range(900).selectExpr("id AS doc_id", "int(id < 800) AS quality", "if(id >= 700, 1, NULL) AS toxic")
-    assert trusted_sample(docs, labels.union(labels), None).count() == 350
-    shares = dict(trusted_sample(docs, labels, 40).groupBy("lang").count().collect())
+    assert trusted_texts(docs, labels.union(labels)).count() == 350
+    shares = dict(trusted_texts(docs, labels, 40).groupBy("lang").count().collect())
     assert sum(shares.values()) == 40 and min(shares.values()) > 10
