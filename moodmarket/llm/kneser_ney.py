@@ -37,7 +37,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # A key's `count` as an n-gram, or else its `total` as a context and how many words follow it once, twice and more.
 SHARED_COUNTS = pa.schema(dict.fromkeys(["key", "count", "total", "once", "twice", "more"], pa.int64()))
 
-_WAVES = 3
+_WAVES = 2
 # A tally says that `n` n-grams were each seen so many `times`, for a `count` in all. From this on, times are all alike.
 _OFTEN = 5
 _TALLY = ["language", "key", "times", "n", "count"]
@@ -151,7 +151,7 @@ class _Lookup:
 def total_counts(sharding: Sharding, parts: Iterable[pa.RecordBatch]) -> np.ndarray:
     """One record for each n-gram in some rows of `Sharding.counts`."""
     nothing = np.empty((0, sharding.order + 1), np.int64)
-    return reduce(lambda held, rows: add_up(np.vstack([held, sharding.records(rows)])), parts, nothing)
+    return reduce(lambda held, new: add_up(np.vstack([held, new])), sharding.records(parts, 2 * SHARD_NGRAMS), nothing)
 
 
 def _count_orders(records: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:

@@ -5,7 +5,8 @@ So n-grams go to the shard of their pivot. A word too common for one shard gets
 word before it picks the row, and the word after it the column.
 
 Texts come as rows of `language`, `text_key` and the bytes of the `text`. An n-gram is a row of 64-bit word hashes, and
-a record is an n-gram with one more number. Records that leave a slice of text for the same shard share one Spark row.
+a record is an n-gram with one more number. Records that leave a block of text for the same shard share one Spark row,
+in which their many repeated words compress well.
 """
 
 import math
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmarket.llm.arrays import offsets_of, run_offsets
-from moodmarket.llm.batches import byte_lengths, share, slices
+from moodmarket.llm.batches import SLICE_BYTES, byte_lengths, share, slices
 from moodmarket.llm.frames import materialize
 from moodmarket.llm.words import hash_words
 from moodmarket.operators.bounded import collect_bounded
@@ -35,8 +36,8 @@ MAX_LANGUAGES = 10_000
 # Where more words than this would need tiles, the shards grow instead.
 MAX_COMMON_WORDS = 1 << 20
 
-_RECORDS = "language bigint, shard bigint, copy bigint, records binary"
-_SLICE_BYTES = 1 << 18
+_RECORDS = "language bigint, shard bigint, copy bigint, n_records bigint, records binary"
+_BLOCK_BYTES = 1 << 24
 # Smaller shards than asked for keep the cores busy with a small text, but below this size they are not worth it.
 _SHARDS_PER_CORE = 8
 _SMALL_SHARD = 1 << 14
@@ -95,7 +96,7 @@ class Sharding:
     layouts: Broadcast
 
     def counts(self, texts: DataFrame, wave: Wave) -> DataFrame:
-        """Rows of `language`, `shard` and `records`: the wave's n-grams, each with its count in one slice of text."""
+        """Rows of `language`, `shard` and `records`: the wave's n-grams, each with its count in one block of text."""
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for language, grams, _, _ in self._ngrams(batches, wave):
@@ -128,25 +129,32 @@ class Sharding:
         """The number of shards in all languages: a few for each of `MAX_COMMON_WORDS` at the very most."""
         return max((int(layout.grids[-1]) for layout in self.layouts.value.values()), default=0)
 
-    def records(self, rows: pa.RecordBatch) -> np.ndarray:
-        """The records in some rows of `counts` or `occurrences`."""
-        data = b"".join(rows["records"].to_numpy(zero_copy_only=False))
-        return np.frombuffer(data, np.int64).reshape(-1, self.order + 1)
+    def records(self, parts: Iterable[pa.RecordBatch], at_once: int) -> Iterator[np.ndarray]:
+        """The records in some rows of `counts` or `occurrences`, about so many `at_once`."""
+        codec, width = pa.Codec("zstd"), self.order + 1
+        for rows in (part[cut] for part in parts for cut in slices(part["n_records"].to_numpy(), at_once)):
+            packed = zip(rows["records"].to_pylist(), rows["n_records"].to_pylist(), strict=True)
+            columns = (np.frombuffer(codec.decompress(data, 8 * width * n), np.int64) for data, n in packed)
+            yield np.hstack([values.reshape(width, -1) for values in columns]).T
 
     def _ngrams(self, batches: Iterator[pa.RecordBatch], wave: Wave) -> Iterator[tuple]:
-        """For each slice of text: its language, and the wave's n-grams in text order with their shards and texts."""
-        marks = self.order - 1
-        for language, rows in _by_language(batches):
+        """For each block of text: its language, and the wave's n-grams in text order with their shards and texts."""
+        for language, rows in _by_language(batches, _BLOCK_BYTES):
             if layout := self.layouts.value.get(language):
-                words, offsets = hash_words(rows["text"])
-                windows = sliding_window_view(np.insert(words, np.repeat(offsets, marks), _MARK), self.order)
-                offsets, shards = offsets + marks * np.arange(len(offsets)), layout.shards_of(windows)
-                chosen = shards % wave.of == wave.number
-                # The first mark after a text ends it. Windows that reach further are no n-grams.
-                chosen[offsets[1:, None] - np.arange(1, marks)] = False
-                places = np.flatnonzero(chosen)
-                text_keys = np.repeat(rows["text_key"].to_numpy(), np.diff(np.searchsorted(places, offsets)))
-                yield language, windows[places], shards[places], text_keys
+                parts = slices(byte_lengths(rows["text"]), SLICE_BYTES)
+                found = [self._in_wave(rows[part], layout, wave) for part in parts]
+                yield language, *map(np.concatenate, zip(*found, strict=True))
+
+    def _in_wave(self, rows: pa.RecordBatch, layout: Layout, wave: Wave) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        marks, (words, offsets) = self.order - 1, hash_words(rows["text"])
+        windows = sliding_window_view(np.insert(words, np.repeat(offsets, marks), _MARK), self.order)
+        offsets, shards = offsets + marks * np.arange(len(offsets)), layout.shards_of(windows)
+        chosen = shards % wave.of == wave.number
+        # The first mark after a text ends it. Windows that reach further are no n-grams.
+        chosen[offsets[1:, None] - np.arange(1, marks)] = False
+        places = np.flatnonzero(chosen)
+        text_keys = np.repeat(rows["text_key"].to_numpy(), np.diff(np.searchsorted(places, offsets)))
+        return windows[places], shards[places], text_keys
 
 
 def plan_shards(texts: DataFrame, order: int, shard_ngrams: int) -> Sharding:
@@ -197,14 +205,14 @@ def _scale(hashes: np.ndarray, bound: np.ndarray | int) -> np.ndarray:
     return (hashes & 0xFFFFFFFF) * bound >> 32
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _by_language(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     for (language,), runs in sorted_groups((batch.sort_by("language") for batch in batches), "language"):
         for rows in runs:
-            yield from ((language, rows[part]) for part in slices(byte_lengths(rows["text"]), _SLICE_BYTES))
+            yield from ((language, rows[part]) for part in slices(byte_lengths(rows["text"]), limit))
 
 
 def _sample_words(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
-    for language, rows in _by_language(batches):
+    for language, rows in _by_language(batches, SLICE_BYTES):
         words, offsets = hash_words(rows["text"])
         sample = np.insert(words, offsets[:-1], _MARK)[::stride]
         yield pa.record_batch({"language": np.full(len(sample), language), "word": sample})
@@ -212,10 +220,10 @@ def _sample_words(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa
 
 def _pack(language: int, shards: np.ndarray, copies: np.ndarray | int, records: np.ndarray) -> pa.RecordBatch:
     """One row for each shard and copy, with its records in their given order."""
-    targets = shards << 32 | copies
-    order = np.argsort(targets, kind="stable")
-    offsets, records = run_offsets(targets[order]), records.take(order, axis=0)
-    targets, bounds = targets[order[offsets[:-1]]], pa.array(offsets * records.shape[1] * 8, pa.int32())
-    data = pa.Array.from_buffers(pa.binary(), len(targets), [None, bounds.buffers()[1], pa.py_buffer(records.ravel())])
+    numbers, targets = pd.factorize(shards << 32 | copies)
+    # As a narrow type, the numbers are sorted in linear time.
+    order = np.argsort(numbers.astype(np.min_scalar_type(len(targets))), kind="stable")
+    offsets, records, codec = offsets_of(np.bincount(numbers)), records.take(order, axis=0), pa.Codec("zstd", 2)
+    data = [codec.compress(records[start:end].T.tobytes(), asbytes=True) for start, end in pairwise(offsets.tolist())]
     columns = {"language": np.full(len(targets), language), "shard": targets >> 32, "copy": targets & 0xFFFFFFFF}
-    return pa.record_batch(columns | {"records": data})
+    return pa.record_batch(columns | {"n_records": np.diff(offsets), "records": pa.array(data, pa.binary())})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmarket.llm.arrays import run_offsets, sums
-from moodmarket.llm.batches import SLICE_BYTES, byte_lengths, slices, text_function
+from moodmarket.llm.batches import text_function
 from moodmarket.llm.frames import join_groups, materialize, uniform
 from moodmarket.llm.kneser_ney import (
     SHARED_COUNTS,
@@ -33,6 +33,9 @@ from moodmarket.llm.words import hash_words
 _LABEL_JOINS = 4
 # One copy of a shard scores up to this many times as many n-grams as a shard holds.
 _LOAD_PER_COPY = 8
+# The loads decide no result, so they are estimated from one text in this many.
+_LOAD_SAMPLE = 16
+_SCORED_AT_ONCE = 1 << 16
 # What a row of the join carries, in the order in which a task needs it.
 _SHARED, _COUNTS, _OCCURRENCES = range(3)
 # Quantiles are read from a histogram of all documents with this many bins per unit of log-perplexity.
@@ -80,7 +83,7 @@ def classify_by_perplexity(docs: DataFrame, model: NgramModel, keep_share: float
     return judged.select("doc_id", "lang", "n_words", "perplexity", "percentile", threshold, kept)
 
 
-def score_perplexity(docs: DataFrame, model: NgramModel, waves: int = 8) -> DataFrame:
+def score_perplexity(docs: DataFrame, model: NgramModel, waves: int = 4) -> DataFrame:
     """Per input row: `doc_id`, `lang`, `n_words`, and the `perplexity` of its words and its end mark.
 
     The perplexity is null for a null or wordless text, and for a language that the model lacks; a null language is a
@@ -95,8 +98,8 @@ def score_perplexity(docs: DataFrame, model: NgramModel, waves: int = 8) -> Data
     def scores(wave: Wave) -> DataFrame:
         shared = model.shared.where(F.col("shard") % wave.of == wave.number).withColumn("role", F.lit(_SHARED))
         counts = sharding.counts(model.texts, wave).withColumn("role", F.lit(_COUNTS))
-        known = counts.unionByName(shared, allowMissingColumns=True).join(F.broadcast(copies), "shard")
-        known = known.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
+        known = counts.unionByName(shared, allowMissingColumns=True).join(F.broadcast(copies), "shard", "left")
+        known = known.withColumn("copy", F.expr("explode(sequence(0, nvl(copies, 1) - 1))")).drop("copies")
         asked = sharding.occurrences(texts, wave, copies_by_shard).withColumn("role", F.lit(_OCCURRENCES))
         joined = known.unionByName(asked, allowMissingColumns=True).repartition("shard", "copy")
         scored = joined.sortWithinPartitions("shard", "copy", "role").mapInArrow(
@@ -115,8 +118,8 @@ def score_perplexity(docs: DataFrame, model: NgramModel, waves: int = 8) -> Data
 
 def _copies(texts: DataFrame, sharding: Sharding) -> tuple[DataFrame, Broadcast]:
     """The `copies` that the texts need of each `shard`, as a table and as an array. `n_shards` bounds both."""
-    needed = F.ceil(F.col("load") / (_LOAD_PER_COPY * sharding.size))
-    table = materialize(sharding.loads(texts).select("shard", needed.alias("copies")))
+    needed = F.ceil(F.col("load") * _LOAD_SAMPLE / (_LOAD_PER_COPY * sharding.size)).alias("copies")
+    table = materialize(sharding.loads(texts.where(F.col("text_key") % _LOAD_SAMPLE == 0)).select("shard", needed))
     by_shard, (shards, copies) = np.ones(sharding.n_shards, np.int64), table.toArrow().columns
     by_shard[shards.to_numpy()] = copies.to_numpy()
     return table, texts.sparkSession.sparkContext.broadcast(by_shard)
@@ -134,8 +137,7 @@ def _score_shards(
                 counts = total_counts(sharding, parts)
             else:
                 model = ShardModel(counts, shared, smoothing[language])
-                pieces = (part[cut] for part in parts for cut in slices(byte_lengths(part["records"]), SLICE_BYTES))
-                yield from (_sum_by_text(sharding.records(piece), model) for piece in pieces)
+                yield from (_sum_by_text(records, model) for records in sharding.records(parts, _SCORED_AT_ONCE))
 
 
 def _sum_by_text(records: np.ndarray, model: ShardModel) -> pa.RecordBatch:

@@ -110,7 +110,7 @@ def test_a_word_that_is_half_of_the_text_and_a_text_that_is_copied_flood_no_shar
 
     copied = model_input(documents(spark, [(n, "one and the same") for n in range(2000)]), F.xxhash64("doc_id"))
     dealt = sharding.occurrences(copied, Wave(0, 1), spark.sparkContext.broadcast(np.full(sharding.n_shards, 10)))
-    loads = [load for *_, load in dealt.groupBy("shard", "copy").agg(F.sum(F.length("records")) / 32).collect()]
+    loads = [load for *_, load in dealt.groupBy("shard", "copy").sum("n_records").collect()]
     assert sum(loads) == 2000 * 5 and max(loads) < 700
 
 
