@@ -1,7 +1,8 @@
 """Finding licences in documents by the Dice coefficient of their word bigrams. Only SQL functions are used.
 
-A licence may be a whole document or one sentence in it, so the whole text and each paragraph, line and sentence are
-compared with the templates. Two bounds spare nearly all comparisons, and lose no match:
+A licence may stand anywhere in a document, so each template is compared with every window of words of its own size or
+more. A shortened licence is also found if it is a passage: the whole text, a paragraph, a line or a sentence. Two
+bounds spare nearly all comparisons, and lose no match:
 
 - Size: sets of a and b bigrams reach a Dice coefficient t only if b lies between a * t / (2 - t) and a * (2 - t) / t.
 - Words: a match shares at least t / (2 - t) of the template's bigrams, so it holds a word from any larger rest.
@@ -11,7 +12,7 @@ The templates are constants of the plan, and the scan needs no shuffle.
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,12 @@ MAX_TEMPLATE_CHARS = 1 << 24
 
 # Where a text divides into paragraphs, lines and sentences. The last also lets a sentence run over several lines.
 _DIVISIONS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s")
-# A copyright statement, up to the end of its sentence, differs in every use of a licence.
-_COPYRIGHT = r"(?:copyright|©)[ (c)©]*\d{4}[^.\n]*"
+# A copyright statement differs in every use of a licence. It ends with its sentence, or where licence wording begins.
+_WORDING = r"\b(?:all rights|licensed?|released|under|spdx|this|permission|redistribution)\b"
+_COPYRIGHT = rf"(?:copyright|©)[ (c)©]*\d{{4}}[^.\n]*?(?={_WORDING}|[.\n]|\z)"
+
+_MATCHES = "array<struct<rank: double, license: string, dice: double>>"
+_WINDOWS = "array<struct<rank: double, license: string, first: int, last: int, dice: double>>"
 
 
 def scan_licenses(
@@ -32,9 +37,10 @@ def scan_licenses(
     """Per input row: `doc_id`, its best matching `license` with its `dice` coefficient, and all `licenses` found.
 
     `templates` pairs licence names with texts. Each passage counts for its closest template, if that reaches the
-    threshold; a tie goes to the first name in alphabetical order. Without a match, as for a null or empty text, the
-    first two are null and the list is empty. Texts are scanned whole. Rows are independent, so null or repeated ids
-    pass through, and an empty table gives an empty result.
+    threshold. Of overlapping windows that reach it, the one with the most shared bigrams times coefficient counts, so a
+    licence is not also taken for one that it resembles or contains. A tie goes to the first name in alphabetical order.
+    Without a match, as for a null or empty text, the first two are null and the list is empty. Texts are scanned whole.
+    Rows are independent, so null or repeated ids pass through, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -43,43 +49,144 @@ def scan_licenses(
     least_share = threshold / (2 - threshold) - 1e-9
     telltales = _telltale_words(prepared, least_share)
     known = _constant([row.asDict() for row in prepared], "array<struct<license: string, bigrams: array<string>>>")
+    vocabulary = sorted({bigram for row in prepared for bigram in row.bigrams})
 
     def may_match(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(telltales))
 
-    def closest(bigrams: Column) -> Column:
-        def fits(template: Column) -> Column:
-            sizes = F.size(bigrams), F.size(template.bigrams)
-            return F.least(*sizes) >= least_share * F.greatest(*sizes)
+    def within_reach(words: Column) -> Column:
+        def enough_in(held: Column) -> Column:
+            return F.filter(known, lambda other: _shared(other.bigrams, held) >= least_share * F.size(other.bigrams))
+
+        familiar = F.filter(_pairs(words), lambda pair: pair.isin(vocabulary))
+        return F.when(may_match(words), _let(F.array_distinct(familiar), enough_in))
+
+    def matches_with(reachable: Column) -> Column:
+        passages = F.array_distinct(F.concat(F.array("bare"), *(F.split("bare", division) for division in _DIVISIONS)))
+        candidates = F.transform(F.filter(F.transform(passages, _words), may_match), _bigrams)
+        closest = F.transform(candidates, lambda bigrams: _closest(bigrams, reachable, least_share))
+        windows = _let(
+            _pairs(_words(F.col("text"))),
+            lambda pairs: F.flatten(F.transform(reachable, lambda one: _windows(pairs, one, threshold, least_share))),
+        )
+        matches = F.concat(F.filter(closest, lambda match: match.dice >= threshold), _strongest(windows))
+        return F.when(F.size(reachable) > 0, F.sort_array(matches)).otherwise(F.array())
+
+    # Windows are taken with the copyright statements left in, so that no wording can be lost with one.
+    texts = docs.select("doc_id", _normalize(F.col("text")).alias("text")).withColumn("bare", _bare(F.col("text")))
+    either = F.concat_ws(" ", "text", F.when(F.col("bare") != F.col("text"), F.col("bare")))
+    scanned = texts.select("doc_id", _let(_let(_words(either), within_reach), matches_with).alias("found"))
+    best, names = F.get("found", 0), F.sort_array(F.array_distinct("found.license"))
+    return scanned.select("doc_id", best.license.alias("license"), best.dice.alias("dice"), names.alias("licenses"))
 
-        def compare(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template.bigrams))
-            dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-            return F.struct((-dice).alias("rank"), template.license.alias("license"), dice.alias("dice"))
 
-        return F.array_min(F.transform(F.filter(known, fits), compare))
+def _closest(bigrams: Column, templates: Column, least_share: float) -> Column:
+    def fits(template: Column) -> Column:
+        sizes = F.size(bigrams), F.size(template.bigrams)
+        return F.least(*sizes) >= least_share * F.greatest(*sizes)
 
-    passages = F.array_distinct(F.concat(F.array("text"), *(F.split("text", division) for division in _DIVISIONS)))
-    candidates = F.filter(F.transform(passages, _words), may_match)
-    matches = F.filter(F.transform(F.transform(candidates, _bigrams), closest), lambda match: match.dice >= threshold)
-    found = F.when(may_match(_words(F.col("text"))), F.sort_array(matches)).otherwise(F.array())
-    scanned = docs.select("doc_id", _normalize(F.col("text")).alias("text")).select("doc_id", found.alias("found"))
-    best, names = F.get("found", 0), F.sort_array(F.array_distinct("found.license"))
-    return scanned.select("doc_id", best.license.alias("license"), best.dice.alias("dice"), names.alias("licenses"))
+    def compare(template: Column) -> Column:
+        dice = 2 * _shared(bigrams, template.bigrams) / (F.size(bigrams) + F.size(template.bigrams))
+        return _struct(rank=-dice, license=template.license, dice=dice)
+
+    return F.array_min(F.transform(F.filter(templates, fits), compare))
+
+
+def _windows(pairs: Column, template: Column, threshold: float, least_share: float) -> Column:
+    """The strongest matching window from each place where the text enters the template's wording.
+
+    A window gains nothing by starting or ending on a foreign bigram, and its bigrams are a prefix of the distinct ones
+    from its start on. A window smaller than the template counts as filled up with foreign bigrams.
+    """
+    size = F.size(template.bigrams)
+    largest = F.least(F.ceil(size / least_share), F.size(pairs)).cast("int")
+
+    def places_in(bigrams: Column) -> Column:
+        places = F.transform(bigrams, lambda bigram, n: F.when(F.array_contains(template.bigrams, bigram), n + 1))
+        return F.filter(places, lambda place: place.isNotNull())
+
+    def enters(place: Column) -> Column:
+        return (place == 1) | ~F.array_contains(template.bigrams, F.get(pairs, place - 2))
+
+    def ahead(first: Column, n_held: Column) -> Column:
+        def completed(near: Column) -> Column:
+            # Only where the text repeats itself can a window that is small enough reach further.
+            suffices = (F.size(F.array_distinct(near)) >= largest) | (_shared(near, template.bigrams) == n_held)
+            return F.when(suffices, near).otherwise(F.slice(pairs, first, F.size(pairs)))
+
+        return _let(F.slice(pairs, first, 2 * largest), completed)
+
+    def best_prefix(first: Column, run: Column) -> Column:
+        def rate(place: Column, n_before: Column) -> Column:
+            dice = 2 * (n_before + 1) / (size + F.greatest(size, place))
+            return F.when(dice >= threshold, _struct(rank=-(n_before + 1) * dice, place=place, dice=dice))
+
+        def choose(distinct: Column) -> Column:
+            def locate(best: Column) -> Column:
+                last = first - 1 + F.array_position(run, F.get(distinct, best.place - 1)).cast("int")
+                window = _struct(rank=best.rank, license=template.license, first=first, last=last, dice=best.dice)
+                return F.when(best.isNotNull(), window)
+
+            best = F.array_min(F.transform(places_in(distinct), rate))
+            return F.when(_shared(distinct, template.bigrams) >= least_share * size, _let(best, locate))
+
+        return _let(F.slice(F.array_distinct(run), 1, largest), choose)
+
+    def search(n_held: Column) -> Column:
+        starts = F.filter(places_in(pairs), enters)
+        return F.transform(starts, lambda first: _let(ahead(first, n_held), lambda run: best_prefix(first, run)))
+
+    return F.filter(_let(_shared(pairs, template.bigrams), search), lambda window: window.isNotNull())
+
+
+def _strongest(windows: Column) -> Column:
+    """The matches of the windows that stay when each, strongest first, displaces those that it overlaps."""
+    no_windows = F.array().cast(_WINDOWS)
+
+    def admit(kept: Column, window: Column) -> Column:
+        taken = F.exists(kept, lambda other: (other.first <= window.last) & (window.first <= other.last))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(window)))
+
+    def settle(state: Column) -> Column:
+        kept = F.aggregate(F.sort_array(state.rivals), no_windows, admit)
+        matches = F.transform(kept, lambda window: _struct(rank=-window.dice, license=window.license, dice=window.dice))
+        return F.array_union(state.matches, matches)
+
+    # Each chain of overlapping windows is settled by itself, so that a text's notices are not all compared in pairs.
+    def sweep(state: Column, entry: Column) -> Column:
+        own, last = F.array(entry.window), F.greatest(state.last, entry.window.last)
+        joined = _struct(rivals=F.concat(state.rivals, own), last=last, matches=state.matches)
+        begun = _struct(rivals=own, last=last, matches=settle(state))
+        return F.when(entry.first <= state.last, joined).otherwise(begun)
+
+    in_order = F.sort_array(F.transform(windows, lambda window: _struct(first=window.first, window=window)))
+    start = _struct(rivals=no_windows, last=F.lit(0), matches=F.array().cast(_MATCHES))
+    return F.aggregate(in_order, start, sweep, settle)
 
 
 def _normalize(text: Column) -> Column:
-    return F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _COPYRIGHT, "")
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
+def _bare(text: Column) -> Column:
+    return F.regexp_replace(text, _COPYRIGHT, "")
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
     n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    return F.zip_with(F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
+
+
+def _shared(bigrams: Column, others: Column) -> Column:
+    return F.size(F.array_intersect(bigrams, others))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[Row]:
@@ -87,7 +194,8 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates may hold at most {MAX_TEMPLATE_CHARS:,} characters")
     pairs = spark.range(1).select(F.explode(_constant(list(templates), "array<array<string>>")).alias("pair"))
-    words = pairs.select(F.get("pair", 0).alias("license"), _words(_normalize(F.get("pair", 1))).alias("words"))
+    text = _bare(_normalize(F.get("pair", 1)))
+    words = pairs.select(F.get("pair", 0).alias("license"), _words(text).alias("words"))
     return words.where(F.size("words") > 1).select("license", _bigrams(F.col("words")).alias("bigrams")).collect()
 
 
@@ -105,3 +213,12 @@ def _telltale_words(templates: list[Row], least_share: float) -> list[str]:
 
 def _constant(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once. Inside a lambda, Spark would compute it anew at every mention."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -1,4 +1,4 @@
-"""The pruned scan against comparing every passage with every template."""
+"""The pruned scan against comparing every passage and window with every template."""
 
 import random
 import re
@@ -16,13 +16,34 @@ def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
-def plain_scan(doc_id, text, threshold, known):
+def plain_passages(text, threshold, known):
     passages = [text, *(part for cut in (r"\n\W*\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s") for part in re.split(cut, text))]
     closest = [
         min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in known)
         for own in map(bigrams, passages)
     ]
-    found = sorted(match for match in closest if -match[0] >= threshold)
+    return [match for match in closest if -match[0] >= threshold]
+
+
+def plain_windows(text, threshold, known):
+    pairs, windows, taken = list(pairwise(re.findall(r"[^\W_]+", text.lower()))), [], set()
+    for name, other in known:
+        for first in (n for n, pair in enumerate(pairs) if pair in other and (n == 0 or pairs[n - 1] not in other)):
+            own, shared, passing = set(), 0, []
+            for last, pair in enumerate(pairs[first:], first):
+                shared += pair in other and pair not in own
+                own.add(pair)
+                if (dice := 2 * shared / (len(other) + max(len(own), len(other)))) >= threshold:
+                    passing.append((-shared * dice, name, first, last, dice))
+            windows += sorted(passing)[:1]
+    for _, name, first, last, dice in sorted(windows):
+        if taken.isdisjoint(range(first, last + 1)):
+            taken.update(range(first, last + 1))
+            yield -dice, name
+
+
+def plain_scan(doc_id, text, threshold, known):
+    found = sorted([*plain_passages(text, threshold, known), *plain_windows(text, threshold, known)])
     return doc_id, *((found[0][1], -found[0][0]) if found else (None, None)), sorted({name for _, name in found})
 
 
@@ -40,6 +61,37 @@ def test_pruning_loses_no_match(spark, threshold):
     assert 20 < sum(row[1] is not None for row in expected) < 295
 
 
+@pytest.mark.parametrize("layout", ["{0} {1} {0}", "{0} and so {1} and so {0}", "{0} Copyright 2020 Nobody, {1} {0}"])
+def test_every_template_is_found_inside_unbroken_prose(spark, layout):
+    texts = [layout.format(prose(n, 300), text.strip().rstrip(".")) for n, (_, text) in enumerate(TEMPLATES)]
+    found = scan_licenses(documents(spark, [(n, " ".join(text.split())) for n, text in enumerate(texts)]))
+    assert rows_of(found) == [(n, name, 1.0, [name]) for n, (name, _) in enumerate(TEMPLATES)]
+
+
+def test_windows_name_the_licences_that_are_there_and_no_others(spark):
+    bsd = " ".join(max((text for name, text in TEMPLATES if name == "BSD-3-Clause"), key=len).split())
+    # Notices and edited licences, made up for the test.
+    texts = {
+        "This project is licensed under the MIT License - see the file beside it for details": ["MIT"],
+        "All rights reserved " + bsd.replace("the copyright holder", "Nobody"): ["All-Rights-Reserved", "BSD-3-Clause"],
+        "licensed under CC BY-NC 4.0 licensed under CC BY 4.0 " * 2000: ["CC-BY-4.0", "CC-BY-NC-4.0"],
+        "so this work is licensed under the GNU General Public License, only version 3, as said": ["GPL-3.0"],
+        bsd.replace("2.", "la " * 2000): ["BSD-3-Clause"],
+        "This work is licensed under the terms that we agreed on": [],
+        "SPDX-License-Identifier: Unlicense": [],
+    }
+    rows = [(n, f"{prose(1, 300)} {text} {prose(2, 300)}") for n, text in enumerate(texts)]
+    found = scan_licenses(documents(spark, rows))
+    assert rows_of(found.select("doc_id", "licenses")) == list(enumerate(texts.values()))
+
+
+def test_a_copyright_statement_hides_no_wording(spark):
+    # Notices made up for the test.
+    docs = documents(spark, [(1, "© 2021 Nobody, share and enjoy"), (2, "© 2021 Nobody, under the MIT License")])
+    found = scan_licenses(docs, [*TEMPLATES, ("Own", "Share and enjoy")])
+    assert rows_of(found.select("doc_id", "licenses")) == [(1, ["Own"]), (2, ["MIT"])]
+
+
 def test_notices_are_told_apart_wherever_they_stand(spark):
     mit = max((text for name, text in TEMPLATES if name == "MIT"), key=len)
     texts = {
