@@ -1,10 +1,11 @@
-"""Finding benchmark items inside documents, by the SimHash of every window that is as long as an item.
+"""Finding benchmark items inside documents, in every window that is as long as an item.
 
 Texts are compared as shingles of lower-cased words, without punctuation. A shingle weighs its length in bytes, so
-that runs of short function words count for less. A window's fingerprint is looked up in a multi-index of the items'
-fingerprints (Norouzi, Punjani and Fleet, 2012), which misses none within the radius, and each candidate is verified by
-the exact weighted Jaccard similarity of the shingles. A window with too little weight in shingles that occur in items
-of its length could never pass that check, and is not fingerprinted.
+that runs of short function words count for less. A window's candidates are the items that hold one of its rarest
+shingles, which misses none that is similar enough. If a radius is set, its SimHash is looked up in a multi-index of the
+items' fingerprints instead (Norouzi, Punjani and Fleet, 2012), which misses none within the radius. Each candidate is
+verified by the exact weighted Jaccard similarity of the shingles. A window with too little weight in shingles that
+occur in items of its length could never pass that check, and is not looked up.
 
 The benchmark is broadcast in blocks of bounded size. The corpus is only scanned, never shuffled.
 """
@@ -38,14 +39,15 @@ _SHINGLES_AT_ONCE = 1 << 13
 
 @dataclass(frozen=True)
 class Matching:
-    """A window matches an item if their fingerprints are within `radius` bits and their similarity is `threshold`.
+    """A window matches an item if their similarity reaches `threshold`.
 
-    At a similarity of 0.8 the fingerprints differ in about ten bits, and in more than 15 once in forty times.
+    A `radius` also requires their fingerprints to be within so many bits, which loses some edited passages: at a
+    similarity of 0.8 the fingerprints differ in about ten bits, and in more than 15 once in forty times.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 15
+    radius: int | None = None
 
 
 def find_contamination(
@@ -98,12 +100,17 @@ class BenchmarkBlock:
         self.matching, self.item_ids = matching, items["item_id"].to_pylist()
         self.items = self._shingles(items["text"].combine_chunks())
         self.sizes = np.diff(self.items.offsets)
-        self.index = MultiIndex(_simhashes(self.items, self.items.offsets[:-1], self.sizes), matching.radius)
+        self.fingerprints = _simhashes(self.items, self.items.offsets[:-1], self.sizes)
+        self.index = None if matching.radius is None else MultiIndex(self.fingerprints, matching.radius)
         # For each distinct shingle, the sizes of the items that hold it.
         hashes, numbers = np.unique(self.items.hashes, return_inverse=True)
-        pairs = np.unique(numbers << 32 | np.repeat(self.sizes, self.sizes))
+        keys = numbers << 32 | np.repeat(self.sizes, self.sizes)
+        pairs = np.unique(keys)
         self.known, self.holder_sizes = pd.Index(hashes), pairs & 0xFFFFFFFF
         self.holder_offsets = offsets_of(np.bincount(pairs >> 32))
+        # The items, in the order of a key for each of their shingles and their size.
+        order = np.argsort(keys)
+        self.keys, self.holders = keys[order], np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)[order]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
@@ -111,18 +118,28 @@ class BenchmarkBlock:
         texts_of, starts, lengths, sizes = self._promising_windows(shingles)
         fingerprints = _simhashes(shingles, starts, lengths)
         for text, start, length, size, fingerprint in zip(texts_of, starts, lengths, sizes, fingerprints, strict=True):
-            near = self.index.within_radius(fingerprint)
+            near = self.index.within_radius(fingerprint) if self.index else self._sharing(shingles, start, length, size)
             for item in near[self.sizes[near] == size]:
                 window, whole = _weights(shingles, start, length), _weights(self.items, self.items.offsets[item], size)
                 similarity = (window & whole).total() / (window | whole).total()
                 if similarity >= self.matching.threshold and similarity > best[text].get(item, [0])[-1]:
-                    distance = np.bitwise_count(fingerprint ^ self.index.fingerprints[item])
+                    distance = np.bitwise_count(fingerprint ^ self.fingerprints[item])
                     best[text][item] = (self.item_ids[item], start - shingles.offsets[text], distance, similarity)
         return pa.array([list(matches.values()) for matches in best], pa.list_(_MATCH))
 
     def _shingles(self, texts: pa.Array) -> Shingles:
         return shingles_of(fold(texts, "LMN"), self.matching.shingle_words)
 
+    def _sharing(self, shingles: Shingles, start: int, length: int, size: int) -> np.ndarray:
+        """The items of that size that hold one of the window's rarest shingles, of which no match can lack all."""
+        run = slice(start, start + length)
+        keys = self.known.get_indexer(shingles.hashes[run]) << 32 | size
+        first, end = np.searchsorted(self.keys, [keys, keys + 1])
+        commonest_first = np.argsort(first - end)
+        weight_up_to = shingles.lengths[run][commonest_first].cumsum()
+        rarest = commonest_first[weight_up_to / weight_up_to[-1] >= self.matching.threshold]
+        return np.unique(self.holders[ranges(first[rarest], (end - first)[rarest])])
+
     def _promising_windows(self, shingles: Shingles) -> np.ndarray:
         """The text, first shingle, length and item size of each window that might reach the threshold."""
         known = self.known.get_indexer(shingles.hashes)

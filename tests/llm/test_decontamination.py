@@ -30,6 +30,7 @@ def signs(run):
 
 
 def plain_matches(rows, matching):
+    radius = 64 if matching.radius is None else matching.radius
     for doc_id, text in rows:
         all_shingles = shingles(text)
         for item_id, item in ((item_id, shingles(item)) for item_id, item in ITEMS):
@@ -38,7 +39,7 @@ def plain_matches(rows, matching):
                 window = all_shingles[start : start + len(item)]
                 both, either = Counter(window) & Counter(item), Counter(window) | Counter(item)
                 similarity = sum(map(len, both.elements())) / sum(map(len, either.elements()))
-                if similarity >= matching.threshold and (bits := sum(signs(window) != signs(item))) <= matching.radius:
+                if similarity >= matching.threshold and (bits := sum(signs(window) != signs(item))) <= radius:
                     passing.append((doc_id, item_id, start, bits, similarity))
             if passing:
                 yield max(passing, key=lambda match: match[-1])
@@ -57,7 +58,13 @@ def test_the_multi_index_misses_nothing_within_the_radius(radius):
 
 
 @pytest.mark.parametrize(
-    ("matching", "block_bytes"), [(Matching(), 1 << 20), (Matching(threshold=0.5, radius=12), 500)]
+    ("matching", "block_bytes"),
+    [
+        (Matching(), 1 << 20),
+        (Matching(radius=15), 1 << 20),
+        (Matching(threshold=0.5), 1 << 20),
+        (Matching(threshold=0.5, radius=12), 500),
+    ],
 )
 def test_matches_are_those_of_comparing_every_window(spark, matching, block_bytes):
     rng, rows = random.Random(1), []
@@ -74,6 +81,23 @@ def test_matches_are_those_of_comparing_every_window(spark, matching, block_byte
     assert sum(match[-1] < 1 for match in expected) > 10 and sum(match[-1] == 1 for match in expected) > 10
 
 
+def test_every_edited_item_that_is_similar_enough_is_found(spark):
+    rng, rows, expected = random.Random(1), [], []
+    # Made-up items, each with one word deliberately changed in its document.
+    items = [(n, " ".join(f"w{rng.randrange(5000)}" for _ in range(52))) for n in range(6000)]
+    for n, item in items:
+        words = item.split()
+        words[rng.randrange(len(words))] = "other"
+        rows.append((n, " ".join(words)))
+        own, edited = Counter(shingles(item)), Counter(shingles(rows[-1][1]))
+        if sum(map(len, (own & edited).elements())) / sum(map(len, (own | edited).elements())) >= 0.8:
+            expected.append((n, n))
+    found = find_contamination(documents(spark, rows), spark.createDataFrame(items, BENCHMARK))
+    matches = rows_of(found.selectExpr("doc_id", "inline(matches)").select("doc_id", "item_id", "distance"))
+    assert [match[:2] for match in matches] == in_order(expected)
+    assert max(match[2] for match in matches) > 19
+
+
 def test_odd_documents_and_odd_items(spark):
     items = [
         (1, None), (2, ""), (3, "?!"), (None, prose("no id", 70)), *[(4, prose("twice", 60)[:200])] * 2, (5, "ONE")
