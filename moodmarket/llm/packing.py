@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from moodmarket.llm.batches import share, text_function
 from moodmarket.llm.frames import join_groups, materialize
+from moodmarket.llm.simhash_dedup import simhash, with_clusters
 from moodmarket.llm.tables import conform
 from moodmarket.llm.vocabularies import PIECE_PATTERN, read_ranks, tokenizer_file
 
@@ -46,11 +47,12 @@ class Packing:
 def pack_documents(docs: DataFrame, packing: Packing = Packing(), ranks: str | None = None) -> DataFrame:
     """`pack` the documents by their tokens under the `.tiktoken` file `ranks`, plus one that marks their end.
 
-    Equal texts form a cluster. A null or empty text is its end mark alone, and belongs to no cluster.
+    Each group of near duplicates is a cluster. A null or empty text is its end mark alone, and belongs to no cluster.
     """
     n_tokens = _token_count(docs.sparkSession, "text", ranks or tokenizer_file(DEFAULT_RANKS)) + 1
-    cluster = F.when(F.col("text") != "", F.xxhash64("text"))
-    return pack(docs.select("doc_id", "source", cluster.alias("cluster"), n_tokens.alias("n_tokens")), packing)
+    measures = n_tokens.alias("n_tokens"), simhash("text").alias("fingerprint")
+    items = with_clusters(materialize(docs.select("doc_id", "source", *measures)))
+    return pack(items.withColumn("cluster", F.when(F.col("n_tokens") > 1, F.col("cluster"))), packing)
 
 
 def pack(items: DataFrame, packing: Packing = Packing()) -> DataFrame:

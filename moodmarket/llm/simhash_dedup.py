@@ -62,6 +62,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     return once.join(leaders, list(key), "left_semi").select("row.*")
 
 
+def with_clusters(signed: DataFrame, radius: int = 4) -> DataFrame:
+    """Replace the `fingerprint` of stored rows by the `cluster` of their group, as `near_duplicate_groups` forms it.
+
+    A cluster is named by one of its fingerprints, so null and repeated ids neither split nor merge any.
+    """
+    distinct = materialize(signed.groupBy("fingerprint").agg(F.count("*").alias("n_rows")))
+    labeled = join_groups(signed, _labeled(distinct, radius, TILE_ROWS), "fingerprint", "n_rows")
+    return labeled.drop("fingerprint", "n_rows").withColumnRenamed("label", "cluster")
+
+
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     """The bits, as a bigint, that are set in the hashes of over half of the text's shingles, with A-Z lower-cased."""
     return text_function(partial(_fingerprints, width=shingle_words), "bigint")(text)
@@ -100,14 +110,18 @@ def _sign(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _groups(signed: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     """Per fingerprint: its `n_rows` and least `identity`, and the `leader` and `component_size` of its group."""
     distinct = signed.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), F.min("identity").alias("identity"))
-    distinct = materialize(distinct)
-    labels = label_components(link_fingerprints(distinct, radius, tile_rows)).toDF("fingerprint", "label")
-    labeled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    labeled = materialize(labeled)
+    labeled = _labeled(materialize(distinct), radius, tile_rows)
     groups = labeled.groupBy("label").agg(F.min("identity").alias("leader"), F.sum("n_rows").alias("component_size"))
     return materialize(join_groups(labeled, materialize(groups), "label", "component_size").drop("label"))
 
 
+def _labeled(distinct: DataFrame, radius: int, tile_rows: int) -> DataFrame:
+    """Add to each distinct `fingerprint` the `label` that its whole group shares."""
+    labels = label_components(link_fingerprints(distinct, radius, tile_rows)).toDF("fingerprint", "label")
+    labeled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    return materialize(labeled)
+
+
 def _bucket_masks(radius: int, n_fingerprints: int) -> list[int]:
     """Signed bit masks, under one of which any two fingerprints within the radius are equal."""
     wanted_bits = math.log2(max(n_fingerprints / _EXPECTED_BUCKET, 1))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from moodmarket.llm.packing import Packing, best_fit, pack, pack_documents
+from moodmarket.llm.simhash_dedup import near_duplicate_groups
 from moodmarket.llm.vocabularies import tokenizer_file
 from tests.compare import in_order, rows_of
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 ITEMS = "doc_id bigint, n_tokens int, source string, cluster bigint"
 
@@ -73,6 +74,16 @@ def test_every_token_of_every_document_is_placed(spark):
     assert packed.where("cluster IS NOT NULL").groupBy("bin_id", "cluster").count().where("count > 1").isEmpty()
 
 
+def test_near_copies_share_no_bin_whatever_their_ids(spark):
+    # Near copies made up for the test: two texts, each with four different last words.
+    texts = [f"{prose(n // 4, 3000)} {n}" for n in range(8)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert rows_of(groups.select("doc_id", "component_id")) == [(n, n // 4 * 4) for n in range(8)]
+    docs = documents(spark, [(None, text, "en", str(n)) for n, text in enumerate(texts)])
+    bins = pack_documents(docs, Packing(capacity=100_000)).groupBy("bin_id").agg(F.collect_list("source")).collect()
+    assert [sorted(int(source) // 4 for source in sources) for _, sources in bins] == [[0, 1]] * 4
+
+
 def test_millions_of_spaces_are_counted_exactly(spark):
     packed = pack_documents(documents(spark, [(1, "It's" + " " * 1_200_000 + "over")]))
     assert packed.agg(F.sum("n_tokens")).first()[0] == 2 + 1_199_999 + 1 + 1
