@@ -29,6 +29,8 @@ _LEVELS = 16
 # On average, how many points stand for each word in k-means.
 _POINTS_PER_WORD = 8
 _POINTS_PER_TASK = 1_000_000
+# An entry of a sparse vector takes 12 bytes.
+_ENTRIES_PER_TASK = 3_000_000
 
 
 def title_topics(posts: DataFrame, ignored: Iterable[str], topics: int = 8, leading_words: int = 8) -> DataFrame:
@@ -73,8 +75,11 @@ def learn_topics(titles: DataFrame, topics: int, starts: int = 4) -> DataFrame:
         return constant_table(titles.sparkSession, [], "word string, topic int, strength bigint")
     copies = F.ceil(_POINTS_PER_WORD * F.col("strength") / mean_strength)
     points = profiles.select("*", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+    # The strongest words have both the most points and the longest vectors, so few points can still be many bytes.
+    n_entries = profiles.agg(F.sum(copies * F.col("entries"))).first()[0]
+    tasks = max(4 + _POINTS_PER_WORD * n_words // _POINTS_PER_TASK, 1 + n_entries // _ENTRIES_PER_TASK)
     # k-means draws its first centers partition by partition, so a fixed layout makes it repeatable.
-    points = points.repartition(4 + _POINTS_PER_WORD * n_words // _POINTS_PER_TASK, "word", "copy")
+    points = points.repartition(tasks, "word", "copy")
     points = cut_lineage(points.sortWithinPartitions("word").withColumn("weight", F.col("strength") / copies))
     attempts = [KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="weight") for seed in range(starts)]
     models = side_by_side(titles.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])
@@ -111,6 +116,7 @@ def _profiles(links: DataFrame) -> DataFrame:
     """Each word's links as sparse, hashed `features`. Square roots keep the commonest neighbor from ruling them.
 
     A word is also its own closest neighbor. Otherwise the words of one subject would differ by each lacking itself.
+    At most `entries` of its features are not zero.
     """
     feature, itself = (F.pmod(F.xxhash64(name), F.lit(_FEATURES)) for name in ("neighbor", "word"))
     words = (
@@ -128,5 +134,5 @@ def _profiles(links: DataFrame) -> DataFrame:
         return F.array_repeat(link.feature, F.ceil(_LEVELS * F.sqrt(link.weight / F.col("most"))).cast("int"))
 
     company = F.concat(F.array_repeat(itself, _LEVELS), F.flatten(F.transform("company", repeated)))
-    terms = words.select("word", "strength", company.alias("terms"))
+    terms = words.select("word", "strength", (F.size("company") + 1).alias("entries"), company.alias("terms"))
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES).transform(terms).drop("terms")

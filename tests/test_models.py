@@ -248,6 +248,20 @@ def test_a_long_tail_of_rare_words_takes_no_topic_from_the_common_ones(spark):
     assert sorted(topic for words in subjects for topic in {topic_of[word] for word in words}) == [1, 2, 3, 4, 5]
 
 
+def test_words_with_many_neighbors_are_spread_over_more_tasks(spark, monkeypatch):
+    subjects = [[f"subject{subject}word{word}" for word in range(30)] for subject in range(3)]
+    titles = [[first, second] for words in subjects for first in words for second in words if first != second]
+    titles += [["filler"]] * 2000
+    kept, cut_lineage = [], topics.cut_lineage
+    monkeypatch.setattr(topics, "_ENTRIES_PER_TASK", 2000, raising=False)
+    monkeypatch.setattr(topics, "cut_lineage", lambda points: kept.append(cut_lineage(points)) or kept[0])
+    members = topics.learn_topics(constant_table(spark, zip(titles), "words array<string>"), 3)
+    topic_of = dict(rows_of(members.select("word", "topic")))
+    assert sorted(topic for words in subjects for topic in {topic_of[word] for word in words}) == [1, 2, 3]
+    entries = [sum(point.features.numNonzeros() for point in task) for task in kept[0].rdd.glom().collect()]
+    assert sum(entries) > 20_000 and max(entries) < 3000
+
+
 def test_topics_account_for_all_posts_of_each_asset_and_week(spark, sample_dir, sample):
     shares = learned.title_topics(spark, sample_dir).toPandas()
     assert sorted(shares.topic.unique()) == [topics.NO_TOPIC, *range(1, 9)]
