@@ -12,6 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmarket.functions.literals import constant_table
 from moodmarket.sources.location import Location, NoteLog, remove_if_scratch
 
 log = logging.getLogger(__name__)
@@ -34,10 +35,14 @@ def name_within(table: Location, url: Column) -> Column:
 def exchange_files(table: Location, files: Collection[str], rows: DataFrame, sort_by: Sequence[str]) -> None:
     """Take the `files` out of the table, and put each row into a new file with the one of their names in its `FILE`.
 
-    One task writes each file. The old files move to `_replaced` in the table's folder, where no reader sees them.
+    Each new file has a task to itself, so no task grows with the table. The old files move to `_replaced` in the
+    table's folder, where no reader sees them.
     """
     exchange = uuid.uuid4().hex
-    by_file = rows.withColumn(FILE, F.md5(FILE)).repartition(FILE).sortWithinPartitions(FILE, *sort_by)
+    routes = [(file, task, _digest(file)) for task, file in enumerate(files)]
+    routed = rows.join(constant_table(rows.sparkSession, routes, f"{FILE} string, _task int, _digest string"), FILE)
+    dealt = routed.withColumn(FILE, F.col("_digest")).drop("_digest").repartitionById(len(files), "_task")
+    by_file = dealt.drop("_task").sortWithinPartitions(FILE, *sort_by)
     by_file.write.option("maxRecordsPerFile", 0).parquet((table / "_rewritten" / exchange).path, partitionBy=FILE)
     _marks(table).add({"exchange": exchange, "files": sorted(files)})
     finish_exchange(table)
@@ -51,7 +56,7 @@ def finish_exchange(table: Location) -> None:
     replaced.make_folder()
     done = set(replaced.children())
     for file in mark["files"]:
-        digest = hashlib.md5(file.encode()).hexdigest()
+        digest = _digest(file)
         if digest not in done:
             (table / file).move_to(replaced / digest)
         for new_file in rewritten.matching(f"{FILE}={digest}/part-*"):
@@ -61,5 +66,9 @@ def finish_exchange(table: Location) -> None:
         log.info("no reader needs the files in %s any more; remove them to free their space", replaced.path)
 
 
+def _digest(name: str) -> str:
+    return hashlib.md5(name.encode()).hexdigest()
+
+
 def _marks(table: Location) -> NoteLog:
     return NoteLog(table / "_rewritten" / "marks")

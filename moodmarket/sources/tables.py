@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
@@ -20,6 +20,8 @@ from moodmarket.sources.location import Location, NoteLog
 BACKLOG_BYTES = 1 << 40
 MAX_PARTITIONS = 100_000
 PARTITION = "partition_date"
+# A repair rewrites a file in one task, so a task with more rows than this goes on in a further file.
+ROWS_PER_FILE = 2_000_000
 
 _PARTITION_RANGE = ("1900-01-01", "2100-01-01")
 # Spark hides a folder whose name begins with a dot.
@@ -91,9 +93,9 @@ class AppendTable(Table):
             return
         draft = self.location / f".draft-{uuid.uuid4().hex}"
         if isinstance(held_as, Column):
-            rows.withColumn(_HELD, held_as).write.parquet(draft.path, partitionBy=_HELD)
+            _writer(rows.withColumn(_HELD, held_as)).parquet(draft.path, partitionBy=_HELD)
         else:
-            rows.write.parquet((draft / f"{_HELD}={held_as}" if held_as else draft).path)
+            _writer(rows).parquet((draft / f"{_HELD}={held_as}" if held_as else draft).path)
         draft.move_to(batch)
 
     def release(self, step_bytes: int = BACKLOG_BYTES) -> Iterator[None]:
@@ -167,7 +169,7 @@ class DatedTable(Table):
         possible. Spark's own append mode would also publish the finished tasks that a killed application left behind.
         """
         loaded = self._laid_out(rows, *together).withColumn("load", F.lit(load or uuid.uuid4().hex))
-        writer = loaded.write.partitionBy(PARTITION, "load")
+        writer = _writer(loaded).partitionBy(PARTITION, "load")
         writer.save(self.location.path, "parquet", mode="overwrite", partitionOverwriteMode="dynamic")
 
     def replace(self, rows: DataFrame, partitions: Collection[date] = ()) -> None:
@@ -228,3 +230,9 @@ class DatedTable(Table):
         """Bring each partition's rows together, so that it gets few files. A large one is split over several tasks."""
         dated = rows.select(*self.schema.names, self.partition.alias(PARTITION))
         return dated.hint("rebalance", PARTITION, *together)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of files with at most `ROWS_PER_FILE` rows, unless the session has a limit of its own."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    return rows.write.option("maxRecordsPerFile", configured or ROWS_PER_FILE)
