@@ -16,9 +16,9 @@ from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
 from moodmarket.operators.listings import union_feeds
 from moodmarket.parallel import side_by_side
-from moodmarket.sources.exchange import FILE, MAX_FILES, exchange_files, name_within
+from moodmarket.sources.exchange import MAX_FILES, exchange_files, name_within
 from moodmarket.sources.location import stash
-from moodmarket.sources.updates import read_files, with_files
+from moodmarket.sources.updates import read_files
 from moodmarket.sources.warehouse import Warehouse
 
 TARGET_BYTES = 128 << 20
@@ -46,21 +46,22 @@ def _files_read(warehouse: Warehouse) -> DataFrame:
 
 def _compact(warehouse: Warehouse, name: str, reads: DataFrame, target_bytes: int) -> None:
     spark, table = warehouse.spark, warehouse.stored_table(name)
-    listed = with_files(table, spark.read.load(table.location.path, "binaryFile", recursiveFileLookup=True))
-    readers = reads.groupBy(name_within(table.location, F.col("path")).alias(FILE)).agg(
+    found = spark.read.load(table.location.path, "binaryFile", recursiveFileLookup=True)
+    url = F.col("_metadata.file_path")
+    listed = found.select(url.alias("url"), name_within(table.location, url).alias("file"), "length")
+    readers = reads.groupBy(name_within(table.location, F.col("path")).alias("file")).agg(
         F.sort_array(F.collect_set("stream")).alias("streams"), F.bool_or("open").alias("open")
     )
     # A stream that repeats an open batch asks for its files again, so those stay as they are.
-    small = listed.where(2 * F.col("length") < target_bytes).join(readers, FILE, "left").where("open IS NOT TRUE")
-    bytes_before = F.sum("length").over(Window.partitionBy("streams").orderBy(FILE)) - F.col("length")
+    small = listed.where(2 * F.col("length") < target_bytes).join(readers, "file", "left").where("open IS NOT TRUE")
+    bytes_before = F.sum("length").over(Window.partitionBy("streams").orderBy("file")) - F.col("length")
     together = Window.partitionBy("streams", "group")
-    merges = (
+    grouped = (
         small.withColumn("group", F.floor(bytes_before / target_bytes))
-        .select(FILE, F.min(FILE).over(together), F.count("*").over(together).alias("files"))
+        .select("url", "file", F.min("file").over(together).alias("target"), F.count("*").over(together).alias("files"))
         .where("files > 1")
     )
-    if targets := dict(collect_bounded(merges.drop("files"), MAX_FILES, "small files")):
-        renamed = constant_table(spark, targets.items(), f"{FILE} string, _merged_into string")
-        rows = read_files(table, targets).join(renamed, FILE).drop(FILE).withColumnRenamed("_merged_into", FILE)
-        exchange_files(table.location, targets, rows, table.time_columns)
+    if merges := collect_bounded(grouped.drop("files"), MAX_FILES, "small files"):
+        files, targets = {merge.url: merge.file for merge in merges}, {merge.file: merge.target for merge in merges}
+        exchange_files(table.location, files, read_files(table, targets), table.time_columns, targets)
     warehouse.register(name, table)

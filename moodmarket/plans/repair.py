@@ -72,7 +72,7 @@ def erase_removed_posts(warehouse: Warehouse) -> None:
 
     def erase_from(name: str) -> None:
         table = warehouse.stored_table(name)
-        remove_rows(table, stash(copies(with_files(table, table.read()))), key)
+        remove_rows(table, stash(copies(with_files(table.read()))), key)
         warehouse.register(name, table)
 
     side_by_side(
@@ -91,7 +91,7 @@ def _revise_silver(
     name, daily = f"silver_{feed.name}", DAILY_SENTIMENT if feed == POSTS else DAILY_PRICES
     silver, stale = warehouse.stored_table(name), NoteLog(warehouse.folder("repairs", name))
     daily.job(warehouse, silver.read_stream()).catch_up()
-    affected = stash(find(with_files(silver, silver.read())))
+    affected = stash(find(with_files(silver.read())))
     touched = collect_bounded(affected.select(slot_number(daily.time, DAY)).distinct(), MAX_PARTITIONS, "days")
     if days := sorted({day for (day,) in touched}.union(stale.latest().get("days", []))):
         # Noted first, because once the files are exchanged nothing else would tell which days are out of date.

@@ -94,8 +94,9 @@ def erase_removed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver_rows": warehouse.table("silver_posts"),
     }
     stacked = union_feeds(*[posts.withColumn(count, F.lit(1)) for count, posts in layers.items()])
-    counts = tag_symbol(stacked, inputs.keywords).groupBy("symbol", F.col("event_date_reddit").alias("event_date"))
-    days = counts.agg(*[F.count(count).alias(count) for count in layers])
+    by_keyword = stacked.groupBy("keyword", F.col("event_date_reddit").alias("event_date"))
+    counts = tag_symbol(by_keyword.agg(*[F.count(count).alias(count) for count in layers]), inputs.keywords)
+    days = counts.groupBy("symbol", "event_date").agg(*[F.sum(count).alias(count) for count in layers])
     return days.join(warehouse.table("daily_sentiment"), ["symbol", "event_date"], "left").fillna(0)
 
 

@@ -7,7 +7,7 @@ All new files are written before the first is exchanged, and an exchange that st
 import hashlib
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,10 @@ MAX_FILES = 1_000_000
 
 
 def name_within(table: Location, url: Column) -> Column:
-    """A file's path below the table's folder, from its URL; null if it lies elsewhere."""
+    """A file's path below the table's folder, from its URL; null if it lies elsewhere.
+
+    This costs more than reading and writing a row does, so apply it to lists of files rather than to their rows.
+    """
 
     def plain(path: Column) -> Column:
         return F.regexp_replace(path, "/+", "/")
@@ -32,19 +35,25 @@ def name_within(table: Location, url: Column) -> Column:
     return F.when(path.startswith(root), F.substr(path, F.length(root) + 1))
 
 
-def exchange_files(table: Location, files: Collection[str], rows: DataFrame, sort_by: Sequence[str]) -> None:
-    """Take the `files` out of the table, and put each row into a new file with the one of their names in its `FILE`.
+def exchange_files(
+    table: Location,
+    files: Mapping[str, str],
+    rows: DataFrame,
+    sort_by: Sequence[str],
+    merged_into: Mapping[str, str] | None = None,
+) -> None:
+    """Take the `files`, names by URL, out of the table, and put each row into a new file named as its `FILE` was.
+
+    The rows of a name in `merged_into` go under that other name instead.
 
     Each new file has a task to itself, so no task grows with the table. The old files move to `_replaced` in the
     table's folder, where no reader sees them.
     """
     exchange = uuid.uuid4().hex
-    routes = [(file, task, _digest(file)) for task, file in enumerate(files)]
-    routed = rows.join(constant_table(rows.sparkSession, routes, f"{FILE} string, _task int, _digest string"), FILE)
-    dealt = routed.withColumn(FILE, F.col("_digest")).drop("_digest").repartitionById(len(files), "_task")
-    by_file = dealt.drop("_task").sortWithinPartitions(FILE, *sort_by)
+    targets = {url: (merged_into or {}).get(name, name) for url, name in files.items()}
+    by_file = _task_per_target(rows, targets).sortWithinPartitions(FILE, *sort_by)
     by_file.write.option("maxRecordsPerFile", 0).parquet((table / "_rewritten" / exchange).path, partitionBy=FILE)
-    _marks(table).add({"exchange": exchange, "files": sorted(files)})
+    _marks(table).add({"exchange": exchange, "files": sorted(files.values())})
     finish_exchange(table)
 
 
@@ -66,6 +75,16 @@ def finish_exchange(table: Location) -> None:
         log.info("no reader needs the files in %s any more; remove them to free their space", replaced.path)
 
 
+def _task_per_target(rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
+    """Give the rows of each target a partition, and the target's digest in place of the URL in their `FILE`."""
+    tasks = {target: task for task, target in enumerate(sorted(set(targets.values())))}
+    listed = [(url, tasks[target], _digest(target)) for url, target in targets.items()]
+    routes = constant_table(rows.sparkSession, listed, f"{FILE} string, _task int, _digest string")
+    stray = F.raise_error(F.concat(F.lit("a row is in none of the files to exchange, but in "), FILE))
+    routed = rows.join(routes, FILE, "left").withColumn(FILE, F.coalesce(routes["_digest"], stray))
+    return routed.drop(routes["_digest"]).repartitionById(len(tasks), routes["_task"]).drop(routes["_task"])
+
+
 def _digest(name: str) -> str:
     return hashlib.md5(name.encode()).hexdigest()
 

@@ -10,15 +10,15 @@ from moodmarket.sources.exchange import FILE, MAX_FILES, exchange_files, name_wi
 from moodmarket.sources.tables import Table
 
 
-def with_files(table: Table, stored: DataFrame) -> DataFrame:
-    """Add to a table's rows, as they were read, the `FILE` that each is in."""
-    return stored.withColumn(FILE, name_within(table.location, F.col("_metadata.file_path")))
+def with_files(stored: DataFrame) -> DataFrame:
+    """Add to a table's rows, as they were read, the URL of the `FILE` that each is in."""
+    return stored.withColumn(FILE, F.col("_metadata.file_path"))
 
 
 def read_files(table: Table, files: Iterable[str]) -> DataFrame:
     """The rows of some of a table's files, with their `FILE`."""
     paths = [(table.location / file).path for file in files]
-    return with_files(table, table.location.spark.read.schema(table.schema).parquet(*paths))
+    return with_files(table.location.spark.read.schema(table.schema).parquet(*paths))
 
 
 def update_rows(table: Table, changed: DataFrame, key: Sequence[str]) -> None:
@@ -32,6 +32,7 @@ def remove_rows(table: Table, unwanted: DataFrame, key: Sequence[str]) -> None:
 
 
 def _rewrite(table: Table, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-    if files := [file for (file,) in collect_bounded(affected.select(FILE).distinct(), MAX_FILES, "files to rewrite")]:
-        rows = change(read_files(table, files))
+    named = affected.select(FILE).distinct().withColumn("name", name_within(table.location, F.col(FILE)))
+    if files := dict(collect_bounded(named, MAX_FILES, "files to rewrite")):
+        rows = change(read_files(table, files.values()))
         exchange_files(table.location, files, rows, table.time_columns)

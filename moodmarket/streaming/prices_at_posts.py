@@ -40,7 +40,7 @@ def prices_at_posts_job(
     def offer_to_stored_posts(new_opens: DataFrame, days: set[date]) -> None:
         finish_exchange(matches.location)
         if reached_days := days_in_reach(days, 1) & matches.stored_partitions():
-            stored = with_files(matches, matches.read(reached_days)).withColumnRenamed("candle_ts", "matched_ts")
+            stored = with_files(matches.read(reached_days)).withColumnRenamed("candle_ts", "matched_ts")
             reached = _in_hours(stored.drop("price"), "created_ts", new_opens, F.col("timestamp"), max_age)
             is_later = F.coalesce(F.col("candle_ts") > F.col("matched_ts"), F.isnotnull("candle_ts"))
             update_rows(matches, stash(price_at_post(reached, new_opens, max_age).where(is_later)), ["post_id"])

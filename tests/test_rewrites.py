@@ -1,8 +1,9 @@
 """Rewriting a table's files costs no more, in one task or in all, than their rows require."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from moodmarket.sources import tables, updates
+from moodmarket.sources import exchange, tables, updates
 from moodmarket.sources.location import Location
 from tests.compare import rows_of
 
@@ -15,8 +16,17 @@ def table(spark, warehouse):
     return numbers
 
 
+@pytest.fixture
+def decoded(spark, monkeypatch):
+    """Counts the URLs that reading and rewriting a table's rows turns into file names."""
+    count = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda url: count.add(1) or url)
+    monkeypatch.setattr(updates, "name_within", lambda table, url: exchange.name_within(table, counted(url)))
+    return count
+
+
 def remove(table, condition):
-    updates.remove_rows(table, updates.with_files(table, table.read()).where(condition), ["id"])
+    updates.remove_rows(table, updates.with_files(table.read()).where(condition), ["id"])
 
 
 def test_no_task_rewrites_more_than_one_file(table, monkeypatch):
@@ -33,3 +43,25 @@ def test_a_large_batch_is_stored_in_files_of_bounded_size(spark, warehouse, monk
     table = warehouse.append_table("numbers", spark.range(0).schema)
     table.append(spark.range(0, 100, 1, 1))
     assert rows_of(table.read().groupBy("_metadata.file_name").count().select("count")) == [(20,), (40,), (40,)]
+
+
+def test_removing_rows_decodes_names_by_the_file_and_not_by_the_row(table, decoded):
+    remove(table, "id % 2 = 1")
+    assert rows_of(table.read()) == list(zip(range(0, 1200, 2)))
+    assert 12 <= decoded.value < 100
+
+
+def test_a_row_of_an_unlisted_file_stops_the_exchange_before_it_begins(table):
+    rows = updates.with_files(table.read())
+    url, name = rows.select(exchange.FILE, exchange.name_within(table.location, F.col(exchange.FILE))).first()
+    with pytest.raises(Exception, match="none of the files to exchange"):
+        exchange.exchange_files(table.location, {url: name}, rows, [])
+    assert rows_of(table.read()) == list(zip(range(1200)))
+
+
+def test_a_rewrite_keeps_columns_whatever_their_names(spark, warehouse):
+    rows = spark.range(0, 4, 1, 2).selectExpr("id", "7 AS _task", "'x' AS _digest", "id AS `a.b`")
+    table = warehouse.append_table("numbers", rows.schema)
+    table.append(rows)
+    remove(table, "id % 2 = 1")
+    assert sorted(map(tuple, table.read().collect())) == [(0, 7, "x", 0), (2, 7, "x", 2)]
