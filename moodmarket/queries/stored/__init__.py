@@ -38,7 +38,7 @@ from moodmarket.settings import CALENDAR, Settings
 from moodmarket.sources.inputs import Inputs
 from moodmarket.sources.replay import LandingReplay, RecordReplay
 from moodmarket.sources.warehouse import Warehouse
-from moodmarket.streaming.alerts import alerts_job
+from moodmarket.streaming.alerts import VOTE_COLUMNS, alerts_job
 from moodmarket.streaming.bursts import mention_bursts_job
 from moodmarket.streaming.checked import input_totals
 from moodmarket.streaming.daily import DAILY_SENTIMENT
@@ -155,20 +155,16 @@ def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the layers, the star schema and six further jobs into one warehouse, and list what SQL users find there."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     settings = Settings(assets=inputs.assets, keywords=inputs.keywords, lexicon=inputs.lexicon)
-    replays, labeler = _replays(inputs, []), python_labeler(term_vote_model(settings.lexicon))
-    for replay in replays:
-        next(replay.deliveries())
-    update_warehouse(warehouse, *[replay.stream for replay in replays], settings)
+    labeler = python_labeler(term_vote_model(settings.lexicon))
+    update_warehouse(warehouse, *map(inputs.record_stream, FEEDS), settings)
     raw_posts, posts, candles = (
         warehouse.stored_table(name).read_stream() for name in ("raw_posts", "silver_posts", "silver_prices")
     )
 
-    def with_arrival(raw: DataFrame) -> DataFrame:
-        return enrich_posts(project_posts(raw, also=[ARRIVAL]), settings.keywords, settings.lexicon).drop("text")
-
     def raise_alerts() -> None:
-        # Alerts depend on the order of arrival, which silver does not keep.
-        votes = dedup_job(warehouse, "alert_votes", raw_posts, POSTS.key, shape=with_arrival)
+        # Alerts depend on the order of arrival, which silver does not keep. Labeled first, no title is shuffled.
+        labeled = enrich_posts(project_posts(raw_posts, also=[ARRIVAL]), settings.keywords, settings.lexicon)
+        votes = dedup_job(warehouse, "alert_votes", labeled.select(*VOTE_COLUMNS), POSTS.key)
         votes.catch_up()
         alerts_job(warehouse, votes.table.read_stream()).catch_up()
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from moodmarket.feeds import POSTS, PRICES, Feed
 from moodmarket.functions.literals import constant_table
 from moodmarket.operators.bounded import collect_bounded
+from moodmarket.session import stream_session
 from moodmarket.settings import Asset, Keywords, Lexicon, Settings
 from moodmarket.sources.location import Location
 
@@ -50,6 +51,15 @@ class Inputs:
         """A feed's landed records, with `arrival_id` and `landed_at`."""
         return self.table(_RECORD_TABLES[feed.name])
 
+    def record_stream(self, feed: Feed) -> DataFrame:
+        """A feed's `records` as a stream that takes them in one batch from where they lie, without a copy."""
+        name = _RECORD_TABLES[feed.name]
+        path = f"{self.folder}/{name}.parquet"
+        if Location(self.spark, path).is_file():
+            # A stream takes a folder or a pattern, but not the plain path of a file.
+            path = f"{self.folder}/{name}[.]parquet"
+        return stream_session(self.spark).readStream.schema(SCHEMAS[name]).parquet(path)
+
     def size(self, feed: Feed) -> int:
         """The bytes that a feed's landed records take up."""
         return (Location(self.spark, self.folder) / f"{_RECORD_TABLES[feed.name]}.parquet").size()

@@ -33,6 +33,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether a file, rather than a folder or nothing, is at this path."""
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
     def children(self) -> list[str]:
         """The sorted names in this folder, without those that Spark hides from readers."""
         file_system, path = self._resolve()

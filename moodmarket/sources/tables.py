@@ -216,7 +216,13 @@ class DatedTable(Table):
             held = stored.withColumn("_version", F.col(version) if version else F.lit(0))
             return keep_last(held.unionByName(offered), key, "_version")
 
-        self.revise(self.partitions_of(changes), merged)
+        partitions = self.partitions_of(changes)
+        self.finish_revision()
+        if partitions and partitions.isdisjoint(self.stored_partitions()):
+            # A stop can lose no stored row here, so nothing has to be staged.
+            self.replace(keep_last(offered, key, "_version"), partitions)
+        else:
+            self.revise(partitions, merged)
 
     @property
     def _staged(self) -> Location:

@@ -13,6 +13,9 @@ from moodmarket.operators.running import running
 from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.job import StreamJob, batchwise_job, cached
 
+VOTE_COLUMNS = ("post_id", ARRIVAL, "symbol", "event_date_reddit", "sentiment_label")
+"""All that `alerts_job` reads of a post."""
+
 _ALERT = (
     "symbol string, event_date date, post_id string, direction string,"
     " positive_mentions bigint, negative_mentions bigint"
