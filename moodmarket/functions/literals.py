@@ -1,5 +1,6 @@
 """Settings as constants inside a plan, where they need neither a join nor a broadcast."""
 
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -29,6 +30,19 @@ def text_map(entries: Mapping[str, str]) -> Column:
     return F.map_from_arrays(text_array(entries.keys()), text_array(entries.values()))
 
 
+def text_lookup(entries: Mapping[str, str], key: Column) -> Column:
+    """The value of `key` among constant entries, or null.
+
+    Spark searches a map entry by entry. So the entries are dealt into small maps, and the key's checksum picks one.
+    """
+    maps: list[list[str]] = [[] for _ in range(1 + len(entries) // 4)]
+    for name, value in entries.items():
+        maps[zlib.crc32(name.encode()) % len(maps)] += [sql_text(name), sql_text(value)]
+    listed = ", ".join(f"map({', '.join(texts)})" for texts in maps)
+    place = (F.crc32(key.cast("binary")) % len(maps)).cast("int")
+    return F.try_element_at(F.get(F.expr(f"CAST(array({listed}) AS ARRAY<MAP<STRING, STRING>>)"), place), key)
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few known rows as a table. Going through Arrow gives it an exact size and spares it a Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -16,7 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodmarket.functions.literals import sql_name, sql_text, text_array, text_map
+from moodmarket.functions.literals import sql_name, sql_text, text_array, text_lookup, text_map
 from moodmarket.settings import UNKNOWN_SYMBOL, Keywords
 
 _LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
@@ -90,7 +90,7 @@ def first_keyword(text: str, keywords: Iterable[str], match: Match = Match.SUBST
 
 def resolve_symbol(keyword: Column | str, keywords: Keywords) -> Column:
     """The ticker that a keyword stands for, ignoring case. Null and unlisted keywords give `UNKNOWN_SYMBOL`."""
-    return F.coalesce(F.try_element_at(text_map(keywords), F.lower(keyword)), F.lit(UNKNOWN_SYMBOL))
+    return F.coalesce(text_lookup(keywords, F.lower(keyword)), F.lit(UNKNOWN_SYMBOL))
 
 
 def symbols_in(text: str, keywords: Keywords) -> Column:

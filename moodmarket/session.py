@@ -19,6 +19,8 @@ STREAM_OPTIONS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # This encoding is shorter than the legacy default and has statistics, so time filters skip whole row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -29,8 +31,6 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
-            # Unlike the legacy default, this encoding has statistics, so time filters skip whole row groups.
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             # Every run of a stream gets a session of its own. Unless these share their classes, each compiles anew.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "1000",

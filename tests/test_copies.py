@@ -3,12 +3,14 @@
 The posts and prices are made up.
 """
 
+import pyarrow.parquet as pq
 import pytest
 
 from moodmarket.feeds import ARRIVAL, POSTS
 from moodmarket.plans.corrections import corrected_prices, merge_corrections
 from moodmarket.sources.inputs import Inputs
 from moodmarket.sources.tables import DatedTable
+from moodmarket.sources.warehouse import Warehouse
 from moodmarket.streaming.job import append_job
 from tests.compare import rows_of
 from tests.helpers import candle, input_table, post, stopped_after
@@ -34,3 +36,16 @@ def test_an_upsert_of_new_dates_writes_its_rows_once_and_can_be_repeated(spark,
     assert not table.location.matching("_revision/rows/part-*")
     merge_corrections(warehouse, load)
     assert rows_of(table.read().select(ARRIVAL, "close")) == [(2, 3), (3, 4)]
+
+
+def test_streams_store_times_in_eight_bytes_on_a_session_that_leaves_it_open(spark):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.parquet.outputTimestampType")
+    warehouse, times = Warehouse.scratch(plain), plain.range(0, 3, 1, 1).selectExpr("timestamp_seconds(id) AS time")
+    source = warehouse.append_table("source", times.schema)
+    source.append(times)
+    job = append_job(warehouse, "streamed", source.read_stream())
+    job.catch_up()
+    assert rows_of(job.table.read()) == rows_of(times)
+    (file,) = job.table.read().inputFiles()
+    assert pq.read_metadata(file).schema.column(0).physical_type == "INT64"

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from moodmarket.plans.compaction import compact_tables
 from moodmarket.sources import exchange, tables, updates
 from moodmarket.sources.location import Location
 from tests.compare import rows_of
@@ -65,3 +66,10 @@ def test_a_rewrite_keeps_columns_whatever_their_names(spark, warehouse):
     table.append(rows)
     remove(table, "id % 2 = 1")
     assert sorted(map(tuple, table.read().collect())) == [(0, 7, "x", 0), (2, 7, "x", 2)]
+
+
+def test_compaction_decodes_no_name_by_the_row(warehouse, table, decoded):
+    warehouse.register("raw_posts", table)
+    compact_tables(warehouse, names=["raw_posts"])
+    assert rows_of(table.read()) == list(zip(range(1200))) and len(table.read().inputFiles()) == 1
+    assert decoded.value < 100
